@@ -1,0 +1,41 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store. It need not exist."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
+        self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_of(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The entries directly inside, except the hidden ones, which Spark skips as well."""
+        if not self._files.exists(self._path):
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._path_of(self._path, name))
+        try:
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Add a file that appears whole or not at all."""
+        draft = self._path_of(self._path, f"_{uuid.uuid4().hex}")
+        target = self._path_of(self._path, name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(target.toString())
