@@ -1,8 +1,8 @@
 """Count records so that the copies of a delivery (rows with the same ``seq``) count once.
 
-Dropping the copies would shuffle every record. Here 64 neighbouring delivery numbers share one
-word, in which each sets its own bit. Setting a bit twice changes nothing, so words are merged
-before the shuffle and the count stays exact.
+Dropping the copies would shuffle every record. Here 64 neighbouring records share one word, in
+which each sets its own bit. Setting a bit twice changes nothing, so words are merged before the
+shuffle and the count stays exact.
 """
 
 from collections.abc import Sequence
@@ -11,25 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def delivery_bits(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
-    """Per key and ``seq_block``, one word for each condition with the deliveries that meet it."""
-    bit = F.expr("shiftleft(1L, int(seq & 63))")
-    words = (F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in conditions.items())
-    return rows.groupBy(*keys, F.shiftright("seq", 6).alias("seq_block")).agg(*words)
+def record_bits(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
+    """Per key and ``block`` of records, a word for each condition with the records that meet it.
 
-
-def count_bits(words: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Turn the words of :func:`delivery_bits` into counts per key."""
-    counts = (F.expr(f"coalesce(sum(bit_count(`{name}`)), 0) AS `{name}`") for name in names)
-    return words.groupBy(*keys).agg(*counts)
+    Records with a ``row_position`` are neighbours within their document, others by ``seq``.
+    """
+    number, within = ("row_position", ["seq"]) if "row_position" in rows.columns else ("seq", [])
+    bit = F.expr(f"shiftleft(1L, int({number} & 63))")
+    return rows.groupBy(*keys, *within, F.shiftright(number, 6).alias("block")).agg(
+        *(F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in conditions.items())
+    )
 
 
 def count_once(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
-    """Per key, the number of ``records`` and how many of them meet each condition.
-
-    Where a delivery holds several records, ``row_position`` tells them apart.
-    """
+    """Per key, the number of ``records`` and how many of them meet each condition."""
     conditions = {"records": F.lit(True), **conditions}
-    within = ["row_position"] if "row_position" in rows.columns else []
-    words = delivery_bits(rows, [*keys, *within], **conditions)
-    return count_bits(words, keys, list(conditions))
+    counts = (F.expr(f"coalesce(sum(bit_count(`{name}`)), 0) AS `{name}`") for name in conditions)
+    return record_bits(rows, keys, **conditions).groupBy(*keys).agg(*counts)

@@ -1,7 +1,7 @@
 """Joins and unions.
 
-Teams, players, games and locations all grow with the data, so no join here asks for a broadcast.
-Spark broadcasts a side whose size is under its threshold and shuffles it otherwise.
+Teams, players, games and locations all grow with the data, so none is taken to be small. A side
+is broadcast only after its size has been checked, by Spark or by :func:`sized`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,8 +10,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.workspace import materialize_measured
 
-def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+BROADCAST_SETTING = "spark.hoopmart.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+# What a value takes in a broadcast row besides its text.
+_BYTES_PER_VALUE = 16
+
+
+def lookup(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join many rows to few per key, in a way that lets adaptive execution split a hot key.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
@@ -19,6 +29,9 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     grouping on that key afterwards, would silently put the whole key into one task. Joining on
     a digest of the key as well gives the join a partitioning that nothing else shares.
     """
+    own, other = dict(rows.dtypes), dict(dimension.dtypes)
+    if unlike := [key for key in keys if own[key] != other[key]]:
+        raise TypeError(f"the two sides of a lookup differ in the type of {unlike}")
     digest = F.hash(*keys)
     left, right = rows.withColumn("_digest", digest), dimension.withColumn("_digest", digest)
     return left.join(right, ["_digest", *keys], how).drop("_digest")
@@ -33,7 +46,9 @@ def known_in(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, parent.select(*keys), keys)
 
 
-def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: bool = False) -> DataFrame:
+def missing_from(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: bool = False
+) -> DataFrame:
     """The rows whose key is not in ``other``, which holds each key once.
 
     Rows that were just reduced to one per key are compared where they lie, without another
@@ -44,6 +59,34 @@ def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: bo
     return joined.where("_present IS NULL").drop("_present")
 
 
+def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table that share their key with a stored or cached batch.
+
+    The batch's span in the first key column lets the scan skip old files. The batch has a known
+    size, so if it is small its keys go to the scan and the table is not shuffled.
+    """
+    first = keys[0]
+    # The ends travel as text, which no time zone on the driver can shift.
+    ends = batch.selectExpr(f"string(min(`{first}`))", f"string(max(`{first}`))").first()
+    low, high = (F.lit(end).cast(table.schema[first].dataType) for end in ends)
+    return table.where(F.col(first).between(low, high)).join(batch, list(keys), "left_semi")
+
+
+def sized(dimension: DataFrame, label: str) -> DataFrame:
+    """Store a flat dimension and measure it: joins broadcast it if it is small, else shuffle it.
+
+    Adaptive execution learns a computed dimension's size only when the facts have been shuffled
+    too. Measuring it first spares them that shuffle.
+    """
+    texts = (name for name, kind in dimension.dtypes if kind == "string")
+    widths = [f"{_BYTES_PER_VALUE * len(dimension.columns)}L"]
+    widths += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
+    size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
+    stored, measured = materialize_measured(dimension, label, bytes=size)
+    limit = int(dimension.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return stored.hint("broadcast" if measured["bytes"] <= limit else "merge")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -7,12 +7,12 @@ late games are still taken, and a load that stopped halfway is finished by start
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import known_in
-from hoopmart.operators.ranking import first_per_key
 from hoopmart.plans import entities
 from hoopmart.season import SEASON, Season
 from hoopmart.sources import records
@@ -21,14 +21,30 @@ from hoopmart.sources.schemas import FIGURE_COLUMNS, INJURY_COLUMNS
 from hoopmart.warehouse import star, views
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
+from hoopmart.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
-STEPS = ("games", "box_scores", "bridge", "score_timeline", "shots")
+# The steps in their order, with the tables that each writes.
+STEPS = {
+    "games": (star.GAMES, star.TEAM_STATS),
+    "box_scores": (star.BOX_SCORES, star.INJURY_REPORT),
+    "bridge": (star.GAME_PLAYERS,),
+    "score_timeline": (star.SCORE_TIMELINE,),
+    "shots": (star.SHOT_EVENTS, star.SHOT_DESCRIPTIONS),
+}
 
 _GAME_AND_PLAYER = (star.GAMES, star.PLAYERS)
 
 
+def steps_for(tables: Iterable[Table]) -> list[str]:
+    """The steps that it takes to fill these tables, in order."""
+    wanted = {star.GAMES, *tables}
+    if star.GAME_PLAYERS in wanted:
+        wanted.add(star.BOX_SCORES)
+    return [step for step, written in STEPS.items() if wanted.intersection(written)]
+
+
 def load_teams(feeds: Feeds, warehouse: Warehouse) -> int:
     """Add newly listed teams to the star. They change too rarely to be a daily step."""
     return warehouse.append_new(star.TEAMS, entities.teams(feeds))
@@ -42,6 +58,9 @@ def load_players(feeds: Feeds, warehouse: Warehouse) -> int:
 class DailyLoad:
     """One run of the daily load. :meth:`run` does all steps; each ``load_`` method does one.
 
+    Given ``feeds.landed(since=...)``, the run reads only recent deliveries and only the stored
+    keys near them, so that its cost follows the night's data and not the season's.
+
     The rows that it adds carry ``load_run``, by default one more than the highest stored.
     ``after_write`` is told of each finished write. Errors are not caught: they end the run.
     """
@@ -66,7 +85,8 @@ class DailyLoad:
         """Run the named steps in the given order and return the rows added to each table."""
         steps = list(steps)
         if unknown := set(steps).difference(STEPS):
-            raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {STEPS}")
+            raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {list(STEPS)}")
+        self.warehouse.create(*{table for step in steps for table in STEPS[step]})
         for step in steps:
             getattr(self, f"load_{step}")()
         return self.rows_added
@@ -74,7 +94,9 @@ class DailyLoad:
     def load_games(self) -> None:
         """Store the games of which both sides have arrived, then their teams' figures."""
         teams = self.warehouse.read(star.TEAMS)
-        rows = entities.season_rows(entities.game_rows(self.feeds), teams, self.season)
+        # A game's two rows may land weeks apart, so this small feed is read from its beginning.
+        delivered = entities.game_rows(self.feeds.landed(before=self.feeds.before))
+        rows = entities.season_rows(delivered, teams, self.season)
         self._append(star.GAMES, entities.games(rows))
         figures = views.with_legacy_points(entities.team_rows(rows))
         self._append(star.TEAM_STATS, figures, within=[star.GAMES])
@@ -91,7 +113,10 @@ class DailyLoad:
 
     def load_bridge(self) -> None:
         """Store the game and player of each stored box score, unless the game is excluded."""
-        pairs = entities.without_excluded_games(self.warehouse.read(star.BOX_SCORES), self.feeds)
+        lines = self.warehouse.read(star.BOX_SCORES, with_run=True)
+        if self.feeds.since:
+            lines = lines.where(F.col("load_run") >= self.warehouse.last_run(star.GAME_PLAYERS))
+        pairs = entities.without_excluded_games(lines, self.feeds)
         self._append(star.GAME_PLAYERS, pairs, within=[star.GAMES])
 
     def load_score_timeline(self) -> None:
@@ -100,29 +125,39 @@ class DailyLoad:
 
     def load_shots(self) -> None:
         """Store the shots of active players in stored games, then any new court locations."""
+        games = self.warehouse.read(star.GAMES)
+        candidates = known_in(entities.shot_rows(self.feeds), games, ["game_id"])
+        describe = partial(materialize, entities.descriptions(candidates), "locations")
+        _, described = side_by_side(self.feeds.spark, self._load_shot_events, describe)
+        self._append(star.SHOT_DESCRIPTIONS, described)
+
+    def _load_shot_events(self) -> None:
         documents = self.feeds.read("shot_chart")
         skipped = F.count_if(records.is_failed_shot_document()).alias("skipped")
         seen = Observation()
-        rows = records.shot_rows(documents.observe(seen, skipped))
-        shots = first_per_key(rows, entities.SHOT_KEY, records.ARRIVAL)
+        shots = entities.first_shots(records.shot_rows(documents.observe(seen, skipped)))
         self._append(star.SHOT_EVENTS, shots, within=_GAME_AND_PLAYER)
         # A write that turns out to be empty may be planned without the scan that does the counting.
         counted = seen.get if self.rows_added["shot_events"] else documents.agg(skipped).first()
         self.skipped_documents = counted["skipped"]
         log.info("%d shot documents without headers or data skipped", self.skipped_documents)
 
-        games = self.warehouse.read(star.GAMES)
-        candidates = known_in(records.shot_rows(documents), games, ["game_id"])
-        self._append(star.SHOT_DESCRIPTIONS, entities.descriptions(candidates))
-
     def _append(self, table: Table, rows: DataFrame, within: Sequence[Table] = ()) -> None:
-        added = self.warehouse.append_new(table, rows, within, self.load_run)
-        self.rows_added[table.name] = added
+        self.rows_added[table.name] = added = self.warehouse.append_new(
+            table,
+            rows,
+            within=within,
+            load_run=self.load_run,
+            known_unique=True,
+            small_batch=bool(self.feeds.since) and table not in STEPS["games"],
+        )
         if self.after_write:
             self.after_write(table, added)
 
 
-def load_star(feeds: Feeds, warehouse: Warehouse, season: Season = SEASON) -> dict[str, int]:
-    """Bring the whole star up to date: teams and players first, then one daily run."""
+def load_star(
+    feeds: Feeds, warehouse: Warehouse, season: Season = SEASON, steps: Iterable[str] = STEPS
+) -> dict[str, int]:
+    """Bring the star up to date: teams and players first, then one daily run."""
     dimensions = {"teams": load_teams(feeds, warehouse), "players": load_players(feeds, warehouse)}
-    return dimensions | DailyLoad(feeds, warehouse, season).run()
+    return dimensions | DailyLoad(feeds, warehouse, season).run(steps)

@@ -8,9 +8,9 @@ from here, under the column names of the warehouse.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.functions.labels import AWAY, HOME, logo_address, picture_address
+from hoopmart.functions.labels import AWAY, HOME, full_name, logo_address, picture_address
 from hoopmart.functions.parsing import is_home, is_visiting
-from hoopmart.operators.joins import known_in, missing_from
+from hoopmart.operators.joins import known_in, lookup, missing_from, sized
 from hoopmart.operators.ranking import first_per_key, with_values
 from hoopmart.season import Season
 from hoopmart.sources import records
@@ -45,6 +45,12 @@ def players(feeds: Feeds, known_teams: DataFrame | None = None) -> DataFrame:
     return first.withColumn("player_picture_url", picture_address(F.col("player_id")))
 
 
+def player_names(listed: DataFrame, *columns: str) -> DataFrame:
+    """The ``player_id`` and ``full_name`` of the players, and any further columns of theirs."""
+    name = full_name(F.col("player_first_name"), F.col("player_last_name"))
+    return listed.select("player_id", name.alias("full_name"), *columns)
+
+
 def game_rows(feeds: Feeds) -> DataFrame:
     return records.game_rows(feeds.read("league_games"))
 
@@ -112,30 +118,49 @@ def box_lines(feeds: Feeds, *columns: str) -> DataFrame:
     return first_per_key(box_entries(feeds, *columns), LINE_KEY, ARRIVAL)
 
 
+def with_game_date(rows: DataFrame, feeds: Feeds) -> DataFrame:
+    """The rows of games that have a date, with that ``game_date``."""
+    return lookup(rows, game_dates(feeds), ["game_id"])
+
+
 def without_excluded_games(rows: DataFrame, feeds: Feeds) -> DataFrame:
     excluded = feeds.read("excluded_games").select("game_id").distinct()
     return missing_from(rows, excluded, ["game_id"], hot=True)
 
 
-def first_scores(play_by_play: DataFrame) -> DataFrame:
-    """For each score of a game, the earliest event that shows it with a period and a clock."""
-    timed = with_values(records.score_events(play_by_play), "current_period", "time_left")
-    return first_per_key(timed, SCORE_KEY, SCORE_ORDER)
+def timed_scores(play_by_play: DataFrame) -> DataFrame:
+    """The events that show a readable score together with a period and a clock."""
+    return with_values(records.score_events(play_by_play), "current_period", "time_left")
 
 
 def scores(feeds: Feeds) -> DataFrame:
-    return first_scores(feeds.read("play_by_play"))
+    """For each score of a game, the earliest timed event that shows it."""
+    return first_per_key(timed_scores(feeds.read("play_by_play")), SCORE_KEY, SCORE_ORDER)
 
 
 def shot_rows(feeds: Feeds) -> DataFrame:
     return records.shot_rows(feeds.read("shot_chart"))
 
 
+def first_shots(rows: DataFrame) -> DataFrame:
+    """Each shot among the shot rows once, with the cells of its first row."""
+    return first_per_key(rows, SHOT_KEY, ARRIVAL)
+
+
 def shots(feeds: Feeds) -> DataFrame:
-    """Each shot once, with the cells of its first data row."""
-    return first_per_key(shot_rows(feeds), SHOT_KEY, ARRIVAL)
+    return first_shots(shot_rows(feeds))
 
 
 def descriptions(rows: DataFrame) -> DataFrame:
     """Each court location among the shot rows, as the first row there describes it."""
     return first_per_key(rows, LOCATION, ARRIVAL).select(*LOCATION, *DESCRIPTION_COLUMNS)
+
+
+def described(shot_events: DataFrame, locations: DataFrame, *attributes: str) -> DataFrame:
+    """The shots at described locations, with these attributes of the location, not their own."""
+    wanted = sized(locations.select(*LOCATION, *attributes), "locations")
+    return lookup(shot_events.drop(*DESCRIPTION_COLUMNS), wanted, LOCATION)
+
+
+def described_shots(feeds: Feeds, *attributes: str) -> DataFrame:
+    return described(shots(feeds), descriptions(shot_rows(feeds)), *attributes)

@@ -8,12 +8,25 @@ from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import lookup
 from hoopmart.plans import entities
-from hoopmart.plans.entities import LINE_KEY, LOCATION, SHOT_KEY
+from hoopmart.plans.entities import LINE_KEY
 from hoopmart.sources.csv_files import read_csv, write_csv
 from hoopmart.sources.feeds import Feeds
 from hoopmart.sources.schemas import SHOT_FIELDS, declare
+from hoopmart.warehouse.editions import DatedExtract
+from hoopmart.warehouse.store import Warehouse
+from hoopmart.warehouse.table import Table
 from hoopmart.workspace import new_folder
 
+DASHBOARD_SHOTS = Table(
+    "extracts",
+    "dashboard_shots",
+    "Each bridged shot with its shooter's box-score line",
+    """game_id string, event_id string, player_id string, game_date date, homeoraway string,
+    starter smallint, player_pts smallint, current_period smallint, loc_x int, loc_y int,
+    shot_made smallint""",
+    key=entities.SHOT_KEY,
+)
+
 
 def shot_csv_extract(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Export all shots to a new folder of CSV files and return what is read back from it."""
@@ -25,30 +38,18 @@ def shot_csv_extract(spark: SparkSession, folder: str, path: str | None = None)
 
 def shots_with_lines(shots: DataFrame, bridged_lines: DataFrame) -> DataFrame:
     """Each shot whose game and player are in the bridge, with that player's dated line."""
-    lines = bridged_lines.selectExpr(*LINE_KEY, "game_date", "homeoraway", "starter", "pts AS player_pts")
-    return lookup(shots, lines, LINE_KEY).select(
-        *SHOT_KEY, *lines.columns[2:], "current_period", *LOCATION, "shot_made"
-    )
-
-
-def write_by_date(rows: DataFrame, path: str) -> None:
-    """Write one folder per ``game_date``, replacing only the dates that occur in the rows.
-
-    Rebalancing gives small dates one file each and spreads a huge date over many tasks.
-    """
-    writer = rows.hint("rebalance", "game_date").write.partitionBy("game_date")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    columns = ("game_date", "homeoraway", "starter", "pts AS player_pts")
+    return lookup(shots, bridged_lines.selectExpr(*LINE_KEY, *columns), LINE_KEY)
 
 
 def dashboard_shot_extract(
-    spark: SparkSession, folder: str, path: str | None = None, game_dates: Sequence[date] = ()
+    spark: SparkSession, folder: str, root: str | None = None, game_dates: Sequence[date] = ()
 ) -> DataFrame:
-    """Publish the dashboard's shots in folders by date; ``game_dates`` refreshes only those."""
-    feeds, path = Feeds(spark, folder), path or new_folder(spark, "dashboard-shots")
+    """Publish the dashboard's shots in folders by date; ``game_dates`` rewrites only those."""
+    feeds, extract = Feeds(spark, folder), DatedExtract(Warehouse(spark, root), DASHBOARD_SHOTS)
     dates = entities.without_excluded_games(entities.game_dates(feeds), feeds)
     if game_dates:
         dates = dates.where(F.col("game_date").isin(*game_dates))
     bridged = lookup(entities.box_lines(feeds, "starter", "pts"), dates, ["game_id"])
-    extract = shots_with_lines(entities.shots(feeds), bridged)
-    write_by_date(extract, path)
-    return spark.read.schema(extract.schema).parquet(path).select(*extract.columns)
+    extract.publish(shots_with_lines(entities.shots(feeds), bridged), game_dates)
+    return extract.read()

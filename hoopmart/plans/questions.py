@@ -4,16 +4,17 @@ Whoever drafts the SQL, a person or a language model, is shown the tables and is
 draft runs only if it is a single query that reads nothing but the star.
 """
 
-import json
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.plans.daily import load_star
+from hoopmart.plans.daily import load_star, steps_for
 from hoopmart.sources.feeds import Feeds
 from hoopmart.warehouse import star
 from hoopmart.warehouse.store import Warehouse
+from hoopmart.warehouse.table import Table
 
 # "How does each player score at home and away?"
 HOME_AND_AWAY_SCORING = """
@@ -22,7 +23,7 @@ SELECT p.player_id,
        t.full_name AS team_name,
        b.games, b.total_points, b.home_average, b.away_average
 FROM (
-    SELECT player_id, count(*) AS games, sum(pts) AS total_points,
+    SELECT player_id, count(*) AS games, CAST(sum(pts) AS bigint) AS total_points,
            avg(pts) FILTER (WHERE homeoraway = 'Home') AS home_average,
            avg(pts) FILTER (WHERE homeoraway = 'Away') AS away_average
     FROM star_box_scores
@@ -33,56 +34,79 @@ JOIN star_players p ON p.player_id = b.player_id
 JOIN star_teams t ON t.team_id = p.team_id
 """
 
+VIEWS = {f"star_{table.name}": table for table in star.TABLES}
+
 # Given the question, the tables and the error in the last draft (or None), returns SQL, or None
 # for a question that the tables cannot answer.
 Drafter = Callable[[str, str, str | None], str | None]
 
-# What a query could use to run code, or to name a table in a way that cannot be checked.
-_FORBIDDEN_FUNCTIONS = {"reflect", "try_reflect", "java_method"}
-_FORBIDDEN_NODES = {
-    "ScriptTransformation": "TRANSFORM",
-    "PlanWithUnresolvedIdentifier": "IDENTIFIER",
-    "ExpressionWithUnresolvedIdentifier": "IDENTIFIER",
-}
+# The functions that call arbitrary JVM code, and the clause that builds a name from text.
+_FORBIDDEN_WORD = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\b", re.IGNORECASE)
+
+# How Spark prints a table's name, and a TRANSFORM clause, in the parse tree of a query.
+_TABLE_NODE = re.compile(r"'UnresolvedRelation \[(.*?)\], \[", re.DOTALL)
+_SCRIPT_NODE = "ScriptTransformation"
 
 
 class RejectedDraft(ValueError):
     """The drafted SQL may not run or cannot run; the message tells the drafter why."""
 
 
+def describe_star() -> str:
+    """Each view's purpose, columns, key and references, as text for a drafter."""
+    lines = []
+    for view, table in VIEWS.items():
+        lines.append(f"{view}: {table.purpose}. Key: {', '.join(table.key)}.")
+        for column, kind in table.types.items():
+            parent = table.references.get(column)
+            lines.append(f"  {column} {kind}" + (f" -> star_{parent.name}" if parent else ""))
+    return "\n".join(lines)
+
+
 class QuestionDesk:
     """Exposes a warehouse's star as ``star_<table>`` views, and checks and runs SQL on them."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.tables = {f"star_{table.name}": table for table in star.TABLES}
-
-    def describe(self) -> str:
-        """Each table's purpose, columns, key and references, as text for a drafter."""
-        lines = []
-        for view, table in self.tables.items():
-            lines.append(f"{view}: {table.purpose}. Key: {', '.join(table.key)}.")
-            for column, kind in table.types.items():
-                parent = table.references.get(column)
-                lines.append(f"  {column} {kind}" + (f" -> star_{parent.name}" if parent else ""))
-        return "\n".join(lines)
+        self.spark = warehouse.spark
+
+    def expose(self) -> None:
+        """Point the session's views at what the star holds now."""
+        for view, table in VIEWS.items():
+            self.warehouse.read(table).createOrReplaceTempView(view)
+
+    def check(self, sql: str) -> list[Table]:
+        """The star tables that a draft reads. Nothing is resolved or opened to find them."""
+        if word := _FORBIDDEN_WORD.search(sql):
+            raise RejectedDraft(f"{word.group()} may not be used")
+        try:
+            parser = self.spark._jsparkSession.sessionState().sqlParser()
+            tree = parser.parseQuery(sql).treeString()
+        except AnalysisException as error:
+            raise RejectedDraft(f"not a single query: {error.getMessage()}") from error
+        if _SCRIPT_NODE in tree:
+            raise RejectedDraft("TRANSFORM may not be used")
+        names = {name.lower() for name in _TABLE_NODE.findall(tree)}
+        for name in names.difference(VIEWS):
+            # Any other name has to be one that the draft defines itself, in a WITH clause.
+            if not re.fullmatch(r"\w+", name, re.ASCII) or self.spark.catalog.tableExists(name):
+                raise RejectedDraft(f"[{name}] is not one of {', '.join(VIEWS)}")
+        return [table for view, table in VIEWS.items() if view in names]
 
     def run(self, sql: str) -> DataFrame:
         """The draft's result, not yet computed. Raises :class:`RejectedDraft` for a bad draft."""
-        spark = self.warehouse.spark
+        self.check(sql)
+        self.expose()
         try:
-            parsed = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
-            for view in self._views_read(json.loads(parsed.toJSON())):
-                self.warehouse.read(self.tables[view]).createOrReplaceTempView(view)
-            return spark.sql(sql)
+            return self.spark.sql(sql)
         except AnalysisException as error:
             raise RejectedDraft(error.getMessage()) from error
 
     def answer(self, question: str, drafter: Drafter, attempts: int = 5) -> DataFrame:
-        """Ask for drafts until one is accepted, giving up early if an error comes twice in a row."""
+        """Ask for drafts until one is accepted, giving up if an error comes twice in a row."""
         last_error = None
         for _ in range(attempts):
-            sql = drafter(question, self.describe(), last_error)
+            sql = drafter(question, describe_star(), last_error)
             if sql is None:
                 raise RejectedDraft("the question is not about these tables")
             try:
@@ -93,13 +117,11 @@ class QuestionDesk:
                 last_error = str(error)
         raise RejectedDraft(f"no usable draft in {attempts} attempts: {last_error}")
 
-    def _views_read(self, plan: list) -> set[str]:
-        """The star views named in Spark's parse tree of a query, which may name nothing else."""
-        raise NotImplementedError
-
 
-def answer_analyst_question(spark: SparkSession, folder: str, sql: str = HOME_AND_AWAY_SCORING) -> DataFrame:
-    """Load a star from the feeds, then check the drafted SQL and run it on that star."""
-    warehouse = Warehouse(spark)
-    load_star(Feeds(spark, folder), warehouse)
-    return QuestionDesk(warehouse).run(sql)
+def answer_analyst_question(
+    spark: SparkSession, folder: str, root: str | None = None, sql: str = HOME_AND_AWAY_SCORING
+) -> DataFrame:
+    """Check the drafted SQL, bring the star tables that it reads up to date, and run it."""
+    desk = QuestionDesk(Warehouse(spark, root))
+    load_star(Feeds(spark, folder), desk.warehouse, steps=steps_for(desk.check(sql)))
+    return desk.run(sql)

@@ -6,7 +6,7 @@ catch up, and that a stopped load can be finished. In the ``daily_`` replays run
 landed before ``cutoff`` and run 2 sees everything.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from contextlib import suppress
 from datetime import date
 from functools import partial
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import lookup, stack
-from hoopmart.plans.daily import STEPS, DailyLoad, load_players, load_teams
+from hoopmart.operators.joins import known_in, stack
+from hoopmart.plans.daily import STEPS, DailyLoad, load_players, load_teams, steps_for
 from hoopmart.plans.entities import LOCATION
 from hoopmart.season import MID_SEASON, SEASON, Season
 from hoopmart.sources.feeds import Feeds
@@ -31,47 +31,45 @@ class _RehearsedStop(Exception):
 
 def daily_new_games(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
     """The stored games after two runs; a game waits until a run has seen both of its sides."""
-    return _after_two_runs(Feeds(spark, folder), cutoff, ["games"], star.GAMES)
+    return _after_two_runs(Feeds(spark, folder), cutoff, star.GAMES)
 
 
 def daily_team_stats(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
     """The stored team figures after two runs, as first delivered."""
-    stored = _after_two_runs(Feeds(spark, folder), cutoff, ["games"], star.TEAM_STATS)
+    stored = _after_two_runs(Feeds(spark, folder), cutoff, star.TEAM_STATS)
     return _as_delivered(stored).drop("pts_as_written")
 
 
 def daily_box_scores(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
     """The stored box scores after two runs: one line per stored game and active player."""
-    steps = ["games", "box_scores"]
-    return _as_delivered(_after_two_runs(Feeds(spark, folder), cutoff, steps, star.BOX_SCORES))
+    return _as_delivered(_after_two_runs(Feeds(spark, folder), cutoff, star.BOX_SCORES))
 
 
 def daily_injury_report(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
     """The stored injury report after two runs, with the same keys as the box scores."""
-    steps = ["games", "box_scores"]
-    return _after_two_runs(Feeds(spark, folder), cutoff, steps, star.INJURY_REPORT)
+    return _after_two_runs(Feeds(spark, folder), cutoff, star.INJURY_REPORT)
 
 
 def daily_game_players(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
     """The stored bridge after two runs; a game bridged in run 1 can gain players in run 2."""
-    steps = ["games", "box_scores", "bridge"]
-    return _after_two_runs(Feeds(spark, folder), cutoff, steps, star.GAME_PLAYERS)
+    return _after_two_runs(Feeds(spark, folder), cutoff, star.GAME_PLAYERS)
 
 
 def daily_score_timeline(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
     """The stored score timeline after two runs."""
-    steps = ["games", "score_timeline"]
-    return _after_two_runs(Feeds(spark, folder), cutoff, steps, star.SCORE_TIMELINE)
+    return _after_two_runs(Feeds(spark, folder), cutoff, star.SCORE_TIMELINE)
 
 
 def daily_shot_events(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
     """The stored shots of active players after two runs."""
-    return _after_two_runs(Feeds(spark, folder), cutoff, ["games", "shots"], star.SHOT_EVENTS)
+    return _after_two_runs(Feeds(spark, folder), cutoff, star.SHOT_EVENTS)
 
 
-def daily_shot_descriptions(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
+def daily_shot_descriptions(
+    spark: SparkSession, folder: str, cutoff: date = MID_SEASON
+) -> DataFrame:
     """The stored court locations after two runs, each as it was first described."""
-    return _after_two_runs(Feeds(spark, folder), cutoff, ["games", "shots"], star.SHOT_DESCRIPTIONS)
+    return _after_two_runs(Feeds(spark, folder), cutoff, star.SHOT_DESCRIPTIONS)
 
 
 def daily_run(
@@ -80,7 +78,6 @@ def daily_run(
     """Run the whole load three times and show how each table grew. Run 3 repeats run 2."""
     feeds = Feeds(spark, folder)
     warehouse = _with_dimensions(feeds)
-    warehouse.create(*star.DAILY_TABLES)
     visible = {1: feeds.landed(before=cutoff), 2: feeds, 3: feeds}
     added = {run: DailyLoad(seen, warehouse, season, run).run() for run, seen in visible.items()}
 
@@ -101,7 +98,6 @@ def single_step_runs(spark: SparkSession, folder: str, ticks: int = 4) -> DataFr
     """Run each step as a job of its own, in the least helpful order, and log every tick."""
     feeds = Feeds(spark, folder)
     warehouse = _with_dimensions(feeds)
-    warehouse.create(*star.DAILY_TABLES)
     added: dict[int, dict[str, int]] = {tick: {} for tick in range(1, ticks + 1)}
     for tick, tables in added.items():
         for step in reversed(STEPS):
@@ -113,7 +109,6 @@ def daily_run_restart(spark: SparkSession, folder: str, season: Season = SEASON)
     """Stop the load twice in the middle of a step, finish it, and count each game's stored rows."""
     feeds = Feeds(spark, folder)
     warehouse = _with_dimensions(feeds)
-    warehouse.create(*star.DAILY_TABLES)
     for last_table in (star.BOX_SCORES, star.SHOT_EVENTS):
         with suppress(_RehearsedStop):
             DailyLoad(feeds, warehouse, season, after_write=partial(_stop_after, last_table)).run()
@@ -132,7 +127,8 @@ def rows_by_game(warehouse: Warehouse) -> DataFrame:
         "shot_rows": star.SHOT_EVENTS,
     }
     facts = {name: warehouse.read(table) for name, table in counted.items()}
-    facts["described_shots"] = lookup(facts["shot_rows"], warehouse.read(star.SHOT_DESCRIPTIONS), LOCATION)
+    locations = warehouse.read(star.SHOT_DESCRIPTIONS)
+    facts["described_shots"] = known_in(facts["shot_rows"], locations, LOCATION)
     sources = {"game": warehouse.read(star.GAMES), **facts}
     return (
         stack(rows.selectExpr("game_id", f"'{name}' AS source") for name, rows in sources.items())
@@ -143,7 +139,7 @@ def rows_by_game(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _with_dimensions(feeds: Feeds, steps: Sequence[str] = STEPS) -> Warehouse:
+def _with_dimensions(feeds: Feeds, steps: Collection[str] = STEPS) -> Warehouse:
     """A new warehouse with the teams and, if one of the steps needs them, the players."""
     warehouse = Warehouse(feeds.spark)
     load_teams(feeds, warehouse)
@@ -152,7 +148,8 @@ def _with_dimensions(feeds: Feeds, steps: Sequence[str] = STEPS) -> Warehouse:
     return warehouse
 
 
-def _after_two_runs(feeds: Feeds, cutoff: date, steps: Sequence[str], table: Table) -> DataFrame:
+def _after_two_runs(feeds: Feeds, cutoff: date, table: Table) -> DataFrame:
+    steps = steps_for([table])
     warehouse = _with_dimensions(feeds, steps)
     DailyLoad(feeds.landed(before=cutoff), warehouse, load_run=1).run(steps)
     DailyLoad(feeds, warehouse, load_run=2).run(steps)

@@ -37,35 +37,39 @@ class StarLoad:
             partial(self._copy_facts, normalised.SCORE_TIMELINE, star.SCORE_TIMELINE),
             partial(self._copy_facts, normalised.SHOT_EVENTS, star.SHOT_EVENTS),
         )
-        pairs = entities.without_excluded_games(self.warehouse.read(star.BOX_SCORES), feeds)
-        self.warehouse.append_new(star.GAME_PLAYERS, pairs)
+        lines = self.warehouse.read(star.BOX_SCORES)
+        self._insert(star.GAME_PLAYERS, entities.without_excluded_games(lines, feeds))
 
     def load_teams(self) -> None:
         parts = (normalised.TEAMS, normalised.TEAM_CITY, normalised.TEAM_STATE)
         teams, cities, states = map(self.warehouse.read, parts)
-        self.warehouse.append_new(star.TEAMS, teams.join(cities, "team_id").join(states, "team_id"))
+        self._insert(star.TEAMS, teams.join(cities, "team_id").join(states, "team_id"))
 
     def load_players(self) -> None:
-        self.warehouse.append_new(star.PLAYERS, self.warehouse.read(normalised.PLAYERS))
+        self._insert(star.PLAYERS, self.warehouse.read(normalised.PLAYERS))
 
     def load_games(self) -> None:
         """The games of which both sides are known. Facts are loaded for these games only."""
         games, sides = map(self.warehouse.read, (normalised.GAMES, normalised.HOME_VISITING))
-        self.warehouse.append_new(star.GAMES, games.join(sides, "game_id"))
+        self._insert(star.GAMES, games.join(sides, "game_id"))
 
     def load_team_stats(self) -> None:
         derived = views.team_stats_derived(self.warehouse.read(normalised.TEAM_STATS))
-        self.warehouse.append_new(star.TEAM_STATS, derived, within=[star.GAMES])
+        self._insert(star.TEAM_STATS, derived, star.GAMES)
 
     def load_box_scores(self) -> None:
         derived = views.box_scores_derived(self.warehouse.read(normalised.BOX_SCORES))
-        self.warehouse.append_new(star.BOX_SCORES, derived, within=[star.GAMES])
+        self._insert(star.BOX_SCORES, derived, star.GAMES)
 
     def load_shot_descriptions(self) -> None:
-        self.warehouse.append_new(star.SHOT_DESCRIPTIONS, joined_locations(self.warehouse))
+        self._insert(star.SHOT_DESCRIPTIONS, joined_locations(self.warehouse))
 
     def _copy_facts(self, source: Table, target: Table) -> None:
-        self.warehouse.append_new(target, self.warehouse.read(source), within=[star.GAMES])
+        self._insert(target, self.warehouse.read(source), star.GAMES)
+
+    def _insert(self, table: Table, rows: DataFrame, *within: Table) -> None:
+        """The normalised tables have the same keys, which were checked when those were written."""
+        self.warehouse.append_new(table, rows, within=within, known_unique=True)
 
 
 def rebuild(feeds: Feeds, warehouse: Warehouse, season: Season = SEASON) -> DataFrame:

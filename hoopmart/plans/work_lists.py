@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import known_in, lookup, missing_from, stack
+from hoopmart.operators.joins import known_in, lookup, missing_from, sized, stack
 from hoopmart.operators.ranking import with_values
 from hoopmart.plans import entities
 from hoopmart.season import MID_SEASON, SEASON, Season
@@ -58,9 +58,11 @@ def shot_requests(games: DataFrame, shots: DataFrame, lines: DataFrame, players:
     """One request per active player of each game without shots; nulls where none is known."""
     charted = shots.select("game_id").distinct()
     uncharted = missing_from(games.select("game_id").distinct(), charted, ["game_id"])
+    uncharted = sized(uncharted, "uncharted-games")
     pairs = known_in(lines, uncharted, ["game_id"]).select("game_id", "player_id").distinct()
     requests = lookup(pairs, players.select("player_id", "team_id"), ["player_id"])
-    return lookup(requests, uncharted, ["game_id"], "right").select("game_id", "player_id", "team_id")
+    without_players = missing_from(uncharted, requests.select("game_id").distinct(), ["game_id"])
+    return stack([without_players, requests])
 
 
 def shot_request_list(spark: SparkSession, folder: str, season: Season = SEASON) -> DataFrame:

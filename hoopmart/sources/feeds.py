@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from hoopmart.sources.schemas import FEED_SCHEMAS
 
-_FORMAT_OPTIONS = {
+# The formats that feeds land in, with their writer options. JSON would drop the microseconds.
+FORMATS = {
     "parquet": {},
-    # A damaged file stops the job; by default it would turn into deliveries of nulls.
-    "json": {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"},
+    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """The feeds under ``folder``; each is a file or a folder called ``<feed>.<format>``."""
+    """The feeds under ``folder``; each is a file or a folder called ``<feed>.<format>``.
+
+    A damaged file stops the job; by Spark's default it would turn into deliveries of nulls.
+    """
 
     spark: SparkSession
     folder: str
@@ -37,23 +40,21 @@ class Feeds:
 
     def read(self, feed: str, schema: str | None = None) -> DataFrame:
         """The feed's deliveries. ``schema`` may narrow the declared one."""
-        reader = self.spark.read.schema(schema or FEED_SCHEMAS[feed])
-        return self._in_span(reader.load(self.path(feed), self.format, **self._options))
+        reader = self.spark.read.schema(schema or FEED_SCHEMAS[feed]).option("mode", "FAILFAST")
+        return self._in_span(reader.load(self.path(feed), self.format))
 
     def stream(self, feed: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The deliveries in the feed's folder, file by file as they land."""
-        reader = self.spark.readStream.schema(FEED_SCHEMAS[feed])
+        """The feed's deliveries, file by file as they land."""
+        reader = self.spark.readStream.schema(FEED_SCHEMAS[feed]).option("mode", "FAILFAST")
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._in_span(reader.load(self.path(feed), self.format, **self._options))
+        # Unlike a plain path, a pattern also matches a single file, or a folder that comes later.
+        pattern = f"{self.folder}/{{{feed}.{self.format}}}"
+        return self._in_span(reader.load(pattern, self.format))
 
     def land(self, feed: str, deliveries: DataFrame) -> None:
         """Add deliveries to the feed's folder as new files."""
-        deliveries.write.save(self.path(feed), self.format, mode="append", **self._options)
-
-    @property
-    def _options(self) -> dict[str, str]:
-        return _FORMAT_OPTIONS[self.format]
+        deliveries.write.save(self.path(feed), self.format, "append", **FORMATS[self.format])
 
     def _in_span(self, deliveries: DataFrame) -> DataFrame:
         if self.since and "landed_at" in deliveries.columns:

@@ -54,6 +54,7 @@ def with_types(cells: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     return cells.withColumns(_number_readers(fields))
 
 
+@cache
 def cell_problem(field: Field) -> Column:
     """Why a text cell does not fit its field, "too_long" or "unreadable"; null if it does."""
     cell = F.col(field.name)

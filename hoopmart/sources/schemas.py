@@ -13,6 +13,15 @@ class Field(NamedTuple):
     max_length: int | None = None
 
 
+# The fields of the team list whose length the warehouse limits.
+TEAM_TEXT_FIELDS = (
+    Field("full_name", "full_name", max_length=50),
+    Field("abbreviation", "abbreviation", max_length=10),
+    Field("nickname", "nickname", max_length=20),
+    Field("city", "team_city", max_length=20),
+    Field("state", "team_state", max_length=20),
+)
+
 # Headers of the player index.
 ROSTER_FIELDS = (
     Field("PERSON_ID", "player_id"),
@@ -145,3 +154,11 @@ FEED_SCHEMAS = {
     "shot_chart": f"""{_DELIVERY}, request_game_id string, request_player_id string,
         request_team_id string, headers array<string>, data array<array<string>>""",
 }
+
+# The feeds that are fetched game by game, with the column that names the game of a delivery.
+GAME_ID_COLUMNS = {
+    "league_games": "game_id",
+    "box_scores": "game_id",
+    "play_by_play": "game_id",
+    "shot_chart": "request_game_id",
+}

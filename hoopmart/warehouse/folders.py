@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,12 +15,12 @@ class Folder:
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The entries directly inside, except the hidden ones, which Spark skips as well."""
+    def entries(self) -> dict[str, int]:
+        """The name and size of each entry, except the hidden ones, which Spark skips as well."""
         if not self._files.exists(self._path):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+            return {}
+        listed = ((e.getPath().getName(), e.getLen()) for e in self._files.listStatus(self._path))
+        return {name: size for name, size in sorted(listed) if not name.startswith(("_", "."))}
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self._path, name))
@@ -39,3 +40,20 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+class Versions:
+    """Numbered JSON files, each saying what a table consisted of. Version 0 is the empty table."""
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self._folder = Folder(spark, f"{table_path}/_versions")
+
+    def latest(self) -> int:
+        return max(map(int, self._folder.entries()), default=0)
+
+    def read(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(str(version))) if version else {}
+
+    def add(self, version: int, content: dict) -> None:
+        """Fails if another writer has taken the number."""
+        self._folder.create_text(str(version), json.dumps(content))

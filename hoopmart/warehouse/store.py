@@ -1,16 +1,17 @@
 """Append-only Parquet tables in which every key is stored once."""
 
 import logging
+import secrets
 from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import known_in, missing_from, stack
+from hoopmart.operators.joins import known_in, missing_from, stack, touched_by
 from hoopmart.warehouse.folders import Folder
 from hoopmart.warehouse.table import Table
-from hoopmart.workspace import new_folder, side_by_side
+from hoopmart.workspace import materialize, new_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -45,35 +46,48 @@ class Warehouse:
         if self.last_run(table):
             rows = self.spark.read.schema(f"{table.schema}, load_run int").parquet(self.path(table))
         else:
-            rows = no_rows(self.spark, table).selectExpr("*", "int(NULL) AS load_run")
+            rows = table.empty(self.spark).selectExpr("*", "int(NULL) AS load_run")
         return rows if with_run else rows.drop("load_run")
 
     def append_new(
         self,
         table: Table,
         rows: DataFrame,
+        *,
         within: Sequence[Table] = (),
         load_run: int | None = None,
+        known_unique: bool = False,
+        small_batch: bool = False,
     ) -> int:
         """Append, by column name, the rows whose key is not stored yet, and return their number.
 
+        A repeated key or a missing required value fails the whole batch before it is committed.
+        Finding repeats takes a shuffle by key, which ``known_unique`` saves.
+
         Rows without a parent in each table of ``within`` wait for a later run. Stored keys are
-        removed first, so only new rows are joined to those parents. Since a run's folder is
+        removed first, so only new rows are joined to those parents. With ``small_batch`` the rows
+        are computed first, and only the stored keys near them are read. Since a run's folder is
         made by its first row, an empty batch writes nothing.
         """
-        self.create(table)
         last_run = self.last_run(table)
-        fresh = table.validated(table.conform(rows))
+        fresh = table.conform(rows)
+        if not known_unique:
+            fresh = table.failing_on_repeats(fresh)
         if last_run:
-            fresh = missing_from(fresh, self.read(table), table.key)
+            stored = self.read(table)
+            if small_batch:
+                fresh = materialize(fresh, "batch")
+                stored = touched_by(stored, fresh, table.key)
+            fresh = missing_from(fresh, stored, table.key)
         for parent in within:
             fresh = known_in(fresh, self.read(parent), parent.key)
 
         written = Observation()
         (
-            fresh.selectExpr(*table.columns, f"{load_run or last_run + 1:d} AS load_run")
+            table.failing_on_nulls(fresh)
+            .withColumn("load_run", F.lit(load_run or last_run + 1))
             .observe(written, F.count("*").alias("rows"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            .write.options(**append_options())
             .parquet(self.path(table), mode="append", partitionBy="load_run")
         )
         added = written.get["rows"]
@@ -84,21 +98,29 @@ class Warehouse:
         """``layer``, ``table_name`` and ``row_count`` of each table, counted from its files."""
         return stack(
             self.read(table).selectExpr(
-                f"'{table.layer}' AS layer", f"'{table.name}' AS table_name", "count(*) AS row_count"
+                f"'{table.layer}' AS layer",
+                f"'{table.name}' AS table_name",
+                "count(*) AS row_count",
             )
             for table in tables
         )
 
     def _runs(self, table: Table) -> list[int]:
-        folders = Folder(self.spark, self.path(table)).names()
+        folders = Folder(self.spark, self.path(table)).entries()
         return [int(name.removeprefix("load_run=")) for name in folders]
 
     def _declare(self, table: Table) -> None:
         folder = f"{self.path(table)}/load_run={_DECLARATION_RUN}"
-        no_rows(self.spark, table).write.parquet(folder, mode="append")
+        table.empty(self.spark).write.parquet(folder, mode="append")
+
 
+def append_options() -> dict[str, str]:
+    """Writer options for adding files to a folder that an earlier job may have died in.
 
-def no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    """The table's columns without rows. Joins with this are planned away and read nothing."""
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.types.items())
-    return spark.sql(f"SELECT {columns} WHERE false")
+    Hadoop's committer publishes every finished task that it finds under its attempt number,
+    which is otherwise always 0. A number of its own keeps a dead job's rows from slipping in.
+    """
+    return {
+        "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }

@@ -3,13 +3,14 @@
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's columns (``"name type, ..."``), its key, and the rules that its rows obey.
+    """A table's columns, its key, and the rules that its rows obey.
 
+    ``schema`` reads ``"name type, name type"``; a comma inside a type has no space after it.
     ``references`` maps a column to the parent table whose one-column key it holds.
     """
 
@@ -33,22 +34,37 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def values(self) -> list[str]:
+        """The columns outside the key."""
+        return [name for name in self.types if name not in self.key]
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The columns without rows. Joins with this are planned away and read nothing."""
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, picked by name and cast to the declared types."""
         return rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in self.types.items()))
 
-    def validated(self, rows: DataFrame) -> DataFrame:
-        """The rows unchanged; a repeated key or a missing required value fails the job on them.
-
-        The checks run ahead of the write in the same job, so they cost no pass of their own, and
-        a batch that breaks a rule is never committed.
-        """
-        key = ", ".join(f"`{name}`" for name in self.key)
-        rules = {f"`{name}` IS NULL": f"has no {name}" for name in self.key + self.required}
-        rules["_copies > 1"] = "is repeated"
-        failures = " ".join(
-            f"WHEN {broken} THEN raise_error('{self}: ' || to_json(struct({key})) || ' {problem}')"
-            for broken, problem in rules.items()
-        )
-        counted = rows.selectExpr("*", f"count(*) OVER (PARTITION BY {key}) AS _copies")
-        return counted.where(f"CASE {failures} ELSE true END").drop("_copies")
+    def failing_on_repeats(self, rows: DataFrame) -> DataFrame:
+        """The rows unchanged, unless a key is repeated: that fails the job which reads them."""
+        counted = rows.selectExpr("*", f"count(*) OVER (PARTITION BY {self._key_list}) AS _copies")
+        return counted.where(f"IF(_copies = 1, true, {self._error('is repeated')})").drop("_copies")
+
+    def failing_on_nulls(self, rows: DataFrame) -> DataFrame:
+        """The declared columns; a null in the key or a required one fails the job likewise."""
+
+        def checked(name: str) -> str:
+            return f"coalesce(`{name}`, {self._error(f'has no {name}')}) AS `{name}`"
+
+        required = self.key + self.required
+        return rows.selectExpr(*(checked(c) if c in required else f"`{c}`" for c in self.types))
+
+    @property
+    def _key_list(self) -> str:
+        return ", ".join(f"`{name}`" for name in self.key)
+
+    def _error(self, problem: str) -> str:
+        return f"raise_error('{self}: ' || to_json(struct({self._key_list})) || ' {problem}')"
