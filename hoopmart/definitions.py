@@ -18,7 +18,14 @@ def with_shared_terms(query: str) -> str:
     return f"WITH\n{terms}\nSELECT * FROM (\n{query.strip()}\n)"
 
 
+def has_definition(job: Callable) -> bool:
+    return _path(job).exists()
+
+
 def definition_of(job: Callable) -> str:
     """The statement that gives the same rows as the job does with its default arguments."""
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return with_shared_terms(path.read_text(encoding="utf-8"))
+    return with_shared_terms(_path(job).read_text(encoding="utf-8"))
+
+
+def _path(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"

@@ -28,7 +28,7 @@ def grid_cell(width: int) -> list[Column]:
     """``cell_x`` and ``cell_y`` in a grid of square cells, rounded down: -1 lies in cell -1."""
     if width <= 0:
         raise ValueError(f"the cell width must be positive, not {width}")
-    return [F.floor(F.col(f"loc_{axis}") / width).cast("int").alias(f"cell_{axis}") for axis in "xy"]
+    return [F.expr(f"int(floor(loc_{axis} / {width:d})) AS cell_{axis}") for axis in "xy"]
 
 
 def basket_distance() -> Column:

@@ -11,7 +11,7 @@ from hoopmart.functions import court
 from hoopmart.operators.neighbours import nearest_neighbours
 from hoopmart.plans import entities
 from hoopmart.sources.feeds import Feeds
-from hoopmart.workspace import materialize_measured, new_folder, side_by_side
+from hoopmart.workspace import materialize, new_folder, side_by_side
 
 SHARES = tuple(f"{name}_share" for name in court.SHOT_CLASSES)
 
@@ -45,14 +45,17 @@ def similar_shooters(
 
 def with_styles(profiles: DataFrame, styles: int = STYLES) -> DataFrame:
     """The profiles with a ``cluster`` from 0 to ``styles`` - 1, found by k-means."""
-    profiles, measured = materialize_measured(profiles, "profiles", players=F.count("*"))
-    if not measured["players"]:
+    profiles = materialize(profiles, "profiles")
+    # MLlib fails if it starts from fewer than k different points. So k is at most the number
+    # that exist, and the start samples k times, each of which finds at least one more.
+    k = profiles.select(*SHARES).distinct().limit(styles).count()
+    if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    starts = (KMeans(k=styles, seed=s, maxIter=100, predictionCol="cluster") for s in _SEEDS)
+    starts = (KMeans(k=k, initSteps=k, maxIter=100, seed=seed) for seed in _SEEDS)
     models = side_by_side(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
-    return best.transform(points).drop("features")
+    return best.setPredictionCol("cluster").transform(points).drop("features")
 
 
 def shot_profile_clusters(

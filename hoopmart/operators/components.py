@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = passes.pop() if passes else _leaders(links, salt=0)
     for leaders in reversed(passes):
-        joined = lookup(leaders, labels.toDF("leader", "final"), ["leader"], "left")
+        joined = lookup(leaders, labels.toDF("leader", "final"), ["leader"], optional=True)
         labels = joined.selectExpr("node", "coalesce(final, leader) AS leader")
     return labels.toDF("node", "component")
 

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.operators.ranking import with_values
 from hoopmart.workspace import materialize_measured
 
 BROADCAST_SETTING = "spark.hoopmart.broadcastBytes"
@@ -20,28 +21,36 @@ _BYTES_PER_VALUE = 16
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], optional: bool = False
 ) -> DataFrame:
-    """Join many rows to few per key, in a way that lets adaptive execution split a hot key.
+    """Join many rows to few per key. Rows without a match go, unless the match is ``optional``.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle and no later
-    step relies on the join's partitioning. A dimension that was just grouped by its key, or a
-    grouping on that key afterwards, would silently put the whole key into one task. Joining on
-    a digest of the key as well gives the join a partitioning that nothing else shares.
+    This differs from a plain join in two ways.
+
+    Adaptive execution can split a hot key. It does so only if both sides come straight from a
+    shuffle and no later step relies on the join's partitioning; a dimension that was just grouped
+    by its key would silently put the whole key into one task. Joining on a digest of the key as
+    well gives the join a partitioning that nothing else shares.
+
+    The rows are never the side that is broadcast. Spark judges unpacked documents by the size of
+    their files, which is far too little, so the join is kept a left join even where matches are
+    required.
     """
     own, other = dict(rows.dtypes), dict(dimension.dtypes)
     if unlike := [key for key in keys if own[key] != other[key]]:
         raise TypeError(f"the two sides of a lookup differ in the type of {unlike}")
-    digest = F.hash(*keys)
-    left, right = rows.withColumn("_digest", digest), dimension.withColumn("_digest", digest)
-    return left.join(right, ["_digest", *keys], how).drop("_digest")
+    digest = f"hash({', '.join(f'`{key}`' for key in keys)})"
+    left = (rows if optional else with_values(rows, *keys)).selectExpr("*", f"{digest} AS _digest")
+    right = dimension.selectExpr("*", f"{digest} AS _digest", f"{digest} AS _found")
+    joined = left.join(right, ["_digest", *keys], "left")
+    return (joined if optional else joined.where("_found <=> _digest")).drop("_digest", "_found")
 
 
 def known_in(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``parent``, which holds each key once.
 
-    A semi join would be pushed below the parsing and deduplication of ``rows``, where it has to
-    shuffle whole documents and all their repeats; an inner join stays where it is put.
+    A semi join would be pushed below the deduplication of ``rows``, where it has to shuffle all
+    their repeats; a lookup stays where it is put.
     """
     return lookup(rows, parent.select(*keys), keys)
 
@@ -55,10 +64,19 @@ def missing_from(
     shuffle. Pass ``hot`` if many rows may share a key.
     """
     present = other.select(*keys, F.lit(True).alias("_present"))
-    joined = lookup(rows, present, keys, "left") if hot else rows.join(present, list(keys), "left")
+    if hot:
+        joined = lookup(rows, present, keys, optional=True)
+    else:
+        joined = rows.join(present, list(keys), "left")
     return joined.where("_present IS NULL").drop("_present")
 
 
+def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join from one row per key to many, whose hot keys Spark could not split as such."""
+    childless = missing_from(parents, children.select(*keys).distinct(), keys)
+    return stack([childless, lookup(children, parents, keys)])
+
+
 def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table that share their key with a stored or cached batch.
 

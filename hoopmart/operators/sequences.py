@@ -40,7 +40,8 @@ def accumulate(
     chunked = materialize(
         rows.repartitionByRange(*keys, *order)
         .withColumn("_chunk", F.spark_partition_id())
-        .withColumns({"_row": row} | {f"_step_{n}": step.cast("bigint") for n, step in steps.items()})
+        .withColumn("_row", row)
+        .withColumns({f"_step_{name}": step.cast("bigint") for name, step in steps.items()})
         .withColumns({name: F.sum(f"_step_{name}").over(so_far) for name in steps}),
         "chunks",
     )

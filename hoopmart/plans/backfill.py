@@ -107,7 +107,9 @@ class Backfill:
         side_by_side(self.feeds.spark, *appends)
 
 
-def new_backfill(spark: SparkSession, folder: str, root: str | None, season: Season = SEASON) -> Backfill:
+def new_backfill(
+    spark: SparkSession, folder: str, root: str | None, season: Season = SEASON
+) -> Backfill:
     """A backfill of the feeds in ``folder`` into the warehouse at ``root``, or into a new one."""
     return Backfill(Feeds(spark, folder), Warehouse(spark, root), season)
 
@@ -145,8 +147,8 @@ def backfill_box_scores(
     backfill = new_backfill(spark, folder, root, season)
     backfill.load_dimensions()
     side_by_side(spark, backfill.load_box_scores, backfill.load_injury_report)
-    lines, injuries = map(backfill.warehouse.read, (normalised.BOX_SCORES, normalised.INJURY_REPORT))
-    return lines.join(injuries, list(LINE_KEY))
+    read = backfill.warehouse.read
+    return read(normalised.BOX_SCORES).join(read(normalised.INJURY_REPORT), list(LINE_KEY))
 
 
 def backfill_play_by_play(
@@ -157,8 +159,9 @@ def backfill_play_by_play(
     backfill.load_teams()
     backfill.load_games()
     side_by_side(spark, backfill.load_score_timeline, backfill.load_home_visiting)
-    scores, sides = map(backfill.warehouse.read, (normalised.SCORE_TIMELINE, normalised.HOME_VISITING))
-    return lookup(scores, sides, ["game_id"], "left")
+    scores = backfill.warehouse.read(normalised.SCORE_TIMELINE)
+    sides = backfill.warehouse.read(normalised.HOME_VISITING)
+    return lookup(scores, sides, ["game_id"], optional=True)
 
 
 def backfill_shots(
@@ -169,7 +172,7 @@ def backfill_shots(
     backfill.load_dimensions()
     side_by_side(spark, backfill.load_shot_events, backfill.load_locations)
     shots = backfill.warehouse.read(normalised.SHOT_EVENTS)
-    described = lookup(shots, joined_locations(backfill.warehouse), LOCATION, "left")
+    described = lookup(shots, joined_locations(backfill.warehouse), LOCATION, optional=True)
     return described.select(*shots.columns, *DESCRIPTION_COLUMNS)
 
 

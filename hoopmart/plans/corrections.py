@@ -48,10 +48,10 @@ def apply_corrections(revised: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     lines = MergedTable(warehouse, CORRECTED_LINES)
     version = lines.version()
-    figures = [F.col(f"{age}.{name}").alias(f"{age}_{name}") for age in ("old", "new") for name in FIGURES]
+    figures = {f"{age}_{name}": F.col(age)[name] for age in ("old", "new") for name in FIGURES}
     with lines.compared(revised, replacing="game_id") as outcomes:
-        entries = outcomes.select(F.lit(version).alias("merged_into"), *LINE_KEY, action(), *figures)
-        warehouse.append_new(CHANGE_LOG, entries)
+        log = outcomes.withColumns({"merged_into": F.lit(version), "action": action(), **figures})
+        warehouse.append_new(CHANGE_LOG, log, known_unique=True)
         lines.apply(outcomes)
     return warehouse.read(CHANGE_LOG).where(F.col("merged_into") == version).drop("merged_into")
 

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.functions.labels import AWAY, HOME
 from hoopmart.operators.joins import stack
 from hoopmart.operators.ranking import first_per_key
 from hoopmart.sources import live_polls, records
@@ -35,13 +34,15 @@ RECORD_IDS = {
     "shot_chart": "game_id",
 }
 
-_FLATTENERS = {
-    "player_index": (records.roster_rows, declare(ROSTER_FIELDS)),
+# The feeds of documents, each with the columns of its records and the function that unpacks them.
+_DOCUMENTS = {
+    "player_index": (declare(ROSTER_FIELDS), records.roster_rows),
     "box_scores": (
+        f"""game_id string, player_id string, homeoraway string,
+        {declare(ENTRY_FIELDS + STATISTICS_FIELDS)}""",
         partial(records.box_entries, columns=FIGURE_COLUMNS + INJURY_COLUMNS),
-        f"game_id string, player_id string, homeoraway string, {declare(ENTRY_FIELDS + STATISTICS_FIELDS)}",
     ),
-    "shot_chart": (records.shot_rows, declare(SHOT_FIELDS)),
+    "shot_chart": (declare(SHOT_FIELDS), records.shot_rows),
 }
 
 LIVE_PLAYERS = Table(
@@ -64,8 +65,9 @@ BROKEN_POLLS = Table(
 def flat_table(feed: str) -> Table:
     """The table of a feed's records. A delivery without records has one row, at position 0."""
     columns = FEED_SCHEMAS[feed]
-    if feed in _FLATTENERS:
-        columns = f"seq bigint, landed_at timestamp_ntz, {_FLATTENERS[feed][1]}"
+    if feed in _DOCUMENTS:
+        record_columns, _ = _DOCUMENTS[feed]
+        columns = f"seq bigint, landed_at timestamp_ntz, {record_columns}"
     key = ("id",) if feed == "teams" else ARRIVAL
     return Table("flat", feed, f"The records of {feed}", f"row_position int, {columns}", key)
 
@@ -73,18 +75,20 @@ def flat_table(feed: str) -> Table:
 def ingest_feed(feeds: Feeds, warehouse: Warehouse, feed: str) -> int:
     """Append the records of the feed's new deliveries to its flat table, without their copies."""
     deliveries = feeds.read(feed)
-    if "seq" in deliveries.columns:
-        deliveries = first_per_key(deliveries, ["seq"], ["landed_at"])
-    if feed in _FLATTENERS:
-        rows = _FLATTENERS[feed][0](deliveries, keep_empty=True)
+    if numbered := "seq" in deliveries.columns:
+        deliveries = first_per_key(deliveries, ["seq"], ["seq"])
+    if feed in _DOCUMENTS:
+        _, unpack = _DOCUMENTS[feed]
+        rows = unpack(deliveries, keep_empty=True)
     else:
         rows = deliveries.withColumn("row_position", F.lit(1))
-    return warehouse.append_new(flat_table(feed), rows)
+    return warehouse.append_new(flat_table(feed), rows, known_unique=numbered)
 
 
 def ingest(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     """Ingest all six feeds and sum up, for each, what its flat table then holds."""
-    side_by_side(feeds.spark, *(partial(ingest_feed, feeds, warehouse, feed) for feed in RECORD_IDS))
+    appends = (partial(ingest_feed, feeds, warehouse, feed) for feed in RECORD_IDS)
+    side_by_side(feeds.spark, *appends)
     return stack(
         warehouse.read(flat_table(feed)).selectExpr(
             f"'{feed}' AS feed",
@@ -99,31 +103,23 @@ def ingest(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_live_box_json(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Store the player entries of the live polls, quarantine broken answers and sum up each poll."""
+    """Store the live polls' player entries, quarantine broken answers and sum up each poll."""
     warehouse = Warehouse(spark, root)
     parsed = live_polls.parsed_polls(Feeds(spark, folder).read("live_box_polls"))
-    polls = materialize(first_per_key(parsed, ["seq"], ["game_id"]), "polls")
-
-    entries = polls.selectExpr("*", "posexplode(concat(home, away)) AS (row_index, entry)").selectExpr(
-        "seq",
-        "row_index + 1 AS row_position",
-        "game_id",
-        "period",
-        f"IF(row_index < size(home), '{HOME}', '{AWAY}') AS homeoraway",
-        "entry.*",
-    )
-    broken = polls.where(F.col("status").isin(*live_polls.BROKEN)).withColumnRenamed("status", "reason")
+    polls = materialize(first_per_key(parsed, ["seq"], ["seq"]), "polls")
+    status = F.col("status")
+    broken = polls.where(status.isin(*live_polls.BROKEN)).withColumn("reason", status)
+    append = partial(warehouse.append_new, known_unique=True)
     side_by_side(
         spark,
-        partial(warehouse.append_new, LIVE_PLAYERS, entries),
-        partial(warehouse.append_new, BROKEN_POLLS, broken),
+        partial(append, LIVE_PLAYERS, live_polls.player_entries(polls)),
+        partial(append, BROKEN_POLLS, broken),
     )
-    sides = ("home", "away")
     return polls.select(
         "seq",
         "game_id",
         "status",
         "period",
-        *(F.array_size(side).alias(f"{side}_players") for side in sides),
-        *(live_polls.points_of(side).alias(f"{side}_points") for side in sides),
+        *(F.array_size(side).alias(f"{side}_players") for side in live_polls.SIDES),
+        *(live_polls.points_of(side).alias(f"{side}_points") for side in live_polls.SIDES),
     )

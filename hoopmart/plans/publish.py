@@ -5,144 +5,61 @@ first takes out the rows that are already there and holds back those whose paren
 """
 
 import logging
-from collections.abc import Mapping
-from contextlib import closing
-from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import known_in, missing_from, stack
 from hoopmart.plans.daily import load_star
 from hoopmart.sources.feeds import Feeds
 from hoopmart.warehouse import star
+from hoopmart.warehouse.database import Database, is_storable
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
-from hoopmart.workspace import is_local, materialize, new_folder
+from hoopmart.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.hoopmart.jdbc.url"
 
-ID_LENGTH = 64
 ATTEMPTS = 3
 
-# Each row carries a number from the hash of its key, by which many tasks read a table at once.
-SHARDS = 1024
-
-# Standard SQL for the warehouse types that are spelled otherwise in Spark.
-_SQL_TYPES = {"int": "INTEGER", "float": "REAL"}
-
-
-@dataclass(frozen=True)
-class Database:
-    """A database that all executors reach over JDBC, with at most ``connections`` at a time."""
-
-    spark: SparkSession
-    url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-
-    def create(self, table: Table) -> None:
-        """Create the table with its keys, unless it is there."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self._options(table))
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), table.name, None)
-            if not found.next():
-                connection.createStatement().executeUpdate(self._definition(table))
-
-    def read(self, table: Table) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self._options(table))
-        return reader.load(partitionColumn="shard", lowerBound=0, upperBound=SHARDS).drop("shard")
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        sharded = rows.selectExpr(*table.columns, f"pmod(hash({', '.join(table.key)}), {SHARDS}) AS shard")
-        sharded.write.save(format="jdbc", mode="append", batchsize=10_000, **self._options(table))
-
-    def _options(self, table: Table) -> dict[str, str]:
-        target = {"url": self.url, "dbtable": f'"{table.name}"', "numPartitions": str(self.connections)}
-        return {**self.properties, **target}
-
-    def _definition(self, table: Table) -> str:
-        free_text = "CLOB" if self.url.startswith("jdbc:derby") else "TEXT"
-        parts = []
-        for name, kind in table.types.items():
-            text = f"VARCHAR({ID_LENGTH})" if name in _id_columns(table) else free_text
-            sql_type = text if kind == "string" else _SQL_TYPES.get(kind, kind)
-            required = " NOT NULL" if name in table.key + table.required else ""
-            parts.append(f'"{name}" {sql_type}{required}')
-        parts.append('"shard" INTEGER NOT NULL')
-        parts.append(f"""PRIMARY KEY ({", ".join(f'"{name}"' for name in table.key)})""")
-        for name, parent in table.references.items():
-            parts.append(f'FOREIGN KEY ("{name}") REFERENCES "{parent.name}" ("{parent.key[0]}")')
-        return f'CREATE TABLE "{table.name}" ({", ".join(parts)})'
-
-
-def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database inside this process, to try publishing without a server."""
-    if not is_local(spark):
-        raise RuntimeError(f"set {URL_SETTING}: executors cannot reach an embedded database")
-    name = new_folder(spark, "dashboards").rpartition("/")[2]
-    system = spark._jvm.System
-    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(spark, f"jdbc:derby:memory:{name};create=true")
-
 
 def publish(warehouse: Warehouse, database: Database) -> DataFrame:
     """Append the star's new rows to the database, parents first, and compare the two."""
     parents = {parent for table in star.TABLES for parent in table.references.values()}
-    published_keys: dict[Table, DataFrame] = {}
+    parent_keys: dict[Table, DataFrame] = {}
     for table in star.TABLES:
         database.create(table)
-        rows = _storable(table, warehouse.read(table))
+        rows = warehouse.read(table).where(is_storable(table))
         for column, parent in table.references.items():
-            rows = known_in(rows, published_keys[parent].toDF(column), [column])
+            rows = known_in(rows, parent_keys[parent].toDF(column), [column])
         _append_new(database, table, rows)
         if table in parents:
-            published_keys[table] = materialize(database.read(table).select(*table.key), "keys")
-
-    rows = stack(
-        source.read(table).selectExpr(f"'{table.name}' AS table_name", f"{source is database} AS published")
-        for table in star.TABLES
-        for source in (warehouse, database)
-    )
-    counts = rows.groupBy("table_name").pivot("published", [False, True]).count().fillna(0)
-    return counts.selectExpr(
-        "table_name",
-        "`false` AS star_rows",
-        "`true` AS published_rows",
-        "`false` - `true` AS held_back_rows",
-    )
+            parent_keys[table] = _published_keys(database, table)
+    return _compared(warehouse, database)
 
 
-def publish_to_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Load a star from the feeds and publish it; count each table's published and held-back rows.
+def publish_to_database(
+    spark: SparkSession, folder: str, root: str | None = None, url: str | None = None
+) -> DataFrame:
+    """Bring the star up to date, publish it, and count each table's published and held-back rows.
 
     The address comes from ``url`` or the session's ``spark.hoopmart.jdbc.url``. Without either,
     a local session uses an embedded database, which no other process can see.
     """
     url = url or spark.conf.get(URL_SETTING, None)
-    database = Database(spark, url) if url else embedded_database(spark)
-    warehouse = Warehouse(spark)
+    database = Database(spark, url) if url else Database.embedded(spark)
+    warehouse = Warehouse(spark, root)
     load_star(Feeds(spark, folder), warehouse)
     return publish(warehouse, database)
 
 
-def _id_columns(table: Table) -> list[str]:
-    named = dict.fromkeys((*table.key, *table.references))
-    return [name for name in named if table.types[name] == "string"]
-
-
-def _storable(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows that any SQL database can hold: it may ignore trailing spaces and refuse NaN."""
-    rules = [f"length({name}) <= {ID_LENGTH} AND {name} = rtrim({name})" for name in _id_columns(table)]
-    floats = (name for name, kind in table.types.items() if kind == "float")
-    rules += [f"coalesce(abs({name}) < float('inf'), true)" for name in floats]
-    return rows.where(" AND ".join(rules or ["true"]))
+def _published_keys(database: Database, table: Table) -> DataFrame:
+    """A copy of the keys, so that a database table is never read while it is written."""
+    return materialize(database.read(table).select(*table.key), "published-keys")
 
 
 def _append_new(database: Database, table: Table, rows: DataFrame) -> None:
@@ -152,12 +69,22 @@ def _append_new(database: Database, table: Table, rows: DataFrame) -> None:
     the keys anew gets past that.
     """
     for attempt in range(1, ATTEMPTS + 1):
-        # The keys are fetched in full first, so that the table is never read while it is written.
-        stored = materialize(database.read(table).select(*table.key), "keys")
+        missing = missing_from(rows, _published_keys(database, table), table.key)
         try:
-            database.append(table, missing_from(rows, stored, table.key))
+            database.append(table, missing)
             return
         except (Py4JJavaError, PySparkException):
             if attempt == ATTEMPTS:
                 raise
             log.warning("publishing %s failed; trying again with what is still missing", table)
+
+
+def _compared(warehouse: Warehouse, database: Database) -> DataFrame:
+    places = {"star_rows": warehouse, "published_rows": database}
+    counts = stack(
+        place.read(table).selectExpr(f"'{table.name}' AS table_name", f"count(*) AS {column}")
+        for table in star.TABLES
+        for column, place in places.items()
+    )
+    by_table = counts.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in places))
+    return by_table.withColumn("held_back_rows", F.expr("star_rows - published_rows"))

@@ -5,6 +5,7 @@ draft runs only if it is a single query that reads nothing but the star.
 """
 
 import re
+import threading
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -47,6 +48,9 @@ _FORBIDDEN_WORD = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\b"
 _TABLE_NODE = re.compile(r"'UnresolvedRelation \[(.*?)\], \[", re.DOTALL)
 _SCRIPT_NODE = "ScriptTransformation"
 
+# All desks of a session share the view names, so a draft is resolved right after they are set.
+_VIEW_NAMES = threading.Lock()
+
 
 class RejectedDraft(ValueError):
     """The drafted SQL may not run or cannot run; the message tells the drafter why."""
@@ -96,9 +100,10 @@ class QuestionDesk:
     def run(self, sql: str) -> DataFrame:
         """The draft's result, not yet computed. Raises :class:`RejectedDraft` for a bad draft."""
         self.check(sql)
-        self.expose()
         try:
-            return self.spark.sql(sql)
+            with _VIEW_NAMES:
+                self.expose()
+                return self.spark.sql(sql)
         except AnalysisException as error:
             raise RejectedDraft(error.getMessage()) from error
 

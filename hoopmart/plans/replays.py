@@ -8,7 +8,7 @@ landed before ``cutoff`` and run 2 sees everything.
 
 from collections.abc import Collection
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow as pa
@@ -94,6 +94,21 @@ def daily_run(
     )
 
 
+def daily_lookback_run(
+    spark: SparkSession, folder: str, cutoff: date = MID_SEASON, days: int = 14
+) -> DataFrame:
+    """Run the load twice, the second time on only what landed from ``days`` before ``cutoff`` on.
+
+    This is how a large warehouse is kept current. Set beside :func:`daily_run`, the rows added
+    show whether the look-back is long enough for the games whose feeds land far apart.
+    """
+    feeds = Feeds(spark, folder)
+    warehouse = _with_dimensions(feeds)
+    visible = {1: feeds.landed(before=cutoff), 2: feeds.landed(since=cutoff - timedelta(days))}
+    added = {run: DailyLoad(seen, warehouse, load_run=run).run() for run, seen in visible.items()}
+    return _load_log(spark, added, "load_run")
+
+
 def single_step_runs(spark: SparkSession, folder: str, ticks: int = 4) -> DataFrame:
     """Run each step as a job of its own, in the least helpful order, and log every tick."""
     feeds = Feeds(spark, folder)

@@ -85,7 +85,7 @@ def stints(roster_rows: DataFrame, teams: DataFrame) -> DataFrame:
     """Each player's runs of consecutive listings with one team; an unknown team counts as none."""
     listed = first_per_key(roster_rows, ["player_id", "seq"], ["row_position"])
     known = teams.selectExpr("team_id", "team_id AS known_team")
-    listings = lookup(listed, known, ["team_id"], "left").selectExpr(
+    listings = lookup(listed, known, ["team_id"], optional=True).selectExpr(
         "player_id", "seq", "landed_at", "known_team AS team_id"
     )
     opened = (
@@ -112,9 +112,10 @@ def append_checked(cells: DataFrame, teams: DataFrame, warehouse: Warehouse) ->
     A database would refuse the whole batch over one bad row. Here a rejected row blocks nothing,
     not even a later row of the same player.
     """
+    warehouse.create(CHECKED_PLAYERS)
     rows = first_per_key(cells, ARRIVAL, ["landed_at"])
     known = teams.selectExpr("team_id", "true AS known_team")
-    judged = lookup(rows, known, ["team_id"], "left").withColumn("verdict", _broken_rule())
+    judged = lookup(rows, known, ["team_id"], optional=True).withColumn("verdict", _broken_rule())
     judged = materialize(judged, "judged-roster-rows")
 
     passing = first_per_key(judged.where("verdict IS NULL"), ["player_id"], ARRIVAL)
@@ -123,10 +124,13 @@ def append_checked(cells: DataFrame, teams: DataFrame, warehouse: Warehouse) ->
     warehouse.append_new(REJECTED_ROWS, rejected.fillna({"verdict": "duplicate_key"}))
 
 
-def constraint_checked_append(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def constraint_checked_append(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
     """Append all roster rows under the warehouse's rules and return the verdict on each."""
     feeds, warehouse = Feeds(spark, folder), Warehouse(spark, root)
-    append_checked(records.roster_cells(feeds.read("player_index")), entities.teams(feeds), warehouse)
+    cells = records.roster_cells(feeds.read("player_index"))
+    append_checked(cells, entities.teams(feeds), warehouse)
     appended = warehouse.read(CHECKED_PLAYERS).withColumn("verdict", F.lit("appended"))
     outcomes = (appended, warehouse.read(REJECTED_ROWS))
     return stack(rows.select(*ARRIVAL, "player_id", "verdict") for rows in outcomes)

@@ -54,12 +54,10 @@ class StarLoad:
         self._insert(star.GAMES, games.join(sides, "game_id"))
 
     def load_team_stats(self) -> None:
-        derived = views.team_stats_derived(self.warehouse.read(normalised.TEAM_STATS))
-        self._insert(star.TEAM_STATS, derived, star.GAMES)
+        self._insert(star.TEAM_STATS, views.team_stats_view(self.warehouse), star.GAMES)
 
     def load_box_scores(self) -> None:
-        derived = views.box_scores_derived(self.warehouse.read(normalised.BOX_SCORES))
-        self._insert(star.BOX_SCORES, derived, star.GAMES)
+        self._insert(star.BOX_SCORES, views.box_scores_view(self.warehouse), star.GAMES)
 
     def load_shot_descriptions(self) -> None:
         self._insert(star.SHOT_DESCRIPTIONS, joined_locations(self.warehouse))

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import known_in, lookup, missing_from, sized, stack
+from hoopmart.operators.joins import known_in, lookup, missing_from, stack, with_children
 from hoopmart.operators.ranking import with_values
 from hoopmart.plans import entities
 from hoopmart.season import MID_SEASON, SEASON, Season
 from hoopmart.sources import records
 from hoopmart.sources.feeds import Feeds
+from hoopmart.workspace import materialize
 
 
 def beyond_high_water_mark(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -54,15 +55,16 @@ def missing_work_by_game(spark: SparkSession, folder: str, season: Season = SEAS
     )
 
 
-def shot_requests(games: DataFrame, shots: DataFrame, lines: DataFrame, players: DataFrame) -> DataFrame:
+def shot_requests(
+    games: DataFrame, shots: DataFrame, lines: DataFrame, players: DataFrame
+) -> DataFrame:
     """One request per active player of each game without shots; nulls where none is known."""
     charted = shots.select("game_id").distinct()
     uncharted = missing_from(games.select("game_id").distinct(), charted, ["game_id"])
-    uncharted = sized(uncharted, "uncharted-games")
+    uncharted = materialize(uncharted, "uncharted-games")
     pairs = known_in(lines, uncharted, ["game_id"]).select("game_id", "player_id").distinct()
     requests = lookup(pairs, players.select("player_id", "team_id"), ["player_id"])
-    without_players = missing_from(uncharted, requests.select("game_id").distinct(), ["game_id"])
-    return stack([without_players, requests])
+    return with_children(uncharted, requests, ["game_id"])
 
 
 def shot_request_list(spark: SparkSession, folder: str, season: Season = SEASON) -> DataFrame:
@@ -76,5 +78,14 @@ def shot_request_list(spark: SparkSession, folder: str, season: Season = SEASON)
     )
 
 
+def season_shot_requests(spark: SparkSession, folder: str, season: Season = SEASON) -> DataFrame:
+    """The requests of a shot backfill: each active player's season games, or one null if none."""
+    feeds = Feeds(spark, folder)
+    games = _season_rows(feeds, season).select("game_id").distinct()
+    lines = known_in(entities.box_lines(feeds), games, ["game_id"]).select("player_id", "game_id")
+    players = entities.players(feeds).select("player_id", "team_id")
+    return with_children(players, lines, ["player_id"])
+
+
 def _season_rows(feeds: Feeds, season: Season) -> DataFrame:
     return entities.season_rows(entities.game_rows(feeds), entities.teams(feeds), season)

@@ -8,6 +8,7 @@ from hoopmart.functions.labels import AWAY, HOME
 from hoopmart.operators.joins import lookup, stack
 from hoopmart.operators.ranking import first_per_key, with_values
 from hoopmart.plans import entities
+from hoopmart.plans.backfill import sides_from_lineups
 from hoopmart.plans.entities import LINE_KEY, SCORE_KEY, SCORE_ORDER
 from hoopmart.reports.game_flow import score_changes
 from hoopmart.sources import records
@@ -46,8 +47,8 @@ def broken_sums(rows: DataFrame, subject: str, points: Column) -> DataFrame:
     findings = [finding(name, right, F.col(name) != right) for name, right in totals.items()]
     for made, attempted in _MADE_OF_ATTEMPTED.items():
         findings.append(finding(made, F.col(attempted), F.col(made) > F.col(attempted)))
-    tested = rows.select("game_id", F.col(subject).alias("subject_id"), F.inline(F.array(*findings)))
-    return with_values(tested, "rule")
+    ids = "game_id", F.col(subject).alias("subject_id")
+    return with_values(rows.select(*ids, F.inline(F.array(*findings))), "rule")
 
 
 def check_derived_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +78,10 @@ def unlisted_codes(game_rows: DataFrame, teams: DataFrame) -> DataFrame:
     )
     own = teams.selectExpr("team_id", "abbreviation AS listed_abbreviation")
     anyones = teams.selectExpr("abbreviation AS feed_abbreviation", "true AS in_use").distinct()
-    unlisted = lookup(pairs, own, ["team_id"], "left").where(
+    unlisted = lookup(pairs, own, ["team_id"], optional=True).where(
         "NOT feed_abbreviation <=> listed_abbreviation"
     )
-    return lookup(unlisted, anyones, ["feed_abbreviation"], "left").selectExpr(
+    return lookup(unlisted, anyones, ["feed_abbreviation"], optional=True).selectExpr(
         *("team_id", "feed_abbreviation", "listed_abbreviation"),
         "in_use IS NULL AS filtered_out",
         *("feed_rows", "first_date", "last_date"),
@@ -93,6 +94,22 @@ def check_team_abbreviations(spark: SparkSession, folder: str) -> DataFrame:
     return unlisted_codes(entities.game_rows(feeds), entities.teams(feeds))
 
 
+def check_inferred_sides(spark: SparkSession, folder: str) -> DataFrame:
+    """The sides whose team by the game feed is not the listed team of their first player.
+
+    These are the games in which a trade misleads anyone who takes the teams from the line-ups.
+    """
+    feeds = Feeds(spark, folder)
+    inferred = sides_from_lineups(entities.box_lines(feeds), entities.players(feeds)).selectExpr(
+        "game_id",
+        f"""stack(2, '{HOME}', home_player_id, home_team_id,
+                     '{AWAY}', visiting_player_id, visiting_team_id)
+            AS (homeoraway, player_id, inferred_team_id)""",
+    )
+    sides = entities.game_sides(feeds.read("league_games"))
+    return sides.join(inferred, _SIDE).where("team_id <> inferred_team_id")
+
+
 def final_points(sides: DataFrame, lines: DataFrame, score_events: DataFrame) -> DataFrame:
     """Each side's points by its own row, by its players' lines and by the game's last score."""
     by_players = lines.groupBy(*_SIDE).agg(F.sum("pts").alias("player_pts"))

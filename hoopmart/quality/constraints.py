@@ -154,11 +154,10 @@ def misfits(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
         for field in fields
     )
     finding = ["field", "value", "problem"]
-    bad_cells = (
-        rows.where(F.coalesce(*map(records.cell_problem, fields)).isNotNull())
-        .select("*", F.inline(F.array(*findings)))
-        .where("problem IS NOT NULL")
-    )
+    # Only the rare row with a problem is taken apart into cells.
+    faulty = F.coalesce(*map(records.cell_problem, fields)).isNotNull()
+    cells = rows.select("*", F.inline(F.when(faulty, F.array(*findings))))
+    bad_cells = with_values(cells, "problem")
     if "seq" in rows.columns:
         return count_once(bad_cells, finding)
     return bad_cells.groupBy(*finding).agg(F.count("*").alias("records"))

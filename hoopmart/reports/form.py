@@ -71,7 +71,7 @@ def absence_spells(dated_lines: DataFrame) -> DataFrame:
     returns = history.where("on_court").selectExpr(
         "player_id", "games_played - 1 AS games_played", "game_date AS return_date"
     )
-    return lookup(spells, returns, ["player_id", "games_played"], "left").selectExpr(
+    return lookup(spells, returns, ["player_id", "games_played"], optional=True).selectExpr(
         "player_id",
         "opening.game_id AS first_game_id",
         "reason",

@@ -114,17 +114,12 @@ def scoring_runs(spark: SparkSession, folder: str, min_points: int = 8) -> DataF
 
 
 def line_score(scores: DataFrame) -> DataFrame:
-    """Each side's points in every period, from the last score of that period and the one before."""
-    last = F.max_by(F.struct("htm_pts", "vtm_pts"), F.struct(*_order())).alias("last")
-    periods = Window.partitionBy("game_id").orderBy("current_period")
-    totals = {"home": F.col("last.htm_pts"), "visitor": F.col("last.vtm_pts")}
-    return (
-        timeline(scores)
-        .groupBy("game_id", "current_period")
-        .agg(last)
-        .withColumns({f"{side}_points": t - F.lag(t, 1, 0).over(periods) for side, t in totals.items()})
-        .withColumns({f"{side}_total": total for side, total in totals.items()})
-        .drop("last")
+    """Each side's points in every period with a score, and its total when the period ended."""
+    return score_changes(scores).groupBy("game_id", "current_period").agg(
+        F.sum("home_change").cast("int").alias("home_points"),
+        F.sum("visitor_change").cast("int").alias("visitor_points"),
+        F.max_by("htm_pts", "step").alias("home_total"),
+        F.max_by("vtm_pts", "step").alias("visitor_total"),
     )
 
 

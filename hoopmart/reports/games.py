@@ -117,10 +117,11 @@ def ranked_measures(lines: DataFrame, players: DataFrame) -> DataFrame:
     named = materialize(lookup(played, entities.player_names(players), ["player_id"]), "measures")
     bars = named.unpivot([*LINE_KEY, "full_name"], list(MEASURES), "measure", "value")
     bars, height = with_values(bars, "value"), ["game_id", "measure", "value"]
-    at_least = F.sum("count").over(Window.partitionBy("game_id", "measure").orderBy(F.desc("value")))
-    rank = (at_least - F.col("count") + 1).cast("int")
+    from_the_top = Window.partitionBy("game_id", "measure").orderBy(F.desc("value"))
+    rank = (F.sum("count").over(from_the_top) - F.col("count") + 1).cast("int")
     ranks = bars.groupBy(*height).count().select(*height, rank.alias("game_rank"))
-    return lookup(bars, ranks, height).select(*LINE_KEY, "measure", "full_name", "value", "game_rank")
+    ranked = lookup(bars, ranks, height)
+    return ranked.select(*LINE_KEY, "measure", "full_name", "value", "game_rank")
 
 
 def game_player_measures(spark: SparkSession, folder: str, game_id: str | None = None) -> DataFrame:

@@ -23,8 +23,9 @@ KERNEL_REACH = 3
 def shot_chart(described_shots: DataFrame, players: DataFrame) -> DataFrame:
     """These players' shots with the shooter's name, the clock, the place and the outcome."""
     clock = ("current_period", "minutes_remaining", "seconds_remaining")
-    named = lookup(described_shots, entities.player_names(players), ["player_id"])
-    return named.select(*SHOT_KEY, "full_name", *clock, *LOCATION, "shot_made", *DESCRIPTION_COLUMNS)
+    return lookup(described_shots, entities.player_names(players), ["player_id"]).select(
+        *SHOT_KEY, "full_name", *clock, *LOCATION, "shot_made", *DESCRIPTION_COLUMNS
+    )
 
 
 def game_shot_chart(

@@ -33,7 +33,7 @@ def beside_everyone(shots: DataFrame, players: DataFrame) -> DataFrame:
     All other shooters are pooled as one, so both figures come from a single pass over the shots.
     """
     picked = sized(players.selectExpr("player_id", "player_id AS picked"), "picked-players")
-    pooled = lookup(shots, picked, ["player_id"], "left").withColumn("zone", F.struct(*ZONE))
+    pooled = lookup(shots, picked, ["player_id"], optional=True).withColumn("zone", F.struct(*ZONE))
     figures = materialize(shooting_by(pooled, "picked", "zone"), "zone-shooting")
     overall = figures.groupBy("zone").agg(
         F.try_divide(F.sum("made"), F.sum("attempts")).alias("overall_fg_pct")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.functions.labels import AWAY, HOME
+
 # Numbers are declared as variants so that 7 can be told from "7" and from 7.5, and so that a
 # value of the wrong kind costs nothing but itself.
 _TEAM = """struct<players: array<struct<personId: string, played: variant, statistics:
@@ -10,6 +12,7 @@ _TEAM = """struct<players: array<struct<personId: string, played: variant, stati
 BODY_SCHEMA = f"struct<period: variant, homeTeam: {_TEAM}, awayTeam: {_TEAM}>"
 
 BROKEN = ("no_body", "malformed")
+SIDES = ("home", "away")
 
 
 def parsed_polls(polls: DataFrame) -> DataFrame:
@@ -34,6 +37,24 @@ def parsed_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def player_entries(parsed: DataFrame) -> DataFrame:
+    """One record per player entry of :func:`parsed_polls`, the home list before the away list."""
+    return parsed.selectExpr("*", "posexplode(concat(home, away)) AS (place, entry)").selectExpr(
+        "seq",
+        "place + 1 AS row_position",
+        "game_id",
+        "period",
+        f"IF(place < size(home), '{HOME}', '{AWAY}') AS homeoraway",
+        "entry.*",
+    )
+
+
+def points_of(entries: str) -> Column:
+    """The sum of the points in a list of entries; null if none of them has a value."""
+    return F.expr(f"""aggregate({entries}, bigint(NULL),
+        (points, entry) -> coalesce(points + entry.pts, points, entry.pts))""")
+
+
 def _is_one_value(text: Column) -> Column:
     """Whether the text is one JSON value with nothing after it.
 
@@ -57,9 +78,3 @@ def _entries(team: str) -> Column:
         {_integer("entry.statistics.fieldGoalsMade", "int")} AS fgm,
         {_integer("entry.statistics.fieldGoalsAttempted", "int")} AS fga))"""
     return F.when(F.col("document").isNotNull(), F.expr(entries))
-
-
-def points_of(entries: str) -> Column:
-    """The sum of the points in a list of entries; null if none of them has a value."""
-    return F.expr(f"""aggregate({entries}, bigint(NULL),
-        (points, entry) -> coalesce(points + entry.pts, points, entry.pts))""")

@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hoopmart.season import SEASON, Season
 from hoopmart.sources.feeds import Feeds
 from hoopmart.warehouse.merging import MergedTable
 from hoopmart.warehouse.store import Warehouse
@@ -23,10 +24,15 @@ class StreamJob(ABC):
     name: str
 
     def __init__(
-        self, feeds: Feeds, warehouse: Warehouse, max_bytes_per_batch: int | None = None
+        self,
+        feeds: Feeds,
+        warehouse: Warehouse,
+        season: Season = SEASON,
+        max_bytes_per_batch: int | None = None,
     ) -> None:
         self.feeds = feeds
         self.warehouse = warehouse
+        self.season = season
         self.max_bytes_per_batch = max_bytes_per_batch
 
     @abstractmethod

@@ -72,16 +72,6 @@ class NewGames(StreamJob):
 
     name = "new_games"
 
-    def __init__(
-        self,
-        feeds: Feeds,
-        warehouse: Warehouse,
-        max_bytes_per_batch: int | None = None,
-        season: Season = SEASON,
-    ) -> None:
-        super().__init__(feeds, warehouse, max_bytes_per_batch)
-        self.season = season
-
     def source(self) -> DataFrame:
         rows = records.game_rows(self.arriving("league_games"))
         return rows.select(
@@ -183,7 +173,7 @@ def stream_new_games(
     spark: SparkSession, folder: str, root: str | None = None, season: Season = SEASON
 ) -> DataFrame:
     """Take in the landed game rows and return the stored games."""
-    return NewGames(Feeds(spark, folder), Warehouse(spark, root), season=season).catch_up()
+    return NewGames(Feeds(spark, folder), Warehouse(spark, root), season).catch_up()
 
 
 def stream_box_scores(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

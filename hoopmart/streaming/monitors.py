@@ -64,7 +64,7 @@ class LiveScoreboard(StreamJob):
             entry -> struct(-bigint(coalesce(entry.pts, 0)) AS behind, entry.player_id AS id)))""")
         sums = {
             f"{side}_points": F.coalesce(live_polls.points_of(side), F.lit(0))
-            for side in ("home", "away")
+            for side in live_polls.SIDES
         }
         return polls.withColumns({**sums, "best": best}).selectExpr(
             *("game_id", "seq", "period", *sums),
@@ -74,8 +74,9 @@ class LiveScoreboard(StreamJob):
         )
 
     def store(self, batch: DataFrame) -> None:
-        latest = first_per_key(batch.where("usable"), ["game_id"], [F.desc("period"), F.desc("seq")])
-        self.table(SCOREBOARD).merge(latest, keep_highest("period", "seq"))
+        order = ("period", "seq")
+        latest = first_per_key(batch.where("usable"), ["game_id"], [F.desc(name) for name in order])
+        self.table(SCOREBOARD).merge(latest, keep_highest(*order))
 
     def result(self) -> DataFrame:
         return self.table(SCOREBOARD).read().drop("seq")

@@ -4,19 +4,18 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hoopmart.warehouse.folders import Versions
-from hoopmart.warehouse.store import Warehouse, append_options
+from hoopmart.warehouse.folders import Folder, Versions
+from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
 
 
 class DatedExtract:
-    """Files under ``game_date=<day>/edition=<id>``, with one writer at a time.
+    """Files under ``edition=<id>/game_date=<day>``, with one writer at a time.
 
     Overwriting a date in place would pull its files from under the dashboards. A rewrite adds
-    an edition instead, and the latest file in ``_versions`` names each date's edition.
+    an edition instead, and the latest file in ``_versions`` names the edition of each date.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table) -> None:
@@ -25,32 +24,29 @@ class DatedExtract:
         self.path = warehouse.path(table)
         self._versions = Versions(self.spark, self.path)
 
-    def editions(self) -> dict[str, str]:
-        """The current edition of each date."""
-        return self._versions.read(self._versions.latest())
+    def folders(self) -> list[str]:
+        """The current folder of each date."""
+        current = self._versions.read(self._versions.latest())
+        return [f"{self.path}/{edition}/{day}" for day, edition in sorted(current.items())]
 
     def publish(self, rows: DataFrame, dates: Sequence[date] = ()) -> None:
         """Let the rows replace these dates or, without any, the whole extract.
 
         Rebalancing gives small dates one file each and spreads a huge date over many tasks.
         """
-        edition, written = f"e{uuid.uuid4().hex}", Observation()
-        (
-            self.table.conform(rows)
-            .hint("rebalance", "game_date")
-            .withColumn("edition", F.lit(edition))
-            .observe(written, F.collect_set("game_date").alias("dates"))
-            .write.options(**append_options())
-            .parquet(self.path, mode="append", partitionBy=["game_date", "edition"])
-        )
-        replaced = set(map(str, dates))
-        kept = {day: old for day, old in self.editions().items() if dates and day not in replaced}
-        current = kept | dict.fromkeys(map(str, written.get["dates"]), edition)
-        self._versions.add(self._versions.latest() + 1, current)
+        version = self._versions.latest()
+        edition = f"edition=v{version + 1}-{uuid.uuid4().hex}"
+        balanced = self.table.conform(rows).hint("rebalance", "game_date")
+        balanced.write.parquet(f"{self.path}/{edition}", partitionBy="game_date")
+
+        current = self._versions.read(version) if dates else {}
+        for day in dates:
+            current.pop(f"game_date={day}", None)
+        written = Folder(self.spark, f"{self.path}/{edition}").entries()
+        self._versions.add(version + 1, current | dict.fromkeys(written, edition))
 
     def read(self) -> DataFrame:
-        folders = [f"{self.path}/game_date={d}/edition={e}" for d, e in self.editions().items()]
-        if not folders:
+        if not (folders := self.folders()):
             return self.table.empty(self.spark)
         reader = self.spark.read.schema(self.table.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.table.columns)

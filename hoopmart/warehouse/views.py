@@ -29,17 +29,26 @@ def with_legacy_points(team_stats: DataFrame) -> DataFrame:
     return team_stats.withColumn("pts_as_written", points)
 
 
-def register_derived_views(warehouse: Warehouse) -> None:
-    """Offer both views to SQL in this session, under the names of their functions."""
-    box_scores, team_stats = map(warehouse.read, (normalised.BOX_SCORES, normalised.TEAM_STATS))
-    box_scores_derived(box_scores).createOrReplaceTempView("box_scores_derived")
-    team_stats_derived(team_stats).createOrReplaceTempView("team_stats_derived")
+def box_scores_view(warehouse: Warehouse) -> DataFrame:
+    """The stored box scores with their derived columns; ``box_scores_derived`` in SQL."""
+    view = box_scores_derived(warehouse.read(normalised.BOX_SCORES))
+    view.createOrReplaceTempView("box_scores_derived")
+    return view
+
+
+def team_stats_view(warehouse: Warehouse) -> DataFrame:
+    """The stored team counts with their derived columns; ``team_stats_derived`` in SQL."""
+    view = team_stats_derived(warehouse.read(normalised.TEAM_STATS))
+    view.createOrReplaceTempView("team_stats_derived")
+    return view
 
 
 def percentages(names: tuple[str, ...]) -> dict[str, Column]:
     """Each named percentage from its counts: ``fg3_pct`` from ``fg3m`` and ``fg3a``, and so on."""
-    kinds = (name.removesuffix("_pct") for name in names)
-    return {f"{kind}_pct": stats.shooting_pct(F.col(f"{kind}m"), F.col(f"{kind}a")) for kind in kinds}
+    return {
+        name: stats.shooting_pct(F.col(name.replace("_pct", "m")), F.col(name.replace("_pct", "a")))
+        for name in names
+    }
 
 
 def _shooting_and_rebounds(names: tuple[str, ...]) -> dict[str, Column]:

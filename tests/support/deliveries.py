@@ -53,10 +53,9 @@ def game_row(seq: int, game_id: str, team_id: str, matchup: str, **fields: objec
     return {"seq": seq, **ids, **usual, **fields}
 
 
-def entry(player_id: str | None, played: int | None = 1, reason: str | None = None, **figures):
-    return {"personId": player_id, "played": played, "notPlayingReason": reason} | {
-        "statistics": figures
-    }
+def entry(player_id: str | None, played: int = 1, reason: str | None = None, **figures) -> dict:
+    status = {"played": played, "notPlayingReason": reason}
+    return {"personId": player_id, **status, "statistics": figures}
 
 
 def box_score(

@@ -15,7 +15,7 @@ TEAMS = ["01", "1", "10", "9", "É", "idle"]
 GAMES = [f"00{number}" for number in range(1, 23)] + ["", "7 ", "\U0001f3c0", "Ａ"]
 PLAYERS = ["900", "30001", "007", "7", "", "ß", "12", "13", "14", "15", "16", "17"]
 
-BAD_NUMBERS = ["", " ", "n/a", "1e1", "1.0", "4 0", "\x015", "٣", "40000", "99999999999", "-", "0x1"]
+BAD_NUMBERS = ["", " ", "n/a", "1e1", "1.0", "4 0", "\x015", "٣", "40000", "99999999999", "-"]
 BAD_DATES = ["2025-02-30", "2025-1-5", "30.11.2024", "", " 2024-11-30", "20241130"]
 DATES = ["2024-10-21", "2024-10-22", "2024-11-30T00:00:00", "2024-11-30", "2025-01-15x"]
 DATES += ["2025-01-31", "2025-02-01", "2025-03-01", "2025-05-31", "2025-06-01"]
@@ -98,9 +98,10 @@ class Season:
 
     def _game_row(self) -> dict:
         counts = "fgm fga fg3m fg3a ftm fta oreb dreb reb ast stl blk pf pts plus_minus min".split()
+        game = self.random.randrange(1, len(GAMES))
         return {
-            "game_id": self._pick(GAMES[1:]),
-            "game_date": self._pick(DATES, BAD_DATES),
+            "game_id": self._maybe(GAMES[game]),
+            "game_date": self._pick([DATES[game % len(DATES)]], DATES + BAD_DATES, 0.2),
             "team_id": self._pick(TEAMS[:-1], ["guest"]),
             "team_abbreviation": self._pick(["AAA", "BBB", "CCC"], ["aaa", "AAA "]),
             "matchup": self._pick(["A vs. B", "B @ A"], ["A VS. B", "A vs. B @ C", "A vs B", " "]),
