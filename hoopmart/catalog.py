@@ -23,12 +23,33 @@ from hoopmart.reports import estimates, form, game_flow, games, scorers, shot_ma
 from hoopmart.streaming import loads, monitors
 
 _MODULES = (
-    *(backfill, star_load, replays, rosters, corrections, work_lists),
-    *(ingest, extracts, publish, questions),
-    *(constraints, consistency, arrivals, stored),
-    *(scorers, form, games, game_flow, zones, shot_maps, estimates),
-    *(team_strength, shooting_styles, shot_making, win_probability),
-    *(loads, monitors),
+    backfill,
+    star_load,
+    replays,
+    rosters,
+    corrections,
+    work_lists,
+    ingest,
+    extracts,
+    publish,
+    questions,
+    constraints,
+    consistency,
+    arrivals,
+    stored,
+    scorers,
+    form,
+    games,
+    game_flow,
+    zones,
+    shot_maps,
+    estimates,
+    team_strength,
+    shooting_styles,
+    shot_making,
+    win_probability,
+    loads,
+    monitors,
 )
 
 

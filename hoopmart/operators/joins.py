@@ -7,8 +7,9 @@ is broadcast only after its size has been checked, by Spark or by :func:`sized`.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hoopmart.operators.ranking import with_values
 from hoopmart.workspace import materialize_measured
@@ -16,6 +17,9 @@ from hoopmart.workspace import materialize_measured
 BROADCAST_SETTING = "spark.hoopmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# The most ids that are named one by one in the filter of a scan.
+MAX_LISTED_IDS = 1000
+
 # What a value takes in a broadcast row besides its text.
 _BYTES_PER_VALUE = 16
 
@@ -78,16 +82,12 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
 
 
 def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large stored table that share their key with a stored or cached batch.
+    """The rows of a large stored table that share their key with a row of a stored batch.
 
-    The batch's span in the first key column lets the scan skip old files. The batch has a known
-    size, so if it is small its keys go to the scan and the table is not shuffled.
+    A filter on the first key column lets the scan skip old files. The batch has a known size, so
+    if it is small its keys go to the scan and the table is not shuffled.
     """
-    first = keys[0]
-    # The ends travel as text, which no time zone on the driver can shift.
-    ends = batch.selectExpr(f"string(min(`{first}`))", f"string(max(`{first}`))").first()
-    low, high = (F.lit(end).cast(table.schema[first].dataType) for end in ends)
-    return table.where(F.col(first).between(low, high)).join(batch, list(keys), "left_semi")
+    return table.where(_covering(batch, keys[0])).join(batch, list(keys), "left_semi")
 
 
 def sized(dimension: DataFrame, label: str) -> DataFrame:
@@ -108,3 +108,18 @@ def sized(dimension: DataFrame, label: str) -> DataFrame:
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _covering(batch: DataFrame, column: str) -> Column:
+    """A condition for Parquet that all of the batch's values meet: their list, or their span.
+
+    The list is better, since a single old game in the batch makes the span cover everything.
+    """
+    kind = batch.schema[column].dataType
+    if kind == StringType():
+        ids = batch.select(column).distinct().take(MAX_LISTED_IDS + 1)
+        if len(ids) <= MAX_LISTED_IDS:
+            return F.col(column).isin([value for (value,) in ids])
+    # The ends travel as text, which no time zone can shift.
+    ends = batch.selectExpr(f"string(min(`{column}`))", f"string(max(`{column}`))").first()
+    return F.col(column).between(*(F.lit(end).cast(kind) for end in ends))

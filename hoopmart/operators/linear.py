@@ -2,7 +2,7 @@
 
 The recurrence is that of Chronopoulos and Gear (1989), whose two inner products fall into the
 same pass. An iteration is therefore one job: a join with the links, a grouping and a write. Only
-a few sums reach the driver.
+a few sums leave the executors.
 """
 
 from pyspark.sql import DataFrame

@@ -20,7 +20,7 @@ from hoopmart.sources.schemas import DESCRIPTION_COLUMNS, INJURY_COLUMNS
 from hoopmart.warehouse import normalised
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
-from hoopmart.workspace import materialize, side_by_side
+from hoopmart.workspace import side_by_side, staging
 
 _GAME_AND_PLAYER = (normalised.GAMES, normalised.PLAYERS)
 
@@ -95,8 +95,8 @@ class Backfill:
         """Describe the locations of all rows of stored games, one attribute in each table."""
         games = self.warehouse.read(normalised.GAMES)
         rows = known_in(entities.shot_rows(self.feeds), games, ["game_id"])
-        described = materialize(entities.descriptions(rows), "locations")
-        self._split(described, *normalised.LOCATION_TABLES)
+        with staging(self.feeds.spark) as stage:
+            self._split(stage(entities.descriptions(rows)), *normalised.LOCATION_TABLES)
 
     def _season_rows(self) -> DataFrame:
         teams = self.warehouse.read(normalised.TEAMS)

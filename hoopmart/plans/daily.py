@@ -21,7 +21,7 @@ from hoopmart.sources.schemas import FIGURE_COLUMNS, INJURY_COLUMNS
 from hoopmart.warehouse import star, views
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
-from hoopmart.workspace import materialize, side_by_side
+from hoopmart.workspace import side_by_side, staging
 
 log = logging.getLogger(__name__)
 
@@ -127,9 +127,10 @@ class DailyLoad:
         """Store the shots of active players in stored games, then any new court locations."""
         games = self.warehouse.read(star.GAMES)
         candidates = known_in(entities.shot_rows(self.feeds), games, ["game_id"])
-        describe = partial(materialize, entities.descriptions(candidates), "locations")
-        _, described = side_by_side(self.feeds.spark, self._load_shot_events, describe)
-        self._append(star.SHOT_DESCRIPTIONS, described)
+        with staging(self.feeds.spark) as stage:
+            describe = partial(stage, entities.descriptions(candidates))
+            _, described = side_by_side(self.feeds.spark, self._load_shot_events, describe)
+            self._append(star.SHOT_DESCRIPTIONS, described)
 
     def _load_shot_events(self) -> None:
         documents = self.feeds.read("shot_chart")

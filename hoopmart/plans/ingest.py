@@ -50,7 +50,7 @@ LIVE_PLAYERS = Table(
     "live_box_polls",
     "Each player entry of each live poll",
     """seq bigint, row_position int, game_id string, period int, homeoraway string,
-    player_id string, played int, pts int, fgm int, fga int""",
+    player_id string, played int, pts bigint, fgm int, fga int""",
     key=ARRIVAL,
 )
 BROKEN_POLLS = Table(

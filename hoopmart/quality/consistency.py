@@ -82,9 +82,13 @@ def unlisted_codes(game_rows: DataFrame, teams: DataFrame) -> DataFrame:
         "NOT feed_abbreviation <=> listed_abbreviation"
     )
     return lookup(unlisted, anyones, ["feed_abbreviation"], optional=True).selectExpr(
-        *("team_id", "feed_abbreviation", "listed_abbreviation"),
+        "team_id",
+        "feed_abbreviation",
+        "listed_abbreviation",
         "in_use IS NULL AS filtered_out",
-        *("feed_rows", "first_date", "last_date"),
+        "feed_rows",
+        "first_date",
+        "last_date",
     )
 
 
@@ -123,8 +127,13 @@ def final_points(sides: DataFrame, lines: DataFrame, score_events: DataFrame) ->
         sides.join(by_players, _SIDE, "left")
         .join(by_plays, _SIDE, "left")
         .selectExpr(
-            *("game_id", "homeoraway AS side", "team_id"),
-            *("int(pts) AS team_pts", "player_pts", "play_pts", status),
+            "game_id",
+            "homeoraway AS side",
+            "team_id",
+            "int(pts) AS team_pts",
+            "player_pts",
+            "play_pts",
+            status,
         )
     )
 

@@ -19,9 +19,15 @@ from hoopmart.workspace import materialize
 
 SHOOTING_COUNTS = ("fgm", "fga", "fg3m", "fg3a", "ftm", "fta")
 SHEET_FIGURES = (
-    *("pts", "reb", "assists", "stl", "blocks", "turnovers"),
+    "pts",
+    "reb",
+    "assists",
+    "stl",
+    "blocks",
+    "turnovers",
     *SHOOTING_COUNTS,
-    *("plus_minus", "not_playing_reason"),
+    "plus_minus",
+    "not_playing_reason",
 )
 
 # The bar charts, each with the figure that it shows.

@@ -77,7 +77,12 @@ def zone_subtotals(shots: DataFrame) -> DataFrame:
         )
         .fillna("All", [basic, area])
         .selectExpr(
-            *("level", basic, area, "attempts", "made", "shooters"),
+            "level",
+            basic,
+            area,
+            "attempts",
+            "made",
+            "shooters",
             "made / attempts AS fg_pct",
             "points / attempts AS points_per_shot",
         )

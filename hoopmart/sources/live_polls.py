@@ -51,8 +51,9 @@ def player_entries(parsed: DataFrame) -> DataFrame:
 
 def points_of(entries: str) -> Column:
     """The sum of the points in a list of entries; null if none of them has a value."""
-    return F.expr(f"""aggregate({entries}, bigint(NULL),
-        (points, entry) -> coalesce(points + entry.pts, points, entry.pts))""")
+    return F.expr(f"""aggregate({entries}, CAST(NULL AS decimal(38,0)),
+        (points, entry) -> coalesce(points + entry.pts, points, entry.pts),
+        points -> try_cast(points AS bigint))""")
 
 
 def _is_one_value(text: Column) -> Column:
@@ -74,7 +75,7 @@ def _entries(team: str) -> Column:
     entries = f"""transform(coalesce(document.{team}.players, array()), entry -> struct(
         entry.personId AS player_id,
         {_integer("entry.played", "int")} AS played,
-        {_integer("entry.statistics.points", "int")} AS pts,
+        {_integer("entry.statistics.points", "bigint")} AS pts,
         {_integer("entry.statistics.fieldGoalsMade", "int")} AS fgm,
         {_integer("entry.statistics.fieldGoalsAttempted", "int")} AS fga))"""
     return F.when(F.col("document").isNotNull(), F.expr(entries))

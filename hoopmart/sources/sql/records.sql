@@ -121,7 +121,7 @@ polls AS (
 poll_entries AS (
     SELECT seq, at_home, entry ->> '$.personId' AS player_id,
            CASE WHEN json_type(entry, '$.statistics.points') IN ('BIGINT', 'UBIGINT')
-                THEN try_cast(entry ->> '$.statistics.points' AS INT) END AS pts
+                THEN try_cast(entry ->> '$.statistics.points' AS BIGINT) END AS pts
     FROM (
         SELECT seq, true AS at_home, unnest(home) AS entry FROM polls
         UNION ALL

@@ -7,15 +7,18 @@ the result.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.season import SEASON, Season
 from hoopmart.sources.feeds import Feeds
-from hoopmart.warehouse.merging import MergedTable
+from hoopmart.warehouse.merging import MergedTable, Resolve
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
+from hoopmart.workspace import side_by_side
 
 
 class StreamJob(ABC):
@@ -68,3 +71,8 @@ class StreamJob(ABC):
 
     def table(self, table: Table) -> MergedTable:
         return MergedTable(self.warehouse, table)
+
+    def merge_each(self, offers: Mapping[Table, DataFrame], resolve: Resolve) -> None:
+        """Merge rows into tables that do not depend on each other, side by side."""
+        merges = (partial(self.table(table).merge, rows, resolve) for table, rows in offers.items())
+        side_by_side(self.feeds.spark, *merges)

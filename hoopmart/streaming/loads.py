@@ -1,7 +1,7 @@
 """The daily load's steps as streams. Here an earlier delivery that lands later still wins."""
 
 from dataclasses import replace
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ from hoopmart.warehouse import star
 from hoopmart.warehouse.merging import field_by_field, keep_lowest, keep_totals, take_offered
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
-from hoopmart.workspace import cached, side_by_side
 
 
 def _live(table: Table, order: str = "seq bigint, row_position int") -> Table:
@@ -114,9 +113,8 @@ class BoxScores(StreamJob):
 
     def store(self, batch: DataFrame) -> None:
         first = first_per_key(batch, LINE_KEY, ARRIVAL)
-        with cached(known_in(first, self._active_players, ["player_id"])) as lines:
-            for table in (BOX_SCORES, INJURY_REPORT):
-                self.table(table).merge(lines, keep_lowest(*ARRIVAL))
+        lines = known_in(first, self._active_players, ["player_id"])
+        self.merge_each({BOX_SCORES: lines, INJURY_REPORT: lines}, keep_lowest(*ARRIVAL))
         amounts = {"listed_games": "1", "played_games": "int(played = 1)"}
         amounts |= {figure: figure for figure in ("pts", "reb", "assists")}
         keep_totals(self.table(PLAYER_TOTALS), self.table(BOX_SCORES), amounts)
@@ -155,11 +153,9 @@ class Shots(StreamJob):
         return records.shot_rows(self.arriving("shot_chart")).drop("landed_at")
 
     def store(self, batch: DataFrame) -> None:
-        def keep_first(table: Table) -> None:
-            self.table(table).merge(first_per_key(batch, table.key, ARRIVAL), keep_lowest(*ARRIVAL))
-
-        merges = (partial(keep_first, table) for table in (SHOT_EVENTS, SHOT_DESCRIPTIONS))
-        side_by_side(self.feeds.spark, *merges)
+        tables = (SHOT_EVENTS, SHOT_DESCRIPTIONS)
+        first = {table: first_per_key(batch, table.key, ARRIVAL) for table in tables}
+        self.merge_each(first, keep_lowest(*ARRIVAL))
         amounts = {"shots": "1", "made": "int(shot_made = 1)"}
         keep_totals(self.table(LOCATION_TOTALS), self.table(SHOT_EVENTS), amounts)
 

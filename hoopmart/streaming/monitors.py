@@ -59,9 +59,10 @@ class LiveScoreboard(StreamJob):
 
     def source(self) -> DataFrame:
         polls = live_polls.parsed_polls(self.arriving("live_box_polls"))
+        # The complement turns the most points into the least value and, unlike minus, always fits.
         best = F.expr("""array_min(transform(
             filter(concat(home, away), entry -> entry.player_id IS NOT NULL),
-            entry -> struct(-bigint(coalesce(entry.pts, 0)) AS behind, entry.player_id AS id)))""")
+            entry -> struct(~coalesce(entry.pts, 0) AS complement, entry.player_id AS id)))""")
         sums = {
             f"{side}_points": F.coalesce(live_polls.points_of(side), F.lit(0))
             for side in live_polls.SIDES
@@ -69,7 +70,7 @@ class LiveScoreboard(StreamJob):
         return polls.withColumns({**sums, "best": best}).selectExpr(
             *("game_id", "seq", "period", *sums),
             "best.id AS top_player_id",
-            "-best.behind AS top_points",
+            "try_cast(~best.complement AS int) AS top_points",
             "period IS NOT NULL AND array_size(home) > 0 AND array_size(away) > 0 AS usable",
         )
 

@@ -6,6 +6,6 @@ WITH latest AS (
 SELECT game_id, period, (sum(points) FILTER (at_home))::BIGINT AS home_points,
        (sum(points) FILTER (NOT at_home))::BIGINT AS away_points,
        any_value(player_id ORDER BY points DESC, player_id) AS top_player_id,
-       max(points) FILTER (player_id IS NOT NULL) AS top_points
+       try_cast(max(points) FILTER (player_id IS NOT NULL) AS INT) AS top_points
 FROM latest JOIN (SELECT *, coalesce(pts, 0) AS points FROM poll_entries) USING (seq)
 GROUP BY game_id, period

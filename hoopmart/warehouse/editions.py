@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hoopmart.warehouse.folders import Folder, Versions
+from hoopmart.folders import Folder
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
+from hoopmart.warehouse.versions import Versions
 
 
 class DatedExtract:
@@ -42,7 +43,7 @@ class DatedExtract:
         current = self._versions.read(version) if dates else {}
         for day in dates:
             current.pop(f"game_date={day}", None)
-        written = Folder(self.spark, f"{self.path}/{edition}").entries()
+        written = Folder(self.spark, f"{self.path}/{edition}").names()
         self._versions.add(version + 1, current | dict.fromkeys(written, edition))
 
     def read(self) -> DataFrame:

@@ -3,15 +3,16 @@
 import logging
 import secrets
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmart.folders import Folder
 from hoopmart.operators.joins import known_in, missing_from, stack, touched_by
-from hoopmart.warehouse.folders import Folder
 from hoopmart.warehouse.table import Table
-from hoopmart.workspace import materialize, new_folder, side_by_side
+from hoopmart.workspace import new_folder, side_by_side, staging
 
 log = logging.getLogger(__name__)
 
@@ -73,24 +74,16 @@ class Warehouse:
         fresh = table.conform(rows)
         if not known_unique:
             fresh = table.failing_on_repeats(fresh)
-        if last_run:
-            stored = self.read(table)
-            if small_batch:
-                fresh = materialize(fresh, "batch")
-                stored = touched_by(stored, fresh, table.key)
-            fresh = missing_from(fresh, stored, table.key)
-        for parent in within:
-            fresh = known_in(fresh, self.read(parent), parent.key)
-
-        written = Observation()
-        (
-            table.failing_on_nulls(fresh)
-            .withColumn("load_run", F.lit(load_run or last_run + 1))
-            .observe(written, F.count("*").alias("rows"))
-            .write.options(**append_options())
-            .parquet(self.path(table), mode="append", partitionBy="load_run")
-        )
-        added = written.get["rows"]
+        with ExitStack() as scope:
+            if last_run:
+                stored = self.read(table)
+                if small_batch:
+                    fresh = scope.enter_context(staging(self.spark))(fresh)
+                    stored = touched_by(stored, fresh, table.key)
+                fresh = missing_from(fresh, stored, table.key)
+            for parent in within:
+                fresh = known_in(fresh, self.read(parent), parent.key)
+            added = self._append(table, table.failing_on_nulls(fresh), load_run or last_run + 1)
         log.info("%s: %d rows added", table, added)
         return added
 
@@ -106,21 +99,22 @@ class Warehouse:
         )
 
     def _runs(self, table: Table) -> list[int]:
-        folders = Folder(self.spark, self.path(table)).entries()
+        folders = Folder(self.spark, self.path(table)).names()
         return [int(name.removeprefix("load_run=")) for name in folders]
 
     def _declare(self, table: Table) -> None:
         folder = f"{self.path(table)}/load_run={_DECLARATION_RUN}"
         table.empty(self.spark).write.parquet(folder, mode="append")
 
-
-def append_options() -> dict[str, str]:
-    """Writer options for adding files to a folder that an earlier job may have died in.
-
-    Hadoop's committer publishes every finished task that it finds under its attempt number,
-    which is otherwise always 0. A number of its own keeps a dead job's rows from slipping in.
-    """
-    return {
-        "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    }
+    def _append(self, table: Table, rows: DataFrame, load_run: int) -> int:
+        # Hadoop's committer publishes every finished task that it finds under its attempt number,
+        # which is otherwise always 0. A number of its own keeps a dead job's rows from slipping in.
+        options = {
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        }
+        written = Observation()
+        numbered = rows.withColumn("load_run", F.lit(load_run))
+        writer = numbered.observe(written, F.count("*").alias("rows")).write.options(**options)
+        writer.parquet(self.path(table), mode="append", partitionBy="load_run")
+        return written.get["rows"]

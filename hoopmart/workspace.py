@@ -1,4 +1,8 @@
-"""Working storage that every executor can reach, and running independent writes side by side."""
+"""Working storage that every executor can reach, and running independent writes side by side.
+
+Intermediate results are written rather than cached. They outlive lost executors and have a known
+size, and adaptive execution, which leaves the last stage of a cached plan alone, stays in force.
+"""
 
 import re
 import tempfile
@@ -11,6 +15,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hoopmart.folders import ScratchFolder
+
 T = TypeVar("T")
 
 _SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
@@ -39,15 +45,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
-
-    The result is computed once, outlives lost executors and has a known size, from which the
-    optimizer decides whether it may be broadcast.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute rows once, into the shared folder. They stay there for as long as results need."""
+    return _written(rows, new_folder(rows.sparkSession, label))
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
@@ -58,13 +57,10 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for a few actions. What an executor loses is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize`, for rows that are needed only inside the block."""
+    with ScratchFolder(spark, f"{shared_folder(spark)}/hoopmart") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -74,3 +70,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

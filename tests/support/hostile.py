@@ -133,7 +133,7 @@ class Season:
 
     def _poll(self) -> dict:
         def player() -> dict:
-            points = self._pick([0, 7, 7, -2], ["n/a", "7", 7.0, 7.5, True, [7]], 0.3)
+            points = self._pick([0, 7, 7, -2], ["n/a", "7", 7.0, 7.5, True, [7], 2**40], 0.3)
             return {"personId": self._pick(PLAYERS), "statistics": self._maybe({"points": points})}
 
         answer = {"period": self._pick([1, 2, 3], ["4", 4.0]), "Period": 9, "extra": {"a": "}"}}

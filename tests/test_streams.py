@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from hoopmart import Feeds
 from hoopmart.definitions import definition_of
 from hoopmart.streaming import loads, monitors
-from hoopmart.warehouse.folders import Versions
+from hoopmart.warehouse.versions import Versions
 from tests.support import deliveries
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.deliveries import play, shot, shot_document

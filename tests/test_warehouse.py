@@ -10,9 +10,9 @@ from pyspark.errors import SparkRuntimeException
 
 from hoopmart.warehouse import merging
 from hoopmart.warehouse.editions import DatedExtract
-from hoopmart.warehouse.folders import Versions
 from hoopmart.warehouse.merging import MergedTable, keep_lowest, keep_totals
 from hoopmart.warehouse.table import Table
+from hoopmart.warehouse.versions import Versions
 from tests.support.compare import rows_of
 from tests.support.inspection import files_in
 
@@ -70,7 +70,7 @@ def test_rows_wait_for_their_parent(warehouse, lines):
 
 
 def test_the_finished_tasks_of_a_dead_job_are_not_published(warehouse, lines):
-    # What a driver leaves behind if it dies between its last task and its commit.
+    # What a job leaves behind if it dies between its last task and its commit.
     task = Path(warehouse.path(LINES), "_temporary/0/task_2025_0001_m_000000/load_run=1")
     task.mkdir(parents=True)
     left = pa.table({"game": ["g"], "player": ["a"], "pts": pa.array([1], pa.int32())})

@@ -1,5 +1,8 @@
 """Where intermediate tables go."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from hoopmart import workspace
@@ -12,6 +15,15 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert stored.count() == 3 and all(folder in file for file in stored.inputFiles())
 
 
+def test_staging_removes_what_it_wrote_and_nothing_else(spark):
+    kept = workspace.materialize(spark.range(3), "numbers")
+    with workspace.staging(spark) as stage:
+        files = [Path(urlparse(file).path) for file in stage(kept).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
