@@ -82,12 +82,12 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
 
 
 def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large stored table that share their key with a row of a stored batch.
+    """The rows of a large stored table whose key is in a stored batch, which holds each key once.
 
     A filter on the first key column lets the scan skip old files. The batch has a known size, so
     if it is small its keys go to the scan and the table is not shuffled.
     """
-    return table.where(_covering(batch, keys[0])).join(batch, list(keys), "left_semi")
+    return known_in(table.where(_covering(batch, keys[0])), batch, keys)
 
 
 def sized(dimension: DataFrame, label: str) -> DataFrame:

@@ -8,7 +8,7 @@ a few sums leave the executors.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import lookup, sized, stack
+from hoopmart.operators.joins import lookup, stack
 from hoopmart.workspace import materialize, materialize_measured
 
 # ``pull`` is the matrix times the scaled residual, ``effect`` the matrix times ``direction``.
@@ -30,7 +30,7 @@ def solve(
     positive ``slack``: the diagonal minus the node's weights. No value can then be further from
     the solution than the largest residual / slack, so the accuracy is proven, not estimated.
     """
-    links = sized(links.select("node", "neighbour", "weight"), "links")
+    links = materialize(links.select("node", "neighbour", "weight"), "links")
     state = materialize(nodes.selectExpr("*", "0D AS direction", "0D AS effect"), "nodes")
     last_energy = step = None
     for _ in range(max_iterations):

@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import known_in, lookup
+from hoopmart.operators.joins import known_in
 from hoopmart.operators.ranking import top_per_key
 from hoopmart.workspace import materialize
 
-# A finer limit changes only the work done, never the answer.
-FINEST_LEVEL = 16
-
-_CELL = ["level", "cell"]
+_CELL = ["cell", "level"]
+_PARTS = "shiftleft(1, level)"
 _ROUNDING_SLACK = 1e-12
 
 
@@ -44,7 +42,8 @@ def nearest_neighbours(
 
     def distances(probes: DataFrame) -> DataFrame:
         squares = " + ".join(f"({c} - other_{c}) * ({c} - other_{c})" for c in coordinates)
-        pairs = lookup(probes, index, _CELL).where(f"{key} <> neighbour")
+        # A coarse cell has many sites and a crowded one many probes: both sides must be splittable.
+        pairs = probes.join(index, _CELL).where(f"{key} <> neighbour")
         return pairs.withColumn("distance", F.expr(f"sqrt({squares})"))
 
     def closest(pairs: DataFrame) -> DataFrame:
@@ -66,26 +65,34 @@ def nearest_neighbours(
     return closest(within).select(key, "rank", "neighbour", "distance")
 
 
+def _finest_level(axes: Sequence[str]) -> int:
+    """As fine as a cell's number fits a bigint. The limit changes the work, never the answer."""
+    return min(16, 63 // len(axes))
+
+
 def _slot(value: str) -> str:
     """The part of an axis that a value falls into at the row's level."""
-    parts = "shiftleft(1, level)"
-    return f"greatest(0, least(int(floor(({value}) * {parts})), {parts} - 1))"
+    return f"greatest(0, least(floor(({value}) * {_PARTS}), {_PARTS} - 1))"
 
 
 def _cell_of(slots: Sequence[str]) -> str:
-    return f"concat_ws(',', {', '.join(f'string({slot})' for slot in slots)}) AS cell"
+    digits = (f"shiftleft({slot}, {place} * level)" for place, slot in enumerate(slots))
+    return f"{' + '.join(digits)} AS cell"
 
 
 def _at_every_level(points: DataFrame, axes: Sequence[str]) -> DataFrame:
-    levels = points.selectExpr("*", f"explode(sequence(0, {FINEST_LEVEL})) AS level")
+    levels = points.selectExpr("*", f"explode(sequence(0, {_finest_level(axes)})) AS level")
     return levels.selectExpr("*", _cell_of([_slot(axis) for axis in axes]))
 
 
 def _cells_in_reach(radii: DataFrame, axes: Sequence[str]) -> DataFrame:
     """The cells that a point's radius touches, on a grid where those are at most 3 per axis."""
-    level = f"greatest(0, least(int(floor(-log2(radius))), {FINEST_LEVEL}))"
-    probes = radii.selectExpr("*", f"{level} AS level")
+    level = f"greatest(0, least(int(floor(-log2(radius))), {_finest_level(axes)}))"
+    probes, gaps = radii.selectExpr("*", f"{level} AS level"), []
     for axis in axes:
         span = f"sequence({_slot(f'{axis} - radius')}, {_slot(f'{axis} + radius')})"
         probes = probes.selectExpr("*", f"explode({span}) AS slot_{axis}")
-    return probes.selectExpr("*", _cell_of([f"slot_{axis}" for axis in axes]))
+        offset = F.expr(f"{axis} - slot_{axis} / {_PARTS}")
+        gaps.append(F.greatest(-offset, offset - F.expr(f"1 / {_PARTS}"), F.lit(0)))
+    touched = probes.where(F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("radius"))
+    return touched.selectExpr("*", _cell_of([f"slot_{axis}" for axis in axes]))

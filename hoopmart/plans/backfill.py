@@ -39,6 +39,7 @@ class Backfill:
         self.load_dimensions()
         side_by_side(
             self.feeds.spark,
+            self.load_team_places,
             self.load_home_visiting,
             self.load_team_stats,
             self.load_box_scores,
@@ -54,10 +55,11 @@ class Backfill:
         side_by_side(self.feeds.spark, self.load_players, self.load_games)
 
     def load_teams(self) -> None:
-        """Split the team list into the team, city and state tables."""
-        listed = entities.teams(self.feeds)
-        self.warehouse.append_new(normalised.TEAMS, listed)
-        self._split(listed, normalised.TEAM_CITY, normalised.TEAM_STATE)
+        self.warehouse.append_new(normalised.TEAMS, entities.teams(self.feeds))
+
+    def load_team_places(self) -> None:
+        """Each team's city and state, in a table of its own."""
+        self._split(entities.teams(self.feeds), normalised.TEAM_CITY, normalised.TEAM_STATE)
 
     def load_players(self) -> None:
         players = entities.players(self.feeds, self.warehouse.read(normalised.TEAMS))
@@ -124,6 +126,7 @@ def backfill_teams(spark: SparkSession, folder: str, root: str | None = None) ->
     """Store the team list as three tables and return the team table."""
     backfill = new_backfill(spark, folder, root)
     backfill.load_teams()
+    backfill.load_team_places()
     return backfill.warehouse.read(normalised.TEAMS)
 
 

@@ -6,7 +6,7 @@ late games are still taken, and a load that stopped halfway is finished by start
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -21,7 +21,7 @@ from hoopmart.sources.schemas import FIGURE_COLUMNS, INJURY_COLUMNS
 from hoopmart.warehouse import star, views
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
-from hoopmart.workspace import side_by_side, staging
+from hoopmart.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -34,25 +34,27 @@ STEPS = {
     "shots": (star.SHOT_EVENTS, star.SHOT_DESCRIPTIONS),
 }
 
-_GAME_AND_PLAYER = (star.GAMES, star.PLAYERS)
+# A row waits until these parents of it are stored. Teams are let in by their abbreviation.
+_AWAITED = (star.GAMES, star.PLAYERS)
 
 
-def steps_for(tables: Iterable[Table]) -> list[str]:
-    """The steps that it takes to fill these tables, in order."""
-    wanted = {star.GAMES, *tables}
-    if star.GAME_PLAYERS in wanted:
-        wanted.add(star.BOX_SCORES)
-    return [step for step, written in STEPS.items() if wanted.intersection(written)]
+def needed_for(tables: Iterable[Table]) -> set[Table]:
+    """The tables, and the others that have to be filled for their sake."""
+    needed = {star.GAMES, *tables}
+    if star.GAME_PLAYERS in needed:
+        needed.add(star.BOX_SCORES)
+    return needed.union(*(table.references.values() for table in needed))
 
 
-def load_teams(feeds: Feeds, warehouse: Warehouse) -> int:
-    """Add newly listed teams to the star. They change too rarely to be a daily step."""
-    return warehouse.append_new(star.TEAMS, entities.teams(feeds))
-
-
-def load_players(feeds: Feeds, warehouse: Warehouse) -> int:
-    """Add the newly listed players of stored teams to the star."""
-    return warehouse.append_new(star.PLAYERS, entities.players(feeds, warehouse.read(star.TEAMS)))
+def load_dimensions(
+    feeds: Feeds, warehouse: Warehouse, tables: Iterable[Table] = star.TABLES
+) -> dict[str, int]:
+    """Add newly listed teams and, if ``tables`` need them, players. Neither changes daily."""
+    added = {"teams": warehouse.append_new(star.TEAMS, entities.teams(feeds))}
+    if star.PLAYERS in needed_for(tables):
+        players = entities.players(feeds, warehouse.read(star.TEAMS))
+        added["players"] = warehouse.append_new(star.PLAYERS, players, known_unique=True)
+    return added
 
 
 class DailyLoad:
@@ -61,8 +63,9 @@ class DailyLoad:
     Given ``feeds.landed(since=...)``, the run reads only recent deliveries and only the stored
     keys near them, so that its cost follows the night's data and not the season's.
 
-    The rows that it adds carry ``load_run``, by default one more than the highest stored.
-    ``after_write`` is told of each finished write. Errors are not caught: they end the run.
+    Only ``tables`` and what they need are filled. The rows added carry ``load_run``, by default
+    one more than the highest stored. The two tables of a step are written side by side, unless
+    ``after_write`` is to be called between them. Errors are not caught: they end the run.
     """
 
     def __init__(
@@ -70,25 +73,29 @@ class DailyLoad:
         feeds: Feeds,
         warehouse: Warehouse,
         season: Season = SEASON,
+        *,
+        tables: Iterable[Table] = star.DAILY_TABLES,
         load_run: int | None = None,
         after_write: Callable[[Table, int], None] | None = None,
     ) -> None:
         self.feeds = feeds
         self.warehouse = warehouse
         self.season = season
+        self.tables = needed_for(tables)
         self.load_run = load_run or warehouse.last_run(*star.DAILY_TABLES) + 1
         self.after_write = after_write
         self.rows_added: dict[str, int] = {}
         self.skipped_documents = 0
 
-    def run(self, steps: Iterable[str] = STEPS) -> dict[str, int]:
+    def run(self, steps: Sequence[str] = tuple(STEPS)) -> dict[str, int]:
         """Run the named steps in the given order and return the rows added to each table."""
-        steps = list(steps)
         if unknown := set(steps).difference(STEPS):
             raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {list(STEPS)}")
-        self.warehouse.create(*{table for step in steps for table in STEPS[step]})
-        for step in steps:
-            getattr(self, f"load_{step}")()
+        targets = {step: self.tables.intersection(STEPS[step]) for step in steps}
+        self.warehouse.create(*set().union(*targets.values()))
+        for step, tables in targets.items():
+            if tables:
+                getattr(self, f"load_{step}")()
         return self.rows_added
 
     def load_games(self) -> None:
@@ -97,68 +104,73 @@ class DailyLoad:
         # A game's two rows may land weeks apart, so this small feed is read from its beginning.
         delivered = entities.game_rows(self.feeds.landed(before=self.feeds.before))
         rows = entities.season_rows(delivered, teams, self.season)
-        self._append(star.GAMES, entities.games(rows))
-        figures = views.with_legacy_points(entities.team_rows(rows))
-        self._append(star.TEAM_STATS, figures, within=[star.GAMES])
+        self._store({star.GAMES: entities.games(rows)})
+        self._store({star.TEAM_STATS: views.with_legacy_points(entities.team_rows(rows))})
 
     def load_box_scores(self) -> None:
-        """Store the lines of active players in stored games, then why they did not play.
+        """Store the lines of active players in stored games, and why they did not play.
 
         The two writes read different fields of the documents, so little is read twice.
         """
         lines = entities.box_lines(self.feeds, *FIGURE_COLUMNS)
-        self._append(star.BOX_SCORES, lines, within=_GAME_AND_PLAYER)
         reasons = entities.box_lines(self.feeds, *INJURY_COLUMNS)
-        self._append(star.INJURY_REPORT, reasons, within=_GAME_AND_PLAYER)
+        self._store({star.BOX_SCORES: lines, star.INJURY_REPORT: reasons})
 
     def load_bridge(self) -> None:
         """Store the game and player of each stored box score, unless the game is excluded."""
         lines = self.warehouse.read(star.BOX_SCORES, with_run=True)
         if self.feeds.since:
             lines = lines.where(F.col("load_run") >= self.warehouse.last_run(star.GAME_PLAYERS))
-        pairs = entities.without_excluded_games(lines, self.feeds)
-        self._append(star.GAME_PLAYERS, pairs, within=[star.GAMES])
+        games = entities.without_excluded_games(self.warehouse.read(star.GAMES), self.feeds)
+        self._store({star.GAME_PLAYERS: known_in(lines, games, ["game_id"])}, awaited=())
 
     def load_score_timeline(self) -> None:
         """Store the moment at which each score of a stored game was first reached."""
-        self._append(star.SCORE_TIMELINE, entities.scores(self.feeds), within=[star.GAMES])
+        self._store({star.SCORE_TIMELINE: entities.scores(self.feeds)})
 
     def load_shots(self) -> None:
-        """Store the shots of active players in stored games, then any new court locations."""
-        games = self.warehouse.read(star.GAMES)
-        candidates = known_in(entities.shot_rows(self.feeds), games, ["game_id"])
-        with staging(self.feeds.spark) as stage:
-            describe = partial(stage, entities.descriptions(candidates))
-            _, described = side_by_side(self.feeds.spark, self._load_shot_events, describe)
-            self._append(star.SHOT_DESCRIPTIONS, described)
-
-    def _load_shot_events(self) -> None:
-        documents = self.feeds.read("shot_chart")
+        """Store the shots of active players in stored games, and any new court locations."""
+        documents, games = self.feeds.read("shot_chart"), self.warehouse.read(star.GAMES)
         skipped = F.count_if(records.is_failed_shot_document()).alias("skipped")
         seen = Observation()
         shots = entities.first_shots(records.shot_rows(documents.observe(seen, skipped)))
-        self._append(star.SHOT_EVENTS, shots, within=_GAME_AND_PLAYER)
-        # A write that turns out to be empty may be planned without the scan that does the counting.
-        counted = seen.get if self.rows_added["shot_events"] else documents.agg(skipped).first()
-        self.skipped_documents = counted["skipped"]
-        log.info("%d shot documents without headers or data skipped", self.skipped_documents)
-
-    def _append(self, table: Table, rows: DataFrame, within: Sequence[Table] = ()) -> None:
-        self.rows_added[table.name] = added = self.warehouse.append_new(
-            table,
-            rows,
-            within=within,
-            load_run=self.load_run,
-            known_unique=True,
-            small_batch=bool(self.feeds.since) and table not in STEPS["games"],
-        )
-        if self.after_write:
-            self.after_write(table, added)
+        candidates = known_in(records.shot_rows(documents), games, ["game_id"])
+        locations = entities.descriptions(candidates)
+        self._store({star.SHOT_EVENTS: shots, star.SHOT_DESCRIPTIONS: locations})
+        if star.SHOT_EVENTS in self.tables:
+            # A write that turns out to be empty may be planned without the scan that counts.
+            counted = seen.get if self.rows_added["shot_events"] else documents.agg(skipped).first()
+            self.skipped_documents = counted["skipped"]
+            log.info("%d shot documents without headers or data skipped", self.skipped_documents)
+
+    def _store(
+        self, offers: Mapping[Table, DataFrame], awaited: Sequence[Table] = _AWAITED
+    ) -> None:
+        def append(table: Table) -> None:
+            self.rows_added[table.name] = self.warehouse.append_new(
+                table,
+                offers[table],
+                within=[parent for parent in awaited if parent in table.references.values()],
+                load_run=self.load_run,
+                known_unique=True,
+                small_batch=bool(self.feeds.since) and table not in STEPS["games"],
+            )
+
+        wanted = [table for table in offers if table in self.tables]
+        if not self.after_write:
+            side_by_side(self.feeds.spark, *(partial(append, table) for table in wanted))
+            return
+        for table in wanted:
+            append(table)
+            self.after_write(table, self.rows_added[table.name])
 
 
 def load_star(
-    feeds: Feeds, warehouse: Warehouse, season: Season = SEASON, steps: Iterable[str] = STEPS
+    feeds: Feeds,
+    warehouse: Warehouse,
+    season: Season = SEASON,
+    tables: Sequence[Table] = star.TABLES,
 ) -> dict[str, int]:
-    """Bring the star up to date: teams and players first, then one daily run."""
-    dimensions = {"teams": load_teams(feeds, warehouse), "players": load_players(feeds, warehouse)}
-    return dimensions | DailyLoad(feeds, warehouse, season).run(steps)
+    """Bring the star, or some of its tables, up to date: the dimensions, then one daily run."""
+    dimensions = load_dimensions(feeds, warehouse, tables)
+    return dimensions | DailyLoad(feeds, warehouse, season, tables=tables).run()

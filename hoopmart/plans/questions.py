@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.plans.daily import load_star, steps_for
+from hoopmart.plans.daily import load_star
 from hoopmart.sources.feeds import Feeds
 from hoopmart.warehouse import star
 from hoopmart.warehouse.store import Warehouse
@@ -128,5 +128,5 @@ def answer_analyst_question(
 ) -> DataFrame:
     """Check the drafted SQL, bring the star tables that it reads up to date, and run it."""
     desk = QuestionDesk(Warehouse(spark, root))
-    load_star(Feeds(spark, folder), desk.warehouse, steps=steps_for(desk.check(sql)))
+    load_star(Feeds(spark, folder), desk.warehouse, tables=desk.check(sql))
     return desk.run(sql)

@@ -2,21 +2,20 @@
 
 A replay shows what the load does with a set of feeds before it is let loose on the real tables:
 what arrives in time and what late, that a repeated run adds nothing, that steps scheduled apart
-catch up, and that a stopped load can be finished. In the ``daily_`` replays run 1 sees what had
-landed before ``cutoff`` and run 2 sees everything.
+catch up, and that a stopped load can be finished. Where a replay has a ``cutoff``, run 1 sees what
+had landed before it and run 2 sees everything.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, timedelta
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import known_in, stack
-from hoopmart.plans.daily import STEPS, DailyLoad, load_players, load_teams, steps_for
+from hoopmart.plans.daily import STEPS, DailyLoad, load_dimensions
 from hoopmart.plans.entities import LOCATION
 from hoopmart.season import MID_SEASON, SEASON, Season
 from hoopmart.sources.feeds import Feeds
@@ -77,21 +76,7 @@ def daily_run(
 ) -> DataFrame:
     """Run the whole load three times and show how each table grew. Run 3 repeats run 2."""
     feeds = Feeds(spark, folder)
-    warehouse = _with_dimensions(feeds)
-    visible = {1: feeds.landed(before=cutoff), 2: feeds, 3: feeds}
-    added = {run: DailyLoad(seen, warehouse, season, run).run() for run, seen in visible.items()}
-
-    stored = stack(
-        warehouse.read(table, with_run=True).selectExpr(f"'{table.name}' AS table_name", "load_run")
-        for table in star.DAILY_TABLES
-    )
-    by_run = ["table_name", "load_run"]
-    so_far = F.sum("count").over(Window.partitionBy("table_name").orderBy("load_run"))
-    return (
-        _load_log(spark, added, "load_run")
-        .join(stored.groupBy(*by_run).count(), by_run, "left")
-        .select(*by_run, "rows_added", F.coalesce(so_far, F.lit(0)).alias("rows_total"))
-    )
+    return growth(replay(feeds, [feeds.landed(before=cutoff), feeds, feeds], season), runs=3)
 
 
 def daily_lookback_run(
@@ -103,27 +88,24 @@ def daily_lookback_run(
     show whether the look-back is long enough for the games whose feeds land far apart.
     """
     feeds = Feeds(spark, folder)
-    warehouse = _with_dimensions(feeds)
-    visible = {1: feeds.landed(before=cutoff), 2: feeds.landed(since=cutoff - timedelta(days))}
-    added = {run: DailyLoad(seen, warehouse, load_run=run).run() for run, seen in visible.items()}
-    return _load_log(spark, added, "load_run")
+    visible = [feeds.landed(before=cutoff), feeds.landed(since=cutoff - timedelta(days))]
+    return growth(replay(feeds, visible), runs=2)
 
 
 def single_step_runs(spark: SparkSession, folder: str, ticks: int = 4) -> DataFrame:
-    """Run each step as a job of its own, in the least helpful order, and log every tick."""
-    feeds = Feeds(spark, folder)
-    warehouse = _with_dimensions(feeds)
-    added: dict[int, dict[str, int]] = {tick: {} for tick in range(1, ticks + 1)}
-    for tick, tables in added.items():
+    """Run each step as a job of its own, in the least helpful order, and show every tick's rows."""
+    feeds, warehouse = Feeds(spark, folder), Warehouse(spark)
+    load_dimensions(feeds, warehouse)
+    for tick in range(1, ticks + 1):
         for step in reversed(STEPS):
-            tables.update(DailyLoad(feeds, warehouse, load_run=tick).run([step]))
-    return _load_log(spark, added, "tick")
+            DailyLoad(feeds, warehouse, load_run=tick).run([step])
+    return growth(warehouse, ticks).selectExpr("table_name", "load_run AS tick", "rows_added")
 
 
 def daily_run_restart(spark: SparkSession, folder: str, season: Season = SEASON) -> DataFrame:
     """Stop the load twice in the middle of a step, finish it, and count each game's stored rows."""
-    feeds = Feeds(spark, folder)
-    warehouse = _with_dimensions(feeds)
+    feeds, warehouse = Feeds(spark, folder), Warehouse(spark)
+    load_dimensions(feeds, warehouse)
     for last_table in (star.BOX_SCORES, star.SHOT_EVENTS):
         with suppress(_RehearsedStop):
             DailyLoad(feeds, warehouse, season, after_write=partial(_stop_after, last_table)).run()
@@ -131,6 +113,33 @@ def daily_run_restart(spark: SparkSession, folder: str, season: Season = SEASON)
     return rows_by_game(warehouse)
 
 
+def replay(
+    feeds: Feeds,
+    visible: Sequence[Feeds],
+    season: Season = SEASON,
+    tables: Sequence[Table] = star.TABLES,
+) -> Warehouse:
+    """A new warehouse with all teams and players, after one run on each view of the feeds."""
+    warehouse = Warehouse(feeds.spark)
+    load_dimensions(feeds, warehouse, tables)
+    for run, seen in enumerate(visible, 1):
+        DailyLoad(seen, warehouse, season, tables=tables, load_run=run).run()
+    return warehouse
+
+
+def growth(warehouse: Warehouse, runs: int) -> DataFrame:
+    """What each of the first runs added to each daily table, counted from the stored rows."""
+    counts = ", ".join(
+        f"{run}, count_if(load_run = {run}), count_if(load_run <= {run})"
+        for run in range(1, runs + 1)
+    )
+    by_run = f"stack({runs}, {counts}) AS (load_run, rows_added, rows_total)"
+    return stack(
+        warehouse.read(table, with_run=True).selectExpr(f"'{table.name}' AS table_name", by_run)
+        for table in star.DAILY_TABLES
+    )
+
+
 def rows_by_game(warehouse: Warehouse) -> DataFrame:
     """For each stored game, its rows in every fact table and its shots that have a description."""
     counted = {
@@ -154,20 +163,8 @@ def rows_by_game(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _with_dimensions(feeds: Feeds, steps: Collection[str] = STEPS) -> Warehouse:
-    """A new warehouse with the teams and, if one of the steps needs them, the players."""
-    warehouse = Warehouse(feeds.spark)
-    load_teams(feeds, warehouse)
-    if "box_scores" in steps or "shots" in steps:
-        load_players(feeds, warehouse)
-    return warehouse
-
-
 def _after_two_runs(feeds: Feeds, cutoff: date, table: Table) -> DataFrame:
-    steps = steps_for([table])
-    warehouse = _with_dimensions(feeds, steps)
-    DailyLoad(feeds.landed(before=cutoff), warehouse, load_run=1).run(steps)
-    DailyLoad(feeds, warehouse, load_run=2).run(steps)
+    warehouse = replay(feeds, [feeds.landed(before=cutoff), feeds], tables=[table])
     return warehouse.read(table, with_run=True)
 
 
@@ -179,13 +176,3 @@ def _as_delivered(rows: DataFrame) -> DataFrame:
 def _stop_after(last_table: Table, written: Table, rows_added: int) -> None:
     if written is last_table:
         raise _RehearsedStop(f"stopped after adding {rows_added} rows to {written}")
-
-
-def _load_log(spark: SparkSession, added: dict[int, dict[str, int]], number: str) -> DataFrame:
-    entries = [
-        {"table_name": table, number: run, "rows_added": rows}
-        for run, tables in added.items()
-        for table, rows in tables.items()
-    ]
-    schema = pa.schema({"table_name": pa.string(), number: pa.int32(), "rows_added": pa.int64()})
-    return spark.createDataFrame(pa.Table.from_pylist(entries, schema))

@@ -23,7 +23,9 @@ stored AS (
         SELECT (loc_x, loc_y) FROM located_rows SEMI JOIN whole_games USING (game_id)
         WHERE landed_at >= '2025-01-18')
 )
-SELECT runs.table_name, runs.load_run, count(stored.load_run) AS rows_added
-FROM (SELECT table_name, unnest([1, 2]) AS load_run FROM loaded_tables) runs
-LEFT JOIN stored USING (table_name, load_run)
-GROUP BY ALL
+SELECT table_name, run AS load_run,
+       count(*) FILTER (stored.load_run = run) AS rows_added,
+       count(*) FILTER (stored.load_run <= run) AS rows_total
+FROM (SELECT table_name, unnest([1, 2]) AS run FROM loaded_tables)
+LEFT JOIN stored USING (table_name)
+GROUP BY table_name, run

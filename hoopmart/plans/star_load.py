@@ -88,6 +88,7 @@ def star_load_teams(spark: SparkSession, folder: str, root: str | None = None) -
     """Build the team dimension, by way of the three normalised team tables."""
     backfill = new_backfill(spark, folder, root)
     backfill.load_teams()
+    backfill.load_team_places()
     StarLoad(backfill.warehouse).load_teams()
     return backfill.warehouse.read(star.TEAMS)
 

@@ -32,15 +32,13 @@ PRIMARY_KEYS = {
     "shot_chart": entities.SHOT_KEY,
 }
 
-# Each rule's feed and column, and the feed that has to list the values of each such column.
+# Each feed's rules with the column that they test, and the feed that lists a column's values.
 FOREIGN_KEYS = {
-    "stats_team": ("league_games", "team_id"),
-    "player_team": ("player_index", "team_id"),
-    "box_game": ("box_scores", "game_id"),
-    "box_player": ("box_scores", "player_id"),
-    "score_game": ("play_by_play", "game_id"),
-    "shot_game": ("shot_chart", "game_id"),
-    "shot_player": ("shot_chart", "player_id"),
+    "league_games": {"stats_team": "team_id"},
+    "player_index": {"player_team": "team_id"},
+    "box_scores": {"box_game": "game_id", "box_player": "player_id"},
+    "play_by_play": {"score_game": "game_id"},
+    "shot_chart": {"shot_game": "game_id", "shot_player": "player_id"},
 }
 PARENTS = {"team_id": "teams", "game_id": "league_games", "player_id": "player_index"}
 
@@ -105,6 +103,13 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def counted_references(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """For each ``rule``, the ``records`` that hold each ``id`` in its column (``kind``)."""
+    listed = ", ".join(f"'{rule}', '{column}', {column}" for rule, column in rules.items())
+    references = rows.selectExpr("*", f"stack({len(rules)}, {listed}) AS (rule, kind, id)")
+    return count_once(with_values(references, "id"), ["rule", "kind", "id"])
+
+
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The teams, games and players that are referred to but that their parent feed lacks.
 
@@ -112,10 +117,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """
     feeds = Feeds(spark, folder)
     references = stack(
-        count_once(with_values(raw_records(feeds, feed), column), [column]).selectExpr(
-            f"'{rule}' AS rule", f"'{column}' AS kind", f"{column} AS id", "records"
-        )
-        for rule, (feed, column) in FOREIGN_KEYS.items()
+        counted_references(raw_records(feeds, feed), rules) for feed, rules in FOREIGN_KEYS.items()
     )
     listed = stack(
         raw_records(feeds, feed).selectExpr(f"'{column}' AS kind", f"{column} AS id")

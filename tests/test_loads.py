@@ -7,7 +7,7 @@ import pytest
 from hoopmart import Feeds, Season
 from hoopmart.plans import star_load
 from hoopmart.plans.backfill import Backfill
-from hoopmart.plans.daily import DailyLoad, load_players, load_star, load_teams, steps_for
+from hoopmart.plans.daily import DailyLoad, load_dimensions, load_star
 from hoopmart.quality.stored import check_stored_star, violations
 from hoopmart.warehouse import normalised, star
 from tests.support.compare import assert_same, rows_of
@@ -48,7 +48,7 @@ def test_a_repeated_run_writes_nothing(one_game, warehouse):
 
 
 def test_skipped_shot_documents_are_counted_in_every_run(one_game, warehouse):
-    load_star(one_game, warehouse, steps=["games"])
+    load_star(one_game, warehouse, tables=[star.GAMES, star.PLAYERS])
     for _ in range(2):
         load = DailyLoad(one_game, warehouse)
         load.load_shots()
@@ -56,31 +56,37 @@ def test_skipped_shot_documents_are_counted_in_every_run(one_game, warehouse):
 
 
 def test_a_revision_adds_players_but_changes_no_stored_row(one_game, land, warehouse):
-    steps = steps_for([star.GAME_PLAYERS])
-    load_star(one_game, warehouse, steps=steps)
+    bridge = [star.GAME_PLAYERS]
+    load_star(one_game, warehouse, tables=bridge)
     revised = land(box_scores=[box_score(0, "g1", [entry("p", points=99)], [entry("q", points=4)])])
-    DailyLoad(revised, warehouse).run(steps)
+    DailyLoad(revised, warehouse, tables=bridge).run()
     lines = warehouse.read(star.BOX_SCORES, with_run=True)
     assert rows_of(lines, "player_id", "pts", "load_run") == [("p", 10, 1), ("q", 4, 2)]
     assert rows_of(warehouse.read(star.GAME_PLAYERS)) == [("g1", "p"), ("g1", "q")]
 
 
 def test_a_look_back_still_pairs_a_side_that_landed_long_before(one_game, land, warehouse):
-    steps = steps_for([star.GAME_PLAYERS])
-    load_star(land(league_games=[game_row(3, "g0", "H", "H vs. V")]), warehouse, steps=steps)
+    bridge = [star.GAME_PLAYERS]
+    load_star(land(league_games=[game_row(3, "g0", "H", "H vs. V")]), warehouse, tables=bridge)
     assert rows_of(warehouse.read(star.GAMES), "game_id") == [("g1",)]
     feeds = land(
         league_games=[game_row(4, "g0", "V", "V @ H", landed_at=LATE)],
         box_scores=[box_score(2, "g0", [entry("q")], landed_at=LATE)],
     )
-    DailyLoad(feeds.landed(since=LATE.date()), warehouse).run(steps)
+    DailyLoad(feeds.landed(since=LATE.date()), warehouse, tables=bridge).run()
     assert rows_of(warehouse.read(star.GAME_PLAYERS)) == [("g0", "q"), ("g1", "p")]
 
 
 def test_games_after_the_as_of_date_wait(one_game, warehouse):
     for as_of, games in ((date(2024, 11, 29), 0), (date(2024, 11, 30), 1)):
         season = Season(date(2024, 10, 22), as_of)
-        assert load_star(one_game, warehouse, season, ["games"])["games"] == games
+        assert load_star(one_game, warehouse, season, [star.GAMES])["games"] == games
+
+
+def test_one_table_is_filled_with_only_those_that_it_needs(one_game, warehouse):
+    added = load_star(one_game, warehouse, tables=[star.GAME_PLAYERS])
+    assert list(added) == ["teams", "players", "games", "box_scores", "game_players"]
+    assert added["game_players"] == 1
 
 
 def test_an_unknown_step_is_refused_before_any_runs(one_game, warehouse):
@@ -103,8 +109,7 @@ def test_a_load_stopped_in_mid_step_ends_with_the_same_tables(
     spark, hostile_folder, hostile_star, warehouse
 ):
     feeds = Feeds(spark, hostile_folder)
-    load_teams(feeds, warehouse)
-    load_players(feeds, warehouse)
+    load_dimensions(feeds, warehouse)
     stops = [star.GAMES, star.BOX_SCORES, star.SHOT_EVENTS]
 
     def stop_once(table, rows_added):
