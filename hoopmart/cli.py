@@ -16,6 +16,7 @@ from hoopmart.season import SEASON, Season
 from hoopmart.session import build_session
 from hoopmart.sources.feeds import FORMATS, Feeds
 from hoopmart.warehouse import star
+from hoopmart.warehouse.database import Database
 from hoopmart.warehouse.store import Warehouse
 
 SHOWN_ROWS = 50
@@ -102,19 +103,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the stored star rows that break a key, a reference or a required column."""
-    return violations(Warehouse(spark, options.warehouse), star.TABLES)
+    return violations(_loaded_star(spark, options), star.TABLES)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check a SQL query and run it on the star."""
-    return questions.QuestionDesk(Warehouse(spark, options.warehouse)).run(options.sql)
+    return questions.QuestionDesk(_loaded_star(spark, options)).run(options.sql)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append the star's new rows to a relational database."""
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    database = publish.Database(spark, options.url, login)
-    return publish.publish(Warehouse(spark, options.warehouse), database)
+    return publish.publish(_loaded_star(spark, options), Database(spark, options.url, login))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -130,6 +130,14 @@ def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
     return Feeds(spark, options.feeds, options.format)
 
 
+def _loaded_star(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """Absent tables read as empty ones, so a mistyped path would pass every check."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse.last_run(*star.TABLES):
+        raise SystemExit(f"nothing has been loaded into {warehouse.root}")
+    return warehouse
+
+
 def _dates(text: str) -> list[date]:
     return [date.fromisoformat(day) for day in text.split(",")]
 

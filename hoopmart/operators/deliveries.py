@@ -1,20 +1,22 @@
-"""Count records so that the copies of a delivery (rows with the same ``seq``) count once.
-
-Dropping the copies would shuffle every record. Here 64 neighbouring records share one word, in
-which each sets its own bit. Setting a bit twice changes nothing, so words are merged before the
-shuffle and the count stays exact.
-"""
+"""Summaries of delivered records that shrink them before the shuffle, in spite of all repeats."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.operators.ranking import first_per_key
+
+# More than any document can have rows.
+_POSITIONS = 2**32
+
 
 def record_bits(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
     """Per key and ``block`` of records, a word for each condition with the records that meet it.
 
-    Records with a ``row_position`` are neighbours within their document, others by ``seq``.
+    A block is 64 neighbouring records, each with its own bit: neighbours within their document if
+    they have a ``row_position``, otherwise by ``seq``. The copy of a delivery sets the same bits
+    again, so it counts once without every record being shuffled to find it.
     """
     number, within = ("row_position", ["seq"]) if "row_position" in rows.columns else ("seq", [])
     bit = F.expr(f"shiftleft(1L, int({number} & 63))")
@@ -24,7 +26,24 @@ def record_bits(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> D
 
 
 def count_once(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
-    """Per key, the number of ``records`` and how many of them meet each condition."""
+    """Per key, the ``records`` and how many of them meet each condition, without their copies."""
     conditions = {"records": F.lit(True), **conditions}
     counts = (F.expr(f"coalesce(sum(bit_count(`{name}`)), 0) AS `{name}`") for name in conditions)
     return record_bits(rows, keys, **conditions).groupBy(*keys).agg(*counts)
+
+
+def first_of_many(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The columns, ``seq`` and ``row_position`` of the first record of each key.
+
+    This is for keys with very many records that mostly agree. Their few variants are gathered in
+    a hash table, which needs the arrival as one number, and only those are sorted.
+    """
+    arrival = F.expr(f"CAST(seq AS decimal(19,0)) * {_POSITIONS} + row_position")
+    variants = rows.groupBy(*keys, *columns).agg(F.min(arrival).alias("arrival"))
+    position = f"pmod(arrival, {_POSITIONS})"
+    return first_per_key(variants, keys, ["arrival"]).selectExpr(
+        *keys,
+        *columns,
+        f"(arrival - {position}) DIV {_POSITIONS} AS seq",
+        f"int({position}) AS row_position",
+    )

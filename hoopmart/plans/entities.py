@@ -5,11 +5,14 @@ Feeds repeat and revise themselves. The rule throughout is that the first word c
 from here, under the column names of the warehouse.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.labels import AWAY, HOME, full_name, logo_address, picture_address
 from hoopmart.functions.parsing import is_home, is_visiting
+from hoopmart.operators.deliveries import first_of_many
 from hoopmart.operators.joins import known_in, lookup, missing_from, sized
 from hoopmart.operators.ranking import first_per_key, with_values
 from hoopmart.season import Season
@@ -151,9 +154,9 @@ def shots(feeds: Feeds) -> DataFrame:
     return first_shots(shot_rows(feeds))
 
 
-def descriptions(rows: DataFrame) -> DataFrame:
+def descriptions(rows: DataFrame, attributes: Sequence[str] = DESCRIPTION_COLUMNS) -> DataFrame:
     """Each court location among the shot rows, as the first row there describes it."""
-    return first_per_key(rows, LOCATION, ARRIVAL).select(*LOCATION, *DESCRIPTION_COLUMNS)
+    return first_of_many(rows, LOCATION, attributes)
 
 
 def described(shot_events: DataFrame, locations: DataFrame, *attributes: str) -> DataFrame:
@@ -163,4 +166,4 @@ def described(shot_events: DataFrame, locations: DataFrame, *attributes: str) ->
 
 
 def described_shots(feeds: Feeds, *attributes: str) -> DataFrame:
-    return described(shots(feeds), descriptions(shot_rows(feeds)), *attributes)
+    return described(shots(feeds), descriptions(shot_rows(feeds), attributes), *attributes)

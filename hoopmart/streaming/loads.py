@@ -153,9 +153,8 @@ class Shots(StreamJob):
         return records.shot_rows(self.arriving("shot_chart")).drop("landed_at")
 
     def store(self, batch: DataFrame) -> None:
-        tables = (SHOT_EVENTS, SHOT_DESCRIPTIONS)
-        first = {table: first_per_key(batch, table.key, ARRIVAL) for table in tables}
-        self.merge_each(first, keep_lowest(*ARRIVAL))
+        shots, locations = entities.first_shots(batch), entities.descriptions(batch)
+        self.merge_each({SHOT_EVENTS: shots, SHOT_DESCRIPTIONS: locations}, keep_lowest(*ARRIVAL))
         amounts = {"shots": "1", "made": "int(shot_made = 1)"}
         keep_totals(self.table(LOCATION_TOTALS), self.table(SHOT_EVENTS), amounts)
 

@@ -57,3 +57,8 @@ def test_load_then_ask(land, warehouse, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["ask", "DROP VIEW star_games", "--warehouse", warehouse.root])
     assert stop.value.code == 1
+
+
+def test_checking_a_warehouse_that_is_not_there_fails(warehouse):
+    with pytest.raises(SystemExit, match="nothing has been loaded"):
+        cli.main(["check", "--warehouse", warehouse.root])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.operators import joins
 from hoopmart.operators.components import connected_components
-from hoopmart.operators.deliveries import count_once
+from hoopmart.operators.deliveries import count_once, first_of_many
 from hoopmart.operators.linear import solve
 from hoopmart.operators.neighbours import nearest_neighbours
 from hoopmart.operators.ranking import first_per_key, top_overall
@@ -78,6 +78,19 @@ def test_copies_of_a_delivery_count_once(spark):
     assert count_once(documents, []).first() == (9 * 130,)
 
 
+def test_the_first_of_many_records_at_the_ends_of_the_number_range(spark):
+    seqs, positions = [-(2**63), -1, 0, 2**63 - 2, 2**63 - 1], [1, 2**31 - 1]
+    arrivals = [(seq, position) for seq in seqs for position in positions]
+    rows = [
+        (key, [None, "a", "b"][n % 3], *arrivals[n])
+        for key in range(len(arrivals))
+        for n in range(key, len(arrivals))
+    ]
+    frame = spark.createDataFrame(rows, "key int, label string, seq bigint, row_position int")
+    expected = first_per_key(frame, ["key"], ["seq", "row_position"])
+    assert_same(first_of_many(frame, ["key"], ["label"]), expected)
+
+
 def test_running_columns_cross_chunk_borders(histories, many_chunks):
     along = Window.partitionBy("key").orderBy("time")
     continues = F.lag("label").over(along).eqNullSafe(F.col("label"))
