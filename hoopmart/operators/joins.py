@@ -20,6 +20,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # The most ids that are named one by one in the filter of a scan.
 MAX_LISTED_IDS = 1000
 
+# The default of spark.sql.parquet.pushdown.inFilterThreshold.
+_PUSHED_LIST_LENGTH = 10
+
 # What a value takes in a broadcast row besides its text.
 _BYTES_PER_VALUE = 16
 
@@ -119,7 +122,15 @@ def _covering(batch: DataFrame, column: str) -> Column:
     if kind == StringType():
         ids = batch.select(column).distinct().take(MAX_LISTED_IDS + 1)
         if len(ids) <= MAX_LISTED_IDS:
-            return F.col(column).isin([value for (value,) in ids])
+            return _one_of(F.col(column), [value for (value,) in ids])
     # The ends travel as text, which no time zone can shift.
     ends = batch.selectExpr(f"string(min(`{column}`))", f"string(max(`{column}`))").first()
     return F.col(column).between(*(F.lit(end).cast(kind) for end in ends))
+
+
+def _one_of(column: Column, values: list[str]) -> Column:
+    """Like ``isin``, in pieces short enough for Parquet to test each value and not their span."""
+    if len(values) <= _PUSHED_LIST_LENGTH:
+        return column.isin(values)
+    half = len(values) // 2
+    return _one_of(column, values[:half]) | _one_of(column, values[half:])

@@ -25,10 +25,10 @@ CHANGE_LOG = Table(
     "corrections",
     "change_log",
     "What a merge did to each line of the games it was given",
-    """merged_into int, game_id string, player_id string, action string,
+    """merge_number int, game_id string, player_id string, action string,
     old_pts smallint, old_reb smallint, old_assists smallint,
     new_pts smallint, new_reb smallint, new_assists smallint""",
-    key=("merged_into", *LINE_KEY, "action"),
+    key=("merge_number", *LINE_KEY),
 )
 
 
@@ -43,17 +43,17 @@ def document_lines(feeds: Feeds, choice: Column) -> DataFrame:
 def apply_corrections(revised: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Let the revised lines replace all stored lines of their games, and return this merge's log.
 
-    The log is written first, so no change can take effect without being logged. ``merged_into``
-    is the version of the table that the merge started from.
+    The log is written first, so no change can take effect without being logged. A merge that
+    stopped in between is logged again, under a new number, when it is repeated.
     """
     lines = MergedTable(warehouse, CORRECTED_LINES)
-    version = lines.version()
+    number = warehouse.last_run(CHANGE_LOG) + 1
     figures = {f"{age}_{name}": F.col(age)[name] for age in ("old", "new") for name in FIGURES}
     with lines.compared(revised, replacing="game_id") as outcomes:
-        log = outcomes.withColumns({"merged_into": F.lit(version), "action": action(), **figures})
-        warehouse.append_new(CHANGE_LOG, log, known_unique=True)
+        log = outcomes.withColumns({"merge_number": F.lit(number), "action": action(), **figures})
+        warehouse.append_new(CHANGE_LOG, log, known_unique=True, small_batch=True)
         lines.apply(outcomes)
-    return warehouse.read(CHANGE_LOG).where(F.col("merged_into") == version).drop("merged_into")
+    return warehouse.read(CHANGE_LOG).where(F.col("merge_number") == number).drop("merge_number")
 
 
 def box_score_corrections_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,7 @@ def large_folder() -> str:
 
 @pytest.fixture(scope="session")
 def hostile_deliveries() -> dict[str, list[dict]]:
-    return hostile.Season(seed=1).feeds()
+    return hostile.HostileSeason(seed=1).feeds()
 
 
 @pytest.fixture(scope="session")

@@ -23,7 +23,7 @@ LABELS = ["Left", "left", "Left ", "", "Unknown", "All", 'a,"b"\\', "two\r\nline
 NAMES = ["Tovrel", "Maskeldo", "Ann ", "", "\U0001f3c0" * 20, "x" * 21]
 
 
-class Season:
+class HostileSeason:
     """Draws the deliveries of all feeds from one seed."""
 
     def __init__(self, seed: int) -> None:

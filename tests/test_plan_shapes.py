@@ -6,8 +6,9 @@ from hoopmart import Feeds
 from hoopmart.operators import joins
 from hoopmart.plans import entities
 from hoopmart.reports import game_flow, scorers
+from hoopmart.workspace import materialize
 from tests.support.deliveries import EARLY, play
-from tests.support.inspection import executed_plan
+from tests.support.inspection import executed_plan, rows_scanned
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +35,14 @@ def test_a_chosen_game_and_a_landing_span_reach_the_scan(spark, land):
     assert "GreaterThanOrEqual(landed_at" in executed_plan(entities.scores(recent))
 
 
+def test_one_old_game_in_a_batch_does_not_make_it_read_the_whole_table(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    game_id = "lpad(id, 8, '0') AS game_id"
+    table = materialize(spark.range(0, 400_000, 1, 1).selectExpr(game_id), "games")
+    batch = spark.range(1).union(spark.range(500_000, 500_200)).selectExpr(game_id)
+    assert 0 < rows_scanned(joins.touched_by(table, batch, ["game_id"])) <= 40_000
+
+
 def test_a_hot_key_is_split_even_between_two_groupings(spark, configure):
     configure(
         {

@@ -83,6 +83,8 @@ def test_a_correction_replaces_the_lines_of_its_game_only(land, warehouse):
         ("g", "kept", 1),
         ("other", "struck", 5),
     ]
+    only_one = corrections.apply_corrections(latest.where("player_id = 'kept'"), warehouse)
+    assert rows_of(only_one, "action") == [("deleted",), ("deleted",), ("unchanged",)]
 
 
 def test_broken_polls_are_quarantined_and_entries_stored(spark, land, warehouse):
