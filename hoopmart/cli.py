@@ -95,8 +95,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep live tables current: take in what has landed and stop, or go on at an interval."""
-    warehouse = Warehouse(spark, options.warehouse)
-    stream = STREAMS[options.stream](_feeds(spark, options), warehouse, options.season)
+    feeds, warehouse = _feeds(spark, options), Warehouse(spark, options.warehouse)
+    stream = STREAMS[options.stream](feeds, warehouse, options.season, options.batch_bytes)
     stream.start(options.every).awaitTermination()
     return stream.result()
 
@@ -172,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream, source, target, result)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help='an interval such as "10 minutes"')
+    stream.add_argument("--batch-bytes", type=int, help="take a backlog in batches of this size")
     add(_check, target, result)
     add(_ask, target, result).add_argument("sql")
     add(_publish, target, result).add_argument("--url", required=True, help="a JDBC address")

@@ -65,7 +65,7 @@ def merge_players(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     Returns the merged table, with what the merge did to each player and their team before it.
     """
     stored = MergedTable(warehouse, CURRENT_PLAYERS)
-    attributes = F.struct(*CURRENT_PLAYERS.columns[1:])
+    attributes = F.struct(*CURRENT_PLAYERS.values)
     before = stored.read().select("player_id", attributes.alias("old"))
     stored.merge(latest_listings(feeds))
     after = stored.read().select("player_id", attributes.alias("new"))

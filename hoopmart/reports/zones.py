@@ -7,6 +7,7 @@ from hoopmart.functions.labels import or_unknown
 from hoopmart.functions.stats import total
 from hoopmart.operators.joins import lookup, sized
 from hoopmart.plans import entities
+from hoopmart.plans.entities import LOCATION
 from hoopmart.sources.feeds import Feeds
 from hoopmart.workspace import materialize
 
@@ -27,14 +28,20 @@ def player_zone_shooting(spark: SparkSession, folder: str) -> DataFrame:
     return shooting_by(entities.described_shots(Feeds(spark, folder), *ZONE), "player_id", *ZONE)
 
 
-def beside_everyone(shots: DataFrame, players: DataFrame) -> DataFrame:
+def beside_everyone(shots: DataFrame, locations: DataFrame, players: DataFrame) -> DataFrame:
     """These players' shooting in each zone, with ``overall_fg_pct`` over all shots there.
 
-    All other shooters are pooled as one, so both figures come from a single pass over the shots.
+    All other shooters are pooled as one. So both figures come from a single pass over the shots,
+    which shrink to about one row per location before they meet its description.
     """
     picked = sized(players.selectExpr("player_id", "player_id AS picked"), "picked-players")
-    pooled = lookup(shots, picked, ["player_id"], optional=True).withColumn("zone", F.struct(*ZONE))
-    figures = materialize(shooting_by(pooled, "picked", "zone"), "zone-shooting")
+    pooled = (
+        lookup(shots, picked, ["player_id"], optional=True)
+        .groupBy("picked", *LOCATION)
+        .agg(*(F.sum(flag).alias(flag) for flag in ("shot_attempted", "shot_made")))
+    )
+    zoned = lookup(pooled, locations.select(*LOCATION, F.struct(*ZONE).alias("zone")), LOCATION)
+    figures = materialize(shooting_by(zoned, "picked", "zone"), "zone-shooting")
     overall = figures.groupBy("zone").agg(
         F.try_divide(F.sum("made"), F.sum("attempts")).alias("overall_fg_pct")
     )
@@ -50,7 +57,8 @@ def named_player_zone_shooting(
     feeds = Feeds(spark, folder)
     name = F.expr("concat(player_first_name, ' ', player_last_name)")
     namesakes = entities.players(feeds).where(name == full_name)
-    return beside_everyone(entities.described_shots(feeds, *ZONE), namesakes)
+    locations = entities.descriptions(entities.shot_rows(feeds), ZONE)
+    return beside_everyone(entities.shots(feeds), locations, namesakes)
 
 
 def zone_subtotals(shots: DataFrame) -> DataFrame:

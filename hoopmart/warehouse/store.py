@@ -1,6 +1,7 @@
 """Append-only Parquet tables in which every key is stored once."""
 
 import logging
+import re
 import secrets
 from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
@@ -16,6 +17,8 @@ from hoopmart.workspace import new_folder, side_by_side, staging
 
 log = logging.getLogger(__name__)
 
+_RUN_FOLDER = re.compile(r"load_run=([0-9]+)")
+
 # Run 0 holds a file without rows, from which any Parquet reader learns the table's types.
 _DECLARATION_RUN = 0
 
@@ -99,8 +102,8 @@ class Warehouse:
         )
 
     def _runs(self, table: Table) -> list[int]:
-        folders = Folder(self.spark, self.path(table)).names()
-        return [int(name.removeprefix("load_run=")) for name in folders]
+        found = map(_RUN_FOLDER.fullmatch, Folder(self.spark, self.path(table)).names())
+        return [int(folder[1]) for folder in found if folder]
 
     def _declare(self, table: Table) -> None:
         folder = f"{self.path(table)}/load_run={_DECLARATION_RUN}"

@@ -10,7 +10,7 @@ from hoopmart.warehouse.versions import Versions
 from tests.support import deliveries
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.deliveries import play, shot, shot_document
-from tests.support.inspection import files_in
+from tests.support.inspection import executed_plan, files_in
 
 STREAM_JOBS = [
     loads.stream_new_games,
@@ -80,3 +80,14 @@ def test_a_running_stream_takes_a_feed_that_appears_after_its_start(spark, wareh
     finally:
         running.stop()
     assert rows_of(stream.result(), "htm_pts") == [(2,)]
+
+
+def test_the_merges_of_a_batch_run_with_adaptive_execution(land, warehouse):
+    plans = []
+
+    class Watched(loads.ScoreTimeline):
+        def store(self, batch):
+            plans.append(executed_plan(batch.groupBy("game_id").count()))
+
+    Watched(land(play_by_play=[play(1, "g", "0 - 2")]), warehouse).catch_up()
+    assert "AQEShuffleRead" in plans[0]
