@@ -1,7 +1,8 @@
 """Answer analysts' free-form questions with SQL over the star.
 
 Whoever drafts the SQL, a person or a language model, is shown the tables and is not trusted: a
-draft runs only if it is a single query that reads nothing but the star.
+draft runs only if it is a single query that reads nothing but the star. That check is no sandbox,
+so the session should also lack the right to read anything else.
 """
 
 import re
@@ -41,12 +42,15 @@ VIEWS = {f"star_{table.name}": table for table in star.TABLES}
 # for a question that the tables cannot answer.
 Drafter = Callable[[str, str, str | None], str | None]
 
-# The functions that call arbitrary JVM code, and the clause that builds a name from text.
-_FORBIDDEN_WORD = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\b", re.IGNORECASE)
+# The functions that call arbitrary JVM code, the clause that builds a name from text, and the
+# variables that Spark fills in from its settings and the environment before it parses.
+_FORBIDDEN_TEXT = re.compile(r"(?i)\b(reflect|try_reflect|java_method|identifier)\b|\$\{")
 
-# How Spark prints a table's name, and a TRANSFORM clause, in the parse tree of a query.
+# How Spark prints a table's name in the parse tree of a query.
 _TABLE_NODE = re.compile(r"'UnresolvedRelation \[(.*?)\], \[", re.DOTALL)
-_SCRIPT_NODE = "ScriptTransformation"
+
+# The node that runs a program, and the one whose subqueries are left out of the printed tree.
+_FORBIDDEN_NODES = {"ScriptTransformation": "TRANSFORM", "WithWindowDefinition": "a named WINDOW"}
 
 # All desks of a session share the view names, so a draft is resolved right after they are set.
 _VIEW_NAMES = threading.Lock()
@@ -81,15 +85,16 @@ class QuestionDesk:
 
     def check(self, sql: str) -> list[Table]:
         """The star tables that a draft reads. Nothing is resolved or opened to find them."""
-        if word := _FORBIDDEN_WORD.search(sql):
-            raise RejectedDraft(f"{word.group()} may not be used")
+        if text := _FORBIDDEN_TEXT.search(sql):
+            raise RejectedDraft(f"{text.group()} may not be used")
         try:
             parser = self.spark._jsparkSession.sessionState().sqlParser()
             tree = parser.parseQuery(sql).treeString()
         except AnalysisException as error:
             raise RejectedDraft(f"not a single query: {error.getMessage()}") from error
-        if _SCRIPT_NODE in tree:
-            raise RejectedDraft("TRANSFORM may not be used")
+        for node, clause in _FORBIDDEN_NODES.items():
+            if node in tree:
+                raise RejectedDraft(f"{clause} may not be used")
         names = {name.lower() for name in _TABLE_NODE.findall(tree)}
         for name in names.difference(VIEWS):
             # Any other name has to be one that the draft defines itself, in a WITH clause.

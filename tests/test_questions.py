@@ -20,6 +20,10 @@ REFUSED = [
     "SELECT * FROM IDENTIFIER('pay' || 'roll')",
     "SELECT `Reflect`('java.lang.System', 'lineSeparator')",
     "SELECT TRANSFORM(game_id) USING 'cat' FROM star_games",
+    "SELECT '${spark.app.name}'",
+    "SELECT refl${nothing}ect('java.lang.System', 'lineSeparator')",
+    "SELECT rank() OVER w FROM star_games WINDOW w AS (ORDER BY (SELECT max(id) FROM payroll))",
+    "FROM star_games |> SELECT rank() OVER w WINDOW w AS (ORDER BY (SELECT max(id) FROM payroll))",
     "SELECT dunks FROM star_games",
     "SELECT * FROM star_dunks",
 ]
