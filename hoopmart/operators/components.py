@@ -5,51 +5,65 @@ links are rewritten between those leaders. The graph shrinks by a constant facto
 so even a long chain takes a logarithmic number of ever cheaper passes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import lookup
-from hoopmart.workspace import materialize_measured
+from hoopmart.workspace import Store, materialize, measured, staging
+
+# Turns ranked links, and their number, into rows (node, rank, leader) that offer each node leaders
+# to which it is connected. It is offered at least the lowest rank among itself and its neighbours.
+Offers = Callable[[DataFrame, int], DataFrame]
+
+
+def _lower_ends(links: DataFrame, _count: int) -> DataFrame:
+    return links.selectExpr(
+        "explode(array(node, neighbour)) AS node",
+        "least(node_rank, neighbour_rank) AS rank",
+        "IF(node_rank <= neighbour_rank, node, neighbour) AS leader",
+    )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, offers: Offers = _lower_ends) -> DataFrame:
     """For undirected links ``(node, neighbour)``, each linked ``node`` and its ``component``.
 
     The component is named after one of its nodes. Links of a node to itself are ignored.
+    ``offers`` that look further than one link save passes. Only the result stays in storage.
     """
-    passes = []
-    links, remaining = _simplified(links)
-    while remaining:
-        leaders = _leaders(links, salt=len(passes))
-        passes.append(leaders)
-        links, remaining = _simplified(_between_leaders(links, leaders))
+    with staging(links.sparkSession) as stage:
+        passes = []
+        links, remaining = _simplified(stage, links)
+        while remaining:
+            leaders = stage(_leaders(offers(_ranked(links, salt=len(passes)), remaining)))
+            passes.append(leaders)
+            links, remaining = _simplified(stage, _between_leaders(links, leaders))
 
-    labels = passes.pop() if passes else _leaders(links, salt=0)
-    for leaders in reversed(passes):
-        joined = lookup(leaders, labels.toDF("leader", "final"), ["leader"], optional=True)
-        labels = joined.selectExpr("node", "coalesce(final, leader) AS leader")
-    return labels.toDF("node", "component")
+        labels = passes.pop() if passes else links
+        for leaders in reversed(passes):
+            joined = lookup(leaders, labels.toDF("leader", "final"), ["leader"], optional=True)
+            labels = joined.selectExpr("node", "coalesce(final, leader) AS leader")
+        return materialize(labels.toDF("node", "component"), "components")
 
 
-def _simplified(links: DataFrame) -> tuple[DataFrame, int]:
+def _simplified(stage: Store, links: DataFrame) -> tuple[DataFrame, int]:
     """Store each link once, without loops, and count them."""
     distinct = (
         links.where("node <> neighbour")
         .selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
         .distinct()
     )
-    stored, measured = materialize_measured(distinct, "links", links=F.count("*"))
-    return stored, measured["links"]
+    stored, counted = measured(stage, distinct, links=F.count("*"))
+    return stored, counted["links"]
 
 
-def _leaders(links: DataFrame, salt: int) -> DataFrame:
-    lower = f"xxhash64({salt}, node) <= xxhash64({salt}, neighbour)"
-    offers = links.selectExpr(
-        f"IF({lower}, node, neighbour) AS leader", "explode(array(node, neighbour)) AS node"
-    )
-    return offers.groupBy("node").agg(
-        F.expr(f"min_by(leader, struct(xxhash64({salt}, leader), leader)) AS leader")
-    )
+def _ranked(links: DataFrame, salt: int) -> DataFrame:
+    return links.withColumns({f"{end}_rank": F.xxhash64(F.lit(salt), end) for end in links.columns})
+
+
+def _leaders(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.expr("min(struct(rank, leader)).leader AS leader"))
 
 
 def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:

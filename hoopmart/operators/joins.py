@@ -94,14 +94,16 @@ def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def sized(dimension: DataFrame, label: str) -> DataFrame:
-    """Store a flat dimension and measure it: joins broadcast it if it is small, else shuffle it.
+    """Store a dimension and measure it: joins broadcast it if it is small, else shuffle it.
 
     Adaptive execution learns a computed dimension's size only when the facts have been shuffled
-    too. Measuring it first spares them that shuffle.
+    too. Measuring it first spares them that shuffle. Nested columns may hold only numbers.
     """
     texts = (name for name, kind in dimension.dtypes if kind == "string")
+    lists = (name for name, kind in dimension.dtypes if kind.startswith("array"))
     widths = [f"{_BYTES_PER_VALUE * len(dimension.columns)}L"]
     widths += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
+    widths += [f"coalesce({_BYTES_PER_VALUE}L * array_size(`{name}`), 0)" for name in lists]
     size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
     stored, measured = materialize_measured(dimension, label, bytes=size)
     limit = int(dimension.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

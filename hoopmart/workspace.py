@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,9 @@ from hoopmart.folders import ScratchFolder
 
 T = TypeVar("T")
 
+# Writes rows and returns them as read back.
+Store = Callable[[DataFrame], DataFrame]
+
 _SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
 
 
@@ -51,13 +55,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and take aggregates of all rows in the same pass."""
+    return measured(partial(materialize, label=label), rows, **measures)
+
+
+def measured(store: Store, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Store rows, and take aggregates of them all in the same pass."""
     seen = Observation()
     observed = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, label), seen.get
+    return store(observed), seen.get
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize`, for rows that are needed only inside the block."""
     with ScratchFolder(spark, f"{shared_folder(spark)}/hoopmart") as folder:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
