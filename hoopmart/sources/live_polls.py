@@ -7,8 +7,9 @@ from hoopmart.functions.labels import AWAY, HOME
 
 # Numbers are declared as variants so that 7 can be told from "7" and from 7.5, and so that a
 # value of the wrong kind costs nothing but itself.
-_TEAM = """struct<players: array<struct<personId: string, played: variant, statistics:
-    struct<points: variant, fieldGoalsMade: variant, fieldGoalsAttempted: variant>>>>"""
+_FIGURES = ("points", "fieldGoalsMade", "fieldGoalsAttempted")
+_TEAM = f"""struct<players: array<struct<personId: string, played: variant,
+    statistics: struct<{", ".join(f"{name}: variant" for name in _FIGURES)}>>>>"""
 BODY_SCHEMA = f"struct<period: variant, homeTeam: {_TEAM}, awayTeam: {_TEAM}>"
 
 BROKEN = ("no_body", "malformed")
@@ -22,7 +23,8 @@ def parsed_polls(polls: DataFrame) -> DataFrame:
     The lists are null for the first two; otherwise an absent list is empty.
     """
     body = F.col("body")
-    document = F.try_variant_get(F.try_parse_json(body), "$", BODY_SCHEMA)
+    variant = F.try_variant_get(F.try_parse_json(body), "$", BODY_SCHEMA)
+    document = F.coalesce(variant, _level_by_level(body))
     parsed = polls.withColumn("document", F.when(_is_one_value(body), document))
     listed = parsed.withColumns({"home": _entries("homeTeam"), "away": _entries("awayTeam")})
     status = (
@@ -56,6 +58,31 @@ def points_of(entries: str) -> Column:
         points -> try_cast(points AS bigint))""")
 
 
+def _level_by_level(body: Column) -> Column:
+    """The slow way to a document, for one that repeats a name, which the variant parser refuses.
+
+    The last value of a name counts. Each level is parsed from its own text, so that here too a
+    value of the wrong kind spoils nothing around it.
+    """
+
+    def field(text: Column, name: str, kind: str = "string") -> Column:
+        return F.from_json(text, f"{name} {kind}")[name].alias(name)
+
+    def entry(text: Column) -> Column:
+        figures = (field(field(text, "statistics"), name, "variant") for name in _FIGURES)
+        played = field(text, "played", "variant")
+        return F.struct(field(text, "personId"), played, F.struct(*figures).alias("statistics"))
+
+    def team(name: str) -> Column:
+        entries = F.from_json(field(field(body, name), "players"), "array<string>")
+        return F.struct(F.transform(entries, entry).alias("players")).alias(name)
+
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    is_object = F.from_json(body, "map<string, string>", strict).isNotNull()
+    period = field(body, "period", "variant")
+    return F.when(is_object, F.struct(period, team("homeTeam"), team("awayTeam")))
+
+
 def _is_one_value(text: Column) -> Column:
     """Whether the text is one JSON value with nothing after it.
 
