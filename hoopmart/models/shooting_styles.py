@@ -17,6 +17,7 @@ SHARES = tuple(f"{name}_share" for name in court.SHOT_CLASSES)
 
 MIN_SHOTS = 50
 STYLES = 4
+MAX_ITERATIONS = 500
 
 # K-means can settle on a poor grouping, so the best of a few starts is kept.
 _SEEDS = (1, 2, 3)
@@ -52,9 +53,11 @@ def with_styles(profiles: DataFrame, styles: int = STYLES) -> DataFrame:
     if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    starts = (KMeans(k=k, initSteps=k, maxIter=100, seed=seed) for seed in _SEEDS)
+    starts = (KMeans(k=k, initSteps=k, maxIter=MAX_ITERATIONS, seed=seed) for seed in _SEEDS)
     models = side_by_side(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    if best.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the styles have not settled after {MAX_ITERATIONS} iterations")
     return best.setPredictionCol("cluster").transform(points).drop("features")
 
 

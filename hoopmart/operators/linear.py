@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import lookup, stack
-from hoopmart.workspace import materialize, materialize_measured
+from hoopmart.workspace import materialize, measured, staging
 
 # ``pull`` is the matrix times the scaled residual, ``effect`` the matrix times ``direction``.
 _STATE = ("diagonal", "slack", "value", "residual", "direction", "effect")
@@ -30,24 +30,25 @@ def solve(
     positive ``slack``: the diagonal minus the node's weights. No value can then be further from
     the solution than the largest residual / slack, so the accuracy is proven, not estimated.
     """
-    links = materialize(links.select("node", "neighbour", "weight"), "links")
-    state = materialize(nodes.selectExpr("*", "0D AS direction", "0D AS effect"), "nodes")
-    last_energy = step = None
-    for _ in range(max_iterations):
-        state, sums = materialize_measured(
-            _with_pull(state, links),
-            "solver",
-            energy=F.expr("sum(residual * residual / diagonal)"),
-            curvature=F.expr("sum(pull * residual / diagonal)"),
-            error=F.expr("coalesce(max(abs(residual) / slack), 0)"),
-            scale=F.expr(f"greatest(min(abs(value)), {_SMALLEST_SCALE}D)"),
-        )
-        if sums["error"] <= tolerance * sums["scale"]:
-            return state.select("node", "value")
-        energy = sums["energy"]
-        momentum = energy / last_energy if last_energy else 0.0
-        step = energy / (sums["curvature"] - (momentum * energy / step if step else 0.0))
-        state, last_energy = _advanced(state, step, momentum), energy
+    with staging(nodes.sparkSession) as stage:
+        links = stage(links.select("node", "neighbour", "weight"))
+        state = stage(nodes.selectExpr("*", "0D AS direction", "0D AS effect"))
+        last_energy = step = None
+        for _ in range(max_iterations):
+            state, sums = measured(
+                stage,
+                _with_pull(state, links),
+                energy=F.expr("sum(residual * residual / diagonal)"),
+                curvature=F.expr("sum(pull * residual / diagonal)"),
+                error=F.expr("coalesce(max(abs(residual) / slack), 0)"),
+                scale=F.expr(f"greatest(min(abs(value)), {_SMALLEST_SCALE}D)"),
+            )
+            if sums["error"] <= tolerance * sums["scale"]:
+                return materialize(state.select("node", "value"), "solution")
+            energy = sums["energy"]
+            momentum = energy / last_energy if last_energy else 0.0
+            step = energy / (sums["curvature"] - (momentum * energy / step if step else 0.0))
+            state, last_energy = _advanced(state, step, momentum), energy
     raise ArithmeticError(f"no solution within {tolerance} after {max_iterations} iterations")
 
 

@@ -6,11 +6,12 @@ size, and adaptive execution, which leaves the last stage of a cached plan alone
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,7 @@ T = TypeVar("T")
 Store = Callable[[DataFrame], DataFrame]
 
 _SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
+_LOCAL_FOLDER_LOCK = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -33,14 +35,13 @@ def is_local(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hoopmart-"))
-    return context.getCheckpointDir()
+    with _LOCAL_FOLDER_LOCK:
+        return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -81,6 +82,12 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in running]
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="hoopmart-", ignore_cleanup_errors=True)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
