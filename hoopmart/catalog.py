@@ -14,13 +14,14 @@ from hoopmart.plans import (
     publish,
     questions,
     replays,
+    revisions,
     rosters,
     star_load,
     work_lists,
 )
 from hoopmart.quality import arrivals, consistency, constraints, stored
-from hoopmart.reports import estimates, form, game_flow, games, scorers, shot_maps, zones
-from hoopmart.streaming import loads, monitors
+from hoopmart.reports import dashboard, estimates, form, game_flow, games, scorers, shot_maps, zones
+from hoopmart.streaming import loads, monitors, star_stream
 
 _MODULES = (
     backfill,
@@ -28,6 +29,7 @@ _MODULES = (
     replays,
     rosters,
     corrections,
+    revisions,
     work_lists,
     ingest,
     extracts,
@@ -43,6 +45,7 @@ _MODULES = (
     game_flow,
     zones,
     shot_maps,
+    dashboard,
     estimates,
     team_strength,
     shooting_styles,
@@ -50,6 +53,7 @@ _MODULES = (
     win_probability,
     loads,
     monitors,
+    star_stream,
 )
 
 
@@ -68,6 +72,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 STREAMS = {
     stream.name: stream
     for stream in (
+        star_stream.StarStream,
         loads.NewGames,
         loads.BoxScores,
         loads.ScoreTimeline,

@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.catalog import JOBS, STREAMS
-from hoopmart.plans import daily, ingest, publish, questions, star_load
+from hoopmart.plans import daily, ingest, publish, questions, revisions, star_load
 from hoopmart.quality.stored import violations
+from hoopmart.reports import dashboard
 from hoopmart.season import SEASON, Season
 from hoopmart.session import build_session
 from hoopmart.sources.feeds import FORMATS, Feeds
 from hoopmart.warehouse import star
-from hoopmart.warehouse.database import Database
+from hoopmart.warehouse.database import CONNECTIONS, Database
 from hoopmart.warehouse.store import Warehouse
 
 SHOWN_ROWS = 50
@@ -32,8 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(options.text())
         return
     if options.command is _run:
+        if not (options.feeds or options.warehouse):
+            parser.error("a job needs --feeds, --warehouse or both")
+        root = [f"root={options.warehouse}"] if options.warehouse else []
         try:
-            options.parameters = job_parameters(JOBS[options.job], options.set)
+            options.parameters = job_parameters(JOBS[options.job], options.set + root)
         except ValueError as error:
             parser.error(str(error))
     logging.basicConfig(format="%(message)s")
@@ -73,13 +77,23 @@ def job_parameters(job: Callable, settings: Sequence[str]) -> dict[str, object]:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add to the star whatever it lacks: all five daily steps, or only the ones named."""
+    """Read the feeds whole and add to the star what it lacks: all five steps, or the ones named."""
     feeds, warehouse = _feeds(spark, options), Warehouse(spark, options.warehouse)
-    recent = feeds.landed(since=options.since)
     if options.step:
-        daily.DailyLoad(recent, warehouse, options.season).run(options.step)
+        daily.DailyLoad(feeds, warehouse, options.season).run(options.step)
     else:
-        daily.load_star(recent, warehouse, options.season)
+        daily.load_star(feeds, warehouse, options.season)
+
+
+def _revise(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Carry trades and revised box scores into the star."""
+    revisions.revise_star(_feeds(spark, options), _loaded_star(spark, options))
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the dashboard's data from the star, and print the folder of each data set."""
+    for name, export in dashboard.refresh(_loaded_star(spark, options), options.game).items():
+        print(name, export.folder())
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -94,7 +108,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Keep live tables current: take in what has landed and stop, or go on at an interval."""
+    """Keep the star or live tables current: take in what is new, once or at an interval."""
     feeds, warehouse = _feeds(spark, options), Warehouse(spark, options.warehouse)
     stream = STREAMS[options.stream](feeds, warehouse, options.season, options.batch_bytes)
     stream.start(options.every).awaitTermination()
@@ -107,18 +121,21 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Check a SQL query and run it on the star."""
-    return questions.QuestionDesk(_loaded_star(spark, options)).run(options.sql)
+    """Check a SQL query and run it on the warehouse."""
+    return questions.QuestionDesk(_loaded_star(spark, options)).execute(options.sql)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append the star's new rows to a relational database."""
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    return publish.publish(_loaded_star(spark, options), Database(spark, options.url, login))
+    database = Database(spark, options.url, login, options.connections)
+    return publish.publish(_loaded_star(spark, options), database)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one of the listed jobs on a folder of Parquet feeds."""
+    """Run one of the listed jobs. A report reads the star if it is given a warehouse."""
+    if not options.feeds:
+        _loaded_star(spark, options)
     return JOBS[options.job](spark, options.feeds, **options.parameters)
 
 
@@ -166,7 +183,9 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add(_load, source, target)
     load.add_argument("--step", action="append", choices=daily.STEPS)
-    load.add_argument("--since", type=date.fromisoformat, help="skip what landed before this day")
+    add(_revise, source, target)
+    charts = add(_dashboard, target)
+    charts.add_argument("--game", action="append", default=[], help="refresh only this game")
     add(_rebuild, source, target, result)
     add(_ingest, source, target, result)
     stream = add(_stream, source, target, result)
@@ -175,11 +194,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--batch-bytes", type=int, help="take a backlog in batches of this size")
     add(_check, target, result)
     add(_ask, target, result).add_argument("sql")
-    add(_publish, target, result).add_argument("--url", required=True, help="a JDBC address")
+    database = add(_publish, target, result)
+    database.add_argument("--url", required=True, help="a JDBC address")
+    database.add_argument("--connections", type=int, default=CONNECTIONS)
     run = add(_run, result)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--feeds", required=True, help="the folder of Parquet feeds")
+    run.add_argument("--feeds", help="the folder of Parquet feeds")
+    run.add_argument("--warehouse", help="the root folder of the tables that the job uses")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
-    for name, text in {"jobs": _job_list, "tables": questions.describe_star}.items():
+    for name, text in {"jobs": _job_list, "tables": questions.describe_tables}.items():
         commands.add_parser(name, help=f"List the {name}.").set_defaults(command=None, text=text)
     return parser

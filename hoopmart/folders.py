@@ -28,29 +28,9 @@ class Folder:
         names = (path.rpartition("/")[2] for path in lines.splitlines())
         return [name for name in names if not name.startswith(_HIDDEN)]
 
-    def sizes(self) -> dict[str, int]:
-        """The name and the size of each entry of a folder that exists."""
-        listed = ((e.getPath().getName(), e.getLen()) for e in self._files.listStatus(self._path))
-        return {name: size for name, size in listed if not name.startswith(_HIDDEN)}
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path_of(self._path, name))
-        try:
-            return self._apache("commons.io.IOUtils").toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all."""
-        draft = self._path_of(self._path, f"_{uuid.uuid4().hex}")
-        target = self._path_of(self._path, name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+    def touch(self, name: str) -> None:
+        """Add an empty file."""
+        self._files.create(self._path_of(self._path, name), False).close()
 
     def _apache(self, name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.{name}")

@@ -4,12 +4,11 @@ Teams, players, games and locations all grow with the data, so none is taken to
 is broadcast only after its size has been checked, by Spark or by :func:`sized`.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from hoopmart.operators.ranking import with_values
 from hoopmart.workspace import materialize_measured
@@ -17,11 +16,8 @@ from hoopmart.workspace import materialize_measured
 BROADCAST_SETTING = "spark.hoopmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# The most ids that are named one by one in the filter of a scan.
-MAX_LISTED_IDS = 1000
-
-# The default of spark.sql.parquet.pushdown.inFilterThreshold.
-_PUSHED_LIST_LENGTH = 10
+# The filter that a batch puts on the scan of a stored table consists of at most so many spans.
+MAX_SPANS = 128
 
 # What a value takes in a broadcast row besides its text.
 _BYTES_PER_VALUE = 16
@@ -87,10 +83,11 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
 def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose key is in a stored batch, which holds each key once.
 
-    A filter on the first key column lets the scan skip old files. The batch has a known size, so
+    A filter on the first key column lets the scan skip most pages. The batch has a known size, so
     if it is small its keys go to the scan and the table is not shuffled.
     """
-    return known_in(table.where(_covering(batch, keys[0])), batch, keys)
+    near = _within(F.col(keys[0]), dict(batch.dtypes)[keys[0]], _spans(batch, keys[0]))
+    return known_in(table.where(near), batch, keys)
 
 
 def sized(dimension: DataFrame, label: str) -> DataFrame:
@@ -99,6 +96,11 @@ def sized(dimension: DataFrame, label: str) -> DataFrame:
     Adaptive execution learns a computed dimension's size only when the facts have been shuffled
     too. Measuring it first spares them that shuffle. Nested columns may hold only numbers.
     """
+    return measure_dimension(dimension, label)[0]
+
+
+def measure_dimension(dimension: DataFrame, label: str) -> tuple[DataFrame, bool]:
+    """What :func:`sized` returns, and whether it will be broadcast."""
     texts = (name for name, kind in dimension.dtypes if kind == "string")
     lists = (name for name, kind in dimension.dtypes if kind.startswith("array"))
     widths = [f"{_BYTES_PER_VALUE * len(dimension.columns)}L"]
@@ -107,7 +109,8 @@ def sized(dimension: DataFrame, label: str) -> DataFrame:
     size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
     stored, measured = materialize_measured(dimension, label, bytes=size)
     limit = int(dimension.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return stored.hint("broadcast" if measured["bytes"] <= limit else "merge")
+    small = measured["bytes"] <= limit
+    return stored.hint("broadcast" if small else "merge"), small
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -115,24 +118,33 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _covering(batch: DataFrame, column: str) -> Column:
-    """A condition for Parquet that all of the batch's values meet: their list, or their span.
+def count_each(parts: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """For each key in any of the parts, a column for every part with its number of rows."""
+    tagged = stack(rows.select(key, F.lit(name).alias("part")) for name, rows in parts.items())
+    return tagged.groupBy(key).agg(*(F.count_if(F.col("part") == n).alias(n) for n in parts))
 
-    The list is better, since a single old game in the batch makes the span cover everything.
-    """
-    kind = batch.schema[column].dataType
-    if kind == StringType():
-        ids = batch.select(column).distinct().take(MAX_LISTED_IDS + 1)
-        if len(ids) <= MAX_LISTED_IDS:
-            return _one_of(F.col(column), [value for (value,) in ids])
-    # The ends travel as text, which no time zone can shift.
-    ends = batch.selectExpr(f"string(min(`{column}`))", f"string(max(`{column}`))").first()
-    return F.col(column).between(*(F.lit(end).cast(kind) for end in ends))
 
+def _spans(batch: DataFrame, column: str) -> list[Row]:
+    """Few spans that cover the batch's values: one for all that differ only in their last places.
 
-def _one_of(column: Column, values: list[str]) -> Column:
-    """Like ``isin``, in pieces short enough for Parquet to test each value and not their span."""
-    if len(values) <= _PUSHED_LIST_LENGTH:
-        return column.isin(values)
-    half = len(values) // 2
-    return _one_of(column, values[:half]) | _one_of(column, values[half:])
+    The more values there are, the more places are ignored. A lone old game keeps a span of its own.
+    """
+    text, ignored = f"string(`{column}`)", 0
+    # The ends travel as text, which no time zone can shift.
+    ends = F.expr(f"string(min(`{column}`)) AS low"), F.expr(f"string(max(`{column}`)) AS high")
+    while True:
+        alike = batch.groupBy(F.expr(f"left({text}, length({text}) - {ignored})"))
+        spans = alike.agg(*ends).take(MAX_SPANS + 1)
+        if len(spans) <= MAX_SPANS:
+            return spans
+        ignored += ignored // 2 + 1
+
+
+def _within(column: Column, kind: str, spans: list[Row]) -> Column:
+    """A balanced tree of conditions, all of which Parquet can test against its statistics."""
+    if len(spans) > 1:
+        half = len(spans) // 2
+        return _within(column, kind, spans[:half]) | _within(column, kind, spans[half:])
+    for span in spans:
+        return column.between(F.lit(span.low).cast(kind), F.lit(span.high).cast(kind))
+    return F.lit(False)

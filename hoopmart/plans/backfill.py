@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.functions.labels import AWAY, HOME
-from hoopmart.operators.joins import known_in, lookup
+from hoopmart.operators.joins import lookup
 from hoopmart.plans import entities
 from hoopmart.plans.entities import LINE_KEY, LOCATION
 from hoopmart.season import SEASON, Season
@@ -96,9 +96,9 @@ class Backfill:
     def load_locations(self) -> None:
         """Describe the locations of all rows of stored games, one attribute in each table."""
         games = self.warehouse.read(normalised.GAMES)
-        rows = known_in(entities.shot_rows(self.feeds), games, ["game_id"])
+        locations = entities.descriptions_in(entities.shot_rows(self.feeds), games)
         with staging(self.feeds.spark) as stage:
-            self._split(stage(entities.descriptions(rows)), *normalised.LOCATION_TABLES)
+            self._split(stage(locations), *normalised.LOCATION_TABLES)
 
     def _season_rows(self) -> DataFrame:
         teams = self.warehouse.read(normalised.TEAMS)

@@ -1,9 +1,11 @@
 """Apply revised box scores. The daily load keeps a game's first figures; this keeps its latest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import known_in
+from hoopmart.operators.joins import known_in, lookup, missing_from, touched_by
 from hoopmart.operators.ranking import first_per_key, with_values
 from hoopmart.plans import entities
 from hoopmart.plans.entities import LINE_KEY
@@ -11,6 +13,7 @@ from hoopmart.sources.feeds import Feeds
 from hoopmart.warehouse.merging import MergedTable, action
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
+from hoopmart.workspace import staging
 
 FIGURES = ("pts", "reb", "assists")
 
@@ -18,7 +21,7 @@ CORRECTED_LINES = Table(
     "corrections",
     "box_scores",
     "Each player's main figures in the latest box score of a game",
-    "game_id string, player_id string, pts smallint, reb smallint, assists smallint",
+    "game_id string, player_id string, pts smallint, reb smallint, assists smallint, seq bigint",
     key=LINE_KEY,
 )
 CHANGE_LOG = Table(
@@ -32,32 +35,51 @@ CHANGE_LOG = Table(
 )
 
 
-def document_lines(feeds: Feeds, choice: Column) -> DataFrame:
+def document_lines(feeds: Feeds, choice: Column, columns: Sequence[str] = FIGURES) -> DataFrame:
     """The lines of one document per game: of those that name a player, the ``seq`` chosen."""
-    entries = with_values(entities.box_entries(feeds, *FIGURES), "player_id")
+    entries = with_values(entities.box_entries(feeds, *columns), "player_id")
     named = with_values(entities.box_entries(feeds), "player_id")
     chosen = named.groupBy("game_id").agg(choice.alias("seq"))
     return first_per_key(known_in(entries, chosen, ["seq"]), LINE_KEY, ["row_position"])
 
 
+def without_stale(revised: DataFrame, stored: DataFrame) -> DataFrame:
+    """The revised lines, less the games whose stored lines come from a later document."""
+    near = touched_by(stored, revised.select("game_id").distinct(), ["game_id"])
+    known = near.groupBy("game_id").agg(F.max("seq").alias("stored_seq"))
+    compared = lookup(revised, known, ["game_id"], optional=True)
+    return compared.where("stored_seq IS NULL OR seq >= stored_seq").drop("stored_seq")
+
+
 def apply_corrections(revised: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Let the revised lines replace all stored lines of their games, and return this merge's log.
 
-    The log is written first, so no change can take effect without being logged. A merge that
-    stopped in between is logged again, under a new number, when it is repeated.
+    A document that is older than the stored one is ignored, however late it lands. The log is
+    written first, so no change can take effect without being logged. A merge that stopped in
+    between is logged again, under a new number, when it is repeated.
     """
     lines = MergedTable(warehouse, CORRECTED_LINES)
     number = warehouse.last_run(CHANGE_LOG) + 1
-    figures = {f"{age}_{name}": F.col(age)[name] for age in ("old", "new") for name in FIGURES}
-    with lines.compared(revised, replacing="game_id") as outcomes:
-        log = outcomes.withColumns({"merge_number": F.lit(number), "action": action(), **figures})
+    ages = {age: F.col(age).dropFields("seq") for age in ("old", "new")}
+    figures = {f"{age}_{name}": F.col(age)[name] for age in ages for name in FIGURES}
+    with staging(warehouse.spark) as stage:
+        current = without_stale(stage(revised), lines.read())
+        outcomes = stage(lines.compare(stage(current), replacing="game_id"))
+        log = outcomes.withColumns(ages).withColumns(
+            {"merge_number": F.lit(number), "action": action(), **figures}
+        )
         warehouse.append_new(CHANGE_LOG, log, known_unique=True, small_batch=True)
         lines.apply(outcomes)
     return warehouse.read(CHANGE_LOG).where(F.col("merge_number") == number).drop("merge_number")
 
 
-def box_score_corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Store each game's first box score, merge its latest into that, and return the change log."""
-    feeds, warehouse = Feeds(spark, folder), Warehouse(spark)
-    MergedTable(warehouse, CORRECTED_LINES).merge(document_lines(feeds, F.min("seq")))
+def box_score_corrections_merge(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
+    """Store each new game's first box score, merge the latest in, and return the change log."""
+    feeds, warehouse = Feeds(spark, folder), Warehouse(spark, root)
+    lines = MergedTable(warehouse, CORRECTED_LINES)
+    stored_games = lines.read().select("game_id").distinct()
+    first = document_lines(feeds, F.min("seq"))
+    lines.merge(missing_from(first, stored_games, ["game_id"], hot=True))
     return apply_corrections(document_lines(feeds, F.max("seq")), warehouse)

@@ -18,7 +18,7 @@ from hoopmart.season import SEASON, Season
 from hoopmart.sources import records
 from hoopmart.sources.feeds import Feeds
 from hoopmart.sources.schemas import FIGURE_COLUMNS, INJURY_COLUMNS
-from hoopmart.warehouse import star, views
+from hoopmart.warehouse import star
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
 from hoopmart.workspace import side_by_side
@@ -34,8 +34,9 @@ STEPS = {
     "shots": (star.SHOT_EVENTS, star.SHOT_DESCRIPTIONS),
 }
 
-# A row waits until these parents of it are stored. Teams are let in by their abbreviation.
-_AWAITED = (star.GAMES, star.PLAYERS)
+# A row is left for a later run until these parents of it are stored. Teams are let in by their
+# abbreviation. Games come last, so that a join which shuffles leaves each game in one file.
+_AWAITED = (star.PLAYERS, star.GAMES)
 
 
 def needed_for(tables: Iterable[Table]) -> set[Table]:
@@ -60,8 +61,8 @@ def load_dimensions(
 class DailyLoad:
     """One run of the daily load. :meth:`run` does all steps; each ``load_`` method does one.
 
-    Given ``feeds.landed(since=...)``, the run reads only recent deliveries and only the stored
-    keys near them, so that its cost follows the night's data and not the season's.
+    A run has to see the feeds from their beginning, since it keeps no row whose game or player is
+    missing. :mod:`hoopmart.plans.incremental` is the load that reads only what is new.
 
     Only ``tables`` and what they need are filled. The rows added carry ``load_run``, by default
     one more than the highest stored. The two tables of a step are written side by side, unless
@@ -78,6 +79,8 @@ class DailyLoad:
         load_run: int | None = None,
         after_write: Callable[[Table, int], None] | None = None,
     ) -> None:
+        if feeds.since:
+            raise ValueError("a daily load of recent deliveries alone would lose earlier rows")
         self.feeds = feeds
         self.warehouse = warehouse
         self.season = season
@@ -101,11 +104,9 @@ class DailyLoad:
     def load_games(self) -> None:
         """Store the games of which both sides have arrived, then their teams' figures."""
         teams = self.warehouse.read(star.TEAMS)
-        # A game's two rows may land weeks apart, so this small feed is read from its beginning.
-        delivered = entities.game_rows(self.feeds.landed(before=self.feeds.before))
-        rows = entities.season_rows(delivered, teams, self.season)
+        rows = entities.season_rows(entities.game_rows(self.feeds), teams, self.season)
         self._store({star.GAMES: entities.games(rows)})
-        self._store({star.TEAM_STATS: views.with_legacy_points(entities.team_rows(rows))})
+        self._store({star.TEAM_STATS: entities.team_rows(rows)})
 
     def load_box_scores(self) -> None:
         """Store the lines of active players in stored games, and why they did not play.
@@ -118,9 +119,7 @@ class DailyLoad:
 
     def load_bridge(self) -> None:
         """Store the game and player of each stored box score, unless the game is excluded."""
-        lines = self.warehouse.read(star.BOX_SCORES, with_run=True)
-        if self.feeds.since:
-            lines = lines.where(F.col("load_run") >= self.warehouse.last_run(star.GAME_PLAYERS))
+        lines = self.warehouse.read(star.BOX_SCORES)
         games = entities.without_excluded_games(self.warehouse.read(star.GAMES), self.feeds)
         self._store({star.GAME_PLAYERS: known_in(lines, games, ["game_id"])}, awaited=())
 
@@ -133,10 +132,12 @@ class DailyLoad:
         documents, games = self.feeds.read("shot_chart"), self.warehouse.read(star.GAMES)
         skipped = F.count_if(records.is_failed_shot_document()).alias("skipped")
         seen = Observation()
-        shots = entities.first_shots(records.shot_rows(documents.observe(seen, skipped)))
-        candidates = known_in(records.shot_rows(documents), games, ["game_id"])
-        locations = entities.descriptions(candidates)
-        self._store({star.SHOT_EVENTS: shots, star.SHOT_DESCRIPTIONS: locations})
+        rows = records.shot_rows(documents.observe(seen, skipped))
+        offers = {star.SHOT_EVENTS: entities.first_shots(rows)}
+        if star.SHOT_DESCRIPTIONS in self.tables:
+            locations = entities.descriptions_in(records.shot_rows(documents), games)
+            offers[star.SHOT_DESCRIPTIONS] = locations
+        self._store(offers)
         if star.SHOT_EVENTS in self.tables:
             # A write that turns out to be empty may be planned without the scan that counts.
             counted = seen.get if self.rows_added["shot_events"] else documents.agg(skipped).first()
@@ -153,7 +154,6 @@ class DailyLoad:
                 within=[parent for parent in awaited if parent in table.references.values()],
                 load_run=self.load_run,
                 known_unique=True,
-                small_batch=bool(self.feeds.since) and table not in STEPS["games"],
             )
 
         wanted = [table for table in offers if table in self.tables]

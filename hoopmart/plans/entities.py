@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.labels import AWAY, HOME, full_name, logo_address, picture_address
 from hoopmart.functions.parsing import is_home, is_visiting
 from hoopmart.operators.deliveries import first_of_many
-from hoopmart.operators.joins import known_in, lookup, missing_from, sized
+from hoopmart.operators.joins import known_in, lookup, measure_dimension, missing_from, sized
 from hoopmart.operators.ranking import first_per_key, with_values
 from hoopmart.season import Season
 from hoopmart.sources import records
@@ -43,9 +43,15 @@ def listings(feeds: Feeds, known_teams: DataFrame) -> DataFrame:
 
 def players(feeds: Feeds, known_teams: DataFrame | None = None) -> DataFrame:
     """The active players, each as first listed for a known team (by default, any listed one)."""
-    listed = listings(feeds, teams(feeds) if known_teams is None else known_teams)
-    first = first_per_key(listed, ["player_id"], ARRIVAL)
-    return first.withColumn("player_picture_url", picture_address(F.col("player_id")))
+    return first_listed(listings(feeds, teams(feeds) if known_teams is None else known_teams))
+
+
+def first_listed(roster_rows: DataFrame) -> DataFrame:
+    return with_picture(first_per_key(roster_rows, ["player_id"], ARRIVAL))
+
+
+def with_picture(roster_rows: DataFrame) -> DataFrame:
+    return roster_rows.withColumn("player_picture_url", picture_address(F.col("player_id")))
 
 
 def player_names(listed: DataFrame, *columns: str) -> DataFrame:
@@ -61,8 +67,11 @@ def game_rows(feeds: Feeds) -> DataFrame:
 def season_rows(rows: DataFrame, known_teams: DataFrame, season: Season) -> DataFrame:
     """The game rows that loads accept: both ids, a known abbreviation and a date in the season."""
     dated = with_values(rows, "game_id", "team_id").where(season.covers(F.col("game_date")))
-    codes = known_teams.selectExpr("abbreviation AS team_abbreviation").distinct()
-    return known_in(dated, codes, ["team_abbreviation"])
+    return known_in(dated, abbreviations(known_teams), ["team_abbreviation"])
+
+
+def abbreviations(known_teams: DataFrame) -> DataFrame:
+    return known_teams.selectExpr("abbreviation AS team_abbreviation").distinct()
 
 
 def team_rows(rows: DataFrame) -> DataFrame:
@@ -159,6 +168,17 @@ def descriptions(rows: DataFrame, attributes: Sequence[str] = DESCRIPTION_COLUMN
     return first_of_many(rows, LOCATION, attributes)
 
 
+def descriptions_in(rows: DataFrame, stored_games: DataFrame) -> DataFrame:
+    """Like :func:`descriptions`, from the rows of these games only.
+
+    If the games are too many to broadcast, the join gets one row for each game and location.
+    """
+    keys, small = measure_dimension(stored_games.select("game_id"), "games")
+    if not small:
+        rows = first_per_key(rows, ["game_id", *LOCATION], ARRIVAL)
+    return descriptions(known_in(rows, keys, ["game_id"]))
+
+
 def described(shot_events: DataFrame, locations: DataFrame, *attributes: str) -> DataFrame:
     """The shots at described locations, with these attributes of the location, not their own."""
     wanted = sized(locations.select(*LOCATION, *attributes), "locations")

@@ -12,7 +12,7 @@ from hoopmart.plans.entities import LINE_KEY
 from hoopmart.sources.csv_files import read_csv, write_csv
 from hoopmart.sources.feeds import Feeds
 from hoopmart.sources.schemas import SHOT_FIELDS, declare
-from hoopmart.warehouse.editions import DatedExtract
+from hoopmart.warehouse.exports import Export
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
 from hoopmart.workspace import new_folder
@@ -46,10 +46,12 @@ def dashboard_shot_extract(
     spark: SparkSession, folder: str, root: str | None = None, game_dates: Sequence[date] = ()
 ) -> DataFrame:
     """Publish the dashboard's shots in folders by date; ``game_dates`` rewrites only those."""
-    feeds, extract = Feeds(spark, folder), DatedExtract(Warehouse(spark, root), DASHBOARD_SHOTS)
+    feeds = Feeds(spark, folder)
+    extract = Export(Warehouse(spark, root), DASHBOARD_SHOTS, folders_by=["game_date"])
     dates = entities.without_excluded_games(entities.game_dates(feeds), feeds)
+    scope = F.col("game_date").isin(*game_dates) if game_dates else None
     if game_dates:
-        dates = dates.where(F.col("game_date").isin(*game_dates))
+        dates = dates.where(scope)
     bridged = lookup(entities.box_lines(feeds, "starter", "pts"), dates, ["game_id"])
-    extract.publish(shots_with_lines(entities.shots(feeds), bridged), game_dates)
+    extract.publish(shots_with_lines(entities.shots(feeds), bridged), replacing=scope)
     return extract.read()

@@ -1,24 +1,26 @@
 """Publish the star to the relational database behind the dashboards.
 
 The database enforces primary and foreign keys and refuses a batch over one bad row. So Spark
-first takes out the rows that are already there and holds back those whose parents are not.
+first takes out the rows that are already there and quarantines those that it would refuse.
 """
 
 import logging
+from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import known_in, missing_from, stack
+from hoopmart.operators.joins import lookup, missing_from, stack
 from hoopmart.plans.daily import load_star
 from hoopmart.sources.feeds import Feeds
 from hoopmart.warehouse import star
-from hoopmart.warehouse.database import Database, is_storable
+from hoopmart.warehouse.database import CONNECTIONS, MAX_KEY_BYTES, Database
+from hoopmart.warehouse.merging import MergedTable
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
-from hoopmart.workspace import materialize
+from hoopmart.workspace import Store, staging
 
 log = logging.getLogger(__name__)
 
@@ -26,57 +28,109 @@ URL_SETTING = "spark.hoopmart.jdbc.url"
 
 ATTEMPTS = 3
 
+HELD_BACK = Table(
+    "quarantine",
+    "unpublished_rows",
+    "The star rows that the database could not take in the last publication, as JSON",
+    "table_name string, row_key string, reason string, star_row string",
+    key=("table_name", "row_key"),
+)
+
 
 def publish(warehouse: Warehouse, database: Database) -> DataFrame:
     """Append the star's new rows to the database, parents first, and compare the two."""
     parents = {parent for table in star.TABLES for parent in table.references.values()}
-    parent_keys: dict[Table, DataFrame] = {}
-    for table in star.TABLES:
-        database.create(table)
-        rows = warehouse.read(table).where(is_storable(table))
-        for column, parent in table.references.items():
-            rows = known_in(rows, parent_keys[parent].toDF(column), [column])
-        _append_new(database, table, rows)
-        if table in parents:
-            parent_keys[table] = _published_keys(database, table)
+    keys: dict[Table, DataFrame] = {}
+    held_back = []
+    with staging(warehouse.spark) as stage:
+        for table in star.TABLES:
+            database.create(table)
+            keys[table] = _published_keys(stage, database, table)
+            new = stage(_new_rows(warehouse.read(table), table, keys, database))
+            _append_all(stage, database, table, new.where("reason IS NULL"))
+            held_back.append(_as_json(new.where("reason IS NOT NULL"), table))
+            if table in parents:
+                keys[table] = _published_keys(stage, database, table)
+        names = F.explode(F.lit([table.name for table in star.TABLES])).alias("table_name")
+        every_table = warehouse.spark.range(1).select(names)
+        MergedTable(warehouse, HELD_BACK).merge(stack(held_back), replacing=every_table)
     return _compared(warehouse, database)
 
 
 def publish_to_database(
-    spark: SparkSession, folder: str, root: str | None = None, url: str | None = None
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    url: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Bring the star up to date, publish it, and count each table's published and held-back rows.
 
     The address comes from ``url`` or the session's ``spark.hoopmart.jdbc.url``. Without either,
     a local session uses an embedded database, which no other process can see.
     """
-    url = url or spark.conf.get(URL_SETTING, None)
-    database = Database(spark, url) if url else Database.embedded(spark)
+    if url := url or spark.conf.get(URL_SETTING, None):
+        database = Database(spark, url, connections=connections)
+    else:
+        database = Database.embedded(spark, connections)
     warehouse = Warehouse(spark, root)
     load_star(Feeds(spark, folder), warehouse)
     return publish(warehouse, database)
 
 
-def _published_keys(database: Database, table: Table) -> DataFrame:
+def _new_rows(
+    rows: DataFrame, table: Table, keys: Mapping[Table, DataFrame], database: Database
+) -> DataFrame:
+    """The unpublished rows, each with the ``reason`` why the database would refuse it, or null."""
+    key = list(table.key)
+    too_long = F.octet_length(F.concat_ws("", *key)) > MAX_KEY_BYTES
+    rows = rows.join(keys[table].withColumn("published", F.lit(True)), key, "left")
+    rows = rows.withColumn("reason", F.when(too_long, "the key is too long for an index"))
+    if not database.ignores_trailing_spaces:
+        rows = rows.where("published IS NULL")
+
+    for column, parent in table.references.items():
+        known = keys[parent].toDF(column).withColumn("known", F.lit(True))
+        orphaned = F.when(F.col("known").isNull(), f"{column} is not in {parent.name}")
+        rows = lookup(rows, known, [column], optional=True)
+        rows = rows.withColumn("reason", F.coalesce("reason", orphaned)).drop("known")
+
+    if database.ignores_trailing_spaces:
+        alike = Window.partitionBy(*map(F.rtrim, key)).orderBy(F.desc("published"), "reason", *key)
+        clash = F.when(F.row_number().over(alike) > 1, "only trailing spaces set the key apart")
+        rows = rows.withColumn("reason", F.coalesce("reason", clash)).where("published IS NULL")
+    return rows
+
+
+def _as_json(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        F.to_json(F.struct(*table.key)).alias("row_key"),
+        "reason",
+        F.to_json(F.struct(*table.columns)).alias("star_row"),
+    )
+
+
+def _published_keys(stage: Store, database: Database, table: Table) -> DataFrame:
     """A copy of the keys, so that a database table is never read while it is written."""
-    return materialize(database.read(table).select(*table.key), "published-keys")
+    return stage(database.read(table).select(*table.key))
 
 
-def _append_new(database: Database, table: Table, rows: DataFrame) -> None:
-    """Append the rows that the database lacks.
+def _append_all(stage: Store, database: Database, table: Table, rows: DataFrame) -> None:
+    """Append rows that the database lacks.
 
     A task that commits and is then lost runs again and clashes with its own rows. Comparing
     the keys anew gets past that.
     """
     for attempt in range(1, ATTEMPTS + 1):
-        missing = missing_from(rows, _published_keys(database, table), table.key)
         try:
-            database.append(table, missing)
+            database.append(table, rows)
             return
         except (Py4JJavaError, PySparkException):
             if attempt == ATTEMPTS:
                 raise
             log.warning("publishing %s failed; trying again with what is still missing", table)
+            rows = missing_from(rows, _published_keys(stage, database, table), table.key)
 
 
 def _compared(warehouse: Warehouse, database: Database) -> DataFrame:

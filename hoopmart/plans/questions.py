@@ -1,22 +1,29 @@
-"""Answer analysts' free-form questions with SQL over the star.
+"""Answer analysts' free-form questions with SQL over the warehouse.
 
 Whoever drafts the SQL, a person or a language model, is shown the tables and is not trusted: a
-draft runs only if it is a single query that reads nothing but the star. That check is no sandbox,
+draft runs only if it is a single query that reads nothing but them. That check is no sandbox,
 so the session should also lack the right to read anything else.
 """
 
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hoopmart.operators.joins import stack
+from hoopmart.plans import corrections, rosters
 from hoopmart.plans.daily import load_star
 from hoopmart.sources.feeds import Feeds
+from hoopmart.streaming import loads, monitors
 from hoopmart.warehouse import star
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
+from hoopmart.workspace import materialize, side_by_side
 
 # "How does each player score at home and away?"
 HOME_AND_AWAY_SCORING = """
@@ -36,7 +43,28 @@ JOIN star_players p ON p.player_id = b.player_id
 JOIN star_teams t ON t.team_id = p.team_id
 """
 
-VIEWS = {f"star_{table.name}": table for table in star.TABLES}
+# Besides the star: what the streams and the roster and correction jobs keep, if they are run.
+_EXPOSED = (
+    *star.TABLES,
+    *(rosters.CURRENT_PLAYERS, rosters.HISTORY, corrections.CORRECTED_LINES),
+    *(loads.GAMES, loads.PLAYER_TOTALS, loads.LOCATION_TOTALS),
+    *(monitors.SCOREBOARD, monitors.LANDING_WINDOWS, monitors.READINESS),
+)
+VIEWS = {f"{table.layer}_{table.name}": table for table in _EXPOSED}
+
+QUESTIONS_SCHEMA = "question_id bigint, question string, drafts array<string>"
+ANSWERS = Table(
+    "questions",
+    "answers",
+    "The rows of each queued question's answer as JSON, or one row that says why it has none",
+    "question_id bigint, status string, drafts_tried int, answer_row string",
+    key=("question_id",),
+)
+_QUESTIONS_AT_ONCE = 4
+
+# The SQLSTATE classes of errors that a query's own logic causes on the data: a subquery with too
+# many rows, a bad value, a repeated map key, and an error that it raises itself.
+_DATA_ERRORS = ("21", "22", "23", "P0")
 
 # Given the question, the tables and the error in the last draft (or None), returns SQL, or None
 # for a question that the tables cannot answer.
@@ -46,6 +74,9 @@ Drafter = Callable[[str, str, str | None], str | None]
 # variables that Spark fills in from its settings and the environment before it parses.
 _FORBIDDEN_TEXT = re.compile(r"(?i)\b(reflect|try_reflect|java_method|identifier)\b|\$\{")
 
+# A semicolon with only white space and comments after it. One in a literal has a quote after it.
+_CLOSING_SEMICOLON = re.compile(r""";(\s|--[^\n'"`]*+|/\*[^*'"`]*+\*/)*\Z""")
+
 # How Spark prints a table's name in the parse tree of a query.
 _TABLE_NODE = re.compile(r"'UnresolvedRelation \[(.*?)\], \[", re.DOTALL)
 
@@ -60,7 +91,7 @@ class RejectedDraft(ValueError):
     """The drafted SQL may not run or cannot run; the message tells the drafter why."""
 
 
-def describe_star() -> str:
+def describe_tables() -> str:
     """Each view's purpose, columns, key and references, as text for a drafter."""
     lines = []
     for view, table in VIEWS.items():
@@ -72,24 +103,24 @@ def describe_star() -> str:
 
 
 class QuestionDesk:
-    """Exposes a warehouse's star as ``star_<table>`` views, and checks and runs SQL on them."""
+    """Exposes tables as ``<layer>_<table>`` views, and checks and runs SQL on them."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
 
-    def expose(self) -> None:
-        """Point the session's views at what the star holds now."""
-        for view, table in VIEWS.items():
-            self.warehouse.read(table).createOrReplaceTempView(view)
+    def expose(self, tables: Sequence[Table] = _EXPOSED) -> None:
+        """Point the session's views at what the tables hold now."""
+        for table in tables:
+            self.warehouse.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
 
     def check(self, sql: str) -> list[Table]:
-        """The star tables that a draft reads. Nothing is resolved or opened to find them."""
+        """The tables that a draft reads. Nothing is resolved or opened to find them."""
         if text := _FORBIDDEN_TEXT.search(sql):
             raise RejectedDraft(f"{text.group()} may not be used")
         try:
             parser = self.spark._jsparkSession.sessionState().sqlParser()
-            tree = parser.parseQuery(sql).treeString()
+            tree = parser.parseQuery(_CLOSING_SEMICOLON.sub("", sql)).treeString()
         except AnalysisException as error:
             raise RejectedDraft(f"not a single query: {error.getMessage()}") from error
         for node, clause in _FORBIDDEN_NODES.items():
@@ -104,23 +135,40 @@ class QuestionDesk:
 
     def run(self, sql: str) -> DataFrame:
         """The draft's result, not yet computed. Raises :class:`RejectedDraft` for a bad draft."""
-        self.check(sql)
+        tables = self.check(sql)
         try:
             with _VIEW_NAMES:
-                self.expose()
-                return self.spark.sql(sql)
+                self.expose(tables)
+                return self.spark.sql(_CLOSING_SEMICOLON.sub("", sql))
         except AnalysisException as error:
             raise RejectedDraft(error.getMessage()) from error
 
+    def execute(self, sql: str) -> DataFrame:
+        """Compute the whole result into shared storage, which also finds faults that need data."""
+        result = self.run(sql)
+        # Parquet has no repeated names, no type for a bare NULL and no order among files.
+        names = [f"c{place}" for place in range(len(result.columns))]
+        plain = result.toDF(*names).withColumn("place", F.monotonically_increasing_id())
+        untyped = {c: F.col(c).cast("string") for c, kind in plain.dtypes if kind == "void"}
+        try:
+            stored = materialize(plain.withColumns(untyped), "answer")
+        except PySparkException as error:
+            if isinstance(error, AnalysisException) or str(error.getSqlState())[:2] in _DATA_ERRORS:
+                raise RejectedDraft(error.getMessage()) from error
+            raise
+        if re.search(r"(?i)\border\b", sql):
+            stored = stored.orderBy("place")
+        return stored.select(names).toDF(*result.columns)
+
     def answer(self, question: str, drafter: Drafter, attempts: int = 5) -> DataFrame:
-        """Ask for drafts until one is accepted, giving up if an error comes twice in a row."""
+        """Ask for drafts until one has run, giving up if an error comes twice in a row."""
         last_error = None
         for _ in range(attempts):
-            sql = drafter(question, describe_star(), last_error)
+            sql = drafter(question, describe_tables(), last_error)
             if sql is None:
                 raise RejectedDraft("the question is not about these tables")
             try:
-                return self.run(sql)
+                return self.execute(sql)
             except RejectedDraft as error:
                 if str(error) == last_error:
                     raise
@@ -133,5 +181,36 @@ def answer_analyst_question(
 ) -> DataFrame:
     """Check the drafted SQL, bring the star tables that it reads up to date, and run it."""
     desk = QuestionDesk(Warehouse(spark, root))
-    load_star(Feeds(spark, folder), desk.warehouse, tables=desk.check(sql))
-    return desk.run(sql)
+    tables = [table for table in desk.check(sql) if table in star.TABLES]
+    load_star(Feeds(spark, folder), desk.warehouse, tables=tables)
+    return desk.execute(sql)
+
+
+def answer_question_queue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Answer each of ``analyst_questions`` with the first of its drafts that runs on the star.
+
+    ``status`` is "answered", "failed", or "unrelated" for a question without drafts.
+    """
+    feeds, desk = Feeds(spark, folder), QuestionDesk(Warehouse(spark, root))
+    load_star(feeds, desk.warehouse)
+    queue = feeds.read("analyst_questions", QUESTIONS_SCHEMA).toLocalIterator()
+    answers = [ANSWERS.empty(spark)]
+    for some in batched(queue, _QUESTIONS_AT_ONCE):
+        answers += side_by_side(spark, *(partial(_work_off, desk, *question) for question in some))
+    return stack(answers)
+
+
+def _work_off(
+    desk: QuestionDesk, question_id: int, question: str, drafts: list[str | None] | None
+) -> DataFrame:
+    usable = [draft for draft in drafts or [] if draft and not draft.isspace()]
+    untried = usable[::-1]
+    rows, status = desk.spark.range(1).select(), "answered"
+    try:
+        answer = desk.answer(question, lambda *_: untried.pop() if untried else None)
+        if not answer.isEmpty():
+            rows = answer.select(F.to_json(F.struct("*")).alias("answer_row"))
+    except RejectedDraft:
+        status = "failed" if usable else "unrelated"
+    outcome = question_id, status, len(usable) - len(untried)
+    return rows.withColumns(dict(zip(ANSWERS.columns, map(F.lit, outcome))))

@@ -8,15 +8,15 @@ had landed before it and run 2 sees everything.
 
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import known_in, stack
+from hoopmart.operators.joins import count_each, known_in, stack
 from hoopmart.plans.daily import STEPS, DailyLoad, load_dimensions
 from hoopmart.plans.entities import LOCATION
+from hoopmart.plans.incremental import Increment, unpacked
 from hoopmart.season import MID_SEASON, SEASON, Season
 from hoopmart.sources.feeds import Feeds
 from hoopmart.warehouse import star
@@ -35,13 +35,12 @@ def daily_new_games(spark: SparkSession, folder: str, cutoff: date = MID_SEASON)
 
 def daily_team_stats(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
     """The stored team figures after two runs, as first delivered."""
-    stored = _after_two_runs(Feeds(spark, folder), cutoff, star.TEAM_STATS)
-    return _as_delivered(stored).drop("pts_as_written")
+    return _after_two_runs(Feeds(spark, folder), cutoff, star.TEAM_STATS)
 
 
 def daily_box_scores(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
     """The stored box scores after two runs: one line per stored game and active player."""
-    return _as_delivered(_after_two_runs(Feeds(spark, folder), cutoff, star.BOX_SCORES))
+    return _after_two_runs(Feeds(spark, folder), cutoff, star.BOX_SCORES)
 
 
 def daily_injury_report(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
@@ -79,17 +78,17 @@ def daily_run(
     return growth(replay(feeds, [feeds.landed(before=cutoff), feeds, feeds], season), runs=3)
 
 
-def daily_lookback_run(
-    spark: SparkSession, folder: str, cutoff: date = MID_SEASON, days: int = 14
-) -> DataFrame:
-    """Run the load twice, the second time on only what landed from ``days`` before ``cutoff`` on.
+def daily_lookback_run(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
+    """Load twice, the second time only what has landed since the first, and show the rows added.
 
-    This is how a large warehouse is kept current. Set beside :func:`daily_run`, the rows added
-    show whether the look-back is long enough for the games whose feeds land far apart.
+    This is how a large warehouse is kept current. Run 2 looks back no further than the rows that
+    run 1 left waiting, and adds the same keys as run 2 of :func:`daily_run`, which reads it all.
     """
-    feeds = Feeds(spark, folder)
-    visible = [feeds.landed(before=cutoff), feeds.landed(since=cutoff - timedelta(days))]
-    return growth(replay(feeds, visible), runs=2)
+    feeds, warehouse = Feeds(spark, folder), Warehouse(spark)
+    load_dimensions(feeds, warehouse)
+    for run, landed in enumerate([feeds.landed(before=cutoff), feeds.landed(since=cutoff)], 1):
+        Increment(feeds, warehouse, load_run=run).take(unpacked(landed))
+    return growth(warehouse, runs=2)
 
 
 def single_step_runs(spark: SparkSession, folder: str, ticks: int = 4) -> DataFrame:
@@ -142,25 +141,11 @@ def growth(warehouse: Warehouse, runs: int) -> DataFrame:
 
 def rows_by_game(warehouse: Warehouse) -> DataFrame:
     """For each stored game, its rows in every fact table and its shots that have a description."""
-    counted = {
-        "team_stat_rows": star.TEAM_STATS,
-        "box_score_rows": star.BOX_SCORES,
-        "injury_rows": star.INJURY_REPORT,
-        "bridge_rows": star.GAME_PLAYERS,
-        "timeline_rows": star.SCORE_TIMELINE,
-        "shot_rows": star.SHOT_EVENTS,
-    }
-    facts = {name: warehouse.read(table) for name, table in counted.items()}
+    facts = {name: warehouse.read(table) for name, table in star.FACT_COUNTS.items()}
     locations = warehouse.read(star.SHOT_DESCRIPTIONS)
     facts["described_shots"] = known_in(facts["shot_rows"], locations, LOCATION)
-    sources = {"game": warehouse.read(star.GAMES), **facts}
-    return (
-        stack(rows.selectExpr("game_id", f"'{name}' AS source") for name, rows in sources.items())
-        .groupBy("game_id")
-        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
-        .where("game > 0")
-        .drop("game")
-    )
+    counts = count_each({"game": warehouse.read(star.GAMES), **facts}, "game_id")
+    return counts.where("game > 0").drop("game")
 
 
 def _after_two_runs(feeds: Feeds, cutoff: date, table: Table) -> DataFrame:
@@ -168,11 +153,6 @@ def _after_two_runs(feeds: Feeds, cutoff: date, table: Table) -> DataFrame:
     return warehouse.read(table, with_run=True)
 
 
-def _as_delivered(rows: DataFrame) -> DataFrame:
-    """The totals in the type that the feeds use, which is narrower than the star's."""
-    return rows.withColumns({name: F.col(name).cast("smallint") for name in star.TOTALS})
-
-
 def _stop_after(last_table: Table, written: Table, rows_added: int) -> None:
     if written is last_table:
         raise _RehearsedStop(f"stopped after adding {rows_added} rows to {written}")

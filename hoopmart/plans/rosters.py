@@ -74,10 +74,14 @@ def merge_players(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def roster_upsert(spark: SparkSession, folder: str, cutoff: date = MID_SEASON) -> DataFrame:
-    """Store the players as listed before ``cutoff``, then merge the later fetches into them."""
-    feeds, warehouse = Feeds(spark, folder), Warehouse(spark)
-    MergedTable(warehouse, CURRENT_PLAYERS).merge(latest_listings(feeds.landed(before=cutoff)))
+def roster_upsert(
+    spark: SparkSession, folder: str, root: str | None = None, cutoff: date = MID_SEASON
+) -> DataFrame:
+    """Merge the fetches from ``cutoff`` on into the stored players, at first the earlier ones."""
+    feeds, warehouse = Feeds(spark, folder), Warehouse(spark, root)
+    warehouse.append_new(
+        CURRENT_PLAYERS, latest_listings(feeds.landed(before=cutoff)), known_unique=True
+    )
     return merge_players(feeds.landed(since=cutoff), warehouse)
 
 

@@ -1,31 +1,7 @@
--- Games and team figures are read whole. Any other key of run 2 needs a row that landed recently.
-WITH recent_lines AS (
-    SELECT * FROM loaded_lines
-    WHERE load_run = 1 OR (game_id, player_id) IN (
-        SELECT (game_id, player_id) FROM box_entries WHERE landed_at >= '2025-01-18')
-),
-stored AS (
-    SELECT table_name, load_run FROM loaded_rows WHERE table_name IN ('games', 'team_stats')
-    UNION ALL SELECT unnest(['box_scores', 'injury_report']), load_run FROM recent_lines
-    UNION ALL SELECT 'game_players', load_run
-              FROM recent_lines ANTI JOIN excluded_games USING (game_id)
-    UNION ALL
-    SELECT 'score_timeline', load_run FROM loaded_scores
-    WHERE load_run = 1 OR (game_id, htm_pts, vtm_pts) IN (
-        SELECT (game_id, htm_pts, vtm_pts) FROM timed_scores WHERE landed_at >= '2025-01-18')
-    UNION ALL
-    SELECT 'shot_events', load_run FROM loaded_shots
-    WHERE load_run = 1 OR (game_id, event_id, player_id) IN (
-        SELECT (game_id, event_id, player_id) FROM keyed_shot_rows WHERE landed_at >= '2025-01-18')
-    UNION ALL
-    SELECT 'shot_descriptions', load_run FROM loaded_locations
-    WHERE load_run = 1 OR (loc_x, loc_y) IN (
-        SELECT (loc_x, loc_y) FROM located_rows SEMI JOIN whole_games USING (game_id)
-        WHERE landed_at >= '2025-01-18')
-)
+-- Rows that wait are not lost, so each run adds what one that read everything would add.
 SELECT table_name, run AS load_run,
-       count(*) FILTER (stored.load_run = run) AS rows_added,
-       count(*) FILTER (stored.load_run <= run) AS rows_total
+       count(*) FILTER (loaded_rows.load_run = run) AS rows_added,
+       count(*) FILTER (loaded_rows.load_run <= run) AS rows_total
 FROM (SELECT table_name, unnest([1, 2]) AS run FROM loaded_tables)
-LEFT JOIN stored USING (table_name)
+LEFT JOIN loaded_rows USING (table_name)
 GROUP BY table_name, run

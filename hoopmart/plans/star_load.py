@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.functions.stats import PERCENTAGE_TYPE
+from hoopmart.functions.stats import legacy_team_points
 from hoopmart.plans import entities
 from hoopmart.plans.backfill import Backfill, joined_locations, new_backfill
 from hoopmart.season import SEASON, Season
@@ -54,10 +54,10 @@ class StarLoad:
         self._insert(star.GAMES, games.join(sides, "game_id"))
 
     def load_team_stats(self) -> None:
-        self._insert(star.TEAM_STATS, views.team_stats_view(self.warehouse), star.GAMES)
+        self._insert(star.TEAM_STATS, _narrowed(views.team_stats_view(self.warehouse)), star.GAMES)
 
     def load_box_scores(self) -> None:
-        self._insert(star.BOX_SCORES, views.box_scores_view(self.warehouse), star.GAMES)
+        self._insert(star.BOX_SCORES, _narrowed(views.box_scores_view(self.warehouse)), star.GAMES)
 
     def load_shot_descriptions(self) -> None:
         self._insert(star.SHOT_DESCRIPTIONS, joined_locations(self.warehouse))
@@ -125,7 +125,9 @@ def star_load_team_stats(
     load = StarLoad(backfill.warehouse)
     load.load_games()
     load.load_team_stats()
-    return _two_places(backfill.warehouse.read(star.TEAM_STATS), views.TEAM_PERCENTAGES)
+    *figures, plus_minus = star.TEAM_STATS.columns
+    legacy = legacy_team_points(F.col("fgm"), F.col("fg3m"), F.col("ftm")).alias("pts_as_written")
+    return backfill.warehouse.read(star.TEAM_STATS).select(*figures, legacy, plus_minus)
 
 
 def star_load_box_scores(
@@ -138,10 +140,10 @@ def star_load_box_scores(
     load = StarLoad(backfill.warehouse)
     load.load_games()
     load.load_box_scores()
-    lines = _two_places(backfill.warehouse.read(star.BOX_SCORES), views.PLAYER_PERCENTAGES)
+    lines = backfill.warehouse.read(star.BOX_SCORES)
     return lines.select(*star.BOX_SCORES.key, *normalised.DERIVED_FIGURES)
 
 
-def _two_places(rows: DataFrame, percentages: tuple[str, ...]) -> DataFrame:
-    """Derived percentages as decimals again; the star's floats hold their two places exactly."""
-    return rows.withColumns({name: F.col(name).cast(PERCENTAGE_TYPE) for name in percentages})
+def _narrowed(derived: DataFrame) -> DataFrame:
+    """Derived totals in the star's type; one that mistyped counts have pushed beyond it is null."""
+    return derived.withColumns({name: F.col(name).try_cast("smallint") for name in ("reb", "pts")})

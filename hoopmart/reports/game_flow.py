@@ -15,6 +15,7 @@ from hoopmart.operators.joins import known_in, stack
 from hoopmart.operators.ranking import with_values
 from hoopmart.plans import entities
 from hoopmart.plans.entities import SCORE_KEY
+from hoopmart.reports.facts import facts_of
 from hoopmart.reports.filters import chosen
 from hoopmart.sources.feeds import Feeds
 from hoopmart.workspace import materialize
@@ -50,14 +51,19 @@ def score_changes(scores: DataFrame) -> DataFrame:
     )
 
 
-def lead_tracker(spark: SparkSession, folder: str, game_id: str | None = None) -> DataFrame:
-    """The home side's lead over game time, at every change of the score."""
-    changes = score_changes(chosen(entities.scores(Feeds(spark, folder)), game_id))
-    return changes.select(
+def lead_steps(scores: DataFrame) -> DataFrame:
+    return score_changes(scores).select(
         "game_id", "step", "current_period", "elapsed_seconds", "htm_pts", "vtm_pts", "lead"
     )
 
 
+def lead_tracker(
+    spark: SparkSession, folder: str, game_id: str | None = None, root: str | None = None
+) -> DataFrame:
+    """The home side's lead over game time, at every change of the score."""
+    return lead_steps(chosen(facts_of(spark, folder, root).scores(), game_id))
+
+
 def lead_summary(scores: DataFrame) -> DataFrame:
     """Each game's lead changes, ties, largest leads and the seconds that each side was ahead."""
     lead = F.col("lead")

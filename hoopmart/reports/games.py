@@ -12,10 +12,9 @@ from hoopmart.operators.ranking import with_values
 from hoopmart.operators.sequences import numbered
 from hoopmart.plans import entities
 from hoopmart.plans.entities import LINE_KEY
+from hoopmart.reports.facts import facts_of
 from hoopmart.reports.filters import chosen
-from hoopmart.sources.feeds import Feeds
 from hoopmart.warehouse import views
-from hoopmart.workspace import materialize
 
 SHOOTING_COUNTS = ("fgm", "fga", "fg3m", "fg3a", "ftm", "fta")
 SHEET_FIGURES = (
@@ -29,9 +28,11 @@ SHEET_FIGURES = (
     "plus_minus",
     "not_playing_reason",
 )
+SHEET_COLUMNS = ("starter", "played", "minutes_played", *SHEET_FIGURES)
 
 # The bar charts, each with the figure that it shows.
 MEASURES = {"points": "pts", "assists": "assists", "rebounds": "reb", "blocks": "blocks"}
+MEASURE_COLUMNS = ("played", *MEASURES.values())
 
 
 def game_list(results: DataFrame, teams: DataFrame) -> DataFrame:
@@ -58,17 +59,11 @@ def game_picker(
     game_date: date | None = None,
     home_team: str | None = None,
     visiting_team: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """The games to choose from, newest first. Filtered games keep their place in the whole list."""
-    feeds = Feeds(spark, folder)
-    sides = entities.folded_games(entities.game_rows(feeds), "pts").selectExpr(
-        "game_id",
-        "home.team_id AS home_team_id",
-        "home.pts AS home_pts",
-        "away.team_id AS visiting_team_id",
-        "away.pts AS visiting_pts",
-    )
-    games = game_list(sides.join(entities.game_dates(feeds), "game_id"), entities.teams(feeds))
+    facts = facts_of(spark, folder, root)
+    games = game_list(facts.results(), facts.teams())
     wanted = {"game_date": game_date, "home_team": home_team, "visiting_team": visiting_team}
     for column, value in wanted.items():
         if value is not None:
@@ -84,10 +79,10 @@ def side_percentages(lines: DataFrame) -> DataFrame:
 
 
 def game_shooting_percentages(
-    spark: SparkSession, folder: str, game_id: str | None = None
+    spark: SparkSession, folder: str, game_id: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Field-goal, three-point and free-throw percentages over all of a side's players."""
-    lines = entities.box_lines(Feeds(spark, folder), *SHOOTING_COUNTS)
+    lines = facts_of(spark, folder, root).lines(*SHOOTING_COUNTS)
     return side_percentages(chosen(lines, game_id))
 
 
@@ -100,38 +95,32 @@ def box_score_sheet(lines: DataFrame, players: DataFrame) -> DataFrame:
         .select(*LINE_KEY, "homeoraway", *shown)
     )
     order = [F.expr("starter <=> 1").desc(), F.desc_nulls_last("pts"), "player_id"]
-    return numbered(named, ["game_id", "homeoraway"], order, "sheet_row").selectExpr(
-        *LINE_KEY, "homeoraway", "int(sheet_row) AS sheet_row", *shown
-    )
+    sheet_row = F.row_number().over(Window.partitionBy("game_id", "homeoraway").orderBy(*order))
+    return named.select(*LINE_KEY, "homeoraway", sheet_row.alias("sheet_row"), *shown)
 
 
-def game_box_score_sheet(spark: SparkSession, folder: str, game_id: str | None = None) -> DataFrame:
+def game_box_score_sheet(
+    spark: SparkSession, folder: str, game_id: str | None = None, root: str | None = None
+) -> DataFrame:
     """The printed box score: each side's active players, whether they played or not."""
-    feeds = Feeds(spark, folder)
-    lines = entities.box_lines(feeds, "starter", "played", "minutes_played", *SHEET_FIGURES)
-    return box_score_sheet(chosen(lines, game_id), entities.players(feeds))
+    facts = facts_of(spark, folder, root)
+    return box_score_sheet(chosen(facts.lines(*SHEET_COLUMNS), game_id), facts.players())
 
 
 def ranked_measures(lines: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per player on court and measure, with its rank in the game; ties share a rank.
-
-    The ranks come from counting each value, so a game's window is as long as its number of
-    different values, however many lines it has.
-    """
+    """One row per player on court and measure, with its rank in the game; ties share a rank."""
     figures = (f"int({figure}) AS {measure}" for measure, figure in MEASURES.items())
     played = lines.where("played = 1").selectExpr(*LINE_KEY, *figures)
-    named = materialize(lookup(played, entities.player_names(players), ["player_id"]), "measures")
+    named = lookup(played, entities.player_names(players), ["player_id"])
     bars = named.unpivot([*LINE_KEY, "full_name"], list(MEASURES), "measure", "value")
-    bars, height = with_values(bars, "value"), ["game_id", "measure", "value"]
-    from_the_top = Window.partitionBy("game_id", "measure").orderBy(F.desc("value"))
-    rank = (F.sum("count").over(from_the_top) - F.col("count") + 1).cast("int")
-    ranks = bars.groupBy(*height).count().select(*height, rank.alias("game_rank"))
-    ranked = lookup(bars, ranks, height)
-    return ranked.select(*LINE_KEY, "measure", "full_name", "value", "game_rank")
+    rank = F.rank().over(Window.partitionBy("game_id", "measure").orderBy(F.desc("value")))
+    shown = (*LINE_KEY, "measure", "full_name", "value")
+    return with_values(bars, "value").select(*shown, rank.alias("game_rank"))
 
 
-def game_player_measures(spark: SparkSession, folder: str, game_id: str | None = None) -> DataFrame:
+def game_player_measures(
+    spark: SparkSession, folder: str, game_id: str | None = None, root: str | None = None
+) -> DataFrame:
     """The points, assists, rebounds and blocks of each active player, ranked within the game."""
-    feeds = Feeds(spark, folder)
-    lines = entities.box_lines(feeds, "played", *MEASURES.values())
-    return ranked_measures(chosen(lines, game_id), entities.players(feeds))
+    facts = facts_of(spark, folder, root)
+    return ranked_measures(chosen(facts.lines(*MEASURE_COLUMNS), game_id), facts.players())

@@ -7,7 +7,7 @@ from hoopmart.functions.parsing import read_seconds_played
 from hoopmart.functions.stats import total
 from hoopmart.operators.ranking import top_overall, top_per_key, with_values
 from hoopmart.plans import entities
-from hoopmart.sources.feeds import Feeds
+from hoopmart.reports.facts import facts_of
 
 # A double-double is ten or more in at least two of these.
 DOUBLE_FIGURES = ("pts", "reb", "assists", "stl", "blocks")
@@ -30,21 +30,27 @@ def leaders(points: DataFrame, measure: str, count: int) -> DataFrame:
     return top_overall(points, [F.desc(measure), "full_name", "player_id"], count)
 
 
-def top_scorers_total(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
+def top_scorers_total(
+    spark: SparkSession, folder: str, count: int = 20, root: str | None = None
+) -> DataFrame:
     """The players with the most points in total."""
-    feeds = Feeds(spark, folder)
-    points = points_by_player(entities.box_lines(feeds, "pts"), entities.players(feeds))
+    facts = facts_of(spark, folder, root)
+    points = points_by_player(facts.lines("pts"), facts.players())
     return leaders(points.select("player_id", "full_name", "total_points"), "total_points", count)
 
 
 def top_scorers_average(
-    spark: SparkSession, folder: str, count: int = 20, played_only: bool = False
+    spark: SparkSession,
+    folder: str,
+    count: int = 20,
+    played_only: bool = False,
+    root: str | None = None,
 ) -> DataFrame:
     """The players with the most points per game; games on the bench count unless told not to."""
-    feeds = Feeds(spark, folder)
-    lines = entities.box_lines(feeds, "played", "pts")
+    facts = facts_of(spark, folder, root)
+    lines = facts.lines("played", "pts")
     counted = lines.where("played = 1") if played_only else lines
-    points = points_by_player(counted, entities.players(feeds))
+    points = points_by_player(counted, facts.players())
     averages = points.select("player_id", "full_name", "games", "avg_points")
     return leaders(averages, "avg_points", count)
 
@@ -68,11 +74,13 @@ def team_leaders(points: DataFrame, teams: DataFrame, count: int) -> DataFrame:
     )
 
 
-def top_five_scorers_per_team(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
-    """Each team's leading scorers. A traded player stays with the team that first listed them."""
-    feeds = Feeds(spark, folder)
-    points = points_by_player(entities.box_lines(feeds, "pts"), entities.players(feeds))
-    return team_leaders(points, entities.teams(feeds), count)
+def top_five_scorers_per_team(
+    spark: SparkSession, folder: str, count: int = 5, root: str | None = None
+) -> DataFrame:
+    """Each team's leading scorers. Only a revised star moves a traded player to the new team."""
+    facts = facts_of(spark, folder, root)
+    points = points_by_player(facts.lines("pts"), facts.players())
+    return team_leaders(points, facts.teams(), count)
 
 
 def season_totals(lines: DataFrame, players: DataFrame) -> DataFrame:
@@ -97,8 +105,8 @@ def season_totals(lines: DataFrame, players: DataFrame) -> DataFrame:
     return everyone.withColumns(rates).drop("fgm", "fg3m", "fga")
 
 
-def player_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+def player_season_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Totals, scoring rate and shooting efficiency of every active player."""
-    feeds = Feeds(spark, folder)
+    facts = facts_of(spark, folder, root)
     figures = ("starter", "played", "minutes_played", "fgm", "fg3m", "fga", *DOUBLE_FIGURES)
-    return season_totals(entities.box_lines(feeds, *figures), entities.players(feeds))
+    return season_totals(facts.lines(*figures), facts.players())

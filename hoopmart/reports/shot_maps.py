@@ -9,10 +9,12 @@ from hoopmart.functions import court
 from hoopmart.operators.joins import lookup, stack
 from hoopmart.plans import entities
 from hoopmart.plans.entities import LINE_KEY, LOCATION, SHOT_KEY
+from hoopmart.reports.facts import facts_of
 from hoopmart.reports.filters import chosen
 from hoopmart.sources.feeds import Feeds
 from hoopmart.sources.schemas import DESCRIPTION_COLUMNS
 
+DENSITY_CELL_WIDTH = 50
 HEAT_CELL_WIDTH = 10
 
 # The heat map's Gaussian kernel, in cells.
@@ -29,12 +31,17 @@ def shot_chart(described_shots: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def game_shot_chart(
-    spark: SparkSession, folder: str, game_id: str | None = None, player_ids: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    game_id: str | None = None,
+    player_ids: Sequence[str] = (),
+    root: str | None = None,
 ) -> DataFrame:
     """Every located shot of an active player, with its location's distance, type and zones."""
-    feeds = Feeds(spark, folder)
-    shots = entities.described_shots(feeds, *DESCRIPTION_COLUMNS)
-    return shot_chart(chosen(shots, game_id, player_ids), entities.players(feeds))
+    facts = facts_of(spark, folder, root)
+    shots = chosen(facts.shots(), game_id, player_ids)
+    locations = facts.locations(DESCRIPTION_COLUMNS)
+    return shot_chart(entities.described(shots, locations, *DESCRIPTION_COLUMNS), facts.players())
 
 
 def shot_density(shots: DataFrame, cell_width: int) -> DataFrame:
@@ -48,12 +55,13 @@ def shot_density(shots: DataFrame, cell_width: int) -> DataFrame:
 def game_shot_density(
     spark: SparkSession,
     folder: str,
-    cell_width: int = 50,
+    cell_width: int = DENSITY_CELL_WIDTH,
     game_id: str | None = None,
     player_ids: Sequence[str] = (),
+    root: str | None = None,
 ) -> DataFrame:
     """Where on the half court each player shot from in each game."""
-    shots = entities.shots(Feeds(spark, folder))
+    shots = facts_of(spark, folder, root).shots()
     return shot_density(chosen(shots, game_id, player_ids), cell_width)
 
 

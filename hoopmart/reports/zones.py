@@ -8,6 +8,7 @@ from hoopmart.functions.stats import total
 from hoopmart.operators.joins import lookup, sized
 from hoopmart.plans import entities
 from hoopmart.plans.entities import LOCATION
+from hoopmart.reports.facts import facts_of
 from hoopmart.sources.feeds import Feeds
 from hoopmart.workspace import materialize
 
@@ -23,9 +24,11 @@ def shooting_by(shots: DataFrame, *groups: str) -> DataFrame:
     return shots.groupBy(*groups).agg(*sums).withColumn("fg_pct", F.try_divide("made", "attempts"))
 
 
-def player_zone_shooting(spark: SparkSession, folder: str) -> DataFrame:
+def player_zone_shooting(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every player's shooting by court area and range."""
-    return shooting_by(entities.described_shots(Feeds(spark, folder), *ZONE), "player_id", *ZONE)
+    facts = facts_of(spark, folder, root)
+    shots = entities.described(facts.shots(), facts.locations(ZONE), *ZONE)
+    return shooting_by(shots, "player_id", *ZONE)
 
 
 def beside_everyone(shots: DataFrame, locations: DataFrame, players: DataFrame) -> DataFrame:
@@ -51,14 +54,13 @@ def beside_everyone(shots: DataFrame, locations: DataFrame, players: DataFrame)
 
 
 def named_player_zone_shooting(
-    spark: SparkSession, folder: str, full_name: str = FEATURED_PLAYER
+    spark: SparkSession, folder: str, full_name: str = FEATURED_PLAYER, root: str | None = None
 ) -> DataFrame:
     """The zone shooting of the players with exactly this first and last name."""
-    feeds = Feeds(spark, folder)
+    facts = facts_of(spark, folder, root)
     name = F.expr("concat(player_first_name, ' ', player_last_name)")
-    namesakes = entities.players(feeds).where(name == full_name)
-    locations = entities.descriptions(entities.shot_rows(feeds), ZONE)
-    return beside_everyone(entities.shots(feeds), locations, namesakes)
+    namesakes = facts.players().where(name == full_name)
+    return beside_everyone(facts.shots(), facts.locations(ZONE), namesakes)
 
 
 def zone_subtotals(shots: DataFrame) -> DataFrame:

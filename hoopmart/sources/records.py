@@ -22,6 +22,7 @@ from hoopmart.sources.schemas import (
 )
 
 ARRIVAL = ("seq", "row_position")
+ARRIVAL_COLUMNS = "seq bigint, row_position int"
 
 _ROW_POSITION = "coalesce(row_index + 1, 0) AS row_position"
 

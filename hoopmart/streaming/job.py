@@ -44,7 +44,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame) -> None:
-        """Merge a batch of :meth:`source` into the tables. Doing it twice changes nothing."""
+        """Take a batch of :meth:`source` into the tables. Doing it twice changes nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:

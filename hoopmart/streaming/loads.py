@@ -1,29 +1,30 @@
 """The daily load's steps as streams. Here an earlier delivery that lands later still wins."""
 
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.functions.parsing import is_home, is_visiting
-from hoopmart.operators.joins import known_in, sized
+from hoopmart.operators.joins import stack, touched_by
 from hoopmart.operators.ranking import first_per_key, with_values
 from hoopmart.plans import entities
 from hoopmart.plans.entities import LINE_KEY, LOCATION, SCORE_KEY, SCORE_ORDER
 from hoopmart.season import SEASON, Season
 from hoopmart.sources import records
 from hoopmart.sources.feeds import Feeds
-from hoopmart.sources.records import ARRIVAL
+from hoopmart.sources.records import ARRIVAL, ARRIVAL_COLUMNS
 from hoopmart.sources.schemas import FIGURE_COLUMNS, INJURY_COLUMNS
 from hoopmart.streaming.job import StreamJob
 from hoopmart.warehouse import star
-from hoopmart.warehouse.merging import field_by_field, keep_lowest, keep_totals, take_offered
+from hoopmart.warehouse.merging import field_by_field, keep_lowest, keep_totals
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
+from hoopmart.warehouse.waiting import admitted
+from hoopmart.workspace import staging
 
 
-def _live(table: Table, order: str = "seq bigint, row_position int") -> Table:
+def _live(table: Table, order: str = ARRIVAL_COLUMNS) -> Table:
     """A star table with the columns that tell whether a newly landed row came before its own."""
     return replace(table, layer="live", schema=f"{table.schema}, {order}", references={})
 
@@ -46,6 +47,13 @@ GAMES = Table(
 )
 BOX_SCORES = _live(star.BOX_SCORES)
 INJURY_REPORT = _live(star.INJURY_REPORT)
+UNLISTED_LINES = Table(
+    "live",
+    "unlisted_lines",
+    "Box-score entries that wait for their player to be listed",
+    f"{star.WHOLE_LINE}, {ARRIVAL_COLUMNS}",
+    key=LINE_KEY,
+)
 PLAYER_TOTALS = Table(
     "live",
     "player_totals",
@@ -85,15 +93,18 @@ class NewGames(StreamJob):
             F.min(F.when(is_visiting(matchup), row)).alias("visiting"),
         )
         sides = self.table(GAME_SIDES)
-        sides.merge(halves, field_by_field(F.least, GAME_SIDES))
-        self.table(GAMES).follow(sides, self._whole_games, take_offered)
+        with staging(self.feeds.spark) as stage:
+            halves = stage(halves)
+            sides.merge(halves, field_by_field(F.least, GAME_SIDES))
+            touched = touched_by(sides.read(), halves, GAME_SIDES.key)
+            self.table(GAMES).merge(self._whole_games(touched))
 
     def result(self) -> DataFrame:
         return self.table(GAMES).read()
 
     @staticmethod
-    def _whole_games(signed: DataFrame) -> DataFrame:
-        return with_values(signed.where("sign = 1"), "home", "visiting").selectExpr(
+    def _whole_games(sides: DataFrame) -> DataFrame:
+        return with_values(sides, "home", "visiting").selectExpr(
             "game_id",
             "least(home, visiting).game_date AS game_date",
             "home.team_id AS home_team_id",
@@ -104,17 +115,22 @@ class NewGames(StreamJob):
 
 
 class BoxScores(StreamJob):
-    """Stores the lines and injury report of the players active at its start, and their totals."""
+    """Stores the active players' lines, injury report and totals. Other lines wait."""
 
     name = "box_scores"
 
     def source(self) -> DataFrame:
-        return records.box_entries(self.arriving("box_scores"), FIGURE_COLUMNS + INJURY_COLUMNS)
+        entries = records.box_entries(self.arriving("box_scores"), FIGURE_COLUMNS + INJURY_COLUMNS)
+        # A roster page brings no line, but starts a batch that may find waiting lines their player.
+        return stack([entries, self.arriving("player_index").select("seq")])
 
     def store(self, batch: DataFrame) -> None:
-        first = first_per_key(batch, LINE_KEY, ARRIVAL)
-        lines = known_in(first, self._active_players, ["player_id"])
-        self.merge_each({BOX_SCORES: lines, INJURY_REPORT: lines}, keep_lowest(*ARRIVAL))
+        active = entities.players(self.feeds).select("player_id")
+        with (
+            staging(self.feeds.spark) as stage,
+            admitted(batch, self.table(UNLISTED_LINES), ARRIVAL, [stage(active)]) as lines,
+        ):
+            self.merge_each({BOX_SCORES: lines, INJURY_REPORT: lines}, keep_lowest(*ARRIVAL))
         amounts = {"listed_games": "1", "played_games": "int(played = 1)"}
         amounts |= {figure: figure for figure in ("pts", "reb", "assists")}
         keep_totals(self.table(PLAYER_TOTALS), self.table(BOX_SCORES), amounts)
@@ -122,10 +138,6 @@ class BoxScores(StreamJob):
     def result(self) -> DataFrame:
         return self.table(PLAYER_TOTALS).read()
 
-    @cached_property
-    def _active_players(self) -> DataFrame:
-        return sized(entities.players(self.feeds).select("player_id"), "active-players")
-
 
 class ScoreTimeline(StreamJob):
     """Keeps for each score of every game the earliest event that has arrived with it."""

@@ -1,8 +1,4 @@
-"""The star layer, which dashboards and analysts read.
-
-A season rebuild and the daily load fill the same tables, so their types hold both the figures
-that the feeds deliver and the wider ones that are derived from raw counts.
-"""
+"""The star layer, which dashboards and analysts read. All loads fill the same tables."""
 
 from dataclasses import replace
 from functools import partial
@@ -14,10 +10,6 @@ from hoopmart.warehouse.table import Table
 _table = partial(Table, "star")
 _like = partial(replace, layer="star")
 
-# Delivered as smallint, but sums of raw counts may be larger.
-TOTALS = ("reb", "pts")
-_STATISTICS = [f._replace(type="int") if f.name in TOTALS else f for f in STATISTICS_FIELDS]
-
 TEAMS = _table(
     "teams",
     "The listed teams",
@@ -40,8 +32,8 @@ TEAM_STATS = _table(
     "A team's result and figures in a game",
     """game_id string, team_id string, wl string, min int, fgm smallint, fga smallint, fg_pct float,
     fg3m smallint, fg3a smallint, fg3_pct float, ftm smallint, fta smallint, ft_pct float,
-    oreb smallint, dreb smallint, reb int, ast smallint, stl smallint, blk smallint, pf smallint,
-    pts int, pts_as_written int, plus_minus smallint""",
+    oreb smallint, dreb smallint, reb smallint, ast smallint, stl smallint, blk smallint,
+    pf smallint, pts smallint, plus_minus smallint""",
     key=("game_id", "team_id"),
     references={"game_id": GAMES, "team_id": TEAMS},
 )
@@ -52,7 +44,7 @@ BOX_SCORES = _table(
     "box_scores",
     "A player's figures in a game",
     f"""game_id string, player_id string, starter smallint, played smallint,
-    {declare(_STATISTICS)}, homeoraway string""",
+    {declare(STATISTICS_FIELDS)}, homeoraway string""",
     key=("game_id", "player_id"),
     references=_GAME_AND_PLAYER,
 )
@@ -85,3 +77,16 @@ DAILY_TABLES = (
     SHOT_DESCRIPTIONS,
 )
 TABLES = (TEAMS, PLAYERS, *DAILY_TABLES)
+
+# The columns of a box-score line together with those of its injury row.
+WHOLE_LINE = f"{BOX_SCORES.schema}, not_playing_reason string, not_playing_description string"
+
+# The facts of a game, under the names by which summaries count them.
+FACT_COUNTS = {
+    "team_stat_rows": TEAM_STATS,
+    "box_score_rows": BOX_SCORES,
+    "injury_rows": INJURY_REPORT,
+    "bridge_rows": GAME_PLAYERS,
+    "timeline_rows": SCORE_TIMELINE,
+    "shot_rows": SHOT_EVENTS,
+}

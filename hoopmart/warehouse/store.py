@@ -1,18 +1,24 @@
-"""Append-only Parquet tables in which every key is stored once."""
+"""Parquet tables in which every key is stored once, and no file is ever rewritten.
+
+Loads append new keys. Merges append the rows that they change, and reading lets the latest row of
+a key stand. Each file is in the order of the key, which for facts starts with the game, and has
+short pages. So a scan for some games decodes little else, although a huge game lies in many files.
+"""
 
 import logging
 import re
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.folders import Folder
 from hoopmart.operators.joins import known_in, missing_from, stack, touched_by
 from hoopmart.warehouse.table import Table
+from hoopmart.warehouse.versions import Versions
 from hoopmart.workspace import new_folder, side_by_side, staging
 
 log = logging.getLogger(__name__)
@@ -22,6 +28,9 @@ _RUN_FOLDER = re.compile(r"load_run=([0-9]+)")
 # Run 0 holds a file without rows, from which any Parquet reader learns the table's types.
 _DECLARATION_RUN = 0
 
+# A page is the least that a scan can skip.
+PAGES = {"parquet.page.row.count.limit": 2000}
+
 
 class Warehouse:
     """Tables under ``root/<layer>/<table>/load_run=<n>``, each with one writer at a time.
@@ -46,13 +55,33 @@ class Warehouse:
         return max((run for table in tables for run in self._runs(table)), default=0)
 
     def read(self, table: Table, with_run: bool = False) -> DataFrame:
-        """The stored rows; ``with_run`` adds ``load_run``, the run that stored each."""
-        if self.last_run(table):
-            rows = self.spark.read.schema(f"{table.schema}, load_run int").parquet(self.path(table))
-        else:
-            rows = table.empty(self.spark).selectExpr("*", "int(NULL) AS load_run")
+        """The current rows; ``with_run`` adds ``load_run``, null for a row that a merge wrote.
+
+        Later writes do not change what the DataFrame holds.
+        """
+        rows = self._appended(table)
+        if self.versions(table).latest():
+            changes, key = self.changes(table), list(table.key)
+            overruling = changes.where("change <> 'inserted'").groupBy(key)
+            rows = (
+                stack([rows.withColumn("version", F.lit(0)), changes.where("change <> 'deleted'")])
+                .join(overruling.agg(F.max("version").alias("latest")), key, "left")
+                .where("version >= coalesce(latest, 0)")
+                .select(rows.columns)
+            )
         return rows if with_run else rows.drop("load_run")
 
+    def versions(self, table: Table) -> Versions:
+        """The merges into a table, which lie apart from its appended rows."""
+        return Versions(self.spark, f"{self.root}/changes/{table.layer}/{table.name}")
+
+    def changes(self, table: Table) -> DataFrame:
+        """The rows of a table's merges, with ``version``, ``change`` and the ``old`` row."""
+        versions = self.versions(table)
+        added = f"old struct<{table.schema}>, version int, attempt string, change string"
+        reader = self.spark.read.schema(f"{table.schema}, {added}")
+        return reader.option("basePath", versions.path).parquet(*versions.committed().values())
+
     def append_new(
         self,
         table: Table,
@@ -66,27 +95,27 @@ class Warehouse:
         """Append, by column name, the rows whose key is not stored yet, and return their number.
 
         A repeated key or a missing required value fails the whole batch before it is committed.
-        Finding repeats takes a shuffle by key, which ``known_unique`` saves.
+        Finding repeats takes a shuffle by key, which ``known_unique`` saves. A key that a merge has
+        deleted is not stored again.
 
-        Rows without a parent in each table of ``within`` wait for a later run. Stored keys are
+        Rows without a parent in each table of ``within`` are left out. Stored keys are
         removed first, so only new rows are joined to those parents. With ``small_batch`` the rows
         are computed first, and only the stored keys near them are read. Since a run's folder is
         made by its first row, an empty batch writes nothing.
         """
-        last_run = self.last_run(table)
         fresh = table.conform(rows)
         if not known_unique:
             fresh = table.failing_on_repeats(fresh)
         with ExitStack() as scope:
-            if last_run:
-                stored = self.read(table)
+            if (stored := self._keys_ever(table)) is not None:
                 if small_batch:
                     fresh = scope.enter_context(staging(self.spark))(fresh)
                     stored = touched_by(stored, fresh, table.key)
                 fresh = missing_from(fresh, stored, table.key)
             for parent in within:
                 fresh = known_in(fresh, self.read(parent), parent.key)
-            added = self._append(table, table.failing_on_nulls(fresh), load_run or last_run + 1)
+            run = {"load_run": F.lit(load_run or self.last_run(table) + 1)}
+            added = add_files(table.failing_on_nulls(fresh), self.path(table), run, table.key)
         log.info("%s: %d rows added", table, added)
         return added
 
@@ -101,6 +130,18 @@ class Warehouse:
             for table in tables
         )
 
+    def _appended(self, table: Table) -> DataFrame:
+        if not self.last_run(table):
+            return table.empty(self.spark).selectExpr("*", "int(NULL) AS load_run")
+        return self.spark.read.schema(f"{table.schema}, load_run int").parquet(self.path(table))
+
+    def _keys_ever(self, table: Table) -> DataFrame | None:
+        """The keys that have been appended or inserted; None if nothing has been written."""
+        parts = [self._appended(table)] if self.last_run(table) else []
+        if self.versions(table).latest():
+            parts.append(self.changes(table).where("change = 'inserted'"))
+        return stack(rows.select(*table.key) for rows in parts) if parts else None
+
     def _runs(self, table: Table) -> list[int]:
         found = map(_RUN_FOLDER.fullmatch, Folder(self.spark, self.path(table)).names())
         return [int(folder[1]) for folder in found if folder]
@@ -109,15 +150,17 @@ class Warehouse:
         folder = f"{self.path(table)}/load_run={_DECLARATION_RUN}"
         table.empty(self.spark).write.parquet(folder, mode="append")
 
-    def _append(self, table: Table, rows: DataFrame, load_run: int) -> int:
-        # Hadoop's committer publishes every finished task that it finds under its attempt number,
-        # which is otherwise always 0. A number of its own keeps a dead job's rows from slipping in.
-        options = {
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-        }
-        written = Observation()
-        numbered = rows.withColumn("load_run", F.lit(load_run))
-        writer = numbered.observe(written, F.count("*").alias("rows")).write.options(**options)
-        writer.parquet(self.path(table), mode="append", partitionBy="load_run")
-        return written.get["rows"]
+
+def add_files(rows: DataFrame, path: str, folders: Mapping[str, Column], key: Sequence[str]) -> int:
+    """Write the rows in key order into partition folders, and count them. No rows, no folder."""
+    # Hadoop's committer publishes every finished task that it finds under its attempt number,
+    # which is otherwise always 0. A number of its own keeps a dead job's rows from slipping in.
+    options = {
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    written = Observation()
+    counted = rows.withColumns(dict(folders)).observe(written, F.count("*").alias("rows"))
+    writer = counted.sortWithinPartitions(*folders, *key).write.options(**options, **PAGES)
+    writer.parquet(path, mode="append", partitionBy=list(folders))
+    return written.get["rows"]

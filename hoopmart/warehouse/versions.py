@@ -1,6 +1,4 @@
-"""The record of what a changing table consists of. Adding a version is what commits a change."""
-
-import json
+"""Commit markers, by which a write of many files takes effect whole or not at all."""
 
 from pyspark.sql import SparkSession
 
@@ -8,17 +6,25 @@ from hoopmart.folders import Folder
 
 
 class Versions:
-    """Numbered JSON files, each saying what a table consisted of. Version 0 is the empty table."""
+    """Folders ``version=<n>/attempt=<id>`` under ``path``. One counts once it has its marker."""
 
-    def __init__(self, spark: SparkSession, table_path: str) -> None:
-        self._folder = Folder(spark, f"{table_path}/_versions")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._markers = Folder(spark, f"{path}/_committed")
 
-    def latest(self) -> int:
-        return max(map(int, self._folder.names()), default=0)
+    def folder(self, version: int, attempt: str) -> str:
+        return f"{self.path}/version={version}/attempt={attempt}"
 
-    def read(self, version: int) -> dict:
-        return json.loads(self._folder.read_text(str(version))) if version else {}
+    def committed(self) -> dict[int, str]:
+        """The folder of each version."""
+        marked = (name.split("-") for name in self._markers.names())
+        return {int(version): self.folder(version, attempt) for version, attempt in marked}
+
+    def latest(self) -> int:
+        return max(self.committed(), default=0)
 
-    def add(self, version: int, content: dict) -> None:
-        """Fails if another writer has taken the number."""
-        self._folder.create_text(str(version), json.dumps(content))
+    def add(self, version: int, attempt: str) -> None:
+        """Commit a written folder. Fails if another writer has got this far in the meantime."""
+        if self.latest() >= version:
+            raise FileExistsError(f"{self.path} already has version {version}")
+        self._markers.touch(f"{version}-{attempt}")

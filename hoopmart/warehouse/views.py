@@ -18,15 +18,13 @@ def box_scores_derived(box_scores: DataFrame) -> DataFrame:
 
 
 def team_stats_derived(team_stats: DataFrame) -> DataFrame:
-    """Raw team counts with the percentages, rebounds and points that follow from them."""
-    points = stats.team_points(F.col("fgm"), F.col("fg3m"), F.col("ftm"))
-    derived = team_stats.withColumns({**_shooting_and_rebounds(TEAM_PERCENTAGES), "pts": points})
-    return with_legacy_points(derived)
+    """Raw team counts with the percentages, rebounds and points that follow from them.
 
-
-def with_legacy_points(team_stats: DataFrame) -> DataFrame:
-    points = stats.legacy_team_points(F.col("fgm"), F.col("fg3m"), F.col("ftm"))
-    return team_stats.withColumn("pts_as_written", points)
+    ``pts_as_written`` is the faulty figure of older reports, to compare with.
+    """
+    made = F.col("fgm"), F.col("fg3m"), F.col("ftm")
+    points = {"pts": stats.team_points(*made), "pts_as_written": stats.legacy_team_points(*made)}
+    return team_stats.withColumns({**_shooting_and_rebounds(TEAM_PERCENTAGES), **points})
 
 
 def box_scores_view(warehouse: Warehouse) -> DataFrame:

@@ -23,7 +23,9 @@ def land(folder: Path | str, **feeds: list[dict]) -> str:
         if feed in feeds or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
             table = pa.Table.from_pylist(feeds.get(feed, []), _arrow_schema(feed))
-            pq.write_table(table, path / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see half a file.
+            pq.write_table(table, path / "_upload")
+            (path / "_upload").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -8,6 +8,7 @@ from hoopmart import Feeds, Season
 from hoopmart.plans import star_load
 from hoopmart.plans.backfill import Backfill
 from hoopmart.plans.daily import DailyLoad, load_dimensions, load_star
+from hoopmart.plans.incremental import WAITING_LINES, Increment, unpacked
 from hoopmart.quality.stored import check_stored_star, violations
 from hoopmart.warehouse import normalised, star
 from tests.support.compare import assert_same, rows_of
@@ -65,16 +66,35 @@ def test_a_revision_adds_players_but_changes_no_stored_row(one_game, land, wareh
     assert rows_of(warehouse.read(star.GAME_PLAYERS)) == [("g1", "p"), ("g1", "q")]
 
 
-def test_a_look_back_still_pairs_a_side_that_landed_long_before(one_game, land, warehouse):
-    bridge = [star.GAME_PLAYERS]
-    load_star(land(league_games=[game_row(3, "g0", "H", "H vs. V")]), warehouse, tables=bridge)
-    assert rows_of(warehouse.read(star.GAMES), "game_id") == [("g1",)]
+def test_facts_wait_for_a_side_and_a_player_that_land_three_months_late(land, warehouse):
     feeds = land(
-        league_games=[game_row(4, "g0", "V", "V @ H", landed_at=LATE)],
-        box_scores=[box_score(2, "g0", [entry("q")], landed_at=LATE)],
+        teams=[team("H"), team("V")],
+        player_index=[roster(1, listing("p", "H")), roster(2, listing("q", "V"), landed_at=LATE)],
+        league_games=[
+            game_row(1, "g1", "H", "H vs. V"),
+            game_row(2, "g1", "V", "V @ H", landed_at=LATE),
+        ],
+        box_scores=[box_score(1, "g1", [entry("p"), entry("unlisted")], [entry("q")])],
+        play_by_play=[play(1, "g1", "0 - 2")],
+        shot_chart=[shot_document(1, shot("g1", 1, "p", 0, 0), shot("g1", 2, "q", 5, 5))],
     )
-    DailyLoad(feeds.landed(since=LATE.date()), warehouse, tables=bridge).run()
-    assert rows_of(warehouse.read(star.GAME_PLAYERS)) == [("g0", "q"), ("g1", "p")]
+
+    def take(landed: Feeds) -> list[int]:
+        Increment(feeds, warehouse).take(unpacked(landed))
+        counts = dict(rows_of(warehouse.row_counts(star.TABLES), "table_name", "row_count"))
+        return [counts[table.name] for table in star.TABLES]
+
+    assert take(feeds.landed(before=LATE)) == [2, 1, 0, 0, 0, 0, 0, 0, 0, 0]
+    assert take(feeds.landed(since=LATE)) == [2, 2, 1, 2, 2, 2, 2, 1, 2, 2]
+    assert rows_of(warehouse.read(WAITING_LINES), "player_id") == [("unlisted",)]
+    before = files_in(warehouse.root)
+    take(feeds)
+    assert files_in(warehouse.root) == before
+
+
+def test_the_daily_load_refuses_to_skip_earlier_deliveries(one_game, warehouse):
+    with pytest.raises(ValueError, match="would lose"):
+        DailyLoad(one_game.landed(since=LATE), warehouse)
 
 
 def test_games_after_the_as_of_date_wait(one_game, warehouse):
@@ -128,11 +148,11 @@ def test_a_load_stopped_in_mid_step_ends_with_the_same_tables(
 
 def test_a_rebuild_derives_what_the_normalised_tables_leave_out(spark, one_game, warehouse):
     star_load.rebuild(one_game, warehouse)
-    derived = "SELECT float(fg_pct), reb, pts, pts_as_written FROM {} WHERE team_id = 'H'"
-    expected = pytest.approx((0.58, 40, 60, 37))
-    assert spark.sql(derived.format("team_stats_derived")).first() == expected
-    stored = warehouse.read(star.TEAM_STATS)
-    assert spark.sql(derived.format("{stored}"), stored=stored).first() == expected
+    view = spark.sql("SELECT * FROM team_stats_derived WHERE team_id = 'H'")
+    figures = ("float(fg_pct)", "reb", "pts")
+    assert view.selectExpr(*figures, "pts_as_written").first() == pytest.approx((0.58, 40, 60, 37))
+    stored = warehouse.read(star.TEAM_STATS).where("team_id = 'H'")
+    assert stored.selectExpr(*figures).first() == pytest.approx((0.58, 40, 60))
     assert "pts" not in warehouse.read(normalised.TEAM_STATS).columns
 
 

@@ -50,7 +50,7 @@ def test_joins_agree_with_their_plain_forms(spark):
 
 @pytest.mark.parametrize("key", ["string(id)", "id", "make_timestamp_ntz(2025, 3, 30, 2, id, 0)"])
 def test_a_batch_with_many_keys_finds_its_rows_by_their_span(spark, monkeypatch, key):
-    monkeypatch.setattr(joins, "MAX_LISTED_IDS", 2)
+    monkeypatch.setattr(joins, "MAX_SPANS", 2)
     table, batch = (spark.range(*ids).selectExpr(f"{key} AS key") for ids in ([30], [5, 25, 4]))
     assert_same(joins.touched_by(table, batch, ["key"]), batch)
 

@@ -5,7 +5,9 @@ import pytest
 from hoopmart import Feeds
 from hoopmart.operators import joins
 from hoopmart.plans import entities
-from hoopmart.reports import game_flow, scorers
+from hoopmart.plans.daily import load_star
+from hoopmart.reports import game_flow, scorers, shot_maps
+from hoopmart.warehouse import star
 from hoopmart.workspace import materialize
 from tests.support.deliveries import EARLY, play
 from tests.support.inspection import executed_plan, rows_scanned
@@ -39,10 +41,26 @@ def test_one_old_game_in_a_batch_does_not_make_it_read_the_whole_table(spark, co
     configure({"spark.sql.adaptive.enabled": False})
     game_id = "lpad(id, 8, '0') AS game_id"
     table = materialize(spark.range(0, 400_000, 1, 1).selectExpr(game_id), "games")
-    batch = spark.range(1).union(spark.range(500_000, 500_200)).selectExpr(game_id)
+    batch = spark.range(1).union(spark.range(500_000, 505_000)).selectExpr(game_id)
     assert 0 < rows_scanned(joins.touched_by(table, batch, ["game_id"])) <= 40_000
 
 
+def test_one_game_of_a_loaded_star_is_found_without_reading_the_others(
+    spark, configure, sample_folder, warehouse
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, joins.BROADCAST_SETTING: 0})
+    tables = [star.SHOT_EVENTS, star.SHOT_DESCRIPTIONS]
+    stored = load_star(Feeds(spark, sample_folder), warehouse, tables=tables)["shot_events"]
+    shots = warehouse.read(star.SHOT_EVENTS)
+    game_id = shots.groupBy("game_id").count().orderBy("count").first().game_id
+
+    configure({"spark.sql.adaptive.enabled": False})
+    for report in (shot_maps.game_shot_chart, shot_maps.game_shot_density):
+        one_game = report(spark, "no feeds", game_id=game_id, root=warehouse.root)
+        assert 0 < rows_scanned(one_game) <= stored / 5
+        assert f"EqualTo(game_id,{game_id})" in executed_plan(one_game)
+
+
 def test_a_hot_key_is_split_even_between_two_groupings(spark, configure):
     configure(
         {

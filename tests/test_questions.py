@@ -2,8 +2,10 @@
 
 import pytest
 
-from hoopmart.plans.questions import QuestionDesk, RejectedDraft, describe_star
+from hoopmart.plans import questions
+from hoopmart.plans.questions import QuestionDesk, RejectedDraft, describe_tables
 from hoopmart.warehouse import star
+from tests.support.compare import rows_of
 
 # The attacks are made up for the test.
 REFUSED = [
@@ -52,7 +54,7 @@ def test_the_drafter_sees_the_tables_and_its_last_error(desk):
     errors = []
 
     def drafter(question, tables, error):
-        assert tables == describe_star() and "home_team_id string -> star_teams" in tables
+        assert tables == describe_tables() and "home_team_id string -> star_teams" in tables
         errors.append(error)
         return f"SELECT {'game_id' if error else 'gameid'} FROM star_games"
 
@@ -60,6 +62,41 @@ def test_the_drafter_sees_the_tables_and_its_last_error(desk):
     assert errors[0] is None and "gameid" in errors[1]
 
 
+def test_a_draft_that_divides_by_zero_is_drafted_again(desk, hostile_star):
+    errors = []
+
+    def drafter(question, tables, error):
+        errors.append(error)
+        return f"SELECT {'try_divide(pts, fga)' if error else 'pts / fga'} FROM star_box_scores"
+
+    answer = desk.answer("How many points does a shot bring?", drafter)
+    assert answer.count() == hostile_star.read(star.BOX_SCORES).count()
+    assert len(errors) == 2 and "DIVIDE_BY_ZERO" in errors[1]
+
+
+def test_a_stored_answer_keeps_its_names_and_its_order(desk):
+    sql = "SELECT game_id, NULL, game_id FROM star_games ORDER BY 1 DESC;"
+    assert desk.execute(sql).columns == ["game_id", "NULL", "game_id"]
+    assert desk.execute(sql).collect() == desk.run(sql).collect()
+
+
+def test_a_queue_of_questions_is_worked_off(spark, land):
+    good, bad = "SELECT explode(array(1, 2)) AS n", "SELECT dunks FROM star_games"
+    drafts = [[good, bad], [None, " ", bad, good], [bad, bad, good], None, ["TABLE star_games"]]
+    queue = [(n, "Made up?", some) for n, some in enumerate(drafts)]
+    feeds = land()
+    feeds.land("analyst_questions", spark.createDataFrame(queue, questions.QUESTIONS_SCHEMA))
+    assert rows_of(questions.answer_question_queue(spark, feeds.folder)) == [
+        (0, "answered", 1, '{"n":1}'),
+        (0, "answered", 1, '{"n":2}'),
+        (1, "answered", 2, '{"n":1}'),
+        (1, "answered", 2, '{"n":2}'),
+        (2, "failed", 2, None),
+        (3, "unrelated", 0, None),
+        (4, "answered", 1, None),
+    ]
+
+
 def test_the_same_error_twice_ends_the_drafting(desk):
     drafts = iter(["SELECT dunks FROM star_games"] * 2)
     with pytest.raises(RejectedDraft, match="dunks"):

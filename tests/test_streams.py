@@ -5,11 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from hoopmart import Feeds
 from hoopmart.definitions import definition_of
-from hoopmart.streaming import loads, monitors
+from hoopmart.streaming import loads, monitors, star_stream
+from hoopmart.warehouse import star
 from hoopmart.warehouse.versions import Versions
 from tests.support import deliveries
 from tests.support.compare import assert_same, rows_of, run_sql
-from tests.support.deliveries import play, shot, shot_document
+from tests.support.deliveries import box_score, entry, listing, play, roster, shot, shot_document
 from tests.support.inspection import executed_plan, files_in
 
 STREAM_JOBS = [
@@ -24,6 +25,11 @@ STREAM_JOBS = [
 STATIC = ("teams", "excluded_games", "player_index")
 
 
+def commit_then_crash(versions, *arguments, commit=Versions.add):
+    commit(versions, *arguments)
+    raise InterruptedError
+
+
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_three_landings_and_a_crash_give_the_result_of_one_batch(
     spark, land, warehouse, hostile_deliveries, monkeypatch, job
@@ -33,10 +39,6 @@ def test_three_landings_and_a_crash_give_the_result_of_one_batch(
         land(**{feed: hostile_deliveries[feed][landing::3] for feed in arriving})
         return job(spark, folder, warehouse.root)
 
-    def commit_then_crash(versions, *arguments, commit=Versions.add):
-        commit(versions, *arguments)
-        raise InterruptedError
-
     folder = land(**{feed: hostile_deliveries[feed] for feed in STATIC}).folder
     run(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -45,6 +47,42 @@ def test_three_landings_and_a_crash_give_the_result_of_one_batch(
     assert_same(run(2), run_sql(folder, definition_of(job)))
 
 
+def test_the_star_gets_a_daily_runs_keys_when_facts_land_before_their_parents(
+    spark, land, warehouse, hostile_deliveries, hostile_star, monkeypatch
+):
+    lists = {feed: hostile_deliveries[feed] for feed in ("teams", "excluded_games")}
+    early = {"player_index": 3, "league_games": 60}
+    early |= {"box_scores": 70, "play_by_play": 1000, "shot_chart": 170}
+    folder = land(**lists, **{f: hostile_deliveries[f][:n] for f, n in early.items()}).folder
+    star_stream.stream_star_load(spark, folder, warehouse.root)
+    land(**{feed: hostile_deliveries[feed][n:] for feed, n in early.items()})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Versions, "add", commit_then_crash)
+        star_stream.stream_star_load(spark, folder, warehouse.root)
+
+    result = star_stream.stream_star_load(spark, folder, warehouse.root)
+    assert_same(result, run_sql(folder, definition_of(star_stream.stream_star_load)))
+    for table in star.TABLES:
+        assert_same(*(each.read(table).select(*table.key) for each in (warehouse, hostile_star)))
+
+
+def test_a_player_signed_while_the_stream_runs_gets_their_lines(land, warehouse):
+    line_up = box_score(1, "g", [entry("p", points=1), entry("signed", points=2)])
+    listed = {"teams": [deliveries.team("H")], "player_index": [roster(1, listing("p", "H"))]}
+    stream = loads.BoxScores(land(**listed, box_scores=[line_up]), warehouse)
+    running = stream.start(every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert rows_of(stream.result(), "player_id", "pts") == [("p", 1)]
+        land(player_index=[roster(2, listing("signed", "H"))])
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(stream.result(), "player_id", "pts") == [("p", 1), ("signed", 2)]
+    assert warehouse.read(loads.UNLISTED_LINES).isEmpty()
+
+
 def test_an_earlier_document_that_lands_later_moves_the_shot(spark, land, warehouse):
     for seq, x in ((2, 10), (1, 20)):
         feeds = land(shot_chart=[shot_document(seq, shot("g", 1, "p", x, 0))])
@@ -55,9 +93,9 @@ def test_an_earlier_document_that_lands_later_moves_the_shot(spark, land, wareho
 def test_deliveries_sent_again_leave_the_tables_untouched(land, warehouse):
     events = [play(1, "g", "0 - 2"), play(2, "g", "0-2")]
     loads.ScoreTimeline(land(play_by_play=events), warehouse).catch_up()
-    before = files_in(warehouse.path(loads.SCORE_TIMELINE))
+    before = files_in(warehouse.versions(loads.SCORE_TIMELINE).path)
     loads.ScoreTimeline(land(play_by_play=events), warehouse).catch_up()
-    assert files_in(warehouse.path(loads.SCORE_TIMELINE)) == before
+    assert before and files_in(warehouse.versions(loads.SCORE_TIMELINE).path) == before
 
 
 def test_a_backlog_is_taken_in_batches_of_bounded_size(land, warehouse):

@@ -4,8 +4,12 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from hoopmart.plans import corrections, extracts, ingest, rosters
+from hoopmart.plans import corrections, extracts, ingest, revisions, rosters
+from hoopmart.plans.daily import load_star
+from hoopmart.plans.questions import QuestionDesk
 from hoopmart.quality import arrivals
+from hoopmart.streaming.monitors import stream_live_scoreboard
+from hoopmart.warehouse import star
 from hoopmart.warehouse.merging import MergedTable
 from tests.support.compare import rows_of
 from tests.support.deliveries import (
@@ -20,6 +24,7 @@ from tests.support.deliveries import (
     shot_document,
     team,
 )
+from tests.support.inspection import files_in
 
 
 def test_a_trade_takes_effect_once(land, warehouse):
@@ -87,6 +92,71 @@ def test_a_correction_replaces_the_lines_of_its_game_only(land, warehouse):
     assert rows_of(only_one, "action") == [("deleted",), ("deleted",), ("unchanged",)]
 
 
+def test_an_older_box_score_that_lands_late_changes_nothing(spark, land, warehouse):
+    feeds = land(box_scores=[box_score(5, "g", [entry("p", points=20), entry("q", points=3)])])
+    corrections.box_score_corrections_merge(spark, feeds.folder, warehouse.root)
+    land(box_scores=[box_score(2, "g", [entry("p", points=10)], landed_at=LATE)])
+    late = corrections.document_lines(feeds.landed(since=LATE), F.max("seq"))
+    assert corrections.apply_corrections(late, warehouse).isEmpty()
+    stored = warehouse.read(corrections.CORRECTED_LINES)
+    assert rows_of(stored, "player_id", "pts", "seq") == [("p", 20, 5), ("q", 3, 5)]
+
+
+def test_trades_and_revisions_reach_the_analysts_and_stay(land, warehouse):
+    tables = [star.INJURY_REPORT, star.GAME_PLAYERS]
+    feeds = land(
+        teams=[team("H"), team("V")],
+        player_index=[roster(1, *(listing(player, "H") for player in ("p", "struck", "added")))],
+        league_games=[game_row(1, "g", "H", "H vs. V"), game_row(2, "g", "V", "V @ H")],
+        box_scores=[box_score(1, "g", [entry("p", points=1), entry("struck", points=2)])],
+    )
+    load_star(feeds, warehouse, tables=tables)
+    revised = [entry("p", points=20), entry("added", played=0, reason="ILL"), entry("unlisted")]
+    land(player_index=[roster(5, listing("p", "V"))], box_scores=[box_score(5, "g", revised)])
+    revisions.revise_star(feeds, warehouse)
+
+    asked = """SELECT player_id, team_id, b.pts, not_playing_reason FROM star_box_scores b
+        FULL JOIN star_injury_report USING (game_id, player_id)
+        JOIN star_players USING (player_id)"""
+    answer = rows_of(QuestionDesk(warehouse).run(asked))
+    assert answer == [("added", "H", None, "ILL"), ("p", "V", 20, None)]
+    assert rows_of(warehouse.read(star.GAME_PLAYERS)) == [("g", "added"), ("g", "p")]
+
+    before = files_in(warehouse.root)
+    land(
+        player_index=[roster(2, listing("p", "H"), landed_at=LATE)],
+        box_scores=[box_score(2, "g", [entry("struck", points=9)], landed_at=LATE)],
+    )
+    revisions.revise_star(feeds.landed(since=LATE), warehouse)
+    load_star(feeds, warehouse, tables=tables)
+    assert files_in(warehouse.root) == before
+
+
+def test_a_poll_that_repeats_a_name_is_read(spark, land):
+    # The answers are made up for the test.
+    home = '{"personId": "a", "x": 1, "x": 2, "statistics": {"points": 7}}, 5'
+    away = '{"personId": "b", "statistics": {"points": "7"}}'
+    teams = f'"homeTeam": {{"players": [{home}]}}, "awayTeam": {{"players": [{away}]}}'
+    bodies = [
+        f'{{"period": 2, "note": 1, "note": 2, {teams}}}',
+        f'{{"period": 1, {teams}}}'.replace('"x": 1,', ""),
+        '{"note": 1, "note": 2, "homeTeam": 5}',
+        "{'note': 1}",
+        '{"note": 1, "note": NaN}',
+    ]
+    poll = {"landed_at": EARLY, "game_id": "g"}
+    polls = [{**poll, "seq": seq, "body": body} for seq, body in enumerate(bodies)]
+    folder = land(live_box_polls=polls).folder
+    assert rows_of(ingest.ingest_live_box_json(spark, folder).drop("game_id")) == [
+        (0, "ok", 2, 2, 1, 7, None),
+        (1, "ok", 1, 2, 1, 7, None),
+        (2, "no_players", None, 0, 0, None, None),
+        (3, "malformed", None, None, None, None, None),
+        (4, "malformed", None, None, None, None, None),
+    ]
+    assert rows_of(stream_live_scoreboard(spark, folder)) == [("g", 2, 7, 0, "a", 7)]
+
+
 def test_broken_polls_are_quarantined_and_entries_stored(spark, land, warehouse):
     # The error page is made up for the test.
     answer = '{"awayTeam": {"players": [{"personId": "07", "statistics": {"points": 3}}]}}'

@@ -1,4 +1,4 @@
-"""Appending, merging and publishing editions, also when a job stops halfway."""
+"""Appending, merging and exporting, also when a job stops halfway."""
 
 from datetime import date
 from pathlib import Path
@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from hoopmart.warehouse import merging
-from hoopmart.warehouse.editions import DatedExtract
+from hoopmart.warehouse.exports import Export
 from hoopmart.warehouse.merging import MergedTable, keep_lowest, keep_totals
 from hoopmart.warehouse.table import Table
 from hoopmart.warehouse.versions import Versions
@@ -86,7 +86,7 @@ def test_a_merge_inserts_updates_and_deletes_within_its_scope(warehouse, lines):
     assert rows_of(table.read()) == [("g", "a", None), ("g", "c", 4), ("h", "b", 3)]
 
 
-def test_a_merge_rewrites_only_the_files_with_a_change(warehouse, lines):
+def test_a_merge_resolves_stored_keys_and_writes_nothing_without_a_change(warehouse, lines):
     table = MergedTable(warehouse, LINES)
     table.merge(lines(("g", "a", 5)))
     untouched = set(table.read().inputFiles())
@@ -113,18 +113,32 @@ def test_a_merge_that_stops_before_its_commit_leaves_the_old_table(warehouse, li
 
 def test_two_writers_cannot_commit_the_same_version(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
-    versions.add(1, {"ours": 1})
+    versions.add(1, "ours")
     with pytest.raises(FileExistsError):
-        versions.add(1, {"theirs": 1})
-    assert versions.read(versions.latest()) == {"ours": 1}
+        versions.add(1, "theirs")
+    assert versions.committed() == {1: versions.folder(1, "ours")}
 
 
-def test_small_files_do_not_pile_up(warehouse, lines, monkeypatch):
-    monkeypatch.setattr(merging, "MAX_SMALL_FILES", 2)
+def test_updating_one_game_writes_its_rows_and_rewrites_no_file(spark, warehouse):
     table = MergedTable(warehouse, LINES)
-    for game in "abcde":
-        table.merge(lines((game, "a", 1)))
-    assert table.read().count() == 5 and len(table.read().inputFiles()) <= 3
+    rows = spark.range(0, 16_000, 1, 16).selectExpr("id % 100 AS game", "id AS player", "1 AS pts")
+    table.merge(rows)
+    before = files_in(warehouse.root)
+    assert len(table.read().inputFiles()) == 16
+    table.merge(rows.where("game = 7").withColumn("pts", F.lit(2)))
+    assert before.items() < files_in(warehouse.root).items()
+    assert warehouse.changes(LINES).where("version = 2").count() == 160
+    assert rows_of(table.read().groupBy("pts").count()) == [(1, 15_840), (2, 160)]
+
+
+def test_a_deleted_key_comes_back_by_a_merge_but_not_by_an_append(warehouse, lines):
+    table, both = MergedTable(warehouse, LINES), lines(("g", "a", 1), ("g", "b", 2))
+    warehouse.append_new(LINES, both)
+    table.merge(lines(("g", "a", 5), ("g", "c", 3)), replacing="game")
+    assert warehouse.append_new(LINES, both.union(lines(("g", "c", 9)))) == 0
+    assert rows_of(warehouse.read(LINES)) == [("g", "a", 5), ("g", "c", 3)]
+    table.merge(lines(("g", "b", 7)))
+    assert rows_of(warehouse.read(LINES)) == [("g", "a", 5), ("g", "b", 7), ("g", "c", 3)]
 
 
 def test_totals_catch_up_on_merges_that_they_missed(warehouse, lines):
@@ -138,12 +152,15 @@ def test_totals_catch_up_on_merges_that_they_missed(warehouse, lines):
         assert rows_of(totals.read()) == [("a", 110), ("b", 2), ("c", 0)]
 
 
-def test_rewriting_a_date_leaves_the_other_dates_files(spark, warehouse):
+def test_any_reader_finds_each_key_once_after_a_date_is_rewritten(spark, warehouse):
     kept, changed, emptied = (date(2025, 1, day) for day in (1, 2, 3))
-    extract = DatedExtract(warehouse, DAYS)
+    extract = Export(warehouse, DAYS, folders_by=["game_date"])
     old = [(day, "old") for day in (kept, changed, emptied)]
     extract.publish(spark.createDataFrame(old, DAYS.schema))
     before = files_in(warehouse.root)
-    extract.publish(spark.createDataFrame([(changed, "new")], DAYS.schema), [changed, emptied])
+    new = spark.createDataFrame([(changed, "new")], DAYS.schema)
+    extract.publish(new, replacing=F.col("game_date").isin(changed, emptied))
     assert rows_of(extract.read()) == [(kept, "old"), (changed, "new")]
+    plain = pq.read_table(extract.folder())
+    assert rows_of(plain, "game_date", "note") == [("2025-01-01", "old"), ("2025-01-02", "new")]
     assert before.items() < files_in(warehouse.root).items()
