@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.llm import arrays
 from hoopmart.llm.context_mixing import SLOT_BITS, code_lengths, fit_context_mixing
-from hoopmart.llm.corpus import keyed_texts, map_batches, map_texts, whole_text
+from hoopmart.llm.corpus import keyed_texts, map_batches, map_texts
 from hoopmart.operators.joins import lookup
 from hoopmart.workspace import materialize, measured, staging
 

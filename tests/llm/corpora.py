@@ -50,7 +50,7 @@ ODD: list[Document] = [
     (3, " \t\r\n\v\f"),
     (4, "One"),
     (5, "oNE"),
-    (6, "É é x y \U0001f600\u0085z \x00 \x1c İK"),
+    (6, "É é\u00a0x\u2003y \U0001f600\u0085z \x00 \x1c \u0130K"),
     (7, text(1, 80)),
     (7, text(1, 80)),
     (7, text(2, 80)),

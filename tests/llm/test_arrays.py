@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from hoopmart.llm import arrays
 from tests.llm.corpora import shingles_of, words_of
 
-TEXTS = st.lists(st.text("abAé\U0001f600\x00  \t\n\v", max_size=30), max_size=6)
+TEXTS = st.lists(st.text("abAé\U0001f600\x00\u00a0 \t\n\v", max_size=30), max_size=6)
 
 
 @given(TEXTS)

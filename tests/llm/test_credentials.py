@@ -32,7 +32,7 @@ def reported(spark, texts: list[str], **options) -> list[list[tuple]]:
 
 
 def test_strong_findings_match_plain_regular_expressions(spark):
-    parts = ["token", "API_key", "Passwd", "toKen", "=", ": ", " ", '"', "abc", "\n\n"]
+    parts = ["token", "API_key", "Passwd", "to\u212aen", "=", ": ", " ", '"', "abc", "\n\n"]
     parts += ["\U0001f600", ACCESS, ACCESS[:19], HEX[:12], HEX[:23], "user=me", "token=token = "]
     rng = random.Random(1)
     rows = [*ODD, *((n, "".join(rng.choices(parts, k=30))) for n in range(500)), (7, HEX), (7, HEX)]

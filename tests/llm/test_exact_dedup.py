@@ -30,7 +30,7 @@ def test_few_counters_find_the_hot_text_and_change_no_result(spark):
 
 
 def test_only_runs_of_ascii_space_are_evened_out(spark):
-    texts = ["a b", "a \t\n b", "a\vb", " a b", "a b", "A b", None, "", " "]
+    texts = ["a b", "a \t\n b", "a\vb", " a b", "a\u00a0b", "A b", None, "", " "]
     found = find_copies(documents(spark, enumerate(texts)))
     assert [keep for _, keep in rows_of(found, "doc_id", "keep_id")] == [0, 0, 0, 3, 4, 5, 6, 6, 8]
 

@@ -64,13 +64,14 @@ def test_held_out_documents_are_told_apart(spark, large_folder):
     # Some junk texts are labelled toxic although no abusive word is left in them.
     legible = read_table(spark, large_folder, "labels").where("quality = 1")
     outcomes = rows_of(scored.join(legible, "doc_id"), "toxic", "predicted")
-    caught = outcomes.count((1, 1))
-    assert caught >= 20 * outcomes.count((1, 0)) and caught >= 20 * outcomes.count((0, 1)) and caught
+    caught, missed, wronged = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
+    assert caught >= 20 * max(missed, wronged, 1)
 
 
 def test_odd_rows_and_labels(spark):
     docs = documents(spark, ODD)
-    model = fit_toxicity(docs, labels(spark, [(1, 0), (2, None), (None, 1), (7, 0), (7, 1), (9, 0)]))
+    known = labels(spark, [(1, 0), (2, None), (None, 1), (7, 0), (7, 1), (9, 0)])
+    model = fit_toxicity(docs, known)
     found = rows_of(score_toxicity(docs, model), "score", "n_clauses")
     assert len(found) == len(ODD) and len(set(found)) == 1 and 0 < found[0][0] < 1
 
