@@ -28,7 +28,7 @@ from hoopmart.workspace import staging
 SLOT_BITS = 18
 
 # The predictors see so many bytes each; one more sees the word so far.
-_ORDERS = (1, 3, 5)
+_ORDERS = (3, 4, 8)
 _PREDICTORS = len(_ORDERS) + 1
 _HISTORY = 8
 
@@ -36,9 +36,12 @@ _HISTORY = 8
 _LANES, _BLOCK = 64, 256
 
 _GATES, _MAP_STEPS = _HISTORY, 16
-_MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.003, 0.01, 0.1
+_MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.005, 0.01, 0.1
 _MAX_LOG_ODDS = 10.0
 
+# What each bit counts as before it has been seen in a context.
+_PRIOR = 0.08
+
 # Log odds are stored in a byte, in steps of one part in so many.
 _SCALE = 12
 
@@ -191,7 +194,7 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
         branches = slots[some]
         for bit in (3, 2, 1, 0):
             zeros, ones = branches[:, 0::2], branches[:, 1::2]
-            of_one = np.rint(_SCALE * np.log((ones + 0.2) / (zeros + 0.2))).clip(-127, 127)
+            of_one = np.rint(_SCALE * np.log((ones + _PRIOR) / (zeros + _PRIOR))).clip(-127, 127)
             both = np.stack([-of_one, of_one], axis=2).reshape(branches.shape)
             packed[some, :, bit] = both.repeat(8 >> bit, axis=1)
             branches = zeros + ones
