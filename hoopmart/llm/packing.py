@@ -81,7 +81,7 @@ def pack_pieces(
 
     dealt = (
         stored.select("row", "own.doc_id", "own.piece", "own.length")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)))
+        .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "doc_id", "piece", "length", "row")
     )
