@@ -64,7 +64,10 @@ def mix_documents(
     block_chars: int = BLOCK_CHARS,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows that :func:`schedule_mix` selects, in its order, with all their columns."""
+    """The rows that :func:`schedule_mix` selects, in its order, with all their columns.
+
+    Rows that agree in id, text and source count as repeats, and any one stands for the others.
+    """
     uses = _schedule(docs, weights, epochs, block_chars, seed).where("selected")
     rows = docs.select(F.struct("*").alias("row"), _key().alias("key")).dropDuplicates(["key"])
     mixed = rows.join(uses.select("key", "slot", "position").hint("merge"), "key")
