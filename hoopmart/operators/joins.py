@@ -101,11 +101,7 @@ def sized(dimension: DataFrame, label: str) -> DataFrame:
 
 def measure_dimension(dimension: DataFrame, label: str) -> tuple[DataFrame, bool]:
     """What :func:`sized` returns, and whether it will be broadcast."""
-    texts = (name for name, kind in dimension.dtypes if kind == "string")
-    lists = (name for name, kind in dimension.dtypes if kind.startswith("array"))
-    widths = [f"{_BYTES_PER_VALUE * len(dimension.columns)}L"]
-    widths += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
-    widths += [f"coalesce({_BYTES_PER_VALUE}L * array_size(`{name}`), 0)" for name in lists]
+    widths = (_bytes_of(name, kind) for name, kind in dimension.dtypes)
     size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
     stored, measured = materialize_measured(dimension, label, bytes=size)
     limit = int(dimension.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -124,6 +120,13 @@ def count_each(parts: Mapping[str, DataFrame], key: str) -> DataFrame:
     return tagged.groupBy(key).agg(*(F.count_if(F.col("part") == n).alias(n) for n in parts))
 
 
+def _bytes_of(column: str, kind: str) -> str:
+    fixed = f"{_BYTES_PER_VALUE * (1 + kind.count(':'))}L"
+    if kind == "string":
+        return f"{fixed} + coalesce(octet_length(`{column}`), 0)"
+    return f"{fixed} * coalesce(array_size(`{column}`), 1)" if kind.startswith("array") else fixed
+
+
 def _spans(batch: DataFrame, column: str) -> list[Row]:
     """Few spans that cover the batch's values: one for all that differ only in their last places.
 
