@@ -51,7 +51,8 @@ def format_conversations(
     ``part`` (null last) and ``piece``.
 
     A null role or text is empty, and a null ``conv_id`` is a conversation. Turns are in the order
-    of ``turn`` (null last), then of role and text. A repeated row is a repeated turn.
+    of ``turn`` (null last), then of role and text. A repeated row is a repeated turn. Other columns
+    are ignored, and no rows give none.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),

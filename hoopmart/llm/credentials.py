@@ -72,6 +72,9 @@ def find_secrets(
 
     A finding is ``(kind, start, end, strong, linked)``: the whole match, in code points from 0
     with the end excluded. Findings are in the order of their starts, then of the detectors.
+
+    Null ids and repeated rows are scanned like any other, other columns are ignored, and no rows
+    give none.
     """
     scanned = materialize(_scan(docs, detectors), "secrets")
     reported = _with_links(_candidates(scanned), reach).where("strong OR linked")

@@ -2,7 +2,8 @@
 
 Texts are equal if they are the same once every run of ASCII white space is one space; a null text
 is empty. Of equal texts the row with the smallest ``doc_id`` stays, null ids last, and of repeats
-of that row just one. Everything runs in the JVM.
+of that row just one. Other columns play no part, whatever their names, and no rows give none.
+Everything runs in the JVM.
 """
 
 from functools import partial

@@ -45,7 +45,8 @@ def similar_documents(
 
     Documents link if their shingles' intersection is at least ``percent`` of the union. A component
     is named after its smallest ``doc_id``. A text of fewer than ``words`` words is one shingle; one
-    without words links with nothing.
+    without words, or null, links with nothing. Repeated rows are copies that each get a row, and a
+    null id names a component only if it has no other. Other columns are ignored; no rows give none.
 
     ``count_links`` adds ``n_links``, the number of other rows that a row links with. That compares
     all different texts of a group of near copies, which the components alone do not need.

@@ -44,6 +44,9 @@ def score_documents(
     ``base_score`` is the log10 probability by smoothed token frequencies; the tokens are the words,
     with A-Z lowered, and one end. Of a text's ``n_tokens``, ``n_known`` are among the
     ``train_tokens`` of the training texts. A null or blank text is its end alone.
+
+    Repeated rows are learnt from and scored once each, and so are rows with a null id. Other
+    columns are ignored. Either table may be empty; an untrained model needs 8 bits per byte.
     """
     texts = keyed_texts(docs)
     baseline = _unigram_scores(texts, training, max_common_words)

@@ -52,7 +52,8 @@ def schedule_mix(
     Each row comes once for each use, or once with ``selected`` false: ``doc_id``, ``source``,
     ``size``, the rounded ``weight``, ``epoch``, its ``position`` among its source's characters, the
     ``block`` in which it starts, and that block's ``release``, ``deadline`` and ``slot``. The mix
-    is in the order of slot and position.
+    is in the order of slot and position. Null ids and repeated rows get places like any other,
+    other columns are ignored, and no rows give none.
     """
     return _schedule(docs, weights, epochs, block_chars, seed).drop("key")
 

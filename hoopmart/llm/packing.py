@@ -35,6 +35,9 @@ def cut_pieces(
     A document is its text's ids and then ``end_id``; a null or empty text is that id alone. Only a
     document above the capacity is cut, and all its pieces but the first are full. ``ids`` holds
     four bytes an id, the low one first. ``tokenizer`` is a file that the executors need not have.
+
+    Null ids and repeated rows are cut like any other, other columns are ignored, and no rows give
+    none.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 

@@ -80,7 +80,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
     """For each row ``doc_id``, a ``score`` from 0 to 1 and ``n_clauses``, the clauses matched.
 
-    A text without a match, such as a null or empty one, gets the lowest score there is.
+    A text without a match, such as a null or empty one, gets the lowest score there is. Null ids
+    and repeated rows are scored like any other, other columns are ignored, and no rows give none.
     """
     model = model or ToxicityModel()
     matcher = _Matcher(list(model.weights))
