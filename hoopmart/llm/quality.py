@@ -1,7 +1,8 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions.
 
 There is no shuffle and no Python on the executors. A null or blank text has no words; all its
-counts and ratios are 0, so it fails the rule on length.
+counts and ratios are 0, so it fails the rule on length. Null ids and repeated rows are judged like
+any other, other columns play no part, whatever their names, and no rows give none.
 """
 
 from collections.abc import Callable, Sequence
@@ -145,13 +146,14 @@ def _repeated_words(words: Column) -> Column:
     Most texts are cleared by the hashes of their windows. In the others the windows themselves are
     sorted, which puts equal ones side by side.
     """
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def window(start: Column) -> list[Column]:
+        # Inside a lambda, slice() would copy all the words for every window.
+        return [words[start + ahead] for ahead in range(REPEAT_WINDOW)]
 
     def entry(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def repeated_starts(entries: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
@@ -165,7 +167,7 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(repeated, new_words), F.lit(0), lambda a, b: a + b)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) + REPEAT_WINDOW > F.size(words), 0)

@@ -60,6 +60,12 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     assert verdicts == [*((False, [rule]) for rule in junk), (True, []), (True, [])]
 
 
+def test_a_text_of_half_a_million_words(spark):
+    words = prose(1, 500_000)
+    found = judge_quality(documents(spark, [(1, " ".join(words + words[:100]))]))
+    assert rows_of(found, "n_words", "n_repeat_words", "kept") == [(500_100, 200, True)]
+
+
 def test_another_table_gives_other_verdicts(spark):
     docs = documents(spark, [(1, text(1, 30)), (2, text(2, 31))])
     assert rows_of(drop_low_quality(docs, [Rule("n_words", at_most=30)]), "doc_id") == [(1,)]
