@@ -26,7 +26,7 @@ from hoopmart.llm import arrays
 from hoopmart.llm.corpus import keyed_texts, map_texts
 from hoopmart.llm.heavy_hitters import with_winners
 from hoopmart.llm.overlap import components_of, link_sets
-from hoopmart.operators.joins import lookup, sized
+from hoopmart.operators.joins import known_in, lookup, sized
 from hoopmart.workspace import Store, staging
 
 _UNITS = (
@@ -77,6 +77,8 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
 
     Case of A-Z and the kind of white space are ignored. A few words at either end of an embedded
     passage may remain. Repeats of a row are one document and get one and the same result.
+    A null text comes back empty, a null id is last in the order, other columns are ignored, and no
+    rows give none.
     """
     texts = keyed_texts(docs)
     with staging(docs.sparkSession) as stage:
@@ -101,15 +103,15 @@ def _similar_paragraphs(
     entries = paragraphs.selectExpr("digest AS node", "explode(bands) AS band")
     collided = with_winners(stage, entries, "band", "node").where("node <> winner")
     members = collided.selectExpr("winner", "explode(array(node, winner)) AS node")
-    blocks = members.groupBy("node").agg(F.collect_set("winner").alias("blocks"))
-    places = lookup(paragraphs.selectExpr("digest AS node", "place"), stage(blocks), ["node"])
-    wanted = places.dropDuplicates(["node"]).select("node", "blocks", "place.*")
+    blocks = stage(members.groupBy("node").agg(F.collect_set("winner").alias("blocks")))
+    places = known_in(paragraphs.selectExpr("digest AS node", "place.*"), blocks, ["node"])
+    listed = F.collect_list(F.struct("node", "start", "stop")).alias("wanted")
+    wanted = sized(places.dropDuplicates(["node"]).groupBy("key").agg(listed), "paragraphs")
 
-    fetched = lookup(texts, sized(wanted, "paragraphs"), ["key"]).selectExpr(
-        "node", "blocks", "string(substring(binary(text), start + 1, stop - start)) AS text"
-    )
+    cut = f"transform(wanted, p -> struct(p.node AS node, {_between('p.start', 'p.stop')} AS text))"
+    fetched = lookup(texts, wanted, ["key"]).selectExpr(f"inline({_on_bytes(cut)})")
     sets = map_texts(
-        fetched.dropDuplicates(["node"]),
+        fetched.dropDuplicates(["node"]).join(blocks, "node"),
         lambda paragraph: [arrays.shingle_sets(paragraph, matching.shingle_words)],
         "items array<long>",
     )
@@ -145,10 +147,8 @@ def _cuts(units: DataFrame) -> DataFrame:
 
 
 def _apply_cuts(texts: DataFrame) -> DataFrame:
-    kept = """zip_with(
-        array_prepend(stops, 0),
-        array_append(starts, octet_length(text)),
-        (a, b) -> string(substring(binary(text), a + 1, b - a)))"""
+    gaps = "array_prepend(stops, 0), array_append(starts, octet_length(text))"
+    kept = _on_bytes(f"zip_with({gaps}, (a, b) -> {_between('a', 'b')})")
     spans = "zip_with(starts, stops, (a, b) -> named_struct('start', a, 'end', b))"
     return texts.selectExpr(
         "key.doc_id",
@@ -160,6 +160,15 @@ def _apply_cuts(texts: DataFrame) -> DataFrame:
     )
 
 
+def _on_bytes(expression: str) -> str:
+    """SQL that names the text's bytes ``data``, so that they are copied once and not per piece."""
+    return f"transform(array(binary(text)), data -> {expression})[0]"
+
+
+def _between(start: str, stop: str) -> str:
+    return f"string(substring(data, {start} + 1, {stop} - {start}))"
+
+
 def _units(texts: pa.Array, matching: Matching) -> Sequence:
     """The paragraphs and the excerpts of each text."""
     words = arrays.Words(pc.ascii_lower(texts))
