@@ -54,6 +54,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for values in kernel(batches):
             yield pa.record_batch(list(values), schema=arrow_schema)
+            # Arrow's allocator would keep the peak of every kernel that the worker has run.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

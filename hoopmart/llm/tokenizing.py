@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-_CACHE_BYTES = 2**26
+_CACHE_BYTES = 2**25
 _CHUNKS_PER_CALL = 128
 
 
@@ -77,7 +77,10 @@ class ChunkEncoder:
         return cuts
 
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
-        places = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the few chunks at hand, not on all that are remembered.
+        wanted = pc.index_in(self._chunks, chunks)
+        places = np.full(len(chunks), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
         unknown = chunks.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(unknown))
         ids = pa.concat_arrays([self._ids, self._tokenize(unknown)])
