@@ -4,8 +4,8 @@ A block is cut into stripes of bounded size, and a task multiplies one stripe wi
 Pairs never leave the tile. It reports one row per set, naming a set that it is connected to.
 
 Each stripe is first multiplied with itself and with the block's pivot. Sets that reach the pivot
-are known to be connected, so only tiles with one of the other sets remain. A block of near copies
-thus costs work in proportion to its size, and no link that joins two components is missed.
+are known to be connected, so only tiles with one of the other sets remain. No link that joins two
+components is missed, and a block costs its size times the stripes that did not reach the pivot.
 """
 
 from collections.abc import Iterator, Sequence
