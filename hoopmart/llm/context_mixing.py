@@ -28,12 +28,12 @@ from hoopmart.workspace import staging
 SLOT_BITS = 18
 
 # The predictors see so many bytes each; one more sees the word so far.
-_ORDERS = (3, 4, 8)
+_ORDERS = (3, 5)
 _PREDICTORS = len(_ORDERS) + 1
 _HISTORY = 8
 
 # So many texts advance side by side, so many bytes at a time.
-_LANES, _BLOCK = 64, 256
+_LANES, _BLOCK = 32, 256
 
 _GATES, _MAP_STEPS = _HISTORY, 16
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.005, 0.01, 0.1
@@ -125,15 +125,16 @@ def _mix(
     mixed = np.einsum("pbn,pn->bn", inputs, states.take(weights) / _SCALE)
     mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
 
-    side = np.sign(mixed)
+    side = (mixed > 0).view(np.int8) - (mixed < 0)
     steps = (np.abs(mixed) * np.float32((_MAP_STEPS - 1) / _MAX_LOG_ODDS)).astype(np.intp)
     steps += origins + _PREDICTORS * _GATES
     refined = (mixed + side * states.take(steps)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     surprise = 1 + np.exp(-refined)
 
-    mixer_slopes = np.einsum("pbn,bn->pn", inputs, 1 / (1 + np.exp(mixed)))
+    error = 1 - 1 / surprise
+    mixer_slopes = np.einsum("pbn,bn->pn", inputs, error)
     slopes = _MIXER_RATE / _SCALE * np.bincount(weights.ravel(), mixer_slopes.ravel(), states.size)
-    slopes += _MAP_RATE * np.bincount(steps.ravel(), (side - side / surprise).ravel(), states.size)
+    slopes += _MAP_RATE * np.bincount(steps.ravel(), (side * error).ravel(), states.size)
     return np.log2(surprise.prod(axis=0)).reshape(gates.shape), slopes.reshape(states.shape)
 
 
