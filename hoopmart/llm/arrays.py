@@ -52,6 +52,14 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def places_among(few: pa.Array, many: pa.Array) -> np.ndarray:
+    """Where each of ``few`` distinct values is among ``many``, or -1. Only the few are indexed."""
+    wanted = pc.index_in(many, few)
+    places = np.full(len(few), -1)
+    places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+    return places
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, not copied, and the borders of the texts in them."""
     texts = texts.cast(pa.large_binary())

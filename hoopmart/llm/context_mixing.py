@@ -62,6 +62,16 @@ class MixingModel:
     state: np.ndarray
 
 
+@dataclass(frozen=True)
+class _CopiedOnArrival:
+    """Unpickles as an array in numpy's own memory, whose huge pages make random reads cheaper."""
+
+    table: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        return np.array, (self.table,)
+
+
 def fit_context_mixing(training: DataFrame, slot_bits: int = SLOT_BITS) -> MixingModel:
     """Count the contexts of all training texts and tune the starting state.
 
@@ -76,12 +86,12 @@ def fit_context_mixing(training: DataFrame, slot_bits: int = SLOT_BITS) -> Mixin
     state = np.repeat(np.float32([1 / _PREDICTORS, 0]), [_PREDICTORS * _GATES, _MAP_STEPS])
     with staging(spark) as stage:
         tuning = stage(texts.where(set_aside))
-        draft = spark.sparkContext.broadcast(_log_odds(counts))
+        draft = spark.sparkContext.broadcast(_CopiedOnArrival(_log_odds(counts)))
         for _ in range(_TUNING_PASSES):
             state = _tuned(MixingModel(draft, state), tuning)
         draft.destroy()
         _add_counts(counts, tuning)
-    return MixingModel(spark.sparkContext.broadcast(_log_odds(counts)), state)
+    return MixingModel(spark.sparkContext.broadcast(_CopiedOnArrival(_log_odds(counts))), state)
 
 
 def code_lengths(texts: DataFrame, model: MixingModel) -> DataFrame:
@@ -101,8 +111,11 @@ def encode(
     bits, states = np.zeros(len(streams)), np.tile(state, (len(streams), 1))
     for texts, window, live in _blocks(streams):
         cells, gates = _cells(window, len(log_odds))
-        cost, slopes = _mix(log_odds.take(cells) * live, gates, states[texts])
-        bits[texts] += np.sum(cost * live, axis=1, dtype=np.float64)
+        packed = log_odds.take(cells, mode="wrap")
+        packed *= live
+        cost, slopes = _mix(packed, gates, states[texts])
+        # Beyond the end of a text all odds are even, and each byte has cost just its eight bits.
+        bits[texts] += cost - 8 * np.count_nonzero(~live, axis=1)
         states[texts] += slopes.clip(-_MAX_STEP, _MAX_STEP)
     return bits, states
 
@@ -110,32 +123,39 @@ def encode(
 def _mix(
     packed: np.ndarray, gates: np.ndarray, states: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cost in bits of each byte of a block, and the change that it asks of each lane's state.
+    """The cost in bits of each lane's block, and the change that it asks of the lane's state.
 
     All log odds are those of the bit that did come. Mixer and map are odd functions, so that is
-    the same as predicting a 1 and then looking.
+    the same as predicting a 1 and then looking. The bits stay in the order in which they are
+    packed: by predictor, half byte, lane, byte and bit.
     """
-    lanes, size = len(states), gates.size
-    shifts = np.int32([24, 16, 8, 0])[:, None]
-    inputs = (packed.reshape(-1, 1, size) << shifts >> 24).astype(np.float32)
-    inputs = inputs.reshape(_PREDICTORS, 8, size)
-
-    origins = states.shape[1] * np.arange(lanes).repeat(_BLOCK)
-    weights = origins + gates.ravel() + _GATES * np.arange(_PREDICTORS)[:, None]
-    mixed = np.einsum("pbn,pn->bn", inputs, states.take(weights) / _SCALE)
+    lanes = len(states)
+    inputs = packed.view(np.int8).astype(np.float32).reshape(_PREDICTORS, 2, -1)
+    weights, corrections = np.split(states, [_PREDICTORS * _GATES], axis=1)
+    weights = weights.reshape(lanes, _PREDICTORS, _GATES, 1).swapaxes(0, 1) / _SCALE
+    chosen = np.eye(_GATES, dtype=np.float32).take(gates, axis=0)
+    gated = (chosen @ weights.repeat(4, axis=3)).reshape(_PREDICTORS, -1)
+    mixed = np.einsum("phn,pn->hn", inputs, gated).reshape(2, lanes, -1)
     mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
 
-    side = (mixed > 0).view(np.int8) - (mixed < 0)
-    steps = (np.abs(mixed) * np.float32((_MAP_STEPS - 1) / _MAX_LOG_ODDS)).astype(np.intp)
-    steps += origins + _PREDICTORS * _GATES
-    refined = (mixed + side * states.take(steps)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-    surprise = 1 + np.exp(-refined)
+    side = ((mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)).astype(np.float32)
+    steps = (np.abs(mixed) * np.float32((_MAP_STEPS - 1) / _MAX_LOG_ODDS)).astype(np.int32)
+    steps += _MAP_STEPS * np.arange(lanes, dtype=np.int32)[:, None]
+    steps = steps.astype(np.intp)
+    mixed += side * corrections.take(steps, mode="wrap")
+    mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
+    against = np.exp(np.negative(mixed, out=mixed), out=mixed)
+    surprise = 1 + against
+    cost = np.log2(surprise.reshape(2, lanes, 4, -1).prod(axis=(0, 2)))
 
-    error = 1 - 1 / surprise
-    mixer_slopes = np.einsum("pbn,bn->pn", inputs, error)
-    slopes = _MIXER_RATE / _SCALE * np.bincount(weights.ravel(), mixer_slopes.ravel(), states.size)
-    slopes += _MAP_RATE * np.bincount(steps.ravel(), (side * error).ravel(), states.size)
-    return np.log2(surprise.prod(axis=0)).reshape(gates.shape), slopes.reshape(states.shape)
+    error = np.divide(against, surprise, out=against)
+    pulls = np.einsum("phn,hn->pn", inputs, error.reshape(2, -1))
+    by_gate = chosen.swapaxes(1, 2) @ pulls.reshape(_PREDICTORS, lanes, _BLOCK, 4)
+    side *= error
+    by_step = np.zeros(corrections.size, np.float32)
+    np.add.at(by_step, steps.ravel(), side.ravel())
+    slopes = _MIXER_RATE / _SCALE * by_gate.sum(axis=3).swapaxes(0, 1), _MAP_RATE * by_step
+    return cost.sum(axis=1, dtype=np.float64), np.hstack([s.reshape(lanes, -1) for s in slopes])
 
 
 def _streams(texts: pa.Array) -> pa.Array:
@@ -173,17 +193,20 @@ def _cells(window: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray]
     places = np.arange(window.shape[1] - 1, dtype=np.int16)
     last_gap = np.maximum.accumulate((window[:, :-1] <= ord(" ")) * places, axis=1)
     gates = np.minimum(places - last_gap, _GATES - 1)[:, _HISTORY - 1 :]
-    high, low = np.divmod(window[:, _HISTORY:].astype(np.uint32), 16)
+    current = window[:, _HISTORY:].astype(np.uint32)
+    high, low = current >> 4, current & 15
 
     size = table_size // _PREDICTORS
     unused = 37 - size.bit_length()
-    cells = np.empty((_PREDICTORS, 2, *gates.shape), np.intp)
+    cells = np.empty((_PREDICTORS, 2, *gates.shape), np.uint32)
     for predictor, order in enumerate([*_ORDERS, gates.astype(np.uint64) + 1]):
-        context = (((history >> 64 - 8 * order) + 1) * arrays.GOLDEN >> 32).astype(np.uint32)
-        halfway = (context + high) * np.uint32(arrays.GOLDEN >> 32)
-        cells[predictor, 0] = context >> unused << 4 | high | predictor * size
-        cells[predictor, 1] = halfway >> unused << 4 | low | predictor * size
-    return cells, gates
+        cells[predictor, 0] = ((history >> 64 - 8 * order) + 1) * arrays.GOLDEN >> 32
+    np.multiply(cells[:, 0] + high, np.uint32(arrays.GOLDEN >> 32), out=cells[:, 1])
+    cells >>= unused
+    cells <<= 4
+    cells |= np.stack([high, low])
+    cells |= size * np.arange(_PREDICTORS, dtype=np.uint32).reshape(-1, 1, 1, 1)
+    return cells.astype(np.intp), gates
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:

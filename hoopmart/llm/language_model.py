@@ -113,8 +113,8 @@ def _score_common(texts: pa.Array, common: pa.Table, ends: int) -> Sequence:
     """What each text's end and common words gain over unseen tokens, and its other words."""
     words = arrays.Words(pc.ascii_lower(texts))
     distinct, places = words.dictionary()
-    found = pc.index_in(distinct, common["token"].cast(distinct.type))
-    counts = common["n"].take(found).fill_null(0).to_numpy()
+    found = arrays.places_among(distinct.cast(common["token"].type), common["token"])
+    counts = common["n"].take(pa.array(found, mask=found < 0)).fill_null(0).to_numpy()
     text = np.arange(len(texts)).repeat(words.counts)
     rare = np.flatnonzero((counts == 0)[places])
     borders = np.searchsorted(rare, words.borders)

@@ -77,10 +77,7 @@ class ChunkEncoder:
         return cuts
 
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
-        # The hash table is built on the few chunks at hand, not on all that are remembered.
-        wanted = pc.index_in(self._chunks, chunks)
-        places = np.full(len(chunks), -1)
-        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        places = arrays.places_among(chunks, self._chunks)
         unknown = chunks.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(unknown))
         ids = pa.concat_arrays([self._ids, self._tokenize(unknown)])
