@@ -45,6 +45,11 @@ _PRIOR = 0.08
 # Log odds are stored in a byte, in steps of one part in so many.
 _SCALE = 12
 
+# The levels that mixed log odds can take, and the sign with which each step of the map moves each.
+_LEVELS = np.arange(-_MAX_LOG_ODDS * _SCALE, _MAX_LOG_ODDS * _SCALE + 1, dtype=np.float32)
+_STEPS = np.abs(_LEVELS) * (_MAP_STEPS - 1) // _LEVELS[-1]
+_STEP_SIGNS = np.equal.outer(np.arange(_MAP_STEPS), _STEPS) * np.sign(_LEVELS)
+
 # One text in so many is set aside to tune the starting state, in so many passes.
 _TUNING_SHARE, _TUNING_PASSES = 32, 3
 
@@ -109,11 +114,13 @@ def encode(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each byte string takes, and the state in which it leaves the model."""
     bits, states = np.zeros(len(streams)), np.tile(state, (len(streams), 1))
+    # Allocating the largest arrays anew for each block would cost a page fault for each page.
+    scratch = np.empty((3 * _PREDICTORS + 2) * _LANES * _BLOCK * 4, np.float32)
     for texts, window, live in _blocks(streams):
         cells, gates = _cells(window, len(log_odds))
         packed = log_odds.take(cells, mode="wrap")
         packed *= live
-        cost, slopes = _mix(packed, gates, states[texts])
+        cost, slopes = _mix(packed, gates, states[texts], scratch)
         # Beyond the end of a text all odds are even, and each byte has cost just its eight bits.
         bits[texts] += cost - 8 * np.count_nonzero(~live, axis=1)
         states[texts] += slopes.clip(-_MAX_STEP, _MAX_STEP)
@@ -121,7 +128,7 @@ def encode(
 
 
 def _mix(
-    packed: np.ndarray, gates: np.ndarray, states: np.ndarray
+    packed: np.ndarray, gates: np.ndarray, states: np.ndarray, scratch: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The cost in bits of each lane's block, and the change that it asks of the lane's state.
 
@@ -130,32 +137,43 @@ def _mix(
     packed: by predictor, half byte, lane, byte and bit.
     """
     lanes = len(states)
-    inputs = packed.view(np.int8).astype(np.float32).reshape(_PREDICTORS, 2, -1)
+    rows = scratch[: len(scratch) // _LANES * lanes].reshape(-1, 4 * gates.size)
+    mixed, gated = rows[:2], rows[2 : 2 + _PREDICTORS]
+    inputs = rows[2 + _PREDICTORS :].reshape(_PREDICTORS, 2, -1)
+    inputs[:] = packed.view(np.int8).reshape(inputs.shape)
+
     weights, corrections = np.split(states, [_PREDICTORS * _GATES], axis=1)
-    weights = weights.reshape(lanes, _PREDICTORS, _GATES, 1).swapaxes(0, 1) / _SCALE
-    chosen = np.eye(_GATES, dtype=np.float32).take(gates, axis=0)
-    gated = (chosen @ weights.repeat(4, axis=3)).reshape(_PREDICTORS, -1)
-    mixed = np.einsum("phn,pn->hn", inputs, gated).reshape(2, lanes, -1)
-    mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
-
-    side = ((mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)).astype(np.float32)
-    steps = (np.abs(mixed) * np.float32((_MAP_STEPS - 1) / _MAX_LOG_ODDS)).astype(np.int32)
-    steps += _MAP_STEPS * np.arange(lanes, dtype=np.int32)[:, None]
-    steps = steps.astype(np.intp)
-    mixed += side * corrections.take(steps, mode="wrap")
-    mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
-    against = np.exp(np.negative(mixed, out=mixed), out=mixed)
-    surprise = 1 + against
-    cost = np.log2(surprise.reshape(2, lanes, 4, -1).prod(axis=(0, 2)))
-
-    error = np.divide(against, surprise, out=against)
-    pulls = np.einsum("phn,hn->pn", inputs, error.reshape(2, -1))
-    by_gate = chosen.swapaxes(1, 2) @ pulls.reshape(_PREDICTORS, lanes, _BLOCK, 4)
-    side *= error
-    by_step = np.zeros(corrections.size, np.float32)
-    np.add.at(by_step, steps.ravel(), side.ravel())
-    slopes = _MIXER_RATE / _SCALE * by_gate.sum(axis=3).swapaxes(0, 1), _MAP_RATE * by_step
-    return cost.sum(axis=1, dtype=np.float64), np.hstack([s.reshape(lanes, -1) for s in slopes])
+    weights = weights.reshape(lanes, _PREDICTORS, _GATES, 1).swapaxes(0, 1).repeat(4, axis=3)
+    chosen = (gates + _GATES * np.arange(lanes)[:, None]).ravel()
+    by_byte = _PREDICTORS, -1, 4
+    weights.reshape(by_byte).take(chosen, axis=1, mode="wrap", out=gated.reshape(by_byte))
+    np.einsum("phn,pn->hn", inputs, gated, out=mixed)
+
+    cost, error, by_step = _refine(mixed.reshape(2, lanes, -1), corrections)
+    pulls = np.einsum("phn,hn->pn", inputs, error.reshape(2, -1), out=gated)
+    pulls = (pulls.reshape(-1, 4) @ np.ones(4, np.float32)).reshape(_PREDICTORS, -1)
+    by_gate = [np.bincount(chosen, pull, lanes * _GATES).reshape(lanes, -1) for pull in pulls]
+    return cost, np.hstack([_MIXER_RATE / _SCALE * np.hstack(by_gate), _MAP_RATE * by_step])
+
+
+def _refine(mixed: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Apply the map: each lane's cost in bits, each bit's error, and each step's summed error.
+
+    Mixed log odds are rounded to the levels in which the predictors' are stored. The map and the
+    logistic function are then worked out once for each level, not once for each bit.
+    """
+    lanes = len(corrections)
+    np.rint(mixed, out=mixed).clip(_LEVELS[0], _LEVELS[-1], out=mixed)
+    mixed += len(_LEVELS) * np.arange(lanes, dtype=np.float32)[:, None] - _LEVELS[0]
+    levels = mixed.astype(np.intp)
+    hits = np.zeros((lanes, len(_LEVELS)), np.float32)
+    np.add.at(hits.ravel(), levels.ravel(), np.float32(1))
+
+    refined = (_LEVELS / _SCALE + corrections @ _STEP_SIGNS).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    surprise = 1 + np.exp(-refined)
+    error = 1 - 1 / surprise
+    cost = np.sum(hits * np.log2(surprise), axis=1, dtype=np.float64)
+    return cost, error.take(levels, mode="wrap", out=mixed), (hits * error) @ _STEP_SIGNS.T
 
 
 def _streams(texts: pa.Array) -> pa.Array:
