@@ -23,6 +23,12 @@ def test_hashed_shingles_overlap_as_the_real_ones_do(texts, size):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 
 
+@given(st.sets(st.text("ab", max_size=3)).map(sorted), st.sets(st.text("ab", max_size=3)).map(list))
+def test_values_are_found_in_their_places(few, many):
+    places = arrays.places_among(pa.array(few, pa.string()), pa.array(many, pa.string()))
+    assert places.tolist() == [many.index(value) if value in many else -1 for value in few]
+
+
 def test_groups_are_put_together_across_batches():
     keys = [None, None, 1], [], [1], [1, 2]
     batches = [pa.record_batch({"k": pa.array(some, pa.int64())}) for some in keys]

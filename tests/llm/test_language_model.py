@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hoopmart.llm import jobs
+from hoopmart.llm import context_mixing, jobs
 from hoopmart.llm.context_mixing import MixingModel, encode, fit_context_mixing
 from hoopmart.llm.language_model import score_documents
 from tests.llm.corpora import ODD, documents, in_order, text, words_of
@@ -50,6 +50,29 @@ def test_the_next_bytes_probabilities_add_up_to_one(model, length):
     assert np.sum(2 ** (costs[0] - costs[1:])) == pytest.approx(1, abs=1e-3)
 
 
+def test_a_block_is_mixed_as_it_would_be_bit_by_bit():
+    rng = np.random.default_rng(1)
+    odds = rng.integers(-127, 128, (3, 2, 5, 256, 4), np.int8)
+    gates = rng.integers(0, 8, (5, 256))
+    # Sixteenths keep the weighted sums exact, so that both ways round them alike.
+    states = np.float32(rng.integers(-4, 16, (5, 3 * 8 + 16)) / 16)
+    costs, slopes = np.zeros(5), np.zeros(states.shape)
+    for half, lane, byte, bit in np.ndindex(odds.shape[1:]):
+        inputs, weights = odds[:, half, lane, byte, bit], gates[lane, byte] + 8 * np.arange(3)
+        level = np.clip(round(inputs @ states[lane, weights]), -120, 120)
+        step = 3 * 8 + abs(level) // 8
+        refined = np.clip(level / 12 + np.sign(level) * states[lane, step], -10, 10)
+        chance = 1 / (1 + math.exp(-refined))
+        costs[lane] -= math.log2(chance)
+        slopes[lane, weights] += 0.005 * (1 - chance) * inputs / 12
+        slopes[lane, step] += 0.01 * (1 - chance) * np.sign(level)
+
+    scratch = np.empty(11 * 32 * 256 * 4, np.float32)
+    found = context_mixing._mix(odds.view("<i4")[..., 0], gates, states, scratch)
+    assert found[0] == pytest.approx(costs, rel=1e-5)
+    assert found[1] == pytest.approx(slopes, abs=1e-4)
+
+
 def test_a_score_does_not_depend_on_the_other_texts(model):
     streams = [text(500 + n, 20 * n).encode() for n in range(80)]
     assert bits(model, *streams)[::9] == pytest.approx([bits(model, s)[0] for s in streams[::9]])
