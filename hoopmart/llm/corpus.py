@@ -22,6 +22,11 @@ from hoopmart.llm.arrays import SLICE_BYTES, Batches, slices
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# An Arrow batch lies twice outside the JVM's heap and once more in Python, while a kernel works on
+# one slice of it at a time. Spark's own limit is 64 MiB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -47,7 +52,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def map_batches(
     rows: DataFrame, kernel: Callable[[Batches], Iterator[Sequence]], columns: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a kernel that yields its columns as arrays of any kind or as lists."""
+    """``mapInArrow`` for a kernel that yields its columns as arrays of any kind or as lists.
+
+    A session that has not chosen a size for Arrow batches is given ``BATCH_BYTES``.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     arrow_schema = to_arrow_schema(schema)
 
