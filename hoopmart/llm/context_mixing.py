@@ -1,6 +1,6 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005).
 
-A text is predicted bit by bit. Several predictors each look up a hash of their context, the last
+A text is predicted bit by bit. Several predictors each look up their own context, the last
 few bytes or the word so far, in counts gathered from the whole training corpus. Their log odds are
 mixed with a set of weights that a gate selects by the place in the word, and an adaptive map
 refines the result. Weights and map go on learning inside each text, after every block of bytes.
@@ -11,21 +11,30 @@ model sees a text as its words, with A-Z lowered, a space between them and a lin
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopmart.llm import arrays
-from hoopmart.llm.corpus import map_batches, map_texts, whole_text
-from hoopmart.workspace import staging
-
-# Each predictor has 2 ** SLOT_BITS slots of 64 bytes. That alone fixes the size of the broadcast.
-SLOT_BITS = 18
+from hoopmart.llm.context_counts import (
+    SCALE,
+    ContextCounts,
+    LogOdds,
+    add_up,
+    count_keys,
+    map_answered,
+    with_answers,
+    with_common,
+)
+from hoopmart.llm.corpus import map_batches, whole_text
+from hoopmart.workspace import materialize, staging
+
+# At most 2 ** SLOT_BITS entries of 16 bytes are broadcast. All others are joined.
+SLOT_BITS = 22
 
 # The predictors see so many bytes each; one more sees the word so far.
 _ORDERS = (3, 5)
@@ -39,87 +48,85 @@ _GATES, _MAP_STEPS = _HISTORY, 16
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.005, 0.01, 0.1
 _MAX_LOG_ODDS = 10.0
 
-# What each bit counts as before it has been seen in a context.
-_PRIOR = 0.08
-
-# Log odds are stored in a byte, in steps of one part in so many.
-_SCALE = 12
-
 # The levels that mixed log odds can take, and the sign with which each step of the map moves each.
-_LEVELS = np.arange(-_MAX_LOG_ODDS * _SCALE, _MAX_LOG_ODDS * _SCALE + 1, dtype=np.float32)
+_LEVELS = np.arange(-_MAX_LOG_ODDS * SCALE, _MAX_LOG_ODDS * SCALE + 1, dtype=np.float32)
 _STEPS = np.abs(_LEVELS) * (_MAP_STEPS - 1) // _LEVELS[-1]
 _STEP_SIGNS = np.equal.outer(np.arange(_MAP_STEPS), _STEPS) * np.sign(_LEVELS)
 
 # One text in so many is set aside to tune the starting state, in so many passes.
 _TUNING_SHARE, _TUNING_PASSES = 32, 3
 
-# The counts are added up in so many shards.
-_SHARDS = 1024
+# The counts get a shard for so many bytes of training text, and texts are scored so many at a time.
+_SHARD_BYTES = _CHUNK_BYTES = 2 * arrays.SLICE_BYTES
+
+# Keys are sorted so many at a time.
+_SORTED_KEYS = 2**23
 
 _END = ord("\n")
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' log odds, and the mixer weights and map with which each text starts."""
+    """The predictors' counts, and the mixer weights and map with which each text starts."""
 
-    log_odds: Broadcast
+    counts: ContextCounts
     state: np.ndarray
 
 
-@dataclass(frozen=True)
-class _CopiedOnArrival:
-    """Unpickles as an array in numpy's own memory, whose huge pages make random reads cheaper."""
-
-    table: np.ndarray
-
-    def __reduce__(self) -> tuple:
-        return np.array, (self.table,)
-
-
 def fit_context_mixing(training: DataFrame, slot_bits: int = SLOT_BITS) -> MixingModel:
     """Count the contexts of all training texts and tune the starting state.
 
     The state is tuned on texts whose counts are added only afterwards; on counted texts it would
     learn to trust the longest context blindly. Without texts, every bit is predicted as even.
+    ``slot_bits`` bounds the broadcast and has no effect on any score.
     """
     spark = training.sparkSession
     texts = training.select(whole_text().alias("text"))
+    (size,) = texts.selectExpr("coalesce(sum(octet_length(text) + 1L), 0)").first()
+    shards = max(-(-size // _SHARD_BYTES), spark.sparkContext.defaultParallelism)
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_TUNING_SHARE)) == 0
-    counts = np.zeros(_PREDICTORS << slot_bits << 4, np.float32)
-    _add_counts(counts, texts.where(~set_aside))
     state = np.repeat(np.float32([1 / _PREDICTORS, 0]), [_PREDICTORS * _GATES, _MAP_STEPS])
     with staging(spark) as stage:
+        counted = stage(add_up(count_keys(texts.where(~set_aside), _training_keys, shards)))
+        draft = with_common(counted, shards, 0)
         tuning = stage(texts.where(set_aside))
-        draft = spark.sparkContext.broadcast(_CopiedOnArrival(_log_odds(counts)))
+        answered = stage(with_answers(stage(_chunks(tuning)), _distinct_keys, draft))
         for _ in range(_TUNING_PASSES):
-            state = _tuned(MixingModel(draft, state), tuning)
-        draft.destroy()
-        _add_counts(counts, tuning)
-    return MixingModel(spark.sparkContext.broadcast(_CopiedOnArrival(_log_odds(counts))), state)
+            state = _tuned(draft, state, answered)
+        draft.common.destroy()
+        counted = add_up(counted.unionByName(count_keys(tuning, _training_keys, shards)))
+        table = materialize(counted, "context-counts")
+    return MixingModel(with_common(table, shards, 1 << slot_bits), state)
 
 
 def code_lengths(texts: DataFrame, model: MixingModel) -> DataFrame:
     """Replace ``text`` by ``n_bytes``, its length as the model sees it, and its ``bits``."""
+    state = model.state
 
-    def measure(batch: pa.Array) -> Sequence:
-        streams = _streams(batch)
-        return pc.binary_length(streams), encode(streams, model.log_odds.value, model.state)[0]
+    def measure(chunk: pa.Buffer, log_odds: LogOdds) -> Sequence:
+        rows = _rows_of(chunk)
+        bits, _ = encode(rows["text"], log_odds, state)
+        return *rows.drop_columns("text").columns, pc.binary_length(rows["text"]), bits
 
-    return map_texts(texts, measure, "n_bytes long, bits double", 4 * arrays.SLICE_BYTES)
+    added = StructType.fromDDL("n_bytes long, bits double")
+    columns = StructType([*texts.drop("text").schema, *added])
+    with staging(texts.sparkSession) as stage:
+        answered = with_answers(stage(_chunks(texts)), _distinct_keys, model.counts)
+        coded = map_answered(answered, _distinct_keys, model.counts, measure, columns)
+        return materialize(coded, "code-lengths")
 
 
 def encode(
-    streams: pa.Array, log_odds: np.ndarray, state: np.ndarray
+    streams: pa.Array, log_odds: LogOdds, state: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each byte string takes, and the state in which it leaves the model."""
     bits, states = np.zeros(len(streams)), np.tile(state, (len(streams), 1))
     # Allocating the largest arrays anew for each block would cost a page fault for each page.
     scratch = np.empty((3 * _PREDICTORS + 2) * _LANES * _BLOCK * 4, np.float32)
     for texts, window, live in _blocks(streams):
-        cells, gates = _cells(window, len(log_odds))
-        packed = log_odds.take(cells, mode="wrap")
-        packed *= live
+        keys, gates = _keys(window)
+        halves = (log_odds(keys) * live).view("<i4").reshape(*keys.shape, 2)
+        packed = np.ascontiguousarray(np.moveaxis(halves, 3, 1))
         cost, slopes = _mix(packed, gates, states[texts], scratch)
         # Beyond the end of a text all odds are even, and each byte has cost just its eight bits.
         bits[texts] += cost - 8 * np.count_nonzero(~live, axis=1)
@@ -153,7 +160,7 @@ def _mix(
     pulls = np.einsum("phn,hn->pn", inputs, error.reshape(2, -1), out=gated)
     pulls = (pulls.reshape(-1, 4) @ np.ones(4, np.float32)).reshape(_PREDICTORS, -1)
     by_gate = [np.bincount(chosen, pull, lanes * _GATES).reshape(lanes, -1) for pull in pulls]
-    return cost, np.hstack([_MIXER_RATE / _SCALE * np.hstack(by_gate), _MAP_RATE * by_step])
+    return cost, np.hstack([_MIXER_RATE / SCALE * np.hstack(by_gate), _MAP_RATE * by_step])
 
 
 def _refine(mixed: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -169,7 +176,7 @@ def _refine(mixed: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, ...
     hits = np.zeros((lanes, len(_LEVELS)), np.float32)
     np.add.at(hits.ravel(), levels.ravel(), np.float32(1))
 
-    refined = (_LEVELS / _SCALE + corrections @ _STEP_SIGNS).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    refined = (_LEVELS / SCALE + corrections @ _STEP_SIGNS).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     surprise = 1 + np.exp(-refined)
     error = 1 - 1 / surprise
     cost = np.sum(hits * np.log2(surprise), axis=1, dtype=np.float64)
@@ -202,98 +209,90 @@ def _blocks(streams: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
             yield texts, window, real[:, _HISTORY:]
 
 
-def _cells(window: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The table cell of both halves of each byte for each predictor, and each byte's gate.
+def _keys(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each byte in its context for each predictor, and each byte's gate.
 
-    A context selects a slot of sixteen cells, one for each value of the half byte.
+    A context's first four bytes are hashed and the others added to that. Contexts that begin alike
+    thus get keys near each other, which compress well.
     """
-    history = np.ndarray((len(window), _BLOCK), "<u8", window, strides=window.strides).copy()
+    shape = len(window), _BLOCK
+    history = np.ndarray(shape, ">u8", window, strides=window.strides).astype(np.uint64)
     places = np.arange(window.shape[1] - 1, dtype=np.int16)
     last_gap = np.maximum.accumulate((window[:, :-1] <= ord(" ")) * places, axis=1)
     gates = np.minimum(places - last_gap, _GATES - 1)[:, _HISTORY - 1 :]
-    current = window[:, _HISTORY:].astype(np.uint32)
-    high, low = current >> 4, current & 15
 
-    size = table_size // _PREDICTORS
-    unused = 37 - size.bit_length()
-    cells = np.empty((_PREDICTORS, 2, *gates.shape), np.uint32)
+    keys = np.empty((_PREDICTORS, *shape), np.uint64)
     for predictor, order in enumerate([*_ORDERS, gates.astype(np.uint64) + 1]):
-        cells[predictor, 0] = ((history >> 64 - 8 * order) + 1) * arrays.GOLDEN >> 32
-    np.multiply(cells[:, 0] + high, np.uint32(arrays.GOLDEN >> 32), out=cells[:, 1])
-    cells >>= unused
-    cells <<= 4
-    cells |= np.stack([high, low])
-    cells |= size * np.arange(_PREDICTORS, dtype=np.uint32).reshape(-1, 1, 1, 1)
-    return cells.astype(np.intp), gates
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, four bytes: the log odds of each bit of its half byte, given those before."""
-    packed = np.zeros((len(counts) // 16, 16, 4), np.int8)
-    slots = counts.reshape(-1, 16)
-    used = np.flatnonzero(slots.any(axis=1))
-    for some in np.array_split(used, len(used) // 2**14 + 1):
-        branches = slots[some]
-        for bit in (3, 2, 1, 0):
-            zeros, ones = branches[:, 0::2], branches[:, 1::2]
-            of_one = np.rint(_SCALE * np.log((ones + _PRIOR) / (zeros + _PRIOR))).clip(-127, 127)
-            both = np.stack([-of_one, of_one], axis=2).reshape(branches.shape)
-            packed[some, :, bit] = both.repeat(8 >> bit, axis=1)
-            branches = zeros + ones
-    return packed.view("<i4").ravel()
-
-
-def _add_counts(counts: np.ndarray, texts: DataFrame) -> None:
-    """Each task counts into a table of its own; the tables are added up shard by shard."""
-    columns = "shard int, counts binary"
-    tables = map_batches(texts, partial(_count, size=len(counts)), columns).repartition("shard")
-    shards = counts.reshape(_SHARDS, -1)
-    added = map_batches(tables, partial(_add_up, size=shards.shape[1]), columns)
-    for shard, packed in added.collect():
-        shards[shard] += _unpacked(packed, shards.shape[1])
-
-
-def _count(batches: arrays.Batches, size: int) -> Iterator[Sequence]:
-    counts = np.zeros(size, np.uint32)
+        context, key = history << 64 - 8 * order, keys[predictor]
+        np.right_shift(context, 32, out=key)
+        key += predictor + 1 << 32
+        key *= arrays.GOLDEN
+        context <<= 32
+        context >>= 24
+        key += context
+    keys &= ~np.uint64(255)
+    keys |= window[:, _HISTORY:].astype(np.uint64)
+    return keys, gates
+
+
+def _all_keys(streams: pa.Array) -> Iterator[np.ndarray]:
+    """The keys of all bytes, in portions that each overwrite the one before."""
+    portion, filled = np.empty(_SORTED_KEYS + _PREDICTORS * _LANES * _BLOCK, np.uint64), 0
+    for _, window, live in _blocks(streams):
+        keys = _keys(window)[0].reshape(_PREDICTORS, -1)
+        keys = keys if live.all() else keys.compress(live.ravel(), axis=1)
+        portion[filled : filled + keys.size] = keys.ravel()
+        if (filled := filled + keys.size) >= _SORTED_KEYS:
+            yield portion[:filled]
+            filled = 0
+    yield portion[:filled]
+
+
+def _training_keys(batches: arrays.Batches) -> Iterator[np.ndarray]:
     for batch in arrays.slices(batches, 4 * arrays.SLICE_BYTES):
-        for _, window, live in _blocks(_streams(batch["text"])):
-            cells, _ = _cells(window, size)
-            seen = np.broadcast_to(live.astype(np.uint32), cells.shape)
-            np.add.at(counts, cells.ravel(), seen.ravel())
-    shards = counts.reshape(_SHARDS, -1)
-    used = np.flatnonzero(shards.any(axis=1))
-    yield used, [_packed(shards[shard]) for shard in used]
+        yield from _all_keys(_streams(batch["text"]))
+
+
+def _distinct_keys(chunk: pa.Buffer) -> np.ndarray:
+    portions = map(arrays.sorted_set, _all_keys(_rows_of(chunk)["text"]))
+    return arrays.sorted_set(np.concatenate(list(portions)))
 
 
-def _add_up(batches: arrays.Batches, size: int) -> Iterator[Sequence]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"]):
-            sums[shard] = sums.get(shard, np.float64(0)) + _unpacked(packed.as_buffer(), size)
-    yield list(sums), [_packed(counts) for counts in sums.values()]
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Numbered, compressed batches of the rows, with each text as the model sees it."""
 
+    def pack(batches: arrays.Batches) -> Iterator[Sequence]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in arrays.slices(batches, _CHUNK_BYTES):
+            rows = batch.drop_columns("text").append_column("text", _streams(batch["text"]))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                writer.write_batch(rows)
+            yield [[sink.getvalue().to_pybytes()]]
 
-def _packed(counts: np.ndarray) -> bytes:
-    return pa.compress(counts.astype(np.float32), "zstd", asbytes=True)
+    chunks = map_batches(texts, pack, "data binary")
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _unpacked(packed: bytes | pa.Buffer, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.float32)
+def _rows_of(chunk: pa.Buffer) -> pa.RecordBatch:
+    # The copy is aligned in memory, as a value inside a column need not be.
+    return pa.ipc.open_stream(chunk.to_pybytes()).read_next_batch()
 
 
-def _tuned(model: MixingModel, texts: DataFrame) -> np.ndarray:
+def _tuned(counts: ContextCounts, state: np.ndarray, answered: DataFrame) -> np.ndarray:
     """The mean, weighted by length, of the states in which the texts leave the model."""
 
-    def final_states(batch: pa.Array) -> Sequence:
-        streams = _streams(batch)
-        _, states = encode(streams, model.log_odds.value, model.state)
+    def final_states(chunk: pa.Buffer, log_odds: LogOdds) -> Sequence:
+        streams = _rows_of(chunk)["text"]
+        _, states = encode(streams, log_odds, state)
         return pc.binary_length(streams), list(states)
 
+    columns = "n_bytes double, state array<float>"
     means = (
-        map_texts(texts, final_states, "n_bytes double, state array<float>")
+        map_answered(answered, _distinct_keys, counts, final_states, columns)
         .select("n_bytes", F.posexplode("state"))
         .groupBy("pos")
         .agg(F.expr("round(sum(col * n_bytes) / sum(n_bytes), 4)"))
         .collect()
     )
-    return np.float32([mean for _, mean in sorted(means)]) if means else model.state
+    return np.float32([mean for _, mean in sorted(means)]) if means else state

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmart.llm import context_mixing, jobs
-from hoopmart.llm.context_mixing import MixingModel, encode, fit_context_mixing
+from hoopmart.llm.context_counts import entries_of, log_odds
+from hoopmart.llm.context_mixing import MixingModel, code_lengths, encode, fit_context_mixing
 from hoopmart.llm.language_model import score_documents
 from tests.llm.corpora import ODD, documents, in_order, text, words_of
 from tests.support.compare import rows_of
@@ -22,7 +24,25 @@ def model(spark) -> MixingModel:
 
 
 def bits(model: MixingModel, *streams: bytes) -> np.ndarray:
-    return encode(pa.array(streams), model.log_odds.value, model.state)[0]
+    entries = entries_of(row.data for row in model.counts.table.collect())
+    return encode(pa.array(streams), partial(log_odds, entries), model.state)[0]
+
+
+def test_an_unseen_context_borrows_no_counts_from_others(model):
+    # No training text has a digit, so after the first one every context is new.
+    digits = "".join(random.Random(1).choices("0123456789", k=200)).encode()
+    first, whole = bits(model, digits[:1], digits)
+    assert whole - first == pytest.approx(8 * 199, abs=0.01)
+
+
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, model):
+    rows = [*TRAINING[:20], *((n, text(n, 300)) for n in range(900, 920))]
+    expected = bits(model, *(f"{body}\n".encode() for _, body in rows))
+    for slot_bits in (6, 22):
+        other = fit_context_mixing(documents(spark, TRAINING), slot_bits)
+        assert 0 < len(other.counts.common.value[0]) <= 2**slot_bits
+        coded = code_lengths(documents(spark, rows).select("doc_id", "text"), other)
+        assert [cost for _, cost in rows_of(coded, "doc_id", "bits")] == pytest.approx(expected)
 
 
 def test_the_baseline_is_exact_with_common_and_rare_words(spark):
@@ -79,7 +99,8 @@ def test_a_score_does_not_depend_on_the_other_texts(model):
 
 
 def test_the_model_adapts_within_a_text(model):
-    noise = random.Random(1).randbytes(256)
+    # Made-up noise after a known word. In unknown contexts there is no prediction to correct.
+    noise = b"".join(b"the" + bytes([byte]) for byte in random.Random(1).randbytes(64))
     first, last_but_one, last = bits(model, noise, noise * 19, noise * 20)
     assert last - last_but_one < 0.95 * first
 
