@@ -37,7 +37,7 @@ from hoopmart.workspace import materialize, staging
 SLOT_BITS = 22
 
 # The predictors see so many bytes each; one more sees the word so far.
-_ORDERS = (3, 5)
+_ORDERS = (3, 4, 8)
 _PREDICTORS = len(_ORDERS) + 1
 _HISTORY = 8
 

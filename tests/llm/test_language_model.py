@@ -45,6 +45,13 @@ def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, model
         assert [cost for _, cost in rows_of(coded, "doc_id", "bits")] == pytest.approx(expected)
 
 
+def test_the_eighth_byte_back_informs_a_prediction(spark):
+    rows = enumerate(["a 1 2 3 x", "b 1 2 3 y"] * 20)
+    fitted = fit_context_mixing(documents(spark, rows))
+    seen, crossed = bits(fitted, b"a 1 2 3 x", b"a 1 2 3 y")
+    assert seen + 1 < crossed
+
+
 def test_the_baseline_is_exact_with_common_and_rare_words(spark):
     training = [*TRAINING, *ODD[:8], ODD[13]]
     counts = Counter(token for _, body in training for token in [*words_of(body), None])
@@ -72,22 +79,22 @@ def test_the_next_bytes_probabilities_add_up_to_one(model, length):
 
 def test_a_block_is_mixed_as_it_would_be_bit_by_bit():
     rng = np.random.default_rng(1)
-    odds = rng.integers(-127, 128, (3, 2, 5, 256, 4), np.int8)
+    odds = rng.integers(-127, 128, (4, 2, 5, 256, 4), np.int8)
     gates = rng.integers(0, 8, (5, 256))
     # Sixteenths keep the weighted sums exact, so that both ways round them alike.
-    states = np.float32(rng.integers(-4, 16, (5, 3 * 8 + 16)) / 16)
+    states = np.float32(rng.integers(-4, 16, (5, 4 * 8 + 16)) / 16)
     costs, slopes = np.zeros(5), np.zeros(states.shape)
     for half, lane, byte, bit in np.ndindex(odds.shape[1:]):
-        inputs, weights = odds[:, half, lane, byte, bit], gates[lane, byte] + 8 * np.arange(3)
+        inputs, weights = odds[:, half, lane, byte, bit], gates[lane, byte] + 8 * np.arange(4)
         level = np.clip(round(inputs @ states[lane, weights]), -120, 120)
-        step = 3 * 8 + abs(level) // 8
+        step = 4 * 8 + abs(level) // 8
         refined = np.clip(level / 12 + np.sign(level) * states[lane, step], -10, 10)
         chance = 1 / (1 + math.exp(-refined))
         costs[lane] -= math.log2(chance)
         slopes[lane, weights] += 0.005 * (1 - chance) * inputs / 12
         slopes[lane, step] += 0.01 * (1 - chance) * np.sign(level)
 
-    scratch = np.empty(11 * 32 * 256 * 4, np.float32)
+    scratch = np.empty(14 * 32 * 256 * 4, np.float32)
     found = context_mixing._mix(odds.view("<i4")[..., 0], gates, states, scratch)
     assert found[0] == pytest.approx(costs, rel=1e-5)
     assert found[1] == pytest.approx(slopes, abs=1e-4)
