@@ -8,11 +8,15 @@ A passage that is pasted into the middle of a paragraph, or broken into other li
 paragraphs similar. Excerpts therefore take part beside the paragraphs. They start at places that
 only the nearby words decide (winnowing: Schleimer, Wilkerson and Aiken, SIGMOD 2003), so all
 copies of a passage hold the same ones. An excerpt is too short to be similar without being equal,
-and needs no bands. Equal paragraphs and excerpts are known by a 64-bit digest.
+and needs no bands. Equal paragraphs and excerpts are known by a 64-bit digest. A text too short for
+excerpts takes part whole.
+
+The outermost excerpts of a passage need not reach its ends. Where a cut ends, the excerpts near it
+are therefore shifted outwards word by word, in all their copies, and matched again.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,25 +27,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmart.llm import arrays
-from hoopmart.llm.corpus import keyed_texts, map_texts
+from hoopmart.llm.corpus import keyed_texts, map_batches, map_texts
 from hoopmart.llm.heavy_hitters import with_winners
 from hoopmart.llm.overlap import components_of, link_sets
-from hoopmart.operators.joins import known_in, lookup, sized
+from hoopmart.operators.joins import known_in, lookup, sized, stack
 from hoopmart.workspace import Store, staging
 
+_UNIT = "start int, stop int, word int, words int, digest long"
 _UNITS = (
-    "paragraphs array<struct<start int, stop int, digest long, bands array<long>>>, "
-    "excerpts array<struct<start int, stop int, digest long>>"
+    f"paragraphs array<struct<{_UNIT}, bands array<long>>>, "
+    f"excerpts array<struct<{_UNIT}>>, short_texts array<struct<{_UNIT}>>"
 )
 
+_LOSES = "place.key <> winner.key OR place.start >= winner.stop"
+
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as repeated.
 
-    Every passage of more than ``passage_words`` that occurs twice is found, and nothing of half
-    that length or less. Paragraphs at the threshold of ``percent`` collide with probability
-    ``recall``, more similar ones more surely.
+    Every passage of more than ``passage_words`` that occurs twice is found from end to end, and
+    of half that length or less only whole texts. Paragraphs at the threshold of ``percent`` collide
+    with probability ``recall``, more similar ones more surely.
     """
 
     passage_words: int = 50
@@ -75,27 +82,31 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     that occur elsewhere too; ``class_id``, the smallest id that keeps one of those, or else its
     own; ``removed_bytes``; and ``removed_spans``, as UTF-8 offsets into the old text.
 
-    Case of A-Z and the kind of white space are ignored. A few words at either end of an embedded
-    passage may remain. Repeats of a row are one document and get one and the same result.
+    Case of A-Z and the kind of white space are ignored. A copy of a whole text goes, however short
+    it is. Repeats of a row are one document and get one and the same result.
     A null text comes back empty, a null id is last in the order, other columns are ignored, and no
     rows give none.
     """
     texts = keyed_texts(docs)
     with staging(docs.sparkSession) as stage:
         units = stage(map_texts(texts, partial(_units, matching=matching), _UNITS))
-        place = F.struct("key", "start", "stop")
-        paragraphs, excerpts = (
-            units.selectExpr("key", f"inline({kind})").withColumn("place", place)
-            for kind in ("paragraphs", "excerpts")
-        )
+        paragraphs, excerpts, short_texts = (_placed(units, kind) for kind in units.columns[1:])
         similar = _similar_paragraphs(stage, texts, paragraphs, matching)
-        clustered = lookup(paragraphs.select("digest", "place"), similar, ["digest"], optional=True)
-        clustered = stage(clustered.selectExpr("coalesce(component, digest) AS digest", "place"))
-        everything = clustered.unionByName(excerpts.select("digest", "place"))
-        cuts = sized(_cuts(with_winners(stage, everything, "digest", "place")), "cuts")
+        clustered = lookup(paragraphs.drop("bands"), similar, ["digest"], optional=True)
+        clustered = clustered.withColumn("digest", F.coalesce("component", "digest"))
+        everything = stack([stage(clustered.drop("component")), excerpts, short_texts])
+        repeated = stage(with_winners(stage, everything, "digest", "place").where("group_size > 1"))
+        shifted = _shifted_excerpts(stage, texts, repeated, matching)
+        cuts = sized(_cuts(repeated, with_winners(stage, shifted, "digest", "place")), "cuts")
     return _apply_cuts(lookup(texts, cuts, ["key"], optional=True))
 
 
+def _placed(units: DataFrame, kind: str) -> DataFrame:
+    place = "key", "start", "stop"
+    rows = units.selectExpr("key", f"inline({kind})")
+    return rows.withColumn("place", F.struct(*place)).drop(*place)
+
+
 def _similar_paragraphs(
     stage: Store, texts: DataFrame, paragraphs: DataFrame, matching: Matching
 ) -> DataFrame:
@@ -119,13 +130,46 @@ def _similar_paragraphs(
     return components_of(links).toDF("digest", "component")
 
 
-def _cuts(units: DataFrame) -> DataFrame:
+def _shifted_excerpts(
+    stage: Store, texts: DataFrame, repeated: DataFrame, matching: Matching
+) -> DataFrame:
+    """The excerpts that overlap a lost one and stick out of its cut, at each of its copies."""
+    length = matching.unit_words
+    along, cut = Window.partitionBy("key").orderBy("word"), Window.partitionBy("key", "cut")
+    lost = repeated.where(_LOSES).selectExpr("place.key", "digest", "word", "word + words AS past")
+    reached = F.max("past").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    before, after = F.col("word") - F.min("word").over(cut), F.max("past").over(cut) - F.col("past")
+    margins = (
+        lost.withColumn("opens", F.col("word") > reached)
+        .withColumn("cut", F.count_if("opens").over(along))
+        .withColumns({"before": F.when(before < F.col("word"), before + 1), "after": after + 1})
+        .where(f"past - word = {length} AND least(before, after) < {length}")
+        .groupBy("digest")
+        .agg(F.min("before").alias("before"), F.min("after").alias("after"))
+    )
+    shifts = lookup(repeated.select("digest", "place.key", "word"), margins, ["digest"]).selectExpr(
+        "key",
+        f"""inline(array(struct(word - {length - 1} AS low, word - before AS high),
+            struct(word + after AS low, word + {length - 1} AS high)))""",
+    )
+    listed = F.collect_set(F.struct("low", "high")).alias("shifts")
+    wanted = sized(shifts.where("low <= high").groupBy("key").agg(listed), "shifts")
+    fetched = lookup(texts, wanted, ["key"])
+    columns = f"key {dict(texts.dtypes)['key']}, excerpts array<struct<{_UNIT}>>"
+    shifted = stage(map_batches(fetched, partial(_shifted, matching=matching), columns))
+    return _placed(shifted, "excerpts").select("digest", "place")
+
+
+def _cuts(units: DataFrame, shifted: DataFrame) -> DataFrame:
     """For each document with a repeat, the sorted ``starts`` and ``stops`` of what it loses."""
-    losers = units.where("place.key <> winner.key OR place.start >= winner.stop")
-    repeats = losers.selectExpr(
-        "winner.key.doc_id AS keeper",
+    keeper = "winner.key.doc_id AS keeper"
+    sides = units.where(_LOSES).selectExpr(
+        keeper,
         "inline(array(struct(place, true AS lost), struct(winner AS place, false AS lost)))",
-    ).select("place.*", "keeper", "lost")
+        "true AS counted",
+    )
+    ends = shifted.where(_LOSES).selectExpr(keeper, "place", "true AS lost")
+    repeats = stack([sides, ends]).select("place.*", "keeper", "lost", "counted")
     along = Window.partitionBy("key").orderBy("start", "stop")
     lost_stop = F.when(F.col("lost"), F.col("stop"))
     reached = F.max(lost_stop).over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -135,7 +179,7 @@ def _cuts(units: DataFrame) -> DataFrame:
         .withColumn("opens", F.expr("lost AND start > coalesce(reached, -2) + 1"))
         .groupBy("key")
         .agg(
-            F.count("*").alias("n_repeats"),
+            F.count("counted").alias("n_repeats"),
             F.min("keeper").alias("keeper"),
             F.expr("sort_array(collect_list(start) FILTER (WHERE opens)) AS starts"),
             F.expr("sort_array(collect_list(reached) FILTER (WHERE opens)) AS stops"),
@@ -169,23 +213,60 @@ def _between(start: str, stop: str) -> str:
     return f"string(substring(data, {start} + 1, {stop} - {start}))"
 
 
-def _units(texts: pa.Array, matching: Matching) -> Sequence:
-    """The paragraphs and the excerpts of each text."""
-    words = arrays.Words(pc.ascii_lower(texts))
-    shingles = arrays.shingle_hashes(words.hashes(), matching.shingle_words)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
-
-    def listed(firsts: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.ListArray:
-        origins = words.text_borders[arrays.owners(words.borders, firsts)]
+class _Shingled:
+    """The words and shingles of some texts, from which units are cut."""
+
+    def __init__(self, texts: pa.Array, shingle_words: int) -> None:
+        self.words = arrays.Words(pc.ascii_lower(texts))
+        self._hashes, self._shingle_words = self.words.hashes(), shingle_words
+        self.shingles = arrays.shingle_hashes(self._hashes, shingle_words)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.shingles)])
+
+    def runs(self, firsts: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.ListArray:
+        """Sorted runs of words, none shorter than a shingle, listed by text."""
+        digests = self._sums[ends - self._shingle_words + 1] - self._sums[firsts]
+        return self._listed(firsts, ends, digest=digests.view(np.int64), **more)
+
+    def whole_texts(self, most_words: int) -> pa.ListArray:
+        """One unit for each text that has words, but no more than so many."""
+        short = (self.words.counts > 0) & (self.words.counts <= most_words)
+        firsts, counts = self.words.borders[:-1][short], self.words.counts[short]
+        places = arrays.scrambled(arrays.ranges(0, counts).view(np.uint64))
+        placed = arrays.scrambled(self._hashes[arrays.ranges(firsts, counts)] ^ places)
+        digests = np.add.reduceat(placed, arrays.borders_of(counts)[:-1])
+        return self._listed(firsts, firsts + counts, digest=digests.view(np.int64))
+
+    def _listed(self, firsts: np.ndarray, ends: np.ndarray, **more: Sequence) -> pa.ListArray:
+        words = self.words
+        texts = arrays.owners(words.borders, firsts)
         fields = {
-            "start": words.starts[firsts] - origins,
-            "stop": words.ends[ends - 1] - origins,
-            "digest": (sums[ends - matching.shingle_words + 1] - sums[firsts]).view(np.int64),
+            "start": words.starts[firsts] - words.text_borders[texts],
+            "stop": words.ends[ends - 1] - words.text_borders[texts],
+            "word": firsts - words.borders[texts],
+            "words": ends - firsts,
             **more,
         }
         structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return arrays.cut_lists(structs, np.searchsorted(firsts, words.borders))
 
+
+def _shifted(batches: arrays.Batches, matching: Matching) -> Iterator[Sequence]:
+    """Each text's excerpts that start from word ``low`` to word ``high`` of any of its shifts."""
+    for batch in arrays.slices(batches):
+        shingled = _Shingled(batch["text"], matching.shingle_words)
+        words, length = shingled.words, matching.unit_words
+        texts = np.arange(len(batch)).repeat(batch["shifts"].value_lengths().to_numpy())
+        low, high = (field.to_numpy() for field in batch["shifts"].flatten().flatten())
+        low, high = np.maximum(low, 0), np.minimum(high, words.counts[texts] - length)
+        firsts = arrays.ranges(words.borders[texts] + low, np.maximum(high - low + 1, 0))
+        firsts = arrays.sorted_set(firsts)
+        yield batch["key"], shingled.runs(firsts, firsts + length)
+
+
+def _units(texts: pa.Array, matching: Matching) -> Sequence:
+    """The paragraphs and the excerpts of each text, and the text itself if it is short."""
+    shingled = _Shingled(texts, matching.shingle_words)
+    words, shingles = shingled.words, shingled.shingles
     line_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     lines = arrays.sorted_set(np.concatenate([line_breaks, words.borders]))
     long = np.diff(lines) >= matching.unit_words
@@ -193,7 +274,11 @@ def _units(texts: pa.Array, matching: Matching) -> Sequence:
     counts = ends - firsts - matching.shingle_words + 1
     bands = _band_keys(shingles[arrays.ranges(firsts, counts)], counts, *matching.banding())
     anchors = _anchors(shingles, words, matching.unit_words)
-    return listed(firsts, ends, bands=bands), listed(anchors, anchors + matching.unit_words)
+    return (
+        shingled.runs(firsts, ends, bands=bands),
+        shingled.runs(anchors, anchors + matching.unit_words),
+        shingled.whole_texts(2 * (matching.unit_words - 1)),
+    )
 
 
 def _band_keys(shingles: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> pa.ListArray:

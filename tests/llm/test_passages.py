@@ -25,6 +25,14 @@ CORPUS = {
     106: f"{text(17, 40)}\nbetween\n{text(17, 40)}",
     107: text(18, 90),
     108: "\n".join(" ".join(prose(18, 90)[i : i + 9]) for i in range(0, 90, 9)),
+    110: "Two words",
+    111: "two  WORDS",
+    112: "words two",
+    113: f"{text(70, 20)}\n{text(71, 20)}",
+    114: f"{text(70, 20)}\n{text(71, 20)}",
+    115: f"{text(75, 40)} first {text(72, 80)} first",
+    116: f"{text(76, 40)} second {text(73, 4)} {text(72, 80)} {text(74, 4)} second",
+    117: f"{text(77, 40)} third {text(73, 4)} {text(72, 80)} {text(74, 4)} third",
     **{1_000 * host + p: embedded(p, 51, host) for p in PASSAGES for host in (1, 2)},
     **{5_000 + n: " ".join(edited(prose(19, 150), 1, n)) for n in range(600)},
 }
@@ -69,6 +77,24 @@ def test_every_embedded_passage_of_51_words_is_found(cleaned):
         assert second.text.encode() == data[:start] + data[end:]
 
 
+def test_a_passage_goes_from_end_to_end(cleaned):
+    assert cleaned[108].text == ""
+    for passage in PASSAGES:
+        ((start, end),) = cleaned[2_000 + passage].removed_spans
+        assert text(passage, 51) in CORPUS[2_000 + passage].encode()[start:end].decode()
+
+
+def test_a_passage_goes_as_far_as_any_earlier_copy_shares_it(cleaned):
+    assert cleaned[115].text == CORPUS[115]
+    assert cleaned[116].text == f"{text(76, 40)} second {text(73, 4)}  {text(74, 4)} second"
+    assert cleaned[117].text == f"{text(77, 40)} third  third"
+
+
+def test_copies_of_short_texts_go(cleaned):
+    assert all(cleaned[n].text == CORPUS[n] for n in (110, 112, 113))
+    assert [(cleaned[n].text, cleaned[n].class_id) for n in (111, 114)] == [("", 110), ("", 113)]
+
+
 def test_one_of_many_near_copies_stays(cleaned):
     assert [n for n in range(5_000, 5_600) if cleaned[n].text] == [5_000]
 
