@@ -4,29 +4,35 @@ Each source is shuffled and cut into blocks of equal size. Block j, from 0, of a
 is released at slot floor(j / w) and due at ceil((j + 1) / w), and every slot goes to the released
 block that is due first. In every prefix of the mix, each source is less than a block off its share.
 
-Weights are rounded to whole slots of a cycle, after which the schedule repeats. So one cycle is
-worked out, whatever the size of the corpus, and each document finds its slot by arithmetic.
+The slots are cut into cycles, which tasks work out side by side. The blocks that still wait when a
+cycle begins follow from the weights, so the result is that of one pass over all slots.
 """
 
 import heapq
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.llm.corpus import document_key, whole_text
+from hoopmart.llm.arrays import Batches
+from hoopmart.llm.corpus import document_key, map_batches, whole_text
 from hoopmart.operators.sequences import accumulate
 from hoopmart.workspace import staging
 
 BLOCK_CHARS = 8192
 
-# The slots of a cycle, and one more at most for each source. More sources than this are an error.
+# The slots that a task schedules at a time. More sources than this are an error.
 CYCLE_SLOTS = 2**14
 
 Weights = Mapping[str | None, float]
 
+# A block's release, deadline, stream and turn.
+Block = tuple[int, int, int, int]
+
 _SLOT_COLUMNS = "stream int, turn long, release long, deadline long, slot long"
 
 
@@ -75,19 +81,17 @@ def mix_documents(
     return mixed.orderBy("slot", "position").select("row.*")
 
 
-def pfair_cycle(shares: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
-    """For each slot of a cycle: the stream that gets it, its turn, its release and its deadline."""
-    length = sum(shares)
-    pending = sorted(
-        (
-            (turn * length // share, -(-(turn + 1) * length // share), stream, turn)
-            for stream, share in enumerate(shares)
-            for turn in range(share)
-        ),
-        reverse=True,
-    )
+def pfair_cycle(
+    shares: Sequence[int], slots: range | None = None, waiting: Sequence[Block] = ()
+) -> Iterator[tuple[int, int, int, int]]:
+    """For each slot: the stream that gets it, its turn, its release and its deadline.
+
+    To schedule only some ``slots``, pass the blocks that are ``waiting`` at the first of them.
+    """
+    slots = range(sum(shares)) if slots is None else slots
+    pending = sorted([*waiting, *_released(shares, slots)], reverse=True)
     released: list[tuple[int, int, int, int]] = []
-    for slot in range(length):
+    for slot in slots:
         while pending and pending[-1][0] <= slot:
             release, deadline, stream, turn = pending.pop()
             heapq.heappush(released, (deadline, stream, turn, release))
@@ -95,6 +99,80 @@ def pfair_cycle(shares: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
         yield stream, turn, release, deadline
 
 
+def _block(stream: int, turn: int, share: int, length: int) -> Block:
+    return turn * length // share, -(-(turn + 1) * length // share), stream, turn
+
+
+def _turns_before(shares: Sequence[int], slot: int) -> list[int]:
+    """How many blocks each stream has released before a slot."""
+    length = max(sum(shares), 1)
+    return [-(-slot * share // length) for share in shares]
+
+
+def _released(shares: Sequence[int], slots: range) -> Iterator[Block]:
+    length = sum(shares)
+    spans = map(range, _turns_before(shares, slots.start), _turns_before(shares, slots.stop))
+    for stream, turns in enumerate(spans):
+        yield from (_block(stream, turn, shares[stream], length) for turn in turns)
+
+
+def _backlogs(shares: Sequence[int], slots: range) -> np.ndarray:
+    """How many blocks wait after each slot. No slot is idle, so the order does not matter."""
+    releases = np.int64([block[0] - slots.start for block in _released(shares, slots)])
+    at_first = sum(_turns_before(shares, slots.start)) - slots.start
+    return at_first + np.cumsum(np.bincount(releases, minlength=len(slots)) - 1)
+
+
+def _waiting(shares: Sequence[int], size: int, lows: np.ndarray) -> list[Block]:
+    """The blocks that wait after cycles of ``size`` slots, whose least backlogs are ``lows``.
+
+    Only a stream's latest block can wait. Of those released up to any slot, no more remain than
+    the least backlog since, and they are the ones that are due last.
+    """
+
+    @lru_cache(1)
+    def least_from(cycle: int) -> np.ndarray:
+        backlogs = _backlogs(shares, range(cycle * size, (cycle + 1) * size))
+        return np.minimum.accumulate(backlogs[::-1])[::-1]
+
+    length, turns = sum(shares), _turns_before(shares, len(lows) * size)
+    latest = (_block(stream, n - 1, shares[stream], length) for stream, n in enumerate(turns) if n)
+    least_since = np.minimum.accumulate(np.append(lows, len(shares))[::-1])[::-1]
+    left: list[tuple[int, int, int, int]] = []
+    for release, deadline, stream, turn in sorted(latest):
+        cycle, slot = divmod(release, size)
+        room = least_since[cycle + 1]
+        if lows[cycle] < room:
+            room = min(room, least_from(cycle)[slot])
+        heapq.heappush(left, (deadline, stream, turn, release))
+        while len(left) > room:
+            heapq.heappop(left)
+    return [(release, deadline, stream, turn) for deadline, stream, turn, release in left]
+
+
+def _slots(spark: SparkSession, shares: Sequence[int], size: int) -> DataFrame:
+    """Every block with its slot. Only one number for each cycle of ``size`` slots is collected."""
+    length = sum(shares)
+    cycles = spark.range(0, length, size)
+
+    def spans(batches: Batches) -> Iterator[range]:
+        for batch in batches:
+            yield from (range(n, min(n + size, length)) for n in batch["id"].to_pylist())
+
+    def least_backlogs(batches: Batches) -> Iterator[Sequence]:
+        for slots in spans(batches):
+            yield [slots.start], [_backlogs(shares, slots).min()]
+
+    def schedule(batches: Batches) -> Iterator[Sequence]:
+        for slots in spans(batches):
+            waiting = _waiting(shares, size, lows[: slots.start // size])
+            yield *map(list, zip(*pfair_cycle(shares, slots, waiting))), list(slots)
+
+    lows = map_batches(cycles, least_backlogs, "slot long, low long").toArrow()
+    lows = lows.sort_by("slot")["low"].to_numpy()
+    return map_batches(cycles, schedule, _SLOT_COLUMNS)
+
+
 def _key() -> Column:
     return F.struct(document_key().alias("doc"), F.col("source").cast("string").alias("source"))
 
@@ -112,7 +190,7 @@ def _schedule(
         rows = stage(docs.select(_key().alias("key"), size))
         sizes = _source_sizes(rows)
         targets = weights(sizes) if callable(weights) else weights
-        shares, cycles = _shares(sizes, targets, epochs, block_chars)
+        shares = _shares(sizes, targets, epochs, block_chars)
         streams = list(zip(sizes, range(len(sizes)), shares))
         streams = _small_table(spark, streams, "source string, stream int, share long")
         rows = rows.join(streams, F.col("key.source").eqNullSafe(F.col("source")))
@@ -121,18 +199,18 @@ def _schedule(
 
     length = max(sum(shares), 1)
     totals = _small_table(spark, list(enumerate(sizes.values())), "stream int, total long")
-    cycle = [(*entry, slot) for slot, entry in enumerate(pfair_cycle(shares))]
-    repeats = f"greatest((share * {cycles * block_chars}L - (`end` - size) - 1) DIV total, 0)"
+    # Spark would judge the slots by the number of cycles, and broadcast them at any size.
+    slots = _slots(spark, shares, CYCLE_SLOTS).hint("merge")
+    repeats = f"greatest((share * {block_chars}L - (`end` - size) - 1) DIV total, 0)"
     uses = (
         placed.join(totals, "stream")
         .selectExpr("*", f"explode(sequence(0, least({repeats}, {epochs - 1}))) AS epoch")
         .withColumn("position", F.expr("epoch * total + `end` - size"))
         .withColumn("block", F.expr(f"position DIV {block_chars}"))
-        .withColumn("selected", F.expr(f"block < share * {cycles}"))
-        .withColumn("turn", F.expr("IF(selected, block % share, NULL)"))
-        .join(_small_table(spark, cycle, _SLOT_COLUMNS), ["stream", "turn"], "left")
+        .withColumn("selected", F.expr("block < share"))
+        .withColumn("turn", F.col("block"))
+        .join(slots, ["stream", "turn"], "left")
     )
-    elapsed = f"block DIV nullif(share, 0) * {length}"
     return uses.selectExpr(
         "key",
         "key.doc.doc_id",
@@ -143,7 +221,9 @@ def _schedule(
         "epoch",
         "position",
         "block",
-        *(f"{elapsed} + {time} AS {time}" for time in ("release", "deadline", "slot")),
+        "release",
+        "deadline",
+        "slot",
     )
 
 
@@ -154,20 +234,13 @@ def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     return dict(sizes)
 
 
-def _shares(
-    sizes: Weights, weights: Weights, epochs: int, block_chars: int
-) -> tuple[list[int], int]:
-    """Each source's slots in a cycle, and the number of cycles.
-
-    Shares are rounded up, so a source that is used whole may end a little before the mix does.
-    """
+def _shares(sizes: Weights, weights: Weights, epochs: int, block_chars: int) -> list[int]:
+    """Each source's blocks in the whole mix. The last of them may not be full."""
     if epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("a mix needs an epoch at least, and finite weights that are not negative")
     used = {name: weights[name] for name in sizes if weights.get(name)}
     scale = min((epochs * sizes[name] / weight for name, weight in used.items()), default=0)
-    blocks = [-(-round(scale * used.get(name, 0)) // block_chars) for name in sizes]
-    cycles = max(-(-sum(blocks) // CYCLE_SLOTS), 1)
-    return [-(-count // cycles) for count in blocks], cycles
+    return [-(-round(scale * used.get(name, 0)) // block_chars) for name in sizes]
 
 
 def _small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -40,6 +41,28 @@ def test_the_mix_follows_the_weights_until_a_source_is_used_up(spark, monkeypatc
     assert all(row.release <= row.slot < row.deadline for row in mix)
 
 
+def test_rounding_does_not_add_up_over_cycles(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CYCLE_SLOTS", 7)
+    weights = {"web": 100, "books": 37, None: 3}
+    plan = schedule_mix(documents(spark, EVEN), weights, block_chars=10).where("selected").collect()
+    mix = sorted(plan, key=lambda row: row.slot)
+    assert Counter(row.source for row in mix) == weights
+    assert [row.slot for row in mix] == list(range(140))
+    assert largest_lag([row.source for row in mix], weights) < 1
+
+
+@given(st.lists(st.integers(0, 3) | st.integers(0, 90), max_size=25), st.integers(1, 30))
+def test_cycles_scheduled_apart_equal_one_pass(shares, size):
+    cycles = [range(sum(shares))[first : first + size] for first in range(0, sum(shares), size)]
+    lows = np.int64([mixing._backlogs(shares, slots).min() for slots in cycles])
+    apart = [
+        entry
+        for number, slots in enumerate(cycles)
+        for entry in pfair_cycle(shares, slots, mixing._waiting(shares, size, lows[:number]))
+    ]
+    assert apart == list(pfair_cycle(shares))
+
+
 def test_epochs_repeat_a_scarce_source_and_an_unnamed_one_is_left_out(spark):
     weights = {"web": 2, "books": 1, "absent": 9}
     mixed = mix_documents(documents(spark, EVEN), weights, epochs=3, block_chars=10).collect()
