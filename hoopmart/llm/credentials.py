@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hoopmart.llm.corpus import whole_text
 from hoopmart.workspace import materialize
 
-# How many characters apart two parts of one credential may start.
+# How many characters may lie between the end of one part of a credential and the start of another.
 REACH = 300
 
 SECRET, IDENTIFIER, ENDPOINT, BORDER = "secret", "identifier", "endpoint", "border"
@@ -146,22 +146,21 @@ def _candidates(scanned: DataFrame) -> DataFrame:
 def _with_links(candidates: DataFrame, reach: int) -> DataFrame:
     """Mark the candidates that have a complementary part within ``reach``.
 
-    The interval join is an equi-join on cells as wide as the reach. A part is offered to its own
-    cell and both neighbours, and a cell keeps only the nearest offer from either side, so a text
-    full of credentials costs no more than their number.
+    The interval join is an equi-join on cells as wide as the reach. A part lies in all cells from
+    its start to the reach beyond its end, and a cell keeps only the nearest offer from either side,
+    so a text full of credentials costs no more than their length.
     """
-    parts = candidates.withColumns(
-        {"is_secret": F.col("role") == SECRET, "cell": F.expr(f"start DIV {reach}")}
-    )
+    cells = F.expr(f"explode(sequence(start DIV {reach}, `end` DIV {reach} + 1))")
+    parts = candidates.withColumn("is_secret", F.col("role") == SECRET).withColumn("cell", cells)
     place = ["row", "scope", "is_secret", "cell"]
     offers = (
-        parts.selectExpr("*", "explode(array(-1, 0, 1)) AS step")
-        .withColumns({"is_secret": ~F.col("is_secret"), "cell": F.col("cell") + F.col("step")})
+        parts.withColumn("is_secret", ~F.col("is_secret"))
         .groupBy(*place)
         .agg(
-            F.expr("max(start) FILTER (WHERE step >= 0) AS latest"),
-            F.expr("min(start) FILTER (WHERE step <= 0) AS earliest"),
+            F.expr(f"max(`end`) FILTER (WHERE start DIV {reach} < cell) AS latest"),
+            F.expr(f"min(start) FILTER (WHERE start DIV {reach} = cell) AS earliest"),
         )
     )
-    near = F.expr(f"(start - latest <= {reach} OR earliest - start <= {reach}) IS TRUE")
-    return parts.join(offers, place, "left").withColumn("linked", near)
+    near = F.expr(f"(start - latest <= {reach} OR earliest - `end` <= {reach}) IS TRUE")
+    offered = parts.join(offers, place, "left")
+    return offered.groupBy(*candidates.columns).agg(F.bool_or(near).alias("linked"))

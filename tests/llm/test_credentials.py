@@ -81,7 +81,7 @@ def test_weak_parts_count_only_beside_their_complement(spark):
 
 def test_the_reach_is_exact_wherever_the_parts_lie(spark):
     cases = [
-        (" " * lead + first.ljust(distance) + second, distance)
+        (" " * lead + first + " " * distance + second, distance)
         for lead in range(0, 21, 3)
         for distance in (10, 19, 20, 21, 39)
         for first, second in (("user=ada", "pwd=1234"), ("pwd=1234", "user=ada"))
@@ -90,6 +90,14 @@ def test_the_reach_is_exact_wherever_the_parts_lie(spark):
     assert [len(spans) for spans in found] == [2 * (distance <= 20) for _, distance in cases]
 
 
+def test_a_secret_longer_than_the_reach_links_with_the_next_line(spark):
+    key = OPAQUE * 30
+    assert reported(spark, [f"{key}\nuser=ada", f"{key}\n\nuser=ada"]) == [
+        [("opaque", key), ("account", "user=ada")],
+        [],
+    ]
+
+
 def test_a_long_dump_of_credentials_is_reported_whole(spark):
     assert len(reported(spark, ["user=ada pwd=1234\n" * 20_000])[0]) == 40_000
 
