@@ -92,8 +92,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of documents that are linked by sharing nine tenths of their word triples."""
-    return similar_documents(read_table(spark, folder, "documents"), words=3, percent=90)
+    """Each document's group and links, by sharing nine tenths of its word triples with others."""
+    docs = read_table(spark, folder, "documents")
+    return similar_documents(docs, words=3, percent=90, count_links=True)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

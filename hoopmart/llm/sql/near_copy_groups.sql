@@ -29,11 +29,15 @@ links AS (
     FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n >= 90 * (a.n_shingles + b.n_shingles - n)
 ),
+degrees AS (
+    SELECT one AS doc_id, count(*) AS n FROM links WHERE one <> other GROUP BY one
+),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size
-FROM sizes JOIN reached USING (doc_id)
+SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size,
+       coalesce(max(n), 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id)
 GROUP BY ALL

@@ -67,6 +67,15 @@ def test_the_sample_matches_the_sql(spark, sample_folder):
     assert_same(jobs.near_copy_groups(spark, sample_folder), expected)
 
 
+def test_the_job_counts_the_links_along_a_chain(spark, tmp_path):
+    words = prose(60, 110)
+    rows = [*((n, " ".join(words[4 * n : 4 * n + 100])) for n in range(3)), (3, "alone")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    groups = jobs.near_copy_groups(spark, str(tmp_path))
+    found = rows_of(groups, "doc_id", "component_id", "n_links")
+    assert found == [(0, 0, 1), (1, 0, 2), (2, 0, 1), (3, 3, 0)]
+
+
 def test_one_row_of_each_group_stays_and_texts_without_words_all_do(spark):
     docs = documents(spark, ODD)
     kept = drop_near_copies(docs)
