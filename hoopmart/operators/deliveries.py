@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.ranking import first_per_key
+from hoopmart.operators.joins import known_in, measure_dimension, missing_from, stack
+from hoopmart.operators.ranking import first_per_key, with_values
 
 # More than any document can have rows.
 _POSITIONS = 2**32
@@ -32,6 +33,46 @@ def count_once(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> Da
     return record_bits(rows, keys, **conditions).groupBy(*keys).agg(*counts)
 
 
+def possibly_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every key that several rows hold, once, and a few of their neighbours. No key may be null.
+
+    If the key ends in a whole number, 64 neighbours share one group, with a bit each. The bits that
+    were set an even number of times are the repeats, unless the group has more rows than they
+    explain. Then all its keys are returned.
+    """
+    *leading, last = key
+    kind = dict(rows.dtypes)[last]
+    if kind not in ("int", "bigint"):
+        return rows.groupBy(*key).count().where("count > 1").select(*key)
+    bit = F.expr(f"shiftleft(1L, int({last} & 63))")
+    blocks = rows.groupBy(*leading, F.shiftright(last, 6).alias("block")).agg(
+        F.count("*").alias("records"),
+        F.bit_or(bit).alias("held"),
+        F.bit_or(bit).bitwiseXOR(F.bit_xor(bit)).alias("even"),
+    )
+    suspects = "IF(records = bit_count(held) + bit_count(even), even, held)"
+    return (
+        blocks.where("records > bit_count(held)")
+        .selectExpr(*leading, "block", f"{suspects} AS bits", "explode(sequence(0, 63)) AS place")
+        .where("getbit(bits, place) = 1")
+        .selectExpr(*leading, f"shiftleft(block, 6) + place AS {last}")
+    )
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Stored records, once for each ``seq`` and ``row_position``.
+
+    As long as few deliveries came more than once, only their records are shuffled.
+    """
+    rows, record = with_values(rows, "seq"), ["seq", "row_position"]
+    deliveries = rows.where("row_position <= 1")
+    copied, few = measure_dimension(possibly_repeated(deliveries, ["seq"]), "copied")
+    if not few:
+        return first_per_key(rows, record, record)
+    firsts = first_per_key(known_in(rows, copied, ["seq"]), record, record)
+    return stack([missing_from(rows, copied, ["seq"]), firsts])
+
+
 def first_of_many(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The columns, ``seq`` and ``row_position`` of the first record of each key.
 

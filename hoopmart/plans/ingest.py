@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmart.operators.deliveries import without_copies
 from hoopmart.operators.joins import stack
 from hoopmart.operators.ranking import first_per_key
 from hoopmart.sources import live_polls, records
@@ -22,7 +23,7 @@ from hoopmart.sources.schemas import (
 )
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
-from hoopmart.workspace import materialize, side_by_side
+from hoopmart.workspace import materialize, side_by_side, staging
 
 # The six feeds, each with the id of the thing that one of its records is about.
 RECORD_IDS = {
@@ -74,15 +75,16 @@ def flat_table(feed: str) -> Table:
 
 def ingest_feed(feeds: Feeds, warehouse: Warehouse, feed: str) -> int:
     """Append the records of the feed's new deliveries to its flat table, without their copies."""
-    deliveries = feeds.read(feed)
-    if numbered := "seq" in deliveries.columns:
-        deliveries = first_per_key(deliveries, ["seq"], ["seq"])
+    deliveries, table = feeds.read(feed), flat_table(feed)
     if feed in _DOCUMENTS:
         _, unpack = _DOCUMENTS[feed]
         rows = unpack(deliveries, keep_empty=True)
     else:
         rows = deliveries.withColumn("row_position", F.lit(1))
-    return warehouse.append_new(flat_table(feed), rows, known_unique=numbered)
+    if "seq" not in deliveries.columns:
+        return warehouse.append_new(table, rows)
+    with staging(feeds.spark) as stage:
+        return warehouse.append_new(table, without_copies(stage(rows)), known_unique=True)
 
 
 def ingest(feeds: Feeds, warehouse: Warehouse) -> DataFrame:

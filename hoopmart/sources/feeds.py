@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from hoopmart.sources.schemas import FEED_SCHEMAS
 
 # The formats that feeds land in, with their writer options. JSON would drop the microseconds.
+# As plain text it takes many times the room of Parquet. No reader can split a compressed file, so
+# those are kept short.
 FORMATS = {
     "parquet": {},
-    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "json": {
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        "maxRecordsPerFile": 100_000,
+    },
 }
 
 

@@ -25,3 +25,15 @@ def rows_scanned(rows: DataFrame) -> int:
     rows.collect()
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute the rows, with adaptive execution off, and count what all their shuffles wrote."""
+
+    def below(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
