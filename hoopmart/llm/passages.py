@@ -30,8 +30,8 @@ from hoopmart.llm import arrays
 from hoopmart.llm.corpus import keyed_texts, map_batches, map_texts
 from hoopmart.llm.heavy_hitters import with_winners
 from hoopmart.llm.overlap import components_of, link_sets
-from hoopmart.operators.joins import known_in, lookup, sized, stack
-from hoopmart.workspace import Store, staging
+from hoopmart.operators.joins import known_in, lookup, measure_dimension, sized, stack
+from hoopmart.workspace import Store, short_lived_shuffles, staging
 
 _UNIT = "start int, stop int, word int, words int, digest long"
 _UNITS = (
@@ -88,7 +88,7 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     rows give none.
     """
     texts = keyed_texts(docs)
-    with staging(docs.sparkSession) as stage:
+    with short_lived_shuffles(docs.sparkSession), staging(docs.sparkSession) as stage:
         units = stage(map_texts(texts, partial(_units, matching=matching), _UNITS))
         paragraphs, excerpts, short_texts = (_placed(units, kind) for kind in units.columns[1:])
         similar = _similar_paragraphs(stage, texts, paragraphs, matching)
@@ -153,13 +153,20 @@ def _shifted_excerpts(
             struct(word + after AS low, word + {length - 1} AS high)))""",
     )
     listed = F.collect_set(F.struct("low", "high")).alias("shifts")
-    wanted = sized(shifts.where("low <= high").groupBy("key").agg(listed), "shifts")
-    fetched = lookup(texts, wanted, ["key"])
+    fetched = _with_texts(stage(shifts.where("low <= high").groupBy("key").agg(listed)), texts)
     columns = f"key {dict(texts.dtypes)['key']}, excerpts array<struct<{_UNIT}>>"
     shifted = stage(map_batches(fetched, partial(_shifted, matching=matching), columns))
     return _placed(shifted, "excerpts").select("digest", "place")
 
 
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join wide stored rows to their texts. Where hashes can tell, no other text is shuffled."""
+    hashes, few = measure_dimension(wanted.select("key.text_hash").distinct(), "wanted-texts")
+    if few:
+        texts = known_in(texts.select("*", "key.text_hash"), hashes, ["text_hash"])
+    return lookup(texts.select("key", "text"), wanted.hint("merge"), ["key"])
+
+
 def _cuts(units: DataFrame, shifted: DataFrame) -> DataFrame:
     """For each document with a repeat, the sorted ``starts`` and ``stops`` of what it loses."""
     keeper = "winner.key.doc_id AS keeper"
@@ -169,13 +176,13 @@ def _cuts(units: DataFrame, shifted: DataFrame) -> DataFrame:
         "true AS counted",
     )
     ends = shifted.where(_LOSES).selectExpr(keeper, "place", "true AS lost")
-    repeats = stack([sides, ends]).select("place.*", "keeper", "lost", "counted")
+    # Only rows that are counted must not repeat.
+    repeats = stack([sides.distinct(), ends]).select("place.*", "keeper", "lost", "counted")
     along = Window.partitionBy("key").orderBy("start", "stop")
     lost_stop = F.when(F.col("lost"), F.col("stop"))
     reached = F.max(lost_stop).over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeats.distinct()
-        .withColumn("reached", reached)
+        repeats.withColumn("reached", reached)
         .withColumn("opens", F.expr("lost AND start > coalesce(reached, -2) + 1"))
         .groupBy("key")
         .agg(

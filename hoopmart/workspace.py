@@ -26,6 +26,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 _SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
 _LOCAL_FOLDER_LOCK = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -73,6 +74,21 @@ def staging(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    They otherwise stay until the driver happens to collect garbage, so a chain of stored steps
+    would need room for all its shuffles at once. The setting is the session's while it lasts.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together; return their results or raise the first error."""
     if len(actions) <= 1:

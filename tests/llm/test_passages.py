@@ -2,6 +2,7 @@ import pytest
 
 from hoopmart.llm.passages import Matching, remove_repeats
 from tests.llm.corpora import ODD, documents, edited, prose, text
+from tests.support.shuffle_files import left_behind
 
 PARAGRAPH = prose(10, 120)
 PASSAGES = range(20, 60)
@@ -108,6 +109,11 @@ def test_odd_rows(results, cleaned):
     assert 26 <= len(cleaned[-11].text.split()) <= 51
 
 
+def test_the_shuffles_of_finished_steps_take_no_room(spark):
+    docs = documents(spark, [(n, CORPUS[n]) for n in (100, 101, 115, 116)])
+    assert not left_behind(spark, lambda: remove_repeats(docs))
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
