@@ -3,16 +3,20 @@
 Steps hand over data only through the stored tables, and what is missing is decided by each
 table's own key rather than by game or by date. So any step may run alone, at any time or twice,
 late games are still taken, and a load that stopped halfway is finished by starting it again.
+
+A step first compares the bare keys of its whole feed with the stored ones. Only for the games
+that lack a row does it go on to read all fields and to pick each key's first delivery.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import known_in
+from hoopmart.operators.joins import known_in, lookup, measure_dimension
 from hoopmart.plans import entities
 from hoopmart.season import SEASON, Season
 from hoopmart.sources import records
@@ -58,6 +62,20 @@ def load_dimensions(
     return added
 
 
+@dataclass(frozen=True)
+class _Games:
+    """The ids of some games, and whether they are few enough to be broadcast."""
+
+    ids: DataFrame
+    few: bool
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows of other games, unless that would take a shuffle."""
+        if self.ids.isEmpty():
+            return rows.limit(0)
+        return known_in(rows, self.ids, ["game_id"]) if self.few else rows
+
+
 class DailyLoad:
     """One run of the daily load. :meth:`run` does all steps; each ``load_`` method does one.
 
@@ -113,8 +131,11 @@ class DailyLoad:
 
         The two writes read different fields of the documents, so little is read twice.
         """
-        lines = entities.box_lines(self.feeds, *FIGURE_COLUMNS)
-        reasons = entities.box_lines(self.feeds, *INJURY_COLUMNS)
+        games = self._unfinished_games(entities.box_entries(self.feeds), "box_scores")
+        lines, reasons = (
+            entities.first_lines(games.narrow(entities.box_entries(self.feeds, *columns)))
+            for columns in (FIGURE_COLUMNS, INJURY_COLUMNS)
+        )
         self._store({star.BOX_SCORES: lines, star.INJURY_REPORT: reasons})
 
     def load_bridge(self) -> None:
@@ -125,18 +146,21 @@ class DailyLoad:
 
     def load_score_timeline(self) -> None:
         """Store the moment at which each score of a stored game was first reached."""
-        self._store({star.SCORE_TIMELINE: entities.scores(self.feeds)})
+        events = entities.timed_scores(self.feeds.read("play_by_play"))
+        games = self._unfinished_games(events, "score_timeline")
+        self._store({star.SCORE_TIMELINE: entities.first_scores(games.narrow(events))})
 
     def load_shots(self) -> None:
         """Store the shots of active players in stored games, and any new court locations."""
-        documents, games = self.feeds.read("shot_chart"), self.warehouse.read(star.GAMES)
+        documents = self.feeds.read("shot_chart")
+        games = self._unfinished_games(records.shot_rows(documents), "shots")
         skipped = F.count_if(records.is_failed_shot_document()).alias("skipped")
         seen = Observation()
         rows = records.shot_rows(documents.observe(seen, skipped))
-        offers = {star.SHOT_EVENTS: entities.first_shots(rows)}
+        offers = {star.SHOT_EVENTS: entities.first_shots(games.narrow(rows))}
         if star.SHOT_DESCRIPTIONS in self.tables:
-            locations = entities.descriptions_in(records.shot_rows(documents), games)
-            offers[star.SHOT_DESCRIPTIONS] = locations
+            located = games.narrow(records.shot_rows(documents))
+            offers[star.SHOT_DESCRIPTIONS] = entities.descriptions_in(located, games.ids)
         self._store(offers)
         if star.SHOT_EVENTS in self.tables:
             # A write that turns out to be empty may be planned without the scan that counts.
@@ -144,6 +168,32 @@ class DailyLoad:
             self.skipped_documents = counted["skipped"]
             log.info("%d shot documents without headers or data skipped", self.skipped_documents)
 
+    def _unfinished_games(self, rows: DataFrame, step: str) -> _Games:
+        """The stored games for which the records hold a key that a table of the step lacks."""
+        games = self.warehouse.read(star.GAMES).select("game_id")
+        tables = [table for table in STEPS[step] if table in self.tables]
+        if tables and all(map(self.warehouse.last_run, tables)):
+            games = known_in(self._lacking(rows, tables), games, ["game_id"])
+        return _Games(*measure_dimension(games, "games"))
+
+    def _lacking(self, rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+        """The ``game_id`` of records whose key a table lacks, if not for want of their player."""
+        for table in reversed(tables):
+            stored = self.warehouse.read(table).select(*table.key, F.lit(True).alias("stored"))
+            # The sorted keys of facts take so little room in files that Spark would broadcast them.
+            stored = stored.hint("merge") if "game_id" in table.key else stored
+            rows = rows.withColumns({c: F.col(c).cast(table.types[c]) for c in table.key})
+            lacks = " AND ".join(["stored IS NULL", *(f"{c} IS NOT NULL" for c in table.key)])
+            rows = lookup(rows, stored, table.key, optional=True)
+            rows = rows.withColumn(table.name, F.expr(lacks)).drop("stored")
+        rows = rows.where(" OR ".join(table.name for table in tables))
+        if "player_id" in rows.columns:
+            players = self.warehouse.read(star.PLAYERS).selectExpr("player_id", "true AS active")
+            for_anyone = (table.name for table in tables if "player_id" not in table.key)
+            rows = lookup(rows, players, ["player_id"], optional=True)
+            rows = rows.where(" OR ".join(["active", *for_anyone]))
+        return rows.select("game_id").distinct()
+
     def _store(
         self, offers: Mapping[Table, DataFrame], awaited: Sequence[Table] = _AWAITED
     ) -> None:

@@ -125,9 +125,13 @@ def box_entries(feeds: Feeds, *columns: str) -> DataFrame:
     return records.box_entries(feeds.read("box_scores", box_score_schema(columns)), columns)
 
 
-def box_lines(feeds: Feeds, *columns: str) -> DataFrame:
+def first_lines(entries: DataFrame) -> DataFrame:
     """One line per game and player, played or not: the first entry."""
-    return first_per_key(box_entries(feeds, *columns), LINE_KEY, ARRIVAL)
+    return first_per_key(entries, LINE_KEY, ARRIVAL)
+
+
+def box_lines(feeds: Feeds, *columns: str) -> DataFrame:
+    return first_lines(box_entries(feeds, *columns))
 
 
 def with_game_date(rows: DataFrame, feeds: Feeds) -> DataFrame:
@@ -145,9 +149,13 @@ def timed_scores(play_by_play: DataFrame) -> DataFrame:
     return with_values(records.score_events(play_by_play), "current_period", "time_left")
 
 
+def first_scores(events: DataFrame) -> DataFrame:
+    """For each score of a game, the earliest of the timed events that shows it."""
+    return first_per_key(events, SCORE_KEY, SCORE_ORDER)
+
+
 def scores(feeds: Feeds) -> DataFrame:
-    """For each score of a game, the earliest timed event that shows it."""
-    return first_per_key(timed_scores(feeds.read("play_by_play")), SCORE_KEY, SCORE_ORDER)
+    return first_scores(timed_scores(feeds.read("play_by_play")))
 
 
 def shot_rows(feeds: Feeds) -> DataFrame:
