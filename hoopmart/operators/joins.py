@@ -132,11 +132,12 @@ def _spans(batch: DataFrame, column: str) -> list[Row]:
 
     The more values there are, the more places are ignored. A lone old game keeps a span of its own.
     """
-    text, ignored = f"string(`{column}`)", 0
+    # The least and greatest of texts are found by sorting, which is kept to the distinct values.
+    values, text, ignored = batch.select(column).distinct(), f"string(`{column}`)", 0
     # The ends travel as text, which no time zone can shift.
     ends = F.expr(f"string(min(`{column}`)) AS low"), F.expr(f"string(max(`{column}`)) AS high")
     while True:
-        alike = batch.groupBy(F.expr(f"left({text}, length({text}) - {ignored})"))
+        alike = values.groupBy(F.expr(f"left({text}, length({text}) - {ignored})"))
         spans = alike.agg(*ends).take(MAX_SPANS + 1)
         if len(spans) <= MAX_SPANS:
             return spans

@@ -134,19 +134,20 @@ class Increment:
 
     def _take_lines(self, rows: DataFrame) -> None:
         with self._admitted(rows, WAITING_LINES, ARRIVAL, star.GAMES, star.PLAYERS) as lines:
-            self._append(star.BOX_SCORES, lines)
-            self._append(star.INJURY_REPORT, lines)
-            self._append(star.GAME_PLAYERS, entities.without_excluded_games(lines, self.feeds))
+            self._append(star.BOX_SCORES, lines, staged=True)
+            self._append(star.INJURY_REPORT, lines, staged=True)
+            bridged = entities.without_excluded_games(lines, self.feeds)
+            self._append(star.GAME_PLAYERS, bridged, staged=True)
 
     def _take_scores(self, rows: DataFrame) -> None:
         with self._admitted(rows, WAITING_SCORES, SCORE_ORDER, star.GAMES) as scores:
-            self._append(star.SCORE_TIMELINE, scores)
+            self._append(star.SCORE_TIMELINE, scores, staged=True)
 
     def _take_shots(self, rows: DataFrame) -> None:
         with self._admitted(rows, WAITING_LOCATIONS, ARRIVAL, star.GAMES) as located:
             self._append(star.SHOT_DESCRIPTIONS, entities.descriptions(located))
         with self._admitted(rows, WAITING_SHOTS, ARRIVAL, star.GAMES, star.PLAYERS) as shots:
-            self._append(star.SHOT_EVENTS, shots)
+            self._append(star.SHOT_EVENTS, shots, staged=True)
 
     def _admitted(
         self, rows: DataFrame, waiting: Table, order: tuple[str, ...], *parents: Table
@@ -157,7 +158,7 @@ class Increment:
     def _keys(self, table: Table) -> DataFrame:
         return self.warehouse.read(table).select(*table.key)
 
-    def _append(self, table: Table, rows: DataFrame) -> None:
+    def _append(self, table: Table, rows: DataFrame, staged: bool = False) -> None:
         self.warehouse.append_new(
-            table, rows, load_run=self.load_run, known_unique=True, small_batch=True
+            table, rows, load_run=self.load_run, known_unique=True, small_batch=True, staged=staged
         )

@@ -91,6 +91,7 @@ class Warehouse:
         load_run: int | None = None,
         known_unique: bool = False,
         small_batch: bool = False,
+        staged: bool = False,
     ) -> int:
         """Append, by column name, the rows whose key is not stored yet, and return their number.
 
@@ -100,8 +101,9 @@ class Warehouse:
 
         Rows without a parent in each table of ``within`` are left out. Stored keys are
         removed first, so only new rows are joined to those parents. With ``small_batch`` the rows
-        are computed first, and only the stored keys near them are read. Since a run's folder is
-        made by its first row, an empty batch writes nothing.
+        are computed first, unless they are ``staged`` in files already, and only the stored keys
+        near them are read. Since a run's folder is made by its first row, an empty batch writes
+        nothing.
         """
         fresh = table.conform(rows)
         if not known_unique:
@@ -109,8 +111,10 @@ class Warehouse:
         with ExitStack() as scope:
             if (stored := self._keys_ever(table)) is not None:
                 if small_batch:
-                    fresh = scope.enter_context(staging(self.spark))(fresh)
-                    stored = touched_by(stored, fresh, table.key)
+                    stage = scope.enter_context(staging(self.spark))
+                    fresh = fresh if staged else stage(fresh)
+                    # Once these keys are known to be few, the whole rows need no shuffle.
+                    stored = stage(touched_by(stored, fresh, table.key))
                 fresh = missing_from(fresh, stored, table.key)
             for parent in within:
                 fresh = known_in(fresh, self.read(parent), parent.key)

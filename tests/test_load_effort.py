@@ -59,3 +59,25 @@ def test_a_step_without_work_offers_no_rows(feeds, warehouse, offered):
     offered.clear()
     DailyLoad(feeds, warehouse).run(steps)
     assert len(offered) == 5 and not any(offered.values())
+
+
+@pytest.fixture
+def staged(monkeypatch) -> Counter:
+    """The number of values of each column that have been written to working storage."""
+    counts, written = Counter(), workspace._written
+
+    def counting(rows, path):
+        stored = written(rows, path)
+        counts.update(dict.fromkeys(rows.columns, stored.count()))
+        return stored
+
+    monkeypatch.setattr(workspace, "_written", counting)
+    return counts
+
+
+def test_an_increment_stages_each_score_once(feeds, land, warehouse, staged):
+    load_star(feeds, warehouse, tables=[star.SCORE_TIMELINE])
+    land(play_by_play=[play(20, "g1", "0 - 4", landed_at=LATE)])
+    Increment(feeds, warehouse).take(unpacked(feeds.landed(since=LATE)))
+    assert staged["time_left"] == 1
+    assert warehouse.read(star.SCORE_TIMELINE).count() == 4
