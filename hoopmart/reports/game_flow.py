@@ -42,7 +42,7 @@ def score_changes(scores: DataFrame) -> DataFrame:
     def change(points: str) -> Column:
         return F.col(points) - F.lag(points, 1, 0).over(_in_game())
 
-    return timeline(scores).withColumns(
+    return _with_order(timeline(scores)).withColumns(
         {
             "step": F.row_number().over(_in_game()),
             "home_change": change("htm_pts"),
@@ -70,7 +70,7 @@ def lead_summary(scores: DataFrame) -> DataFrame:
     next_change = F.lead("elapsed_seconds").over(_in_game())
     until = F.coalesce(next_change, period_end(F.col("current_period")))
     earlier = _in_game().rowsBetween(Window.unboundedPreceding, -1)
-    rows = timeline(scores).withColumns(
+    rows = _with_order(timeline(scores)).withColumns(
         {
             "is_last": next_change.isNull(),
             "held": until - F.col("elapsed_seconds"),
@@ -94,23 +94,35 @@ def game_lead_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unanswered_runs(scores: DataFrame, min_points: int) -> DataFrame:
-    """The longest stretches in which only one side's points rise, if they reach ``min_points``."""
+    """The longest stretches in which only one side's points rise, if they reach ``min_points``.
+
+    A run is read off its last row, so a task sorts its rows once and holds no table of runs.
+    """
     side = F.expr(f"""CASE WHEN home_change > 0 AND visitor_change = 0 THEN '{HOME}'
                            WHEN visitor_change > 0 AND home_change = 0 THEN '{AWAY}' END""")
     so_far = _in_game().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.expr("""IF(opens, struct(step, current_period,
+        total_pts - home_change - visitor_change AS pts_before), NULL)""")
+
+    def differs(neighbour: Column) -> Column:
+        return ~F.col("side").eqNullSafe(neighbour.over(_in_game()))
+
     return (
         score_changes(scores)
         .withColumn("side", side)
-        .withColumn("opens", ~F.col("side").eqNullSafe(F.lag("side").over(_in_game())))
-        .withColumn("first_step", F.max(F.when(F.col("opens"), F.col("step"))).over(so_far))
-        .groupBy("game_id", "first_step", "side")
-        .agg(
-            F.max("step").alias("last_step"),
-            F.expr("int(sum(home_change + visitor_change)) AS points"),
-            F.min("current_period").alias("start_period"),
+        .withColumns({"opens": differs(F.lag("side")), "closes": differs(F.lead("side"))})
+        .where("side IS NOT NULL AND (opens OR closes)")
+        .withColumn("opening", F.last(opening, ignorenulls=True).over(so_far))
+        .where("closes")
+        .selectExpr(
+            "game_id",
+            "opening.step AS first_step",
+            "step AS last_step",
+            "side",
+            "int(total_pts - opening.pts_before) AS points",
+            "opening.current_period AS start_period",
         )
-        .where(F.col("side").isNotNull() & (F.col("points") >= min_points))
-        .select("game_id", "first_step", "last_step", "side", "points", "start_period")
+        .where(F.col("points") >= min_points)
     )
 
 
@@ -144,7 +156,7 @@ def lead_before(moments: DataFrame, scores: DataFrame) -> DataFrame:
     whole = _in_game().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     latest = F.coalesce(F.last("lead", ignorenulls=True).over(so_far), F.lit(0))
     return (
-        stack([timeline(scores), moments])
+        _with_order(stack([timeline(scores), moments]))
         .withColumns({"scores": F.count("lead").over(whole), "lead": latest})
         .where("htm_pts IS NULL AND scores > 0")
         .select(*moments.columns, "lead")
@@ -177,10 +189,12 @@ def clutch_shooting(spark: SparkSession, folder: str) -> DataFrame:
     return clutch_shots(entities.shots(feeds), entities.scores(feeds))
 
 
-def _order() -> list[Column]:
-    """Game time; free throws share a clock and are told apart by their points."""
-    return [F.col("current_period"), -F.col("clock"), F.expr("htm_pts + vtm_pts"), F.col("htm_pts")]
+def _with_order(rows: DataFrame) -> DataFrame:
+    """Add what :func:`_in_game` sorts by. Given expressions, Spark sorts anew for each window."""
+    return rows.selectExpr("*", "-clock AS clock_run", "htm_pts + vtm_pts AS total_pts")
 
 
 def _in_game() -> WindowSpec:
-    return Window.partitionBy("game_id").orderBy(*_order())
+    """Game time; free throws share a clock and are told apart by their points."""
+    order = "current_period", "clock_run", "total_pts", "htm_pts"
+    return Window.partitionBy("game_id").orderBy(*order)

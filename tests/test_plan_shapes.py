@@ -92,3 +92,12 @@ def test_a_dimension_is_broadcast_by_its_unpacked_size(spark, configure, text_le
     dimension = spark.range(100).selectExpr("id", f"repeat('x', {text_length}) AS label")
     joined = joins.lookup(spark.range(1000), joins.sized(dimension, "labels"), ["id"])
     assert f"{join}Join" in executed_plan(joined)
+
+
+def test_scoring_runs_sort_each_game_once_and_keep_no_table_of_runs(spark, land):
+    scores = ["0 - 3", "0 - 6", "0 - 9", "8 - 9", "9 - 10"]
+    feeds = land(play_by_play=[play(seq, "g", score) for seq, score in enumerate(scores)])
+    runs = game_flow.scoring_runs(spark, feeds.folder)
+    by_game, *_ = executed_plan(runs).split("Exchange hashpartitioning")
+    assert by_game.count("Sort [") == 1 and "Aggregate" not in by_game
+    assert sorted(runs.collect()) == [("g", 1, 3, "Home", 9, 1), ("g", 4, 4, "Away", 8, 1)]
