@@ -73,18 +73,24 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return stack([missing_from(rows, copied, ["seq"]), firsts])
 
 
-def first_of_many(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The columns, ``seq`` and ``row_position`` of the first record of each key.
+def variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of the columns, each with its first ``seq`` and ``row_position``.
 
-    This is for keys with very many records that mostly agree. Their few variants are gathered in
-    a hash table, which needs the arrival as one number, and only those are sorted.
+    They are gathered in a hash table, which needs the arrival as one number.
     """
     arrival = F.expr(f"CAST(seq AS decimal(19,0)) * {_POSITIONS} + row_position")
-    variants = rows.groupBy(*keys, *columns).agg(F.min(arrival).alias("arrival"))
     position = f"pmod(arrival, {_POSITIONS})"
-    return first_per_key(variants, keys, ["arrival"]).selectExpr(
-        *keys,
+    firsts = rows.groupBy(*columns).agg(F.min(arrival).alias("arrival"))
+    return firsts.selectExpr(
         *columns,
         f"(arrival - {position}) DIV {_POSITIONS} AS seq",
         f"int({position}) AS row_position",
     )
+
+
+def first_of_many(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The columns, ``seq`` and ``row_position`` of the first record of each key.
+
+    This is for keys with very many records that mostly agree. Only their few variants are sorted.
+    """
+    return first_per_key(variants(rows, [*keys, *columns]), keys, ["seq", "row_position"])

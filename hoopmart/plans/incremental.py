@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import stack
-from hoopmart.operators.ranking import with_values
+from hoopmart.operators.deliveries import variants
+from hoopmart.operators.joins import lookup, stack
+from hoopmart.operators.ranking import first_per_key, with_values
 from hoopmart.plans import entities
 from hoopmart.plans.entities import LINE_KEY, LOCATION, SCORE_KEY, SCORE_ORDER, SHOT_KEY
 from hoopmart.season import SEASON, Season
@@ -26,7 +27,7 @@ from hoopmart.warehouse.merging import MergedTable
 from hoopmart.warehouse.store import Warehouse
 from hoopmart.warehouse.table import Table
 from hoopmart.warehouse.waiting import admitted
-from hoopmart.workspace import side_by_side
+from hoopmart.workspace import side_by_side, staging
 
 _table = partial(Table, "waiting")
 
@@ -144,11 +145,21 @@ class Increment:
             self._append(star.SCORE_TIMELINE, scores, staged=True)
 
     def _take_shots(self, rows: DataFrame) -> None:
-        with self._admitted(rows, WAITING_LOCATIONS, ARRIVAL, star.GAMES) as located:
-            self._append(star.SHOT_DESCRIPTIONS, entities.descriptions(located))
+        self._take_locations(rows)
         with self._admitted(rows, WAITING_SHOTS, ARRIVAL, star.GAMES, star.PLAYERS) as shots:
             self._append(star.SHOT_EVENTS, shots, staged=True)
 
+    def _take_locations(self, rows: DataFrame) -> None:
+        """Only rows that must wait are kept apart by game. The others are pooled in the scan."""
+        games = self._keys(star.GAMES).withColumn("stored", F.lit(True))
+        rows = lookup(with_values(rows, *WAITING_LOCATIONS.key), games, ["game_id"], optional=True)
+        rows = rows.withColumn("game_id", F.expr("IF(stored, NULL, game_id)"))
+        with staging(self.feeds.spark) as stage:
+            offered = stage(variants(rows, ["game_id", *star.SHOT_DESCRIPTIONS.columns]))
+            with self._admitted(offered, WAITING_LOCATIONS, ARRIVAL, star.GAMES) as released:
+                located = stack([offered.where("game_id IS NULL"), released])
+                self._append(star.SHOT_DESCRIPTIONS, first_per_key(located, LOCATION, ARRIVAL))
+
     def _admitted(
         self, rows: DataFrame, waiting: Table, order: tuple[str, ...], *parents: Table
     ) -> AbstractContextManager[DataFrame]:

@@ -81,3 +81,9 @@ def test_an_increment_stages_each_score_once(feeds, land, warehouse, staged):
     Increment(feeds, warehouse).take(unpacked(feeds.landed(since=LATE)))
     assert staged["time_left"] == 1
     assert warehouse.read(star.SCORE_TIMELINE).count() == 4
+
+
+def test_an_increment_pools_the_locations_of_stored_games(feeds, warehouse, staged):
+    Increment(feeds, warehouse).take(unpacked(feeds))
+    assert staged["shot_distance"] == 1
+    assert warehouse.read(star.SHOT_DESCRIPTIONS).count() == 1
