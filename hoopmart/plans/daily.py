@@ -132,11 +132,9 @@ class DailyLoad:
         The two writes read different fields of the documents, so little is read twice.
         """
         games = self._unfinished_games(entities.box_entries(self.feeds), "box_scores")
-        lines, reasons = (
-            entities.first_lines(games.narrow(entities.box_entries(self.feeds, *columns)))
-            for columns in (FIGURE_COLUMNS, INJURY_COLUMNS)
-        )
-        self._store({star.BOX_SCORES: lines, star.INJURY_REPORT: reasons})
+        fields = {star.BOX_SCORES: FIGURE_COLUMNS, star.INJURY_REPORT: INJURY_COLUMNS}
+        entries = {t: games[t].narrow(entities.box_entries(self.feeds, *fields[t])) for t in fields}
+        self._store({table: entities.first_lines(rows) for table, rows in entries.items()})
 
     def load_bridge(self) -> None:
         """Store the game and player of each stored box score, unless the game is excluded."""
@@ -147,7 +145,7 @@ class DailyLoad:
     def load_score_timeline(self) -> None:
         """Store the moment at which each score of a stored game was first reached."""
         events = entities.timed_scores(self.feeds.read("play_by_play"))
-        games = self._unfinished_games(events, "score_timeline")
+        games = self._unfinished_games(events, "score_timeline")[star.SCORE_TIMELINE]
         self._store({star.SCORE_TIMELINE: entities.first_scores(games.narrow(events))})
 
     def load_shots(self) -> None:
@@ -157,10 +155,11 @@ class DailyLoad:
         skipped = F.count_if(records.is_failed_shot_document()).alias("skipped")
         seen = Observation()
         rows = records.shot_rows(documents.observe(seen, skipped))
-        offers = {star.SHOT_EVENTS: entities.first_shots(games.narrow(rows))}
+        offers = {star.SHOT_EVENTS: entities.first_shots(games[star.SHOT_EVENTS].narrow(rows))}
         if star.SHOT_DESCRIPTIONS in self.tables:
-            located = games.narrow(records.shot_rows(documents))
-            offers[star.SHOT_DESCRIPTIONS] = entities.descriptions_in(located, games.ids)
+            undescribed = games[star.SHOT_DESCRIPTIONS]
+            located = undescribed.narrow(records.shot_rows(documents))
+            offers[star.SHOT_DESCRIPTIONS] = entities.descriptions_in(located, undescribed.ids)
         self._store(offers)
         if star.SHOT_EVENTS in self.tables:
             # A write that turns out to be empty may be planned without the scan that counts.
@@ -168,13 +167,20 @@ class DailyLoad:
             self.skipped_documents = counted["skipped"]
             log.info("%d shot documents without headers or data skipped", self.skipped_documents)
 
-    def _unfinished_games(self, rows: DataFrame, step: str) -> _Games:
-        """The stored games for which the records hold a key that a table of the step lacks."""
-        games = self.warehouse.read(star.GAMES).select("game_id")
-        tables = [table for table in STEPS[step] if table in self.tables]
-        if tables and all(map(self.warehouse.last_run, tables)):
-            games = known_in(self._lacking(rows, tables), games, ["game_id"])
-        return _Games(*measure_dimension(games, "games"))
+    def _unfinished_games(self, rows: DataFrame, step: str) -> dict[Table, _Games]:
+        """For each table of the step, the stored games whose records may add to it.
+
+        An empty table takes all games. The others share one comparison of their keys.
+        """
+        stored = self.warehouse.read(star.GAMES).select("game_id")
+        begun = [t for t in STEPS[step] if t in self.tables and self.warehouse.last_run(t)]
+        games = {}
+        if empty := [table for table in STEPS[step] if table not in begun]:
+            games |= dict.fromkeys(empty, _Games(*measure_dimension(stored, "games")))
+        if begun:
+            lacking = known_in(self._lacking(rows, begun), stored, ["game_id"])
+            games |= dict.fromkeys(begun, _Games(*measure_dimension(lacking, "games")))
+        return games
 
     def _lacking(self, rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
         """The ``game_id`` of records whose key a table lacks, if not for want of their player."""

@@ -87,3 +87,11 @@ def test_an_increment_pools_the_locations_of_stored_games(feeds, warehouse, stag
     Increment(feeds, warehouse).take(unpacked(feeds))
     assert staged["shot_distance"] == 1
     assert warehouse.read(star.SHOT_DESCRIPTIONS).count() == 1
+
+
+def test_a_half_written_step_offers_rows_only_to_its_unwritten_table(feeds, warehouse, offered):
+    load_star(feeds, warehouse, tables=[star.BOX_SCORES, star.SHOT_EVENTS])
+    offered.clear()
+    added = DailyLoad(feeds, warehouse).run(["box_scores", "shots"])
+    assert added == {"box_scores": 0, "injury_report": 3, "shot_events": 0, "shot_descriptions": 1}
+    assert offered["box_scores"] == offered["shot_events"] == 0
