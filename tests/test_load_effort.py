@@ -95,3 +95,16 @@ def test_a_half_written_step_offers_rows_only_to_its_unwritten_table(feeds, ware
     added = DailyLoad(feeds, warehouse).run(["box_scores", "shots"])
     assert added == {"box_scores": 0, "injury_report": 3, "shot_events": 0, "shot_descriptions": 1}
     assert offered["box_scores"] == offered["shot_events"] == 0
+
+
+def test_a_later_run_takes_up_only_the_games_that_lack_a_row(feeds, land, warehouse, offered):
+    tables = [star.SCORE_TIMELINE, star.SHOT_EVENTS, star.SHOT_DESCRIPTIONS]
+    load_star(feeds, warehouse, tables=tables)
+    land(
+        play_by_play=[play(20, "g1", "0 - 4")],
+        shot_chart=[shot_document(20, shot("g2", 2, "unlisted", 7, 7))],
+    )
+    added = DailyLoad(feeds, warehouse).run(["score_timeline", "shots"])
+    assert added == {"score_timeline": 1, "shot_events": 0, "shot_descriptions": 1}
+    assert (offered["score_timeline"], offered["shot_events"]) == (2, 2)
+    assert rows_of(warehouse.read(star.SHOT_DESCRIPTIONS), "loc_x") == [(0,), (7,)]
