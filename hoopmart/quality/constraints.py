@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.functions.court import is_located
-from hoopmart.operators.deliveries import count_once
+from hoopmart.operators.deliveries import count_once, possibly_repeated
 from hoopmart.operators.joins import known_in, missing_from, sized, stack
 from hoopmart.operators.ranking import with_values
 from hoopmart.plans import entities
@@ -82,9 +82,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         held = F.size(F.collect_set("row_position"))
         deliveries = keyed.groupBy(*key, "seq").agg(held.alias("held"))
     else:
-        # Few keys come in several deliveries, and only those need their copies told apart.
-        spread = keyed.groupBy(*key).agg(F.expr("min(seq) <> max(seq) AS repeated"))
-        suspects = sized(spread.where("repeated").select(*key), "repeated-keys")
+        # Few keys come more than once, and only those need their copies told apart.
+        suspects = sized(possibly_repeated(keyed, key), "repeated-keys")
         deliveries = known_in(keyed.select(*key, "seq"), suspects, key).distinct()
         deliveries = deliveries.withColumn("held", F.lit(1))
     counts = F.sum("held").alias("records"), F.count("*").alias("deliveries")
