@@ -13,17 +13,19 @@ all of that product lies below the threshold, and the sizes of the sets show whi
 Equal sets are reduced to one first. N-grams are compared by their length and a 57-bit hash.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopmart.llm.arrays import shingle_sets
-from hoopmart.llm.corpus import document_key, keyed_texts, map_texts
-from hoopmart.llm.heavy_hitters import with_winners
+from hoopmart.llm.arrays import Batches, borders_of, cut_lists, shingle_sets
+from hoopmart.llm.corpus import document_key, keyed_texts, map_batches, map_texts
+from hoopmart.llm.heavy_hitters import frequent_keys, with_winners
 from hoopmart.llm.overlap import components_of, link_sets
 from hoopmart.operators.joins import lookup, sized
 from hoopmart.workspace import Store, materialize, staging
@@ -126,17 +128,9 @@ def _blocks(stage: Store, outlines: DataFrame, percent: int) -> DataFrame:
     """The ``blocks`` of each ``node`` that may have a partner. Any two partners share one."""
     smallest_partner = f"(n_shingles * {percent} + 99) DIV 100"
     size_classes = f"sequence(length(bin({smallest_partner})), length(bin(n_shingles)))"
-    entries = (
-        outlines.selectExpr("row AS node", "prefix", f"explode({size_classes}) AS size_class")
-        .selectExpr("node", "size_class", "explode(prefix) AS ngram")
-        .selectExpr("node", "size_class", "xxhash64(size_class, ngram) AS ngram")
-    )
-    shared = (
-        with_winners(stage, entries, "ngram", "node")
-        .where("group_size > 1")
-        .groupBy("node", "size_class", "winner")
-        .agg(F.count("*").alias("ngrams"))
-    )
+    prefixes = outlines.selectExpr("row AS node", "prefix", f"explode({size_classes}) size_class")
+    in_class = F.expr("transform(prefix, ngram -> xxhash64(size_class, ngram))")
+    shared = _shared_ngrams(prefixes.withColumn("prefix", in_class))
     # Partners share more prefix columns than this, whichever of the two it is taken for.
     assured = f"n_shingles * {percent} DIV {100 * _MARGIN} AS assured"
     of_node = Window.partitionBy("node", "size_class")
@@ -150,3 +144,61 @@ def _blocks(stage: Store, outlines: DataFrame, percent: int) -> DataFrame:
     attended = members.groupBy("block").count().where("count > 1").select("block")
     members = lookup(members, attended, ["block"])
     return members.groupBy("node").agg(F.collect_set("block").alias("blocks"))
+
+
+def _shared_ngrams(prefixes: DataFrame) -> DataFrame:
+    """How many ``ngrams`` of each prefix others have too, by the first node with them: ``winner``.
+
+    The frequent n-grams, of which a large group of near copies consists, are bounded in number.
+    They are counted inside the tasks, and only the others become rows.
+    """
+    frequent = frequent_keys(prefixes.selectExpr("explode(prefix) AS ngram"), "ngram").toArrow()
+    tally = partial(_tally, frequent=np.sort(frequent["ngram"].to_numpy()))
+    tallies = map_batches(prefixes, tally, "ngram long, node long, n long").groupBy("ngram")
+    totals = tallies.agg(F.min("node").alias("winner"), F.sum("n").alias("n")).where("n > 1")
+    hot, winners, _ = (column.to_numpy() for column in totals.toArrow().sort_by("ngram").columns)
+
+    owner, column = "node long, size_class int", Window.partitionBy("ngram")
+    rest = (
+        map_batches(prefixes, partial(_without, hot=hot), f"{owner}, prefix array<long>")
+        .selectExpr("node", "size_class", "explode(prefix) AS ngram")
+        .withColumns({"winner": F.min("node").over(column), "n": F.count("*").over(column)})
+        .where("n > 1")
+        .selectExpr("node", "size_class", "winner", "1L AS ngrams")
+    )
+    fold = partial(_by_winner, hot=hot, winners=winners)
+    counts = map_batches(prefixes, fold, f"{owner}, winner long, ngrams long").unionByName(rest)
+    return counts.groupBy("node", "size_class", "winner").agg(F.sum("ngrams").alias("ngrams"))
+
+
+def _entries(batch: pa.RecordBatch, known: np.ndarray) -> pa.Table:
+    """A row for each ``ngram`` of each prefix, with its ``place`` among the known ones or null."""
+    ngrams, rows = batch["prefix"].flatten(), batch["prefix"].value_parent_indices()
+    return pa.table({"row": rows, "ngram": ngrams, "place": pc.index_in(ngrams, pa.array(known))})
+
+
+def _tally(batches: Batches, frequent: np.ndarray) -> Iterator[Sequence]:
+    for batch in batches:
+        found = _entries(batch, frequent).drop_null()
+        found = found.append_column("node", batch["node"].take(found["row"]))
+        groups = found.group_by("ngram", use_threads=False)
+        tallies = groups.aggregate([("node", "min"), ("node", "count")])
+        yield [tallies[name].to_numpy() for name in ("ngram", "node_min", "node_count")]
+
+
+def _by_winner(batches: Batches, hot: np.ndarray, winners: np.ndarray) -> Iterator[Sequence]:
+    for batch in batches:
+        found = _entries(batch, hot).drop_null()
+        found = found.append_column("winner", pa.array(winners).take(found["place"]))
+        groups = found.group_by(["row", "winner"], use_threads=False)
+        counts = groups.aggregate([("ngram", "count")])
+        rows, *figures = (counts[name].to_numpy() for name in ("row", "winner", "ngram_count"))
+        yield batch["node"].take(rows), batch["size_class"].take(rows), *figures
+
+
+def _without(batches: Batches, hot: np.ndarray) -> Iterator[Sequence]:
+    for batch in batches:
+        entries = _entries(batch, hot)
+        rest = entries.filter(entries["place"].is_null())
+        borders = borders_of(np.bincount(rest["row"].to_numpy(), minlength=len(batch)))
+        yield batch["node"], batch["size_class"], cut_lists(rest["ngram"].to_numpy(), borders)

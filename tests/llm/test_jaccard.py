@@ -1,10 +1,12 @@
 import random
+from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from hoopmart.llm import jobs
+from hoopmart.llm import heavy_hitters, jaccard, jobs
 from hoopmart.llm.corpus import read_table
 from hoopmart.llm.jaccard import drop_near_copies, similar_documents
 from hoopmart.llm.overlap import STRIPE_SETTING, components_of, link_sets, overlaps
@@ -12,6 +14,7 @@ from hoopmart.workspace import staging
 from tests.llm import corpora
 from tests.llm.corpora import ODD, documents, edited, groups_of, in_order, prose
 from tests.support.compare import assert_same, rows_of
+from tests.support.inspection import executed_plan
 
 
 def by_all_pairs(rows: list, words: int, percent: int) -> list[tuple]:
@@ -98,6 +101,20 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, configure):
     assert set(links) == {(node, 0) for node in range(1_000)} and len(links) < 1_200
 
 
+@pytest.mark.parametrize("counters", [8, 1_000])
+def test_frequent_ngrams_are_counted_exactly_without_a_join(spark, monkeypatch, counters):
+    nominate = partial(heavy_hitters.frequent_keys, counters=counters)
+    monkeypatch.setattr(jaccard, "frequent_keys", nominate)
+    rows = [(n, 1, [*range(n % 3 + 2), 100 + n // 2, 1_000 + n]) for n in range(300)]
+    holders = Counter(ngram for *_, prefix in rows for ngram in prefix)
+    first = {ngram: n for n, _, prefix in reversed(rows) for ngram in prefix}
+    expected = Counter((n, 1, first[g]) for n, _, prefix in rows for g in prefix if holders[g] > 1)
+    prefixes = spark.createDataFrame(rows, "node long, size_class int, prefix array<long>")
+    shared = jaccard._shared_ngrams(prefixes)
+    assert "Join" not in executed_plan(shared)
+    assert {row[:3]: row.ngrams for row in shared.collect()} == expected
+
+
 def test_sparse_and_dense_columns_add_up_to_the_product():
     rng = np.random.default_rng(1)
     density = np.repeat([0.005, 0.3], [2_000, 9_000])
