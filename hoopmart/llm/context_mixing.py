@@ -31,7 +31,8 @@ from hoopmart.llm.context_counts import (
     with_common,
 )
 from hoopmart.llm.corpus import map_batches, whole_text
-from hoopmart.workspace import materialize, staging
+from hoopmart.operators.joins import stack
+from hoopmart.workspace import materialize, short_lived_shuffles, staging
 
 # At most 2 ** SLOT_BITS entries of 16 bytes are broadcast. All others are joined.
 SLOT_BITS = 22
@@ -59,6 +60,10 @@ _TUNING_SHARE, _TUNING_PASSES = 32, 3
 # The counts get a shard for so many bytes of training text, and texts are scored so many at a time.
 _SHARD_BYTES = _CHUNK_BYTES = 2 * arrays.SLICE_BYTES
 
+# The shards' answers are several times the size of the texts. Texts are therefore scored in up to so
+# many turns, and only one turn's answers are on disk at a time.
+_TURNS = 4
+
 # Keys are sorted so many at a time.
 _SORTED_KEYS = 2**23
 
@@ -110,10 +115,18 @@ def code_lengths(texts: DataFrame, model: MixingModel) -> DataFrame:
 
     added = StructType.fromDDL("n_bytes long, bits double")
     columns = StructType([*texts.drop("text").schema, *added])
-    with staging(texts.sparkSession) as stage:
-        answered = with_answers(stage(_chunks(texts)), _distinct_keys, model.counts)
-        coded = map_answered(answered, _distinct_keys, model.counts, measure, columns)
-        return materialize(coded, "code-lengths")
+
+    def coded(chunks: DataFrame) -> DataFrame:
+        answered = with_answers(chunks, _distinct_keys, model.counts)
+        return map_answered(answered, _distinct_keys, model.counts, measure, columns)
+
+    spark = texts.sparkSession
+    with short_lived_shuffles(spark), staging(spark) as stage:
+        chunks = stage(_chunks(texts))
+        turns = min(chunks.count() // spark.sparkContext.defaultParallelism, _TURNS) or 1
+        turn = F.pmod(F.xxhash64("chunk"), F.lit(turns))
+        parts = [stage(coded(chunks.where(turn == number))) for number in range(turns)]
+        return materialize(stack(parts), "code-lengths")
 
 
 def encode(

@@ -17,7 +17,7 @@ from hoopmart.llm import arrays
 from hoopmart.llm.context_mixing import SLOT_BITS, code_lengths, fit_context_mixing
 from hoopmart.llm.corpus import keyed_texts, map_batches, map_texts
 from hoopmart.operators.joins import lookup
-from hoopmart.workspace import materialize, measured, staging
+from hoopmart.workspace import materialize, measured, short_lived_shuffles, staging
 
 # What the baseline adds to the count of every token, seen or not.
 SMOOTHING = 0.1
@@ -49,8 +49,9 @@ def score_documents(
     columns are ignored. Either table may be empty; an untrained model needs 8 bits per byte.
     """
     texts = keyed_texts(docs)
-    baseline = _unigram_scores(texts, training, max_common_words)
-    coded = code_lengths(texts, fit_context_mixing(training, slot_bits))
+    with short_lived_shuffles(docs.sparkSession):
+        baseline = _unigram_scores(texts, training, max_common_words)
+        coded = code_lengths(texts, fit_context_mixing(training, slot_bits))
     return lookup(coded, baseline, ["key"], optional=True).select(
         "key.doc_id",
         "n_tokens",

@@ -14,6 +14,7 @@ from hoopmart.llm.context_mixing import MixingModel, code_lengths, encode, fit_c
 from hoopmart.llm.language_model import score_documents
 from tests.llm.corpora import ODD, documents, in_order, text, words_of
 from tests.support.compare import rows_of
+from tests.support.shuffle_files import left_behind
 
 TRAINING = [(100 + n, text(n % 150, 100)) for n in range(200)]
 
@@ -45,6 +46,15 @@ def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, model
         assert [cost for _, cost in rows_of(coded, "doc_id", "bits")] == pytest.approx(expected)
 
 
+def test_scoring_in_turns_changes_no_score_and_leaves_no_answers_on_disk(spark, model, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    rows = [(n, text(n, 30)) for n in range(4 * spark.sparkContext.defaultParallelism)]
+    docs, coded = documents(spark, rows).select("doc_id", "text"), []
+    assert not left_behind(spark, lambda: coded.append(code_lengths(docs, model)))
+    expected = bits(model, *(f"{body}\n".encode() for _, body in rows))
+    assert [cost for _, cost in rows_of(*coded, "doc_id", "bits")] == pytest.approx(expected)
+
+
 def test_the_eighth_byte_back_informs_a_prediction(spark):
     rows = enumerate(["a 1 2 3 x", "b 1 2 3 y"] * 20)
     fitted = fit_context_mixing(documents(spark, rows))
