@@ -19,6 +19,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # The filter that a batch puts on the scan of a stored table consists of at most so many spans.
 MAX_SPANS = 128
 
+# A join's hash table cannot spill. Shuffle partitions with more keys than this are sorted instead.
+MAX_HASHED_KEYS = 2**20
+
 # What a value takes in a broadcast row besides its text.
 _BYTES_PER_VALUE = 16
 
@@ -109,6 +112,16 @@ def measure_dimension(dimension: DataFrame, label: str) -> tuple[DataFrame, bool
     return stored.hint("broadcast" if small else "merge"), small
 
 
+def shuffled_keys(keys: DataFrame) -> DataFrame:
+    """The distinct keys of stored facts, for a join that shuffles them but need not sort them.
+
+    Sorted keys take so little room in files that Spark would broadcast them. Being distinct, they
+    spread evenly, so their number tells whether each partition's share fits into a hash table.
+    """
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.hint("shuffle_hash" if keys.count() <= partitions * MAX_HASHED_KEYS else "merge")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -4,19 +4,27 @@ Steps hand over data only through the stored tables, and what is missing is deci
 table's own key rather than by game or by date. So any step may run alone, at any time or twice,
 late games are still taken, and a load that stopped halfway is finished by starting it again.
 
-A step first compares the bare keys of its whole feed with the stored ones. Only for the games
-that lack a row does it go on to read all fields and to pick each key's first delivery.
+A step first compares the bare keys that its whole feed has for stored games with the stored ones.
+Only for the games that lack a row does it go on to read all fields and to pick each key's first
+delivery.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import known_in, lookup, measure_dimension
+from hoopmart.operators.joins import (
+    known_in,
+    lookup,
+    measure_dimension,
+    missing_from,
+    shuffled_keys,
+    sized,
+)
 from hoopmart.plans import entities
 from hoopmart.season import SEASON, Season
 from hoopmart.sources import records
@@ -69,9 +77,13 @@ class _Games:
     ids: DataFrame
     few: bool
 
+    @cached_property
+    def empty(self) -> bool:
+        return self.ids.isEmpty()
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Leave out the rows of other games, unless that would take a shuffle."""
-        if self.ids.isEmpty():
+        if self.empty:
             return rows.limit(0)
         return known_in(rows, self.ids, ["game_id"]) if self.few else rows
 
@@ -134,7 +146,7 @@ class DailyLoad:
         games = self._unfinished_games(entities.box_entries(self.feeds), "box_scores")
         fields = {star.BOX_SCORES: FIGURE_COLUMNS, star.INJURY_REPORT: INJURY_COLUMNS}
         entries = {t: games[t].narrow(entities.box_entries(self.feeds, *fields[t])) for t in fields}
-        self._store({table: entities.first_lines(rows) for table, rows in entries.items()})
+        self._store({table: entities.first_lines(rows) for table, rows in entries.items()}, games)
 
     def load_bridge(self) -> None:
         """Store the game and player of each stored box score, unless the game is excluded."""
@@ -145,8 +157,9 @@ class DailyLoad:
     def load_score_timeline(self) -> None:
         """Store the moment at which each score of a stored game was first reached."""
         events = entities.timed_scores(self.feeds.read("play_by_play"))
-        games = self._unfinished_games(events, "score_timeline")[star.SCORE_TIMELINE]
-        self._store({star.SCORE_TIMELINE: entities.first_scores(games.narrow(events))})
+        games = self._unfinished_games(events, "score_timeline")
+        scores = entities.first_scores(games[star.SCORE_TIMELINE].narrow(events))
+        self._store({star.SCORE_TIMELINE: scores}, games)
 
     def load_shots(self) -> None:
         """Store the shots of active players in stored games, and any new court locations."""
@@ -159,26 +172,34 @@ class DailyLoad:
         if star.SHOT_DESCRIPTIONS in self.tables:
             undescribed = games[star.SHOT_DESCRIPTIONS]
             located = undescribed.narrow(records.shot_rows(documents))
+            located = located if undescribed.empty else self._at_new_locations(located)
             offers[star.SHOT_DESCRIPTIONS] = entities.descriptions_in(located, undescribed.ids)
-        self._store(offers)
+        self._store(offers, games)
         if star.SHOT_EVENTS in self.tables:
             # A write that turns out to be empty may be planned without the scan that counts.
             counted = seen.get if self.rows_added["shot_events"] else documents.agg(skipped).first()
             self.skipped_documents = counted["skipped"]
             log.info("%d shot documents without headers or data skipped", self.skipped_documents)
 
+    def _at_new_locations(self, rows: DataFrame) -> DataFrame:
+        """Leave out the shots at described locations, unless that would take a shuffle."""
+        table = star.SHOT_DESCRIPTIONS
+        if not self.warehouse.last_run(table):
+            return rows
+        known, few = measure_dimension(self.warehouse.read(table).select(*table.key), "locations")
+        return missing_from(rows, known, table.key) if few else rows
+
     def _unfinished_games(self, rows: DataFrame, step: str) -> dict[Table, _Games]:
         """For each table of the step, the stored games whose records may add to it.
 
         An empty table takes all games. The others share one comparison of their keys.
         """
-        stored = self.warehouse.read(star.GAMES).select("game_id")
-        begun = [t for t in STEPS[step] if t in self.tables and self.warehouse.last_run(t)]
-        games = {}
-        if empty := [table for table in STEPS[step] if table not in begun]:
-            games |= dict.fromkeys(empty, _Games(*measure_dimension(stored, "games")))
-        if begun:
-            lacking = known_in(self._lacking(rows, begun), stored, ["game_id"])
+        ids = self.warehouse.read(star.GAMES).select("game_id")
+        stored = _Games(*measure_dimension(ids, "games"))
+        games = dict.fromkeys(STEPS[step], stored)
+        if begun := [t for t in STEPS[step] if t in self.tables and self.warehouse.last_run(t)]:
+            lacking = self._lacking(stored.narrow(rows), begun)
+            lacking = lacking if stored.few else known_in(lacking, stored.ids, ["game_id"])
             games |= dict.fromkeys(begun, _Games(*measure_dimension(lacking, "games")))
         return games
 
@@ -186,8 +207,7 @@ class DailyLoad:
         """The ``game_id`` of records whose key a table lacks, if not for want of their player."""
         for table in reversed(tables):
             stored = self.warehouse.read(table).select(*table.key, F.lit(True).alias("stored"))
-            # The sorted keys of facts take so little room in files that Spark would broadcast them.
-            stored = stored.hint("merge") if "game_id" in table.key else stored
+            stored = shuffled_keys(stored) if "game_id" in table.key else sized(stored, "locations")
             rows = rows.withColumns({c: F.col(c).cast(table.types[c]) for c in table.key})
             lacks = " AND ".join(["stored IS NULL", *(f"{c} IS NOT NULL" for c in table.key)])
             rows = lookup(rows, stored, table.key, optional=True)
@@ -201,8 +221,13 @@ class DailyLoad:
         return rows.select("game_id").distinct()
 
     def _store(
-        self, offers: Mapping[Table, DataFrame], awaited: Sequence[Table] = _AWAITED
+        self,
+        offers: Mapping[Table, DataFrame],
+        games: Mapping[Table, _Games] | None = None,
+        awaited: Sequence[Table] = _AWAITED,
     ) -> None:
+        """Append the offers. One that was narrowed to ``games`` meets only those games' keys."""
+
         def append(table: Table) -> None:
             self.rows_added[table.name] = self.warehouse.append_new(
                 table,
@@ -210,6 +235,7 @@ class DailyLoad:
                 within=[parent for parent in awaited if parent in table.references.values()],
                 load_run=self.load_run,
                 known_unique=True,
+                narrow=games[table].narrow if games and "game_id" in table.key else None,
             )
 
         wanted = [table for table in offers if table in self.tables]

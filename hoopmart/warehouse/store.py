@@ -8,7 +8,7 @@ short pages. So a scan for some games decodes little else, although a huge game
 import logging
 import re
 import secrets
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 
@@ -92,6 +92,7 @@ class Warehouse:
         known_unique: bool = False,
         small_batch: bool = False,
         staged: bool = False,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> int:
         """Append, by column name, the rows whose key is not stored yet, and return their number.
 
@@ -102,14 +103,16 @@ class Warehouse:
         Rows without a parent in each table of ``within`` are left out. Stored keys are
         removed first, so only new rows are joined to those parents. With ``small_batch`` the rows
         are computed first, unless they are ``staged`` in files already, and only the stored keys
-        near them are read. Since a run's folder is made by its first row, an empty batch writes
-        nothing.
+        near them are read. If all rows have passed a filter on their key, give it as ``narrow``:
+        the stored keys that fail it are then not compared. Since a run's folder is made by its
+        first row, an empty batch writes nothing.
         """
         fresh = table.conform(rows)
         if not known_unique:
             fresh = table.failing_on_repeats(fresh)
         with ExitStack() as scope:
             if (stored := self._keys_ever(table)) is not None:
+                stored = narrow(stored) if narrow else stored
                 if small_batch:
                     stage = scope.enter_context(staging(self.spark))
                     fresh = fresh if staged else stage(fresh)

@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 
 from hoopmart import Feeds, Warehouse, workspace
+from hoopmart.operators import joins
+from hoopmart.plans import entities
 from hoopmart.plans.daily import DailyLoad, load_star
 from hoopmart.plans.incremental import Increment, unpacked
-from hoopmart.warehouse import star
+from hoopmart.warehouse import star, store
 from tests.support.compare import rows_of
 from tests.support.deliveries import (
     LATE,
@@ -21,6 +23,7 @@ from tests.support.deliveries import (
     shot_document,
     team,
 )
+from tests.support.inspection import executed_plan
 
 GAMES = list(enumerate(["g1", "g2", "g3"]))
 
@@ -108,3 +111,49 @@ def test_a_later_run_takes_up_only_the_games_that_lack_a_row(feeds, land, wareho
     assert added == {"score_timeline": 1, "shot_events": 0, "shot_descriptions": 1}
     assert (offered["score_timeline"], offered["shot_events"]) == (2, 2)
     assert rows_of(warehouse.read(star.SHOT_DESCRIPTIONS), "loc_x") == [(0,), (7,)]
+
+
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Record each later call of a function as its positional arguments and then its result."""
+
+    def watch(owner, name: str) -> list[tuple]:
+        calls, function = [], getattr(owner, name)
+
+        def recording(*arguments):
+            calls.append((*arguments, result := function(*arguments)))
+            return result
+
+        monkeypatch.setattr(owner, name, recording)
+        return calls
+
+    return watch
+
+
+def test_only_the_keys_of_stored_games_are_compared_and_none_is_sorted(
+    feeds, land, warehouse, calls_of
+):
+    load_star(feeds, warehouse, tables=[star.SCORE_TIMELINE])
+    land(play_by_play=[play(20, "g1", "0 - 4")])
+    comparisons, appends = calls_of(DailyLoad, "_lacking"), calls_of(store, "missing_from")
+    assert DailyLoad(feeds, warehouse).run(["score_timeline"]) == {"score_timeline": 1}
+    ((_, delivered, _, lacking),), ((_, stored, _, _),) = comparisons, appends
+    assert rows_of(delivered, "game_id") == [("g1",), ("g1",), ("g2",), ("g3",)]
+    assert "Sort" not in executed_plan(lacking)
+    assert rows_of(stored, "game_id") == [("g1",)]
+
+
+def test_keys_are_sorted_if_they_would_not_fit_into_hash_tables(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HASHED_KEYS", 10)
+    joined = joins.lookup(spark.range(10), joins.shuffled_keys(spark.range(10_000)), ["id"])
+    assert "SortMergeJoin" in executed_plan(joined)
+
+
+def test_shots_at_described_locations_are_not_pooled_again(feeds, land, warehouse, calls_of):
+    tables = [star.SHOT_DESCRIPTIONS]
+    load_star(feeds, warehouse, tables=tables)
+    land(shot_chart=[shot_document(20, shot("g2", 2, "p", 7, 7))])
+    poolings = calls_of(entities, "descriptions")
+    assert DailyLoad(feeds, warehouse, tables=tables).run(["shots"]) == {"shot_descriptions": 1}
+    ((pooled, _),) = poolings
+    assert rows_of(pooled, "loc_x") == [(7,)]
