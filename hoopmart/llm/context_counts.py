@@ -30,10 +30,18 @@ _PRIOR = 0.08
 # A task adds up its counts whenever so many entries wait.
 _WAITING_ENTRIES = 2**22
 
+# Merging and searching need many work arrays, so they take about so many keys at a time.
+_MERGED_KEYS, _SEARCHED_KEYS = 2**17, 2**13
+
 _ROWS = "shard long, chunk long, data binary"
 
-# No log odds are -128, so this is free to mark a slot that several keys want.
-_CONTESTED = np.uint64(0x80)
+# Marks a slot that several keys want.
+_CONTESTED = -1
+
+# For each byte, the number of zeros before its highest set bit.
+_FORKS = np.uint64([8 - byte.bit_length() for byte in range(256)])
+
+_EVERY_BYTE = np.uint64(0x0101010101010101)
 
 # Sorted distinct keys, and a number for each.
 Entries = tuple[np.ndarray, np.ndarray]
@@ -60,7 +68,7 @@ def count_keys(
 
     def count(batches: arrays.Batches) -> Iterator[Sequence]:
         for parts in _portions(map(_tally, keys_of(batches))):
-            yield _dealt(shards, -1, *_summed(parts))
+            yield from (_dealt(shards, -1, *piece) for piece in _merged(parts))
 
     return map_batches(rows, count, _ROWS)
 
@@ -106,20 +114,22 @@ def with_common(table: DataFrame, shards: int, most: int) -> ContextCounts:
     return ContextCounts(table, shards, table.sparkSession.sparkContext.broadcast(common))
 
 
+def distinct_keys(portions: Iterable[np.ndarray]) -> np.ndarray:
+    """The sorted distinct keys of some portions, each of which is sorted in its place."""
+
+    def distinct(keys: np.ndarray, kind: str | None = None) -> np.ndarray:
+        keys.sort(kind=kind)
+        return keys[_is_first(keys)]
+
+    return distinct(np.concatenate([_NOTHING, *map(distinct, portions)]), "stable")
+
+
 def log_odds(entries: Entries, wanted: np.ndarray) -> np.ndarray:
     """The :data:`LogOdds` of any keys. In a context without entries, all odds are even."""
-    keys, counts = entries
-    before, flat = arrays.borders_of(counts), wanted.ravel()
-    low, high = keys.searchsorted(flat >> 8 << 8), keys.searchsorted(flat | 255, "right")
-    low, high = before[low], before[high]
-    odds = np.empty((len(flat), 8), np.int8)
-    for bit in range(8):
-        known = flat >> 7 - bit
-        middle, is_one = before[keys.searchsorted((known | 1) << 7 - bit)], known & 1 == 1
-        of_one = np.rint(SCALE * np.log((high - middle + _PRIOR) / (middle - low + _PRIOR)))
-        odds[:, bit] = np.where(is_one, of_one, -of_one).clip(-127, 127)
-        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-    return odds.view(np.uint64).reshape(wanted.shape)
+    flat, odds = wanted.ravel(), np.empty(wanted.size, np.uint64)
+    for piece in _pieces(len(flat)):
+        odds[piece] = _odds_among(_around(entries, flat[piece]), flat[piece])
+    return odds.reshape(wanted.shape)
 
 
 def with_answers(
@@ -131,10 +141,12 @@ def with_answers(
     """
     shards, common = counts.shards, counts.common
 
+    def rare(keys: np.ndarray) -> np.ndarray:
+        return keys[_look_up(common.value, keys)[1]]
+
     def ask(batches: arrays.Batches) -> Iterator[Sequence]:
         for _, chunk, data in _rows(batches):
-            keys = keys_of(data)
-            yield _dealt(shards, chunk, keys[_look_up(common.value, keys)[1]])
+            yield _dealt(shards, chunk, rare(keys_of(data)))
 
     def answer(batches: arrays.Batches) -> Iterator[Sequence]:
         for shard, rows in groupby(_rows(batches), itemgetter(0)):
@@ -143,10 +155,7 @@ def with_answers(
             for some in batched(rows, shards):
                 if some[0][1] < 0:
                     entries, some = _unpack_entries(some[0][2], 2), some[1:]
-                asked = [_unpack_entries(data, 1)[0] for *_, data in some]
-                wanted = arrays.sorted_set(np.concatenate([_NOTHING, *asked]))
-                odds = log_odds(entries, wanted)
-                answers = [_compressed(odds[wanted.searchsorted(keys)]) for keys in asked]
+                answers = _answers(entries, [_unpack_entries(data, 1)[0] for *_, data in some])
                 yield [shard] * len(some), [chunk for _, chunk, _ in some], answers
 
     chunks = chunks.selectExpr("-1L AS shard", "chunk", "data")
@@ -170,7 +179,8 @@ def map_answered(
         odds, rare = _look_up(common.value, keys)
         parts = (_decompressed(part).view(np.uint64) for *_, part in answers)
         odds[rare] = np.concatenate([_NOTHING, *parts])
-        return _indexed(keys, odds)
+        places_of = _indexed(keys, np.arange(len(keys), dtype=np.min_scalar_type(~len(keys))))
+        return lambda wanted: odds.take(places_of(wanted), mode="wrap")
 
     def run(batches: arrays.Batches) -> Iterator[Sequence]:
         for _, rows in groupby(_rows(batches), itemgetter(1)):
@@ -181,28 +191,87 @@ def map_answered(
     return map_batches(together, run, columns)
 
 
-def _look_up(common: Entries, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds of the common keys, and which of the keys are not common."""
-    known, odds = common
-    if not len(known):
-        return np.zeros_like(keys), np.ones(len(keys), bool)
-    places = known.searchsorted(keys)
-    return odds.take(places, mode="clip"), known.take(places, mode="clip") != keys
+def _answers(entries: Entries, asked: Sequence[np.ndarray]) -> list[bytes]:
+    """The compressed log odds for each list of keys. A key in several is worked out once."""
+    wanted = distinct_keys([np.concatenate([_NOTHING, *asked])])
+    odds = log_odds(entries, wanted)
+    return [_compressed(odds[wanted.searchsorted(keys)]) for keys in asked]
+
 
+def _odds_among(entries: Entries, wanted: np.ndarray) -> np.ndarray:
+    """Narrow each key's context down to the entries that agree with it, from fork to fork.
 
-def _indexed(keys: np.ndarray, odds: np.ndarray, level: int = 0) -> LogOdds:
-    """A hash table for just these keys. Those that contest a slot move on to a further table."""
+    A fork is a bit in which one of those entries differs from the key. Up to it they all speak for
+    the key. Their first and last show where it is.
+    """
+    keys, counts = entries
+    before, odds = arrays.borders_of(counts), np.zeros(len(wanted), np.uint64)
+    low, high = keys.searchsorted(wanted >> 8 << 8), keys.searchsorted(wanted | 255, "right")
+    places, undecided = np.arange(len(wanted)), np.full(len(wanted), ~np.uint64(0))
+    while len(left := np.flatnonzero((low < high) & (undecided != 0))):
+        places, low, high, undecided = (each[left] for each in (places, low, high, undecided))
+        key, total = wanted[places], before[high] - before[low]
+        fork = _FORKS[((keys[low] ^ key) | (keys[high - 1] ^ key)).view(np.int64)]
+        bit, place = np.uint64(128) >> fork, np.uint64(1) << 8 * fork
+        middle, is_one = keys.searchsorted((key | bit) & ~(bit - 1)), key & bit != 0
+        middle = middle.clip(low, high)
+        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        agreeing = before[high] - before[low]
+        unanimous = _level(total, 0) * _EVERY_BYTE & undecided & place - 1
+        odds[places] |= unanimous | _level(agreeing, total - agreeing) * place
+        undecided = ~((place << 8) - 1)
+    return odds
+
+
+def _level(agreeing: np.ndarray, others: np.ndarray | int) -> np.ndarray:
+    """The log odds of a bit with these counts for and against it, in the lowest byte."""
+    level = np.rint(SCALE * np.log((agreeing + _PRIOR) / (others + _PRIOR)))
+    return level.clip(-127, 127).astype(np.int8).view(np.uint8).astype(np.uint64)
+
+
+def _pieces(length: int) -> Iterator[slice]:
+    return (slice(first, first + _SEARCHED_KEYS) for first in range(0, length, _SEARCHED_KEYS))
+
+
+def _around(entries: Entries, wanted: np.ndarray) -> Entries:
+    """The entries from the context of the least of some keys to that of the greatest."""
+    keys, values = entries
+    first = keys.searchsorted(wanted.min() >> 8 << 8)
+    end = keys.searchsorted(wanted.max() | 255, "right")
+    return keys[first:end], values[first:end]
+
+
+def _look_up(common: Entries, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log odds of the common keys, and which of the keys are not common."""
+    found, rare = np.zeros_like(keys), np.ones(len(keys), bool)
+    for piece in _pieces(len(keys)):
+        known, odds = _around(common, keys[piece])
+        if len(known):
+            places = known.searchsorted(keys[piece])
+            found[piece] = odds.take(places, mode="clip")
+            rare[piece] = known.take(places, mode="clip") != keys[piece]
+    return found, rare
+
+
+def _indexed(
+    keys: np.ndarray, places: np.ndarray, level: int = 0
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A hash table of just these keys' places. Those that contest a slot move on to another."""
     factor = arrays.scrambled(np.uint64([level]))[0] | 1
     bits = (2 * len(keys) + 1).bit_length()
 
     def slots_of(some: np.ndarray) -> np.ndarray:
         return (some * factor >> 64 - bits).view(np.int64)
 
-    slots, table = slots_of(keys), np.zeros(1 << bits, np.uint64)
-    table[slots] = odds
-    table[slots[table[slots] != odds]] = _CONTESTED
-    moved = table[slots] == _CONTESTED
-    further = _indexed(keys[moved], odds[moved], level + 1) if moved.any() else None
+    table, moved = np.zeros(1 << bits, places.dtype), np.empty(len(keys), bool)
+    for piece in _pieces(len(keys)):
+        table[slots_of(keys[piece])] = places[piece]
+    for piece in _pieces(len(keys)):
+        slots = slots_of(keys[piece])
+        table[slots[table[slots] != places[piece]]] = _CONTESTED
+    for piece in _pieces(len(keys)):
+        moved[piece] = table[slots_of(keys[piece])] == _CONTESTED
+    further = _indexed(keys[moved], places[moved], level + 1) if moved.any() else None
 
     def find(wanted: np.ndarray) -> np.ndarray:
         found = table.take(slots_of(wanted), mode="wrap")
@@ -231,46 +300,72 @@ def _portions(parts: Iterable[Entries]) -> Iterator[list[Entries]]:
         yield waiting
 
 
-def _firsts(keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+def _is_first(keys: np.ndarray) -> np.ndarray:
+    first = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=first[1:])
+    return first
 
 
 def _tally(keys: np.ndarray) -> Entries:
     keys.sort()
-    firsts = _firsts(keys)
-    return keys[firsts], np.diff(firsts, append=len(keys)).view(np.uint64)
+    firsts = np.flatnonzero(_is_first(keys))
+    counts = np.empty(len(firsts), np.min_scalar_type(len(keys)))
+    np.subtract(firsts[1:], firsts[:-1], out=counts[:-1], casting="unsafe")
+    counts[-1:] = len(keys) - firsts[-1:]
+    return keys[firsts], counts
+
+
+def _merged(parts: Sequence[Entries]) -> Iterator[Entries]:
+    """The summed counts of the parts, for one short range of keys after the other."""
+    step = max(_MERGED_KEYS // len(parts), 1)
+    marks = np.sort(np.concatenate([keys[::step] for keys, _ in parts]))[len(parts) :: len(parts)]
+    cuts = [pairwise([0, *keys.searchsorted(marks).tolist(), len(keys)]) for keys, _ in parts]
+    for spans in zip(*cuts):
+        keys, counts = (
+            np.concatenate([values[first:end] for values, (first, end) in zip(column, spans)])
+            for column in zip(*parts)
+        )
+        order = keys.argsort(kind="stable")
+        keys = keys[order]
+        firsts = np.flatnonzero(_is_first(keys))
+        before = arrays.borders_of(counts[order])
+        yield keys[firsts], np.diff(before[firsts], append=before[-1]).view(np.uint64)
 
 
 def _summed(parts: Sequence[Entries]) -> Entries:
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = keys.argsort(kind="stable")
-    keys = keys[order]
-    firsts = _firsts(keys)
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
+    total, filled = np.empty((2, sum(len(keys) for keys, _ in parts)), np.uint64), 0
+    for keys, counts in _merged(parts):
+        total[:, filled : filled + len(keys)] = keys, counts
+        filled += len(keys)
+    return total[0, :filled], total[1, :filled]
 
 
 def _dealt(shards: int, chunk: int, keys: np.ndarray, *values: np.ndarray) -> Sequence:
     """Sorted keys and their values as one row for each shard that they fall into."""
-    owners = (keys >> 32) * np.uint64(shards) >> 32
-    firsts = _firsts(owners)
+    least_keys = ((np.arange(shards, dtype=np.uint64) << 32) + (shards - 1)) // shards << 32
+    borders = np.append(keys.searchsorted(least_keys), len(keys))
+    owners = np.flatnonzero(np.diff(borders))
     data = [
         _pack_entries(*(column[first:end] for column in (keys, *values)))
-        for first, end in pairwise([*firsts, len(keys)])
+        for first, end in zip(borders[owners], borders[owners + 1])
     ]
-    return owners[firsts], [chunk] * len(firsts), data
+    return owners, [chunk] * len(owners), data
 
 
 def _pack_entries(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """Steps between sorted keys are small, so like bytes of the numbers are put side by side."""
-    numbers = np.stack([np.diff(keys, prepend=np.uint64(0)), *values], axis=1)
-    return _compressed(np.ascontiguousarray(numbers.view(np.uint8).T))
+    columns = np.diff(keys, prepend=np.uint64(0)), *values
+    planes = np.empty((len(columns), 8, len(keys)), np.uint8)
+    for own, column in zip(planes, columns):
+        own[:] = column.view(np.uint8).reshape(-1, 8).T
+    return _compressed(planes)
 
 
 def _unpack_entries(data: bytes | pa.Buffer, columns: int) -> tuple[np.ndarray, ...]:
     planes = _decompressed(data)
-    planes = planes.reshape(8 * columns, len(planes) // (8 * columns))
-    steps, *values = planes.T.copy().view(np.uint64).T
-    return steps.cumsum(), *(column.copy() for column in values)
+    planes = planes.reshape(columns, 8, len(planes) // (8 * columns))
+    steps, *values = (np.stack(own, axis=1).view(np.uint64).ravel() for own in planes)
+    return steps.cumsum(out=steps), *values
 
 
 def _compressed(values: np.ndarray) -> bytes:

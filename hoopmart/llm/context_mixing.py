@@ -26,6 +26,7 @@ from hoopmart.llm.context_counts import (
     LogOdds,
     add_up,
     count_keys,
+    distinct_keys,
     map_answered,
     with_answers,
     with_common,
@@ -267,8 +268,7 @@ def _training_keys(batches: arrays.Batches) -> Iterator[np.ndarray]:
 
 
 def _distinct_keys(chunk: pa.Buffer) -> np.ndarray:
-    portions = map(arrays.sorted_set, _all_keys(_rows_of(chunk)["text"]))
-    return arrays.sorted_set(np.concatenate(list(portions)))
+    return distinct_keys(_all_keys(_rows_of(chunk)["text"]))
 
 
 def _chunks(texts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from functools import partial
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hoopmart.llm import context_mixing, jobs
+from hoopmart.llm import context_counts, context_mixing, jobs
 from hoopmart.llm.context_counts import entries_of, log_odds
 from hoopmart.llm.context_mixing import MixingModel, code_lengths, encode, fit_context_mixing
 from hoopmart.llm.language_model import score_documents
@@ -140,3 +141,54 @@ def test_no_training_texts_and_no_texts(spark):
     scores = score_documents(documents(spark, [(1, "a b"), (2, None)]), nothing, slot_bits=10)
     assert rows_of(scores.drop("score")) == [(1, 3, 0, 0, 0.0, 8.0), (2, 1, 0, 0, 0.0, 8.0)]
     assert score_documents(nothing, nothing, slot_bits=10).count() == 0
+
+
+def with_peak_bytes(action) -> tuple:
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.fixture(scope="module")
+def many_entries() -> context_counts.Entries:
+    rng = np.random.default_rng(1)
+    keys = np.sort(rng.integers(0, 2**64, 2**21, np.uint64))
+    return keys, rng.integers(1, 100, len(keys), np.uint64)
+
+
+def test_a_counting_task_holds_little_more_than_its_waiting_entries(many_entries, monkeypatch):
+    monkeypatch.setattr(context_counts, "map_batches", lambda rows, kernel, _: kernel(rows))
+    keys, _ = many_entries
+    rows = partial(context_counts.count_keys, [keys, keys], iter, 7)
+    _, peak = with_peak_bytes(lambda: sum(1 for _ in rows()))
+    assert peak < 24 * 2 * len(keys)
+    counted, counts = entries_of(data for *_, packed in rows() for data in packed)
+    assert np.array_equal(counted, keys) and np.all(counts == 2)
+
+
+def test_log_odds_take_little_more_memory_than_their_result(many_entries):
+    odds, peak = with_peak_bytes(lambda: log_odds(many_entries, many_entries[0]))
+    assert peak < 1.5 * odds.nbytes
+
+
+def test_log_odds_follow_the_counts_for_and_against_each_bit():
+    rng = random.Random(1)
+    counts = {
+        context << 8 | byte: rng.choice([1, 2, 70, 2**40])
+        for context, followers in enumerate([1, 0, 2, 3, 9, 100, 256], 2**56 - 7)
+        for byte in rng.sample(range(256), followers)
+    }
+
+    def level(key: int, later_bits: int) -> int:
+        agreeing, others = (
+            sum(n for other, n in counts.items() if (other ^ key) >> later_bits == differs)
+            for differs in (0, 1)
+        )
+        return max(-127, min(127, round(12 * math.log((agreeing + 0.08) / (others + 0.08)))))
+
+    wanted = rng.sample(range(2**64 - 8 * 256, 2**64), 8 * 256)
+    entries = tuple(map(np.uint64, zip(*sorted(counts.items()))))
+    found = log_odds(entries, np.uint64(wanted)).view(np.int8)
+    assert found.tolist() == [level(key, 7 - bit) for key in wanted for bit in range(8)]
