@@ -2,13 +2,15 @@
 
 An entry's key is a 56-bit digest of the context, and then the byte. The table is cut into shards by
 ranges of keys. Only the log odds of a bounded number of the most frequent entries are broadcast.
-For all its other keys a chunk of text asks the shards, so the bound changes no result.
+For all its other keys a chunk of text asks the shards, so the bound changes no result. Answers name
+their keys, so the task that scores a chunk need not collect and sort the chunk's keys again.
 
 Keys, counts and log odds travel as compressed arrays, one row for each shard and chunk.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
@@ -30,13 +32,19 @@ _PRIOR = 0.08
 # A task adds up its counts whenever so many entries wait.
 _WAITING_ENTRIES = 2**22
 
+# Keys are sorted so many at a time.
+_SORTED_KEYS = 2**23
+
 # Merging and searching need many work arrays, so they take about so many keys at a time.
 _MERGED_KEYS, _SEARCHED_KEYS = 2**17, 2**13
 
 _ROWS = "shard long, chunk long, data binary"
 
-# Marks a slot that several keys want.
-_CONTESTED = -1
+# A slot of a hash table. It is free while its log odds are zero; even odds need no slot.
+_SLOT = np.dtype([("key", np.uint64), ("odds", np.uint64)])
+
+# A table of answers has so many slots more than keys, so that the last few keys all find one.
+_SPARE_SLOTS = 2**16
 
 # For each byte, the number of zeros before its highest set bit.
 _FORKS = np.uint64([8 - byte.bit_length() for byte in range(256)])
@@ -54,7 +62,7 @@ _NOTHING = np.zeros(0, np.uint64)
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """The stored shards, their number, and the keys and log odds of the most frequent entries."""
+    """The stored shards, their number, and the hash tables in which every search begins."""
 
     table: DataFrame
     shards: int
@@ -92,7 +100,7 @@ def entries_of(packed: Iterable[bytes | pa.Buffer]) -> Entries:
 
 
 def with_common(table: DataFrame, shards: int, most: int) -> ContextCounts:
-    """Broadcast the most frequent entries of a stored table, ``most`` of them at most."""
+    """Broadcast frequent entries of a stored table, ``most`` of them at most."""
 
     def frequencies(batches: arrays.Batches) -> Iterator[Sequence]:
         for *_, data in _rows(batches):
@@ -101,8 +109,9 @@ def with_common(table: DataFrame, shards: int, most: int) -> ContextCounts:
     def select(batches: arrays.Batches) -> Iterator[Sequence]:
         for *_, data in _rows(batches):
             keys, counts = _unpack_entries(data, 2)
-            chosen = keys[counts >= least]
-            yield [[_pack_entries(chosen, log_odds((keys, counts), chosen))]]
+            chosen = counts >= least
+            odds = log_odds((keys, counts), keys[chosen])
+            yield [[_pack_entries(keys[chosen], odds, counts[chosen])]]
 
     spread = map_batches(table, frequencies, "n long, entries long").groupBy("n").sum("entries")
     least, taken = 0, 0
@@ -110,18 +119,21 @@ def with_common(table: DataFrame, shards: int, most: int) -> ContextCounts:
         if (taken := taken + entries) <= most:
             least = count
     parts = map_batches(table, select, "data binary").collect() if least else []
-    common = entries_of(data for (data,) in parts)
-    return ContextCounts(table, shards, table.sparkSession.sparkContext.broadcast(common))
-
-
-def distinct_keys(portions: Iterable[np.ndarray]) -> np.ndarray:
-    """The sorted distinct keys of some portions, each of which is sorted in its place."""
-
-    def distinct(keys: np.ndarray, kind: str | None = None) -> np.ndarray:
-        keys.sort(kind=kind)
-        return keys[_is_first(keys)]
-
-    return distinct(np.concatenate([_NOTHING, *map(distinct, portions)]), "stable")
+    common = _most_frequent((data for (data,) in parts), max(min(4 * taken, most), 2))
+    return ContextCounts(table, shards, table.sparkSession.sparkContext.broadcast([common]))
+
+
+def gathered(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same keys in portions that are worth sorting. Each overwrites the one before."""
+    portion, filled = np.empty(_SORTED_KEYS, np.uint64), 0
+    for keys in blocks:
+        while len(keys) > (room := len(portion) - filled):
+            portion[filled:] = keys[:room]
+            yield portion
+            keys, filled = keys[room:], 0
+        portion[filled : filled + len(keys)] = keys
+        filled += len(keys)
+    yield portion[:filled]
 
 
 def log_odds(entries: Entries, wanted: np.ndarray) -> np.ndarray:
@@ -133,20 +145,22 @@ def log_odds(entries: Entries, wanted: np.ndarray) -> np.ndarray:
 
 
 def with_answers(
-    chunks: DataFrame, keys_of: Callable[[pa.Buffer], np.ndarray], counts: ContextCounts
+    chunks: DataFrame, keys_of: Callable[[pa.Buffer], Iterator[np.ndarray]], counts: ContextCounts
 ) -> DataFrame:
     """Stored rows of ``chunk`` and ``data``, and the shards' answers, for :func:`map_answered`.
 
-    ``keys_of`` gives the sorted distinct keys of a chunk's data.
+    ``keys_of`` yields the keys of a chunk's data, a few at a time and in any order.
     """
     shards, common = counts.shards, counts.common
 
     def rare(keys: np.ndarray) -> np.ndarray:
-        return keys[_look_up(common.value, keys)[1]]
+        for depth, table in enumerate(common.value):
+            keys = keys.compress(table.take(_slots(keys, table, depth))["key"] != keys)
+        return keys
 
     def ask(batches: arrays.Batches) -> Iterator[Sequence]:
         for _, chunk, data in _rows(batches):
-            yield _dealt(shards, chunk, rare(keys_of(data)))
+            yield _dealt(shards, chunk, _distinct(gathered(map(rare, keys_of(data)))))
 
     def answer(batches: arrays.Batches) -> Iterator[Sequence]:
         for shard, rows in groupby(_rows(batches), itemgetter(0)):
@@ -155,7 +169,7 @@ def with_answers(
             for some in batched(rows, shards):
                 if some[0][1] < 0:
                     entries, some = _unpack_entries(some[0][2], 2), some[1:]
-                answers = _answers(entries, [_unpack_entries(data, 1)[0] for *_, data in some])
+                answers = _answers(entries, [data for *_, data in some])
                 yield [shard] * len(some), [chunk for _, chunk, _ in some], answers
 
     chunks = chunks.selectExpr("-1L AS shard", "chunk", "data")
@@ -166,7 +180,6 @@ def with_answers(
 
 def map_answered(
     answered: DataFrame,
-    keys_of: Callable[[pa.Buffer], np.ndarray],
     counts: ContextCounts,
     kernel: Callable[[pa.Buffer, LogOdds], Sequence],
     columns: StructType | str,
@@ -174,28 +187,40 @@ def map_answered(
     """The ``columns`` that the kernel makes of each chunk's data and the log odds of its keys."""
     common = counts.common
 
-    def gather(data: pa.Buffer, answers: Iterable[tuple]) -> LogOdds:
-        keys = keys_of(data)
-        odds, rare = _look_up(common.value, keys)
-        parts = (_decompressed(part).view(np.uint64) for *_, part in answers)
-        odds[rare] = np.concatenate([_NOTHING, *parts])
-        places_of = _indexed(keys, np.arange(len(keys), dtype=np.min_scalar_type(~len(keys))))
-        return lambda wanted: odds.take(places_of(wanted), mode="wrap")
+    def gather(answers: Iterable[tuple]) -> LogOdds:
+        return partial(_look_up, _extended(common.value, [data for *_, data in answers]))
 
     def run(batches: arrays.Batches) -> Iterator[Sequence]:
         for _, rows in groupby(_rows(batches), itemgetter(1)):
             *_, data = next(rows)
-            yield kernel(data, gather(data, rows))
+            yield kernel(data, gather(rows))
 
     together = answered.repartition("chunk").sortWithinPartitions("chunk", "shard")
     return map_batches(together, run, columns)
 
 
-def _answers(entries: Entries, asked: Sequence[np.ndarray]) -> list[bytes]:
-    """The compressed log odds for each list of keys. A key in several is worked out once."""
-    wanted = distinct_keys([np.concatenate([_NOTHING, *asked])])
+def _distinct(portions: Iterable[np.ndarray]) -> np.ndarray:
+    """The sorted distinct keys of some portions, each of which is sorted in its place."""
+
+    def distinct(keys: np.ndarray, kind: str | None = None) -> np.ndarray:
+        keys.sort(kind=kind)
+        return keys[_is_first(keys)]
+
+    return distinct(np.concatenate([_NOTHING, *map(distinct, portions)]), "stable")
+
+
+def _answers(entries: Entries, questions: Sequence[pa.Buffer]) -> list[bytes]:
+    """Each question's packed keys, with their log odds. A key in several is worked out once."""
+    asked = [_unpack_entries(question, 1)[0] for question in questions]
+    wanted = _distinct([np.concatenate([_NOTHING, *asked])])
     odds = log_odds(entries, wanted)
-    return [_compressed(odds[wanted.searchsorted(keys)]) for keys in asked]
+    replies = (_compressed(odds[wanted.searchsorted(keys)]) for keys in asked)
+    return [b"".join([len(keys).to_bytes(8), keys, own]) for keys, own in zip(questions, replies)]
+
+
+def _question_and_odds(answer: pa.Buffer) -> tuple[pa.Buffer, pa.Buffer]:
+    end = 8 + _leading_size(answer)
+    return answer[8:end], answer[end:]
 
 
 def _odds_among(entries: Entries, wanted: np.ndarray) -> np.ndarray:
@@ -241,45 +266,61 @@ def _around(entries: Entries, wanted: np.ndarray) -> Entries:
     return keys[first:end], values[first:end]
 
 
-def _look_up(common: Entries, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds of the common keys, and which of the keys are not common."""
-    found, rare = np.zeros_like(keys), np.ones(len(keys), bool)
-    for piece in _pieces(len(keys)):
-        known, odds = _around(common, keys[piece])
-        if len(known):
-            places = known.searchsorted(keys[piece])
-            found[piece] = odds.take(places, mode="clip")
-            rare[piece] = known.take(places, mode="clip") != keys[piece]
-    return found, rare
-
-
-def _indexed(
-    keys: np.ndarray, places: np.ndarray, level: int = 0
-) -> Callable[[np.ndarray], np.ndarray]:
-    """A hash table of just these keys' places. Those that contest a slot move on to another."""
-    factor = arrays.scrambled(np.uint64([level]))[0] | 1
-    bits = (2 * len(keys) + 1).bit_length()
-
-    def slots_of(some: np.ndarray) -> np.ndarray:
-        return (some * factor >> 64 - bits).view(np.int64)
-
-    table, moved = np.zeros(1 << bits, places.dtype), np.empty(len(keys), bool)
-    for piece in _pieces(len(keys)):
-        table[slots_of(keys[piece])] = places[piece]
-    for piece in _pieces(len(keys)):
-        slots = slots_of(keys[piece])
-        table[slots[table[slots] != places[piece]]] = _CONTESTED
-    for piece in _pieces(len(keys)):
-        moved[piece] = table[slots_of(keys[piece])] == _CONTESTED
-    further = _indexed(keys[moved], places[moved], level + 1) if moved.any() else None
-
-    def find(wanted: np.ndarray) -> np.ndarray:
-        found = table.take(slots_of(wanted), mode="wrap")
-        if len(contested := np.flatnonzero(found == _CONTESTED)):
-            found.put(contested, further(wanted.take(contested)))
-        return found
-
-    return find
+def _slots(keys: np.ndarray, table: np.ndarray, depth: int) -> np.ndarray:
+    """The one slot that each key may have in the hash table that is searched at this depth."""
+    slots = keys * np.uint64(pow(int(arrays.GOLDEN), depth + 1, 2**64))
+    slots >>= 32
+    slots *= len(table)
+    slots >>= 32
+    return slots.view(np.int64)
+
+
+def _slotted(keys: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    return np.stack([keys, odds.view(np.uint64)], axis=1).view(_SLOT).ravel()
+
+
+def _most_frequent(packed: Iterable[bytes], size: int) -> np.ndarray:
+    """A hash table in which each slot goes to the most frequent of the entries that want it."""
+    table, highest = np.zeros(size, _SLOT), np.zeros(size, np.uint64)
+    # Key 0 is sought in the first slot and must not be found there while that is free.
+    table["key"][0] = 1
+    for data in packed:
+        keys, odds, counts = _unpack_entries(data, 3)
+        slots = _slots(keys, table, 0)
+        np.maximum.at(highest, slots, counts)
+        won = counts == highest[slots]
+        table.put(slots[won], _slotted(keys[won], odds[won]))
+    return table
+
+
+def _extended(tables: list[np.ndarray], answers: Sequence[pa.Buffer]) -> list[np.ndarray]:
+    """The hash tables and more for the answers. Keys whose slot is taken move on to the next."""
+    parts = list(map(_question_and_odds, answers))
+    size = sum(_leading_size(keys) for keys, _ in parts) // 8
+    waiting = (_slotted(*_unpack_entries(keys, 1), _decompressed(odds)) for keys, odds in parts)
+    while size:
+        table = np.zeros(size + _SPARE_SLOTS, _SLOT)
+        waiting = [_place(entries, table, len(tables)) for entries in waiting if len(entries)]
+        tables, size = [*tables, table], sum(map(len, waiting))
+    return tables
+
+
+def _place(entries: np.ndarray, table: np.ndarray, depth: int) -> np.ndarray:
+    """Put entries into their slots where those are free, and return the others."""
+    slots = _slots(entries["key"], table, depth)
+    free = table.take(slots)["odds"] == 0
+    table.put(slots.compress(free), entries.compress(free))
+    return entries.compress(table.take(slots)["key"] != entries["key"])
+
+
+def _look_up(tables: Sequence[np.ndarray], wanted: np.ndarray, depth: int = 0) -> np.ndarray:
+    """The :data:`LogOdds` from the first hash table that has a key, and even odds if none does."""
+    if depth == len(tables) or not wanted.size:
+        return np.zeros_like(wanted)
+    found = tables[depth].take(_slots(wanted, tables[depth], depth))
+    odds, missing = found["odds"].copy(), np.flatnonzero(found["key"] != wanted)
+    odds.put(missing, _look_up(tables, wanted.take(missing), depth + 1))
+    return odds
 
 
 def _rows(batches: arrays.Batches) -> Iterator[tuple[int, int, pa.Buffer]]:
@@ -372,5 +413,9 @@ def _compressed(values: np.ndarray) -> bytes:
     return values.nbytes.to_bytes(8) + pa.compress(values.ravel(), "zstd", asbytes=True)
 
 
+def _leading_size(data: bytes | pa.Buffer) -> int:
+    return int.from_bytes(bytes(data[:8]))
+
+
 def _decompressed(data: bytes | pa.Buffer) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(bytes(data[:8])), "zstd"), np.uint8)
+    return np.frombuffer(pa.decompress(data[8:], _leading_size(data), "zstd"), np.uint8)

@@ -11,6 +11,7 @@ model sees a text as its words, with A-Z lowered, a space between them and a lin
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from hoopmart.llm.context_counts import (
     LogOdds,
     add_up,
     count_keys,
-    distinct_keys,
+    gathered,
     map_answered,
     with_answers,
     with_common,
@@ -65,8 +66,8 @@ _SHARD_BYTES = _CHUNK_BYTES = 2 * arrays.SLICE_BYTES
 # many turns, and only one turn's answers are on disk at a time.
 _TURNS = 4
 
-# Keys are sorted so many at a time.
-_SORTED_KEYS = 2**23
+# A chunk's number has the task that made it above so many bits, and its place there below them.
+_TASK_SHIFT = 33
 
 _END = ord("\n")
 
@@ -96,7 +97,7 @@ def fit_context_mixing(training: DataFrame, slot_bits: int = SLOT_BITS) -> Mixin
         counted = stage(add_up(count_keys(texts.where(~set_aside), _training_keys, shards)))
         draft = with_common(counted, shards, 0)
         tuning = stage(texts.where(set_aside))
-        answered = stage(with_answers(stage(_chunks(tuning)), _distinct_keys, draft))
+        answered = stage(with_answers(stage(_chunks(tuning)), _chunk_keys, draft))
         for _ in range(_TUNING_PASSES):
             state = _tuned(draft, state, answered)
         draft.common.destroy()
@@ -118,14 +119,15 @@ def code_lengths(texts: DataFrame, model: MixingModel) -> DataFrame:
     columns = StructType([*texts.drop("text").schema, *added])
 
     def coded(chunks: DataFrame) -> DataFrame:
-        answered = with_answers(chunks, _distinct_keys, model.counts)
-        return map_answered(answered, _distinct_keys, model.counts, measure, columns)
+        answered = with_answers(chunks, _chunk_keys, model.counts)
+        return map_answered(answered, model.counts, measure, columns)
 
     spark = texts.sparkSession
     with short_lived_shuffles(spark), staging(spark) as stage:
         chunks = stage(_chunks(texts))
         turns = min(chunks.count() // spark.sparkContext.defaultParallelism, _TURNS) or 1
-        turn = F.pmod(F.xxhash64("chunk"), F.lit(turns))
+        # Each task's chunks are dealt round from another start, which keeps the turns even.
+        turn = (F.shiftright("chunk", _TASK_SHIFT) + F.col("chunk") % 2**_TASK_SHIFT) % turns
         parts = [stage(coded(chunks.where(turn == number))) for number in range(turns)]
         return materialize(stack(parts), "code-lengths")
 
@@ -250,25 +252,19 @@ def _keys(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _all_keys(streams: pa.Array) -> Iterator[np.ndarray]:
-    """The keys of all bytes, in portions that each overwrite the one before."""
-    portion, filled = np.empty(_SORTED_KEYS + _PREDICTORS * _LANES * _BLOCK, np.uint64), 0
+    """The keys of all bytes, block by block."""
     for _, window, live in _blocks(streams):
         keys = _keys(window)[0].reshape(_PREDICTORS, -1)
-        keys = keys if live.all() else keys.compress(live.ravel(), axis=1)
-        portion[filled : filled + keys.size] = keys.ravel()
-        if (filled := filled + keys.size) >= _SORTED_KEYS:
-            yield portion[:filled]
-            filled = 0
-    yield portion[:filled]
+        yield (keys if live.all() else keys.compress(live.ravel(), axis=1)).ravel()
 
 
 def _training_keys(batches: arrays.Batches) -> Iterator[np.ndarray]:
-    for batch in arrays.slices(batches, 4 * arrays.SLICE_BYTES):
-        yield from _all_keys(_streams(batch["text"]))
+    streams = (_streams(batch["text"]) for batch in arrays.slices(batches, _CHUNK_BYTES))
+    return gathered(chain.from_iterable(map(_all_keys, streams)))
 
 
-def _distinct_keys(chunk: pa.Buffer) -> np.ndarray:
-    return distinct_keys(_all_keys(_rows_of(chunk)["text"]))
+def _chunk_keys(chunk: pa.Buffer) -> Iterator[np.ndarray]:
+    return _all_keys(_rows_of(chunk)["text"])
 
 
 def _chunks(texts: DataFrame) -> DataFrame:
@@ -302,7 +298,7 @@ def _tuned(counts: ContextCounts, state: np.ndarray, answered: DataFrame) -> np.
 
     columns = "n_bytes double, state array<float>"
     means = (
-        map_answered(answered, _distinct_keys, counts, final_states, columns)
+        map_answered(answered, counts, final_states, columns)
         .select("n_bytes", F.posexplode("state"))
         .groupBy("pos")
         .agg(F.expr("round(sum(col * n_bytes) / sum(n_bytes), 4)"))

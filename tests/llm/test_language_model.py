@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hoopmart.llm import context_counts, context_mixing, jobs
 from hoopmart.llm.context_counts import entries_of, log_odds
 from hoopmart.llm.context_mixing import MixingModel, code_lengths, encode, fit_context_mixing
+from hoopmart.llm.corpus import map_batches
 from hoopmart.llm.language_model import score_documents
 from tests.llm.corpora import ODD, documents, in_order, text, words_of
 from tests.support.compare import rows_of
@@ -192,3 +193,61 @@ def test_log_odds_follow_the_counts_for_and_against_each_bit():
     entries = tuple(map(np.uint64, zip(*sorted(counts.items()))))
     found = log_odds(entries, np.uint64(wanted)).view(np.int8)
     assert found.tolist() == [level(key, 7 - bit) for key in wanted for bit in range(8)]
+
+
+def test_a_scoring_task_never_holds_all_keys_of_its_texts(spark, model, monkeypatch):
+    peaks = spark.sparkContext.accumulator(0)
+
+    def watching_scores(rows, kernel, columns):
+        def watched(batches):
+            tracemalloc.start()
+            yield from kernel(batches)
+            peaks.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        return map_batches(rows, watched if "bits" in str(columns) else kernel, columns)
+
+    monkeypatch.setattr(context_counts, "map_batches", watching_scores)
+    rows = TRAINING * 30
+    coded = code_lengths(documents(spark, rows).select("text").coalesce(1), model)
+    assert coded.count() == len(rows)
+    key_bytes = 4 * 8 * sum(len(body) for _, body in rows)
+    assert 0 < peaks.value < key_bytes / 2
+
+
+def test_the_broadcast_has_the_log_odds_of_the_most_frequent_entry(model):
+    keys, counts = entries_of(row.data for row in model.counts.table.collect())
+    first = keys[[counts.argmax()]]
+    found = context_counts._look_up(model.counts.common.value, first)
+    assert found.tolist() == log_odds((keys, counts), first).tolist() != [0]
+
+
+def test_a_broadcast_slot_goes_to_the_most_frequent_entry():
+    keys = np.arange(1, 1001, dtype=np.uint64)
+    counts = np.random.default_rng(1).permutation(keys)
+    parts = zip(*(np.split(column, 4) for column in (keys, keys + 7, counts)))
+    table = context_counts._most_frequent((context_counts._pack_entries(*p) for p in parts), 16)
+    slots = context_counts._slots(keys, table, 0)
+    winners = [keys[(counts * (slots == slot)).argmax()] for slot in range(16)]
+    assert table.tolist() == [(key, key + 7) for key in winners]
+
+
+@pytest.mark.parametrize("broadcast", [0, 5000])
+def test_answers_give_the_log_odds_of_every_key_that_has_no_slot(many_entries, broadcast):
+    keys, counts = (column[: 2**18].copy() for column in many_entries)
+    keys[[0, -1]] = 0, 2**64 - 1
+    entries, some = (keys, counts), slice(broadcast)
+    frequent = context_counts._pack_entries(keys[some], log_odds(entries, keys[some]), counts[some])
+    common = context_counts._most_frequent([frequent], 1024)
+    wanted = np.unique([keys, keys ^ 1, keys ^ 256])
+    questions = list(map(pa.py_buffer, context_counts._dealt(70, 0, wanted)[-1]))
+    answers = list(map(pa.py_buffer, context_counts._answers(entries, questions)))
+    found = context_counts._look_up(context_counts._extended([common], answers), wanted)
+    assert np.array_equal(found, log_odds(entries, wanted))
+
+
+def test_portions_lose_no_key_of_a_block_that_spans_them(monkeypatch):
+    monkeypatch.setattr(context_counts, "_SORTED_KEYS", 10)
+    blocks = np.split(np.arange(50, dtype=np.uint64), [0, 3, 10, 37])
+    portions = [portion.tolist() for portion in context_counts.gathered(blocks)]
+    assert portions == [list(range(first, first + 10)) for first in range(0, 50, 10)]
