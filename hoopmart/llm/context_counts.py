@@ -10,7 +10,7 @@ Keys, counts and log odds travel as compressed arrays, one row for each shard an
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
@@ -35,8 +35,11 @@ _WAITING_ENTRIES = 2**22
 # Keys are sorted so many at a time.
 _SORTED_KEYS = 2**23
 
-# Merging and searching need many work arrays, so they take about so many keys at a time.
-_MERGED_KEYS, _SEARCHED_KEYS = 2**17, 2**13
+# Merging, sweeping and searching need many work arrays, so they take about so many keys at a time.
+_MERGED_KEYS, _SWEPT_KEYS, _SEARCHED_KEYS = 2**17, 2**15, 2**13
+
+# So many keys are remembered to recognise their repeats, few enough for a processor's cache.
+_REMEMBERED_KEYS = 2**17
 
 _ROWS = "shard long, chunk long, data binary"
 
@@ -70,12 +73,17 @@ class ContextCounts:
 
 
 def count_keys(
-    rows: DataFrame, keys_of: Callable[[arrays.Batches], Iterator[np.ndarray]], shards: int
+    rows: DataFrame,
+    keys_of: Callable[[arrays.Batches], Iterator[np.ndarray | Entries]],
+    shards: int,
 ) -> DataFrame:
-    """Partial counts of the keys that the rows yield, for :func:`add_up`."""
+    """Partial counts of the keys that the rows yield, as such or counted, for :func:`add_up`."""
+
+    def counted(keys: np.ndarray | Entries) -> Entries:
+        return tally(keys) if isinstance(keys, np.ndarray) else keys
 
     def count(batches: arrays.Batches) -> Iterator[Sequence]:
-        for parts in _portions(map(_tally, keys_of(batches))):
+        for parts in _portions(map(counted, keys_of(batches))):
             yield from (_dealt(shards, -1, *piece) for piece in _merged(parts))
 
     return map_batches(rows, count, _ROWS)
@@ -104,7 +112,7 @@ def with_common(table: DataFrame, shards: int, most: int) -> ContextCounts:
 
     def frequencies(batches: arrays.Batches) -> Iterator[Sequence]:
         for *_, data in _rows(batches):
-            yield _tally(_unpack_entries(data, 2)[1])
+            yield tally(_unpack_entries(data, 2)[1])
 
     def select(batches: arrays.Batches) -> Iterator[Sequence]:
         for *_, data in _rows(batches):
@@ -136,6 +144,28 @@ def gathered(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     yield portion[:filled]
 
 
+def tally(keys: np.ndarray) -> Entries:
+    """How often each key occurs. The keys are sorted in their place."""
+    keys.sort()
+    firsts = np.flatnonzero(_is_first(keys))
+    counts = np.empty(len(firsts), np.min_scalar_type(len(keys)))
+    np.subtract(firsts[1:], firsts[:-1], out=counts[:-1], casting="unsafe")
+    counts[-1:] = len(keys) - firsts[-1:]
+    return keys[firsts], counts
+
+
+def thinned(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Every key of the blocks at least once, but without most of its repeats."""
+    latest = np.zeros(_REMEMBERED_KEYS, np.uint64)
+    # Key 0 is sought in the first slot and must not be found there before it has come.
+    latest[0] = 1
+    for keys in blocks:
+        slots = _slots(keys, latest, 0)
+        new = np.flatnonzero(latest.take(slots, mode="clip") != keys)
+        latest[slots[new]] = keys = keys[new]
+        yield keys
+
+
 def log_odds(entries: Entries, wanted: np.ndarray) -> np.ndarray:
     """The :data:`LogOdds` of any keys. In a context without entries, all odds are even."""
     flat, odds = wanted.ravel(), np.empty(wanted.size, np.uint64)
@@ -155,7 +185,8 @@ def with_answers(
 
     def rare(keys: np.ndarray) -> np.ndarray:
         for depth, table in enumerate(common.value):
-            keys = keys.compress(table.take(_slots(keys, table, depth))["key"] != keys)
+            found = table.take(_slots(keys, table, depth), mode="clip")
+            keys = keys.compress(found["key"] != keys)
         return keys
 
     def ask(batches: arrays.Batches) -> Iterator[Sequence]:
@@ -204,20 +235,77 @@ def _distinct(portions: Iterable[np.ndarray]) -> np.ndarray:
 
     def distinct(keys: np.ndarray, kind: str | None = None) -> np.ndarray:
         keys.sort(kind=kind)
-        return keys[_is_first(keys)]
+        return keys.compress(_is_first(keys))
 
     return distinct(np.concatenate([_NOTHING, *map(distinct, portions)]), "stable")
 
 
 def _answers(entries: Entries, questions: Sequence[pa.Buffer]) -> list[bytes]:
-    """Each question's packed keys, with their log odds. A key in several is worked out once."""
+    """Each question's packed keys, with their log odds.
+
+    Those of the entries are worked out in one sweep. Only a key without an entry takes a search
+    of its own through its context.
+    """
     asked = [_unpack_entries(question, 1)[0] for question in questions]
-    wanted = _distinct([np.concatenate([_NOTHING, *asked])])
-    odds = log_odds(entries, wanted)
-    replies = (_compressed(odds[wanted.searchsorted(keys)]) for keys in asked)
+    spans = pairwise(arrays.borders_of(list(map(len, asked))))
+    asked = np.concatenate([_NOTHING, *asked])
+    odds = np.zeros_like(asked)
+    if len(asked) and len(entries[0]):
+        places, unseen = _places(entries[0], asked)
+        _own_odds(entries).take(places, mode="clip", out=odds)
+        odds[unseen] = log_odds(entries, asked[unseen])
+    replies = (_compressed(odds[first:end]) for first, end in spans)
     return [b"".join([len(keys).to_bytes(8), keys, own]) for keys, own in zip(questions, replies)]
 
 
+def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is among sorted keys, and the numbers of those that are not there."""
+    index = np.zeros(2 << len(keys).bit_length(), np.min_scalar_type(len(keys)))
+    index[_slots(keys, index, 0)] = np.arange(len(keys), dtype=index.dtype)
+    places = index.take(_slots(wanted, index, 0)).astype(np.intp)
+    missed = np.flatnonzero(keys.take(places) != wanted)
+    missed = missed[wanted[missed].argsort()]
+    places[missed] = keys.searchsorted(wanted[missed])
+    return places, missed[keys.take(places[missed], mode="clip") != wanted[missed]]
+
+
+def _own_odds(entries: Entries) -> np.ndarray:
+    """The :data:`LogOdds` of the entries' own keys, for some whole contexts after the other."""
+    keys, counts = entries
+    odds = np.empty_like(keys)
+    for first, end in pairwise([*keys.searchsorted(keys[::_SWEPT_KEYS] >> 8 << 8), len(keys)]):
+        _odds_steps(keys[first:end], counts[first:end]).cumsum(out=odds[first:end])
+    return odds
+
+
+def _odds_steps(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """By how much the log odds of each entry, read as one number, exceed those of the one before.
+
+    A context's counts speak for every bit of its entries, except from a fork on. There a run of
+    entries parts into those with a 0 and those with a 1, and each side's own odds replace the
+    run's. Runs are joined from the last bit to the first, so each fork is worked out once.
+    """
+    before, steps = arrays.borders_of(counts), np.zeros(len(keys) + 1, np.uint64)
+    # The bits in which the entries on both sides of a border differ; none between contexts.
+    apart = np.pad(np.minimum(keys[1:] ^ keys[:-1], 256).astype(np.uint8), 1)
+    contexts = np.flatnonzero(apart == 0)
+    steps[contexts[:-1]] = np.diff(_unanimous(np.diff(before[contexts])), prepend=np.uint64(0))
+    earlier, later = np.arange(-1, len(keys)), np.arange(1, len(keys) + 2)
+    for fork in reversed(range(8)):
+        middle = np.flatnonzero(apart >> 7 - fork == 1)
+        low, high = earlier[middle], later[middle]
+        later[low], earlier[high] = high, low
+        zeros, ones = (parting := before[middle]) - before[low], before[high] - parting
+        level = _level(zeros, ones)
+        joined = _unanimous(zeros + ones) << 8 * fork
+        left = (_unanimous(zeros) << 8 | level) << 8 * fork
+        right = (_unanimous(ones) << 8 | -level & 255) << 8 * fork
+        np.add.at(steps, low, left - joined)
+        np.add.at(steps, middle, right - left)
+        np.add.at(steps, high, joined - right)
+    return steps[:-1]
+
+
 def _question_and_odds(answer: pa.Buffer) -> tuple[pa.Buffer, pa.Buffer]:
     end = 8 + _leading_size(answer)
     return answer[8:end], answer[end:]
@@ -242,7 +330,7 @@ def _odds_among(entries: Entries, wanted: np.ndarray) -> np.ndarray:
         middle = middle.clip(low, high)
         low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
         agreeing = before[high] - before[low]
-        unanimous = _level(total, 0) * _EVERY_BYTE & undecided & place - 1
+        unanimous = _unanimous(total) & undecided & place - 1
         odds[places] |= unanimous | _level(agreeing, total - agreeing) * place
         undecided = ~((place << 8) - 1)
     return odds
@@ -254,6 +342,17 @@ def _level(agreeing: np.ndarray, others: np.ndarray | int) -> np.ndarray:
     return level.clip(-127, 127).astype(np.int8).view(np.uint8).astype(np.uint64)
 
 
+def _unanimous(counts: np.ndarray) -> np.ndarray:
+    """In every byte, the log odds of a bit with these counts for it and none against it."""
+    return _unanimous_levels().take(counts, mode="clip")
+
+
+@cache
+def _unanimous_levels() -> np.ndarray:
+    """For each count up to one that reaches the highest level."""
+    return _level(np.arange(_PRIOR * np.exp(128 / SCALE)), 0) * _EVERY_BYTE
+
+
 def _pieces(length: int) -> Iterator[slice]:
     return (slice(first, first + _SEARCHED_KEYS) for first in range(0, length, _SEARCHED_KEYS))
 
@@ -269,9 +368,12 @@ def _around(entries: Entries, wanted: np.ndarray) -> Entries:
 def _slots(keys: np.ndarray, table: np.ndarray, depth: int) -> np.ndarray:
     """The one slot that each key may have in the hash table that is searched at this depth."""
     slots = keys * np.uint64(pow(int(arrays.GOLDEN), depth + 1, 2**64))
-    slots >>= 32
-    slots *= len(table)
-    slots >>= 32
+    if len(table).bit_count() == 1:
+        slots >>= 65 - len(table).bit_length()
+    else:
+        slots >>= 32
+        slots *= len(table)
+        slots >>= 32
     return slots.view(np.int64)
 
 
@@ -317,10 +419,15 @@ def _look_up(tables: Sequence[np.ndarray], wanted: np.ndarray, depth: int = 0) -
     """The :data:`LogOdds` from the first hash table that has a key, and even odds if none does."""
     if depth == len(tables) or not wanted.size:
         return np.zeros_like(wanted)
-    found = tables[depth].take(_slots(wanted, tables[depth], depth))
-    odds, missing = found["odds"].copy(), np.flatnonzero(found["key"] != wanted)
-    odds.put(missing, _look_up(tables, wanted.take(missing), depth + 1))
-    return odds
+    table, flat = tables[depth], wanted.ravel()
+    odds, missed = np.empty_like(flat), np.empty(len(flat), bool)
+    for piece in _pieces(len(flat)):
+        found = table.take(_slots(flat[piece], table, depth), mode="clip")
+        odds[piece] = found["odds"]
+        np.not_equal(found["key"], flat[piece], out=missed[piece])
+    missing = np.flatnonzero(missed)
+    odds[missing] = _look_up(tables, flat[missing], depth + 1)
+    return odds.reshape(wanted.shape)
 
 
 def _rows(batches: arrays.Batches) -> Iterator[tuple[int, int, pa.Buffer]]:
@@ -347,15 +454,6 @@ def _is_first(keys: np.ndarray) -> np.ndarray:
     return first
 
 
-def _tally(keys: np.ndarray) -> Entries:
-    keys.sort()
-    firsts = np.flatnonzero(_is_first(keys))
-    counts = np.empty(len(firsts), np.min_scalar_type(len(keys)))
-    np.subtract(firsts[1:], firsts[:-1], out=counts[:-1], casting="unsafe")
-    counts[-1:] = len(keys) - firsts[-1:]
-    return keys[firsts], counts
-
-
 def _merged(parts: Sequence[Entries]) -> Iterator[Entries]:
     """The summed counts of the parts, for one short range of keys after the other."""
     step = max(_MERGED_KEYS // len(parts), 1)

@@ -11,11 +11,12 @@ model sees a text as its words, with A-Z lowered, a space between them and a lin
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,11 +25,14 @@ from hoopmart.llm import arrays
 from hoopmart.llm.context_counts import (
     SCALE,
     ContextCounts,
+    Entries,
     LogOdds,
     add_up,
     count_keys,
     gathered,
     map_answered,
+    tally,
+    thinned,
     with_answers,
     with_common,
 )
@@ -44,9 +48,18 @@ _ORDERS = (3, 4, 8)
 _PREDICTORS = len(_ORDERS) + 1
 _HISTORY = 8
 
+# A byte's tail is the byte with so many before it. It settles the keys of the predictors that see
+# no further back, and texts have few distinct tails, so those keys are made once for each tail.
+_TAIL = 4
+_NEAR = tuple(predictor for predictor, order in enumerate(_ORDERS) if order <= _TAIL)
+_FAR = tuple(predictor for predictor in range(_PREDICTORS) if predictor not in _NEAR)
+
 # So many texts advance side by side, so many bytes at a time.
 _LANES, _BLOCK = 32, 256
 
+# Keys do not depend on the state, so they are made and looked up for so many blocks ahead.
+_STRETCH = 16
+
 _GATES, _MAP_STEPS = _HISTORY, 16
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.005, 0.01, 0.1
 _MAX_LOG_ODDS = 10.0
@@ -139,14 +152,18 @@ def encode(
     bits, states = np.zeros(len(streams)), np.tile(state, (len(streams), 1))
     # Allocating the largest arrays anew for each block would cost a page fault for each page.
     scratch = np.empty((3 * _PREDICTORS + 2) * _LANES * _BLOCK * 4, np.float32)
-    for texts, window, live in _blocks(streams):
-        keys, gates = _keys(window)
-        halves = (log_odds(keys) * live).view("<i4").reshape(*keys.shape, 2)
-        packed = np.ascontiguousarray(np.moveaxis(halves, 3, 1))
-        cost, slopes = _mix(packed, gates, states[texts], scratch)
-        # Beyond the end of a text all odds are even, and each byte has cost just its eight bits.
-        bits[texts] += cost - 8 * np.count_nonzero(~live, axis=1)
-        states[texts] += slopes.clip(-_MAX_STEP, _MAX_STEP)
+    for steps, windows, live in _stretches(streams):
+        gates = _gates(windows)
+        odds = log_odds(_keys(range(_PREDICTORS), *_histories(windows), gates))
+        odds.reshape(_PREDICTORS, -1)[:, np.flatnonzero(~live)] = 0
+        halves = np.moveaxis(odds.view("<i4").reshape(*odds.shape, 2), 3, 1)
+        # Beyond the end of a text all odds are even, and each byte costs just its eight bits.
+        excess = 8 * np.count_nonzero(~live, axis=1)
+        for texts, (first, end) in zip(steps, pairwise(arrays.borders_of(list(map(len, steps))))):
+            packed = np.ascontiguousarray(halves[:, :, first:end])
+            cost, slopes = _mix(packed, gates[first:end], states[texts], scratch)
+            bits[texts] += cost - excess[first:end]
+            states[texts] += slopes.clip(-_MAX_STEP, _MAX_STEP)
     return bits, states
 
 
@@ -205,66 +222,108 @@ def _streams(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pc.binary_join(words, space), end, nothing)
 
 
-def _blocks(streams: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Step through texts of like length together.
-
-    Yields the texts' numbers, a block of each with its history in front, and which of the block's
-    bytes are real.
-    """
-    data, borders = arrays.bytes_of(streams)
-    lengths = np.diff(borders)
+def _steps(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Step through texts of like length together: their numbers, and how many bytes are done."""
     longest_first = np.argsort(-lengths)
     for first in range(0, len(lengths), _LANES):
         texts = longest_first[first : first + _LANES]
         for done in range(0, lengths[texts[0]], _BLOCK):
             texts = texts[lengths[texts] > done]
-            places = np.arange(done - _HISTORY, done + _BLOCK)
-            real = (places >= 0) & (places < lengths[texts, None])
-            window = data.take(borders[texts, None] + places, mode="clip")
-            window[~real] = _END
-            yield texts, window, real[:, _HISTORY:]
+            yield texts, done
+
+
+def _stretches(streams: pa.Array) -> Iterator[tuple[Sequence[np.ndarray], np.ndarray, np.ndarray]]:
+    """The blocks of some steps, one below the other.
+
+    Yields the texts' numbers for each step, a block of each with its history in front, and which
+    of the block's bytes are real.
+    """
+    data, borders = arrays.bytes_of(streams)
+    every_window = sliding_window_view(np.pad(data, (_HISTORY, _BLOCK)), _HISTORY + _BLOCK)
+    lengths, first_bytes = np.diff(borders), np.tri(_BLOCK + 1, _BLOCK, -1, bool)
+    for some in batched(_steps(lengths), _STRETCH):
+        steps, done = zip(*some)
+        texts, done = np.concatenate(steps), np.repeat(done, list(map(len, steps)))
+        windows = every_window[borders[texts] + done]
+        windows[done == 0, :_HISTORY] = _END
+        yield steps, windows, first_bytes.take(lengths[texts] - done, axis=0, mode="clip")
 
 
-def _keys(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each byte in its context for each predictor, and each byte's gate.
+def _histories(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes before each byte as one number, and the byte itself."""
+    history = np.ndarray((len(windows), _BLOCK), ">u8", windows, strides=windows.strides)
+    return history.astype(np.uint64), windows[:, _HISTORY:].astype(np.uint64)
+
+
+def _gates(windows: np.ndarray) -> np.ndarray:
+    """How many bytes of its word lie before each byte, up to the last gate."""
+    in_word = windows.ravel() > ord(" ")
+    unbroken, gates = np.ones_like(in_word), np.zeros(len(in_word), np.uint8)
+    for back in range(1, _GATES):
+        unbroken[back:] &= in_word[:-back]
+        gates += unbroken.view(np.uint8)
+    return gates.reshape(windows.shape)[:, _HISTORY:]
+
+
+def _keys(
+    predictors: Sequence[int], history: np.ndarray, byte: np.ndarray, gates: np.ndarray | int = 0
+) -> np.ndarray:
+    """The key of each byte in its context, for each of some predictors.
 
     A context's first four bytes are hashed and the others added to that. Contexts that begin alike
     thus get keys near each other, which compress well.
     """
-    shape = len(window), _BLOCK
-    history = np.ndarray(shape, ">u8", window, strides=window.strides).astype(np.uint64)
-    places = np.arange(window.shape[1] - 1, dtype=np.int16)
-    last_gap = np.maximum.accumulate((window[:, :-1] <= ord(" ")) * places, axis=1)
-    gates = np.minimum(places - last_gap, _GATES - 1)[:, _HISTORY - 1 :]
-
-    keys = np.empty((_PREDICTORS, *shape), np.uint64)
-    for predictor, order in enumerate([*_ORDERS, gates.astype(np.uint64) + 1]):
-        context, key = history << 64 - 8 * order, keys[predictor]
+    orders = *_ORDERS, gates + 1
+    keys = np.empty((len(predictors), *history.shape), np.uint64)
+    for predictor, key in zip(predictors, keys):
+        context = history << 64 - 8 * orders[predictor]
         np.right_shift(context, 32, out=key)
         key += predictor + 1 << 32
         key *= arrays.GOLDEN
-        context <<= 32
-        context >>= 24
-        key += context
-    keys &= ~np.uint64(255)
-    keys |= window[:, _HISTORY:].astype(np.uint64)
-    return keys, gates
+        if np.any(orders[predictor] > 4):
+            context <<= 32
+            context >>= 24
+            key += context
+        key &= ~np.uint64(255)
+        key |= byte
+    return keys
+
+
+def _far_keys(streams: pa.Array) -> Iterator[np.ndarray]:
+    """The keys of all bytes that their tails do not settle, a few at a time."""
+    for _, windows, live in _stretches(streams):
+        for keys in _keys(_FAR, *_histories(windows), _gates(windows)):
+            yield keys.ravel()[live.ravel()]
+
+
+def _tails(streams: pa.Array) -> Iterator[np.ndarray]:
+    for _, windows, live in _stretches(streams):
+        ending = np.ndarray(live.shape, ">u8", windows, 1, windows.strides).astype(np.uint64)
+        yield ending.ravel()[live.ravel()] & 256 ** (_TAIL + 1) - 1
+
+
+def _near_keys(tails: np.ndarray) -> np.ndarray:
+    return _keys(_NEAR, tails >> 8, tails & 255).ravel()
 
 
-def _all_keys(streams: pa.Array) -> Iterator[np.ndarray]:
-    """The keys of all bytes, block by block."""
-    for _, window, live in _blocks(streams):
-        keys = _keys(window)[0].reshape(_PREDICTORS, -1)
-        yield (keys if live.all() else keys.compress(live.ravel(), axis=1)).ravel()
+def _near_entries(tails: np.ndarray) -> Entries:
+    """The counts of the keys that the tails settle."""
+    tails, counts = tally(tails)
+    keys, places = np.unique(_near_keys(tails), return_inverse=True)
+    return keys, np.bincount(places, np.tile(counts, len(_NEAR))).astype(counts.dtype)
 
 
-def _training_keys(batches: arrays.Batches) -> Iterator[np.ndarray]:
-    streams = (_streams(batch["text"]) for batch in arrays.slices(batches, _CHUNK_BYTES))
-    return gathered(chain.from_iterable(map(_all_keys, streams)))
+def _training_keys(batches: arrays.Batches) -> Iterator[np.ndarray | Entries]:
+    for batch in arrays.slices(batches, _CHUNK_BYTES):
+        streams = _streams(batch["text"])
+        yield from map(_near_entries, gathered(_tails(streams)))
+        yield from gathered(_far_keys(streams))
 
 
 def _chunk_keys(chunk: pa.Buffer) -> Iterator[np.ndarray]:
-    return _all_keys(_rows_of(chunk)["text"])
+    streams = _rows_of(chunk)["text"]
+    yield from map(_near_keys, thinned(_tails(streams)))
+    yield from _far_keys(streams)
 
 
 def _chunks(texts: DataFrame) -> DataFrame:
