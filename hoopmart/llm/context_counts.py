@@ -8,7 +8,7 @@ their keys, so the task that scores a chunk need not collect and sort the chunk'
 Keys, counts and log odds travel as compressed arrays, one row for each shard and chunk.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import batched, groupby, pairwise
@@ -43,11 +43,11 @@ _REMEMBERED_KEYS = 2**17
 
 _ROWS = "shard long, chunk long, data binary"
 
-# A slot of a hash table. It is free while its log odds are zero; even odds need no slot.
+# An entry of a hash table.
 _SLOT = np.dtype([("key", np.uint64), ("odds", np.uint64)])
 
-# A table of answers has so many slots more than keys, so that the last few keys all find one.
-_SPARE_SLOTS = 2**16
+# An index has at least so many slots, so that the last few keys all find one.
+_LEAST_SLOTS = 2**17
 
 # For each byte, the number of zeros before its highest set bit.
 _FORKS = np.uint64([8 - byte.bit_length() for byte in range(256)])
@@ -72,6 +72,50 @@ class ContextCounts:
     common: Broadcast
 
 
+@dataclass(frozen=True)
+class _Index:
+    """A hash table whose slots hold only the numbers of entries. Free slots name the first one."""
+
+    numbers: np.ndarray
+    entries: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.numbers)
+
+    def take(self, slots: np.ndarray, mode: str) -> np.ndarray:
+        return self.entries.take(self.numbers.take(slots, mode=mode), mode=mode)
+
+
+# Hash tables in the order in which they are searched.
+_Tables = Sequence[np.ndarray | _Index]
+
+
+class Repeats:
+    """Counts most repeats of frequent keys as they come, so that those need no further work."""
+
+    def __init__(self) -> None:
+        self._keys = np.zeros(_REMEMBERED_KEYS, np.uint64)
+        self._counts = np.zeros(_REMEMBERED_KEYS, np.int64)
+        # Key 0 is sought in the first slot and must not be found there before it has come.
+        self._keys[0] = 1
+
+    def rest(self, keys: np.ndarray) -> np.ndarray:
+        """The keys that were not counted, among them each one that comes for the first time."""
+        slots = _slots(keys, self._keys, 0)
+        new = np.flatnonzero(self._keys.take(slots, mode="clip") != keys)
+        self._counts += np.bincount(slots, minlength=len(self._counts))
+        keys, slots = keys[new], slots[new]
+        np.subtract.at(self._counts, slots, 1)
+        free = np.flatnonzero(self._counts[slots] == 0)
+        self._keys[slots[free]] = keys[free]
+        return keys
+
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that were counted, in no order, and how often."""
+        used = np.flatnonzero(self._counts)
+        return self._keys[used], self._counts[used]
+
+
 def count_keys(
     rows: DataFrame,
     keys_of: Callable[[arrays.Batches], Iterator[np.ndarray | Entries]],
@@ -79,12 +123,13 @@ def count_keys(
 ) -> DataFrame:
     """Partial counts of the keys that the rows yield, as such or counted, for :func:`add_up`."""
 
-    def counted(keys: np.ndarray | Entries) -> Entries:
-        return tally(keys) if isinstance(keys, np.ndarray) else keys
-
     def count(batches: arrays.Batches) -> Iterator[Sequence]:
-        for parts in _portions(map(counted, keys_of(batches))):
-            yield from (_dealt(shards, -1, *piece) for piece in _merged(parts))
+        for keys in keys_of(batches):
+            if isinstance(keys, np.ndarray):
+                keys.sort()
+                yield _dealt(shards, -1, keys, pack=lambda own: _pack_entries(*_runs(own)))
+            else:
+                yield _dealt(shards, -1, *keys)
 
     return map_batches(rows, count, _ROWS)
 
@@ -147,23 +192,28 @@ def gathered(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 def tally(keys: np.ndarray) -> Entries:
     """How often each key occurs. The keys are sorted in their place."""
     keys.sort()
-    firsts = np.flatnonzero(_is_first(keys))
-    counts = np.empty(len(firsts), np.min_scalar_type(len(keys)))
-    np.subtract(firsts[1:], firsts[:-1], out=counts[:-1], casting="unsafe")
-    counts[-1:] = len(keys) - firsts[-1:]
-    return keys[firsts], counts
+    return _runs(keys)
 
 
-def thinned(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Every key of the blocks at least once, but without most of its repeats."""
-    latest = np.zeros(_REMEMBERED_KEYS, np.uint64)
+def remembering(
+    values_of: Callable[[np.ndarray], np.ndarray], width: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """``values_of``, which gives ``width`` rows of numbers, with a cache of the latest keys."""
+    row = np.dtype((np.void, 8 * (1 + width)))
+    known = np.zeros(_REMEMBERED_KEYS, row)
     # Key 0 is sought in the first slot and must not be found there before it has come.
-    latest[0] = 1
-    for keys in blocks:
-        slots = _slots(keys, latest, 0)
-        new = np.flatnonzero(latest.take(slots, mode="clip") != keys)
-        latest[slots[new]] = keys = keys[new]
-        yield keys
+    known.view(np.uint64)[0] = 1
+
+    def recall(keys: np.ndarray) -> np.ndarray:
+        slots = _slots(keys, known, 0)
+        rows = known.take(slots, mode="clip")
+        columns = rows.view(np.uint64).reshape(-1, 1 + width).T
+        new = np.flatnonzero(columns[0] != keys)
+        fresh = np.stack([keys[new], *values_of(keys[new])], axis=1).ravel().view(row)
+        rows[new] = known[slots[new]] = fresh
+        return columns[1:]
+
+    return recall
 
 
 def log_odds(entries: Entries, wanted: np.ndarray) -> np.ndarray:
@@ -233,11 +283,12 @@ def map_answered(
 def _distinct(portions: Iterable[np.ndarray]) -> np.ndarray:
     """The sorted distinct keys of some portions, each of which is sorted in its place."""
 
-    def distinct(keys: np.ndarray, kind: str | None = None) -> np.ndarray:
-        keys.sort(kind=kind)
+    def distinct(keys: np.ndarray) -> np.ndarray:
+        keys.sort()
         return keys.compress(_is_first(keys))
 
-    return distinct(np.concatenate([_NOTHING, *map(distinct, portions)]), "stable")
+    parts = list(map(distinct, portions))
+    return parts[0] if len(parts) == 1 else distinct(np.concatenate([_NOTHING, *parts]))
 
 
 def _answers(entries: Entries, questions: Sequence[pa.Buffer]) -> list[bytes]:
@@ -249,26 +300,15 @@ def _answers(entries: Entries, questions: Sequence[pa.Buffer]) -> list[bytes]:
     asked = [_unpack_entries(question, 1)[0] for question in questions]
     spans = pairwise(arrays.borders_of(list(map(len, asked))))
     asked = np.concatenate([_NOTHING, *asked])
-    odds = np.zeros_like(asked)
-    if len(asked) and len(entries[0]):
-        places, unseen = _places(entries[0], asked)
-        _own_odds(entries).take(places, mode="clip", out=odds)
-        odds[unseen] = log_odds(entries, asked[unseen])
+    tables = _indexed([], _slotted(entries[0], _own_odds(entries))) if len(asked) else []
+    odds = _look_up(tables, asked)
+    unseen = np.flatnonzero(odds == 0)
+    unseen = unseen[asked[unseen].argsort()]
+    odds[unseen] = log_odds(entries, asked[unseen])
     replies = (_compressed(odds[first:end]) for first, end in spans)
     return [b"".join([len(keys).to_bytes(8), keys, own]) for keys, own in zip(questions, replies)]
 
 
-def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted key is among sorted keys, and the numbers of those that are not there."""
-    index = np.zeros(2 << len(keys).bit_length(), np.min_scalar_type(len(keys)))
-    index[_slots(keys, index, 0)] = np.arange(len(keys), dtype=index.dtype)
-    places = index.take(_slots(wanted, index, 0)).astype(np.intp)
-    missed = np.flatnonzero(keys.take(places) != wanted)
-    missed = missed[wanted[missed].argsort()]
-    places[missed] = keys.searchsorted(wanted[missed])
-    return places, missed[keys.take(places[missed], mode="clip") != wanted[missed]]
-
-
 def _own_odds(entries: Entries) -> np.ndarray:
     """The :data:`LogOdds` of the entries' own keys, for some whole contexts after the other."""
     keys, counts = entries
@@ -365,18 +405,23 @@ def _around(entries: Entries, wanted: np.ndarray) -> Entries:
     return keys[first:end], values[first:end]
 
 
-def _slots(keys: np.ndarray, table: np.ndarray, depth: int) -> np.ndarray:
+def _slots(keys: np.ndarray, table: Sized, depth: int) -> np.ndarray:
     """The one slot that each key may have in the hash table that is searched at this depth."""
-    slots = keys * np.uint64(pow(int(arrays.GOLDEN), depth + 1, 2**64))
-    if len(table).bit_count() == 1:
-        slots >>= 65 - len(table).bit_length()
+    slots, size = keys * _multiplier(depth), len(table)
+    if size.bit_count() == 1:
+        slots >>= 65 - size.bit_length()
     else:
         slots >>= 32
-        slots *= len(table)
+        slots *= size
         slots >>= 32
     return slots.view(np.int64)
 
 
+@cache
+def _multiplier(depth: int) -> np.uint64:
+    return np.uint64(pow(int(arrays.GOLDEN), depth + 1, 2**64))
+
+
 def _slotted(keys: np.ndarray, odds: np.ndarray) -> np.ndarray:
     return np.stack([keys, odds.view(np.uint64)], axis=1).view(_SLOT).ravel()
 
@@ -395,27 +440,33 @@ def _most_frequent(packed: Iterable[bytes], size: int) -> np.ndarray:
     return table
 
 
-def _extended(tables: list[np.ndarray], answers: Sequence[pa.Buffer]) -> list[np.ndarray]:
-    """The hash tables and more for the answers. Keys whose slot is taken move on to the next."""
+def _extended(tables: _Tables, answers: Sequence[pa.Buffer]) -> _Tables:
+    """The hash tables, and more for the answers."""
     parts = list(map(_question_and_odds, answers))
-    size = sum(_leading_size(keys) for keys, _ in parts) // 8
-    waiting = (_slotted(*_unpack_entries(keys, 1), _decompressed(odds)) for keys, odds in parts)
-    while size:
-        table = np.zeros(size + _SPARE_SLOTS, _SLOT)
-        waiting = [_place(entries, table, len(tables)) for entries in waiting if len(entries)]
-        tables, size = [*tables, table], sum(map(len, waiting))
+    borders = arrays.borders_of([_leading_size(keys) // 8 for keys, _ in parts])
+    entries = np.empty(borders[-1], _SLOT)
+    for (keys, odds), (first, end) in zip(parts, pairwise(borders)):
+        (entries["key"][first:end],) = _unpack_entries(keys, 1)
+        entries["odds"][first:end] = _decompressed(odds).view(np.uint64)
+    return _indexed(tables, entries)
+
+
+def _indexed(tables: _Tables, entries: np.ndarray) -> _Tables:
+    """The hash tables and more for the entries. Those that lose their slot move on to the next."""
+    while len(entries):
+        numbers = np.arange(len(entries), dtype=np.min_scalar_type(len(entries)))
+        index = np.zeros(max(2 << len(entries).bit_length(), _LEAST_SLOTS), numbers.dtype)
+        pieces, lost = list(_pieces(len(entries))), np.empty(len(entries), bool)
+        for piece in pieces:
+            index[_slots(entries["key"][piece], index, len(tables))] = numbers[piece]
+        for piece in pieces:
+            slots = _slots(entries["key"][piece], index, len(tables))
+            np.not_equal(index.take(slots, mode="clip"), numbers[piece], out=lost[piece])
+        tables, entries = [*tables, _Index(index, entries)], entries.compress(lost)
     return tables
 
 
-def _place(entries: np.ndarray, table: np.ndarray, depth: int) -> np.ndarray:
-    """Put entries into their slots where those are free, and return the others."""
-    slots = _slots(entries["key"], table, depth)
-    free = table.take(slots)["odds"] == 0
-    table.put(slots.compress(free), entries.compress(free))
-    return entries.compress(table.take(slots)["key"] != entries["key"])
-
-
-def _look_up(tables: Sequence[np.ndarray], wanted: np.ndarray, depth: int = 0) -> np.ndarray:
+def _look_up(tables: _Tables, wanted: np.ndarray, depth: int = 0) -> np.ndarray:
     """The :data:`LogOdds` from the first hash table that has a key, and even odds if none does."""
     if depth == len(tables) or not wanted.size:
         return np.zeros_like(wanted)
@@ -454,6 +505,12 @@ def _is_first(keys: np.ndarray) -> np.ndarray:
     return first
 
 
+def _runs(keys: np.ndarray) -> Entries:
+    """How often each of some sorted keys occurs."""
+    firsts = np.flatnonzero(_is_first(keys))
+    return keys.take(firsts), np.diff(firsts, append=len(keys)).view(np.uint64)
+
+
 def _merged(parts: Sequence[Entries]) -> Iterator[Entries]:
     """The summed counts of the parts, for one short range of keys after the other."""
     step = max(_MERGED_KEYS // len(parts), 1)
@@ -464,11 +521,12 @@ def _merged(parts: Sequence[Entries]) -> Iterator[Entries]:
             np.concatenate([values[first:end] for values, (first, end) in zip(column, spans)])
             for column in zip(*parts)
         )
-        order = keys.argsort(kind="stable")
-        keys = keys[order]
-        firsts = np.flatnonzero(_is_first(keys))
-        before = arrays.borders_of(counts[order])
-        yield keys[firsts], np.diff(before[firsts], append=before[-1]).view(np.uint64)
+        # Most partial counts are 1, and keys sort much faster without their counts.
+        several = np.flatnonzero(counts != 1)
+        repeated, surplus = keys.take(several), counts.take(several) - 1
+        keys, counts = tally(keys)
+        np.add.at(counts, keys.searchsorted(repeated), surplus)
+        yield keys, counts
 
 
 def _summed(parts: Sequence[Entries]) -> Entries:
@@ -479,34 +537,45 @@ def _summed(parts: Sequence[Entries]) -> Entries:
     return total[0, :filled], total[1, :filled]
 
 
-def _dealt(shards: int, chunk: int, keys: np.ndarray, *values: np.ndarray) -> Sequence:
-    """Sorted keys and their values as one row for each shard that they fall into."""
-    least_keys = ((np.arange(shards, dtype=np.uint64) << 32) + (shards - 1)) // shards << 32
-    borders = np.append(keys.searchsorted(least_keys), len(keys))
-    owners = np.flatnonzero(np.diff(borders))
-    data = [
-        _pack_entries(*(column[first:end] for column in (keys, *values)))
-        for first, end in zip(borders[owners], borders[owners + 1])
-    ]
-    return owners, [chunk] * len(owners), data
-
-
 def _pack_entries(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """Steps between sorted keys are small, so like bytes of the numbers are put side by side."""
-    columns = np.diff(keys, prepend=np.uint64(0)), *values
-    planes = np.empty((len(columns), 8, len(keys)), np.uint8)
-    for own, column in zip(planes, columns):
-        own[:] = column.view(np.uint8).reshape(-1, 8).T
+    steps = keys.copy()
+    steps[1:] -= keys[:-1]
+    planes = np.zeros((1 + len(values), 8, len(keys)), np.uint8)
+    for own, column in zip(planes, (steps, *values)):
+        used = -(-int(column.max(initial=0)).bit_length() // 8)
+        own[:used] = column.view(np.uint8).reshape(-1, 8).T[:used]
     return _compressed(planes)
 
 
 def _unpack_entries(data: bytes | pa.Buffer, columns: int) -> tuple[np.ndarray, ...]:
     planes = _decompressed(data)
     planes = planes.reshape(columns, 8, len(planes) // (8 * columns))
-    steps, *values = (np.stack(own, axis=1).view(np.uint64).ravel() for own in planes)
+    numbers = np.zeros((columns, planes.shape[2], 8), np.uint8)
+    for column, byte in np.argwhere(planes.max(axis=2, initial=0)).tolist():
+        numbers[column, :, byte] = planes[column, byte]
+    steps, *values = numbers.view(np.uint64)[:, :, 0]
     return steps.cumsum(out=steps), *values
 
 
+def _dealt(
+    shards: int,
+    chunk: int,
+    keys: np.ndarray,
+    *values: np.ndarray,
+    pack: Callable[..., bytes] = _pack_entries,
+) -> Sequence:
+    """Sorted keys and their values as one row for each shard that they fall into."""
+    least_keys = ((np.arange(shards, dtype=np.uint64) << 32) + (shards - 1)) // shards << 32
+    borders = np.append(keys.searchsorted(least_keys), len(keys))
+    owners = np.flatnonzero(np.diff(borders))
+    data = [
+        pack(*(column[first:end] for column in (keys, *values)))
+        for first, end in zip(borders[owners], borders[owners + 1])
+    ]
+    return owners, [chunk] * len(owners), data
+
+
 def _compressed(values: np.ndarray) -> bytes:
     return values.nbytes.to_bytes(8) + pa.compress(values.ravel(), "zstd", asbytes=True)
 

@@ -9,7 +9,7 @@ Every text starts from the same state, so its score does not depend on the texts
 model sees a text as its words, with A-Z lowered, a space between them and a line feed at the end.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
 
@@ -27,12 +27,12 @@ from hoopmart.llm.context_counts import (
     ContextCounts,
     Entries,
     LogOdds,
+    Repeats,
     add_up,
     count_keys,
     gathered,
     map_answered,
-    tally,
-    thinned,
+    remembering,
     with_answers,
     with_common,
 )
@@ -46,13 +46,11 @@ SLOT_BITS = 22
 # The predictors see so many bytes each; one more sees the word so far.
 _ORDERS = (3, 4, 8)
 _PREDICTORS = len(_ORDERS) + 1
-_HISTORY = 8
+*_NEAR, _HISTORY = _ORDERS
 
 # A byte's tail is the byte with so many before it. It settles the keys of the predictors that see
-# no further back, and texts have few distinct tails, so those keys are made once for each tail.
-_TAIL = 4
-_NEAR = tuple(predictor for predictor, order in enumerate(_ORDERS) if order <= _TAIL)
-_FAR = tuple(predictor for predictor in range(_PREDICTORS) if predictor not in _NEAR)
+# no further back, and texts have few distinct tails, so those keys are not made anew for each byte.
+_TAIL = max(_NEAR)
 
 # So many texts advance side by side, so many bytes at a time.
 _LANES, _BLOCK = 32, 256
@@ -64,10 +62,11 @@ _GATES, _MAP_STEPS = _HISTORY, 16
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.005, 0.01, 0.1
 _MAX_LOG_ODDS = 10.0
 
-# The levels that mixed log odds can take, and the sign with which each step of the map moves each.
+# The levels that mixed log odds can take, the step of the map that moves each, and in which sense.
 _LEVELS = np.arange(-_MAX_LOG_ODDS * SCALE, _MAX_LOG_ODDS * SCALE + 1, dtype=np.float32)
-_STEPS = np.abs(_LEVELS) * (_MAP_STEPS - 1) // _LEVELS[-1]
-_STEP_SIGNS = np.equal.outer(np.arange(_MAP_STEPS), _STEPS) * np.sign(_LEVELS)
+_STEPS = np.intp(np.abs(_LEVELS) * (_MAP_STEPS - 1) // _LEVELS[-1])
+_SIGNS = np.sign(_LEVELS)
+_STEP_SIGNS = np.equal.outer(np.arange(_MAP_STEPS), _STEPS) * _SIGNS
 
 # One text in so many is set aside to tune the starting state, in so many passes.
 _TUNING_SHARE, _TUNING_PASSES = 32, 3
@@ -152,21 +151,41 @@ def encode(
     bits, states = np.zeros(len(streams)), np.tile(state, (len(streams), 1))
     # Allocating the largest arrays anew for each block would cost a page fault for each page.
     scratch = np.empty((3 * _PREDICTORS + 2) * _LANES * _BLOCK * 4, np.float32)
+    near_odds = remembering(lambda tails: log_odds(_near_keys(tails)), len(_NEAR) + 1)
     for steps, windows, live in _stretches(streams):
-        gates = _gates(windows)
-        odds = log_odds(_keys(range(_PREDICTORS), *_histories(windows), gates))
-        odds.reshape(_PREDICTORS, -1)[:, np.flatnonzero(~live)] = 0
-        halves = np.moveaxis(odds.view("<i4").reshape(*odds.shape, 2), 3, 1)
+        history, byte, gates = _contexts(windows)
+        halves = np.empty((_PREDICTORS, 2, live.size), "<i4")
+        for own, odds in zip(halves, _predictions(history, byte, gates, near_odds, log_odds)):
+            own[:] = odds[:, None].view("<i4").T
         # Beyond the end of a text all odds are even, and each byte costs just its eight bits.
-        excess = 8 * np.count_nonzero(~live, axis=1)
+        halves, gates = halves.reshape(_PREDICTORS, 2, *live.shape), gates.reshape(live.shape)
+        excess = np.zeros(len(live), int)
+        for block in np.flatnonzero(~live[:, -1]):
+            length = np.count_nonzero(live[block])
+            halves[:, :, block, length:], excess[block] = 0, 8 * (_BLOCK - length)
         for texts, (first, end) in zip(steps, pairwise(arrays.borders_of(list(map(len, steps))))):
-            packed = np.ascontiguousarray(halves[:, :, first:end])
-            cost, slopes = _mix(packed, gates[first:end], states[texts], scratch)
+            cost, slopes = _mix(halves[:, :, first:end], gates[first:end], states[texts], scratch)
             bits[texts] += cost - excess[first:end]
             states[texts] += slopes.clip(-_MAX_STEP, _MAX_STEP)
     return bits, states
 
 
+def _predictions(
+    history: np.ndarray,
+    byte: np.ndarray,
+    gates: np.ndarray,
+    near_odds: Callable[[np.ndarray], np.ndarray],
+    log_odds: LogOdds,
+) -> Sequence[np.ndarray]:
+    """Each predictor's log odds of each byte."""
+    *near, word = near_odds(_tails(history, byte))
+    keys, middle = _far_keys(history, byte, gates)
+    far = log_odds(keys)
+    word = np.where(gates < _TAIL, word, far[: len(byte)])
+    word[middle] = far[len(byte) :]
+    return *near, far[: len(byte)], word
+
+
 def _mix(
     packed: np.ndarray, gates: np.ndarray, states: np.ndarray, scratch: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -182,16 +201,17 @@ def _mix(
     inputs = rows[2 + _PREDICTORS :].reshape(_PREDICTORS, 2, -1)
     inputs[:] = packed.view(np.int8).reshape(inputs.shape)
 
-    weights, corrections = np.split(states, [_PREDICTORS * _GATES], axis=1)
+    weights, corrections = states[:, :-_MAP_STEPS], states[:, -_MAP_STEPS:]
     weights = weights.reshape(lanes, _PREDICTORS, _GATES, 1).swapaxes(0, 1).repeat(4, axis=3)
     chosen = (gates + _GATES * np.arange(lanes)[:, None]).ravel()
     by_byte = _PREDICTORS, -1, 4
-    weights.reshape(by_byte).take(chosen, axis=1, mode="wrap", out=gated.reshape(by_byte))
+    weights.reshape(by_byte).take(chosen, axis=1, mode="clip", out=gated.reshape(by_byte))
     np.einsum("phn,pn->hn", inputs, gated, out=mixed)
 
     cost, error, by_step = _refine(mixed.reshape(2, lanes, -1), corrections)
     pulls = np.einsum("phn,hn->pn", inputs, error.reshape(2, -1), out=gated)
-    pulls = (pulls.reshape(-1, 4) @ np.ones(4, np.float32)).reshape(_PREDICTORS, -1)
+    pairs = np.add(pulls[:, :-1], pulls[:, 1:], out=inputs[:, 0, :-1])
+    pulls = pairs[:, 0::4] + pairs[:, 2::4]
     by_gate = [np.bincount(chosen, pull, lanes * _GATES).reshape(lanes, -1) for pull in pulls]
     return cost, np.hstack([_MIXER_RATE / SCALE * np.hstack(by_gate), _MAP_RATE * by_step])
 
@@ -206,14 +226,14 @@ def _refine(mixed: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, ...
     np.rint(mixed, out=mixed).clip(_LEVELS[0], _LEVELS[-1], out=mixed)
     mixed += len(_LEVELS) * np.arange(lanes, dtype=np.float32)[:, None] - _LEVELS[0]
     levels = mixed.astype(np.intp)
-    hits = np.zeros((lanes, len(_LEVELS)), np.float32)
-    np.add.at(hits.ravel(), levels.ravel(), np.float32(1))
+    hits = np.bincount(levels.ravel(), minlength=lanes * len(_LEVELS))
+    hits = hits.astype(np.float32).reshape(lanes, -1)
 
-    refined = (_LEVELS / SCALE + corrections @ _STEP_SIGNS).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-    surprise = 1 + np.exp(-refined)
+    refined = _LEVELS / SCALE + corrections.take(_STEPS, axis=1) * _SIGNS
+    surprise = 1 + np.exp(-refined.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
     error = 1 - 1 / surprise
     cost = np.sum(hits * np.log2(surprise), axis=1, dtype=np.float64)
-    return cost, error.take(levels, mode="wrap", out=mixed), (hits * error) @ _STEP_SIGNS.T
+    return cost, error.take(levels, mode="clip", out=mixed), (hits * error) @ _STEP_SIGNS.T
 
 
 def _streams(texts: pa.Array) -> pa.Array:
@@ -249,81 +269,103 @@ def _stretches(streams: pa.Array) -> Iterator[tuple[Sequence[np.ndarray], np.nda
         yield steps, windows, first_bytes.take(lengths[texts] - done, axis=0, mode="clip")
 
 
-def _histories(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes before each byte as one number, and the byte itself."""
+def _contexts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte of the blocks: the bytes before it as one number, itself, and its gate."""
     history = np.ndarray((len(windows), _BLOCK), ">u8", windows, strides=windows.strides)
-    return history.astype(np.uint64), windows[:, _HISTORY:].astype(np.uint64)
+    byte, gates = windows[:, _HISTORY:], _gates(windows)[:, _HISTORY:]
+    return history.astype(np.uint64).ravel(), byte.astype(np.uint64).ravel(), gates.ravel()
 
 
-def _gates(windows: np.ndarray) -> np.ndarray:
+def _gates(rows: np.ndarray) -> np.ndarray:
     """How many bytes of its word lie before each byte, up to the last gate."""
-    in_word = windows.ravel() > ord(" ")
+    in_word = rows.ravel() > ord(" ")
     unbroken, gates = np.ones_like(in_word), np.zeros(len(in_word), np.uint8)
     for back in range(1, _GATES):
         unbroken[back:] &= in_word[:-back]
         gates += unbroken.view(np.uint8)
-    return gates.reshape(windows.shape)[:, _HISTORY:]
+    return gates.reshape(rows.shape)
 
 
-def _keys(
-    predictors: Sequence[int], history: np.ndarray, byte: np.ndarray, gates: np.ndarray | int = 0
-) -> np.ndarray:
-    """The key of each byte in its context, for each of some predictors.
+def _keys(order: np.ndarray | int, history: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """The key of each byte in the context of so many bytes before it.
 
     A context's first four bytes are hashed and the others added to that. Contexts that begin alike
     thus get keys near each other, which compress well.
+
+    The word so far, with the byte before it, is a context like any other of its length, since its
+    bytes show that a word begins there. If a predictor has that order, the two share their counts.
     """
-    orders = *_ORDERS, gates + 1
-    keys = np.empty((len(predictors), *history.shape), np.uint64)
-    for predictor, key in zip(predictors, keys):
-        context = history << 64 - 8 * orders[predictor]
-        np.right_shift(context, 32, out=key)
-        key += predictor + 1 << 32
-        key *= arrays.GOLDEN
-        if np.any(orders[predictor] > 4):
-            context <<= 32
-            context >>= 24
-            key += context
-        key &= ~np.uint64(255)
-        key |= byte
+    order = np.uint64(order)
+    context = history << 64 - 8 * order
+    keys = context >> 32
+    keys += order << 32
+    keys *= arrays.GOLDEN
+    keys &= ~np.uint64(255)
+    context <<= 32
+    context >>= 24
+    keys += context
+    keys |= byte
     return keys
 
 
-def _far_keys(streams: pa.Array) -> Iterator[np.ndarray]:
-    """The keys of all bytes that their tails do not settle, a few at a time."""
-    for _, windows, live in _stretches(streams):
-        for keys in _keys(_FAR, *_histories(windows), _gates(windows)):
-            yield keys.ravel()[live.ravel()]
+def _far_keys(
+    history: np.ndarray, byte: np.ndarray, gates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte's key for the longest order, then some bytes' keys for the word; and their places.
 
+    They are the bytes whose word reaches back beyond the tail, but less far than the longest order.
+    """
+    middle = np.flatnonzero((gates >= _TAIL) & (gates < _HISTORY - 1))
+    words = _keys(gates.take(middle) + 1, history.take(middle), byte.take(middle))
+    return np.concatenate([_keys(_HISTORY, history, byte), words]), middle
 
-def _tails(streams: pa.Array) -> Iterator[np.ndarray]:
-    for _, windows, live in _stretches(streams):
-        ending = np.ndarray(live.shape, ">u8", windows, 1, windows.strides).astype(np.uint64)
-        yield ending.ravel()[live.ravel()] & 256 ** (_TAIL + 1) - 1
+
+def _tails(history: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    tails = history & 256**_TAIL - 1
+    tails <<= 8
+    tails |= byte
+    return tails
 
 
 def _near_keys(tails: np.ndarray) -> np.ndarray:
-    return _keys(_NEAR, tails >> 8, tails & 255).ravel()
+    """A row of keys for each of the shorter orders, and one for the word as far as it is seen."""
+    gates = _gates(tails.astype(">u8").view(np.uint8).reshape(-1, 8))[:, -1]
+    history, byte, orders = tails >> 8, tails & 255, (*_NEAR, np.minimum(gates + 1, _TAIL))
+    return np.stack([_keys(order, history, byte) for order in orders])
+
+
+def _unshared(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values that go with :func:`_near_keys`, less the word's where an order has its key."""
+    own = np.all(keys[:-1] != keys[-1], axis=0)
+    return np.concatenate([*values[:-1], values[-1].compress(own)])
 
 
-def _near_entries(tails: np.ndarray) -> Entries:
-    """The counts of the keys that the tails settle."""
-    tails, counts = tally(tails)
-    keys, places = np.unique(_near_keys(tails), return_inverse=True)
-    return keys, np.bincount(places, np.tile(counts, len(_NEAR))).astype(counts.dtype)
+def _near_entries(tails: np.ndarray, counts: np.ndarray) -> Entries:
+    """The counts of the keys that counted tails settle."""
+    near = _near_keys(tails)
+    keys, places = np.unique(_unshared(near, near), return_inverse=True)
+    counts = _unshared(near, np.broadcast_to(counts, near.shape))
+    return keys, np.bincount(places, counts).astype(np.uint64)
+
+
+def _uncounted_keys(streams: pa.Array, repeats: Repeats) -> Iterator[np.ndarray]:
+    """The keys of all bytes, a few at a time, less those of the tails that ``repeats`` counts."""
+    for _, windows, live in _stretches(streams):
+        history, byte, gates = (each[live.ravel()] for each in _contexts(windows))
+        near = _near_keys(repeats.rest(_tails(history, byte)))
+        yield _unshared(near, near)
+        yield _far_keys(history, byte, gates)[0]
 
 
 def _training_keys(batches: arrays.Batches) -> Iterator[np.ndarray | Entries]:
-    for batch in arrays.slices(batches, _CHUNK_BYTES):
-        streams = _streams(batch["text"])
-        yield from map(_near_entries, gathered(_tails(streams)))
-        yield from gathered(_far_keys(streams))
+    repeats = Repeats()
+    streams = (_streams(batch["text"]) for batch in arrays.slices(batches, _CHUNK_BYTES))
+    yield from gathered(keys for some in streams for keys in _uncounted_keys(some, repeats))
+    yield _near_entries(*repeats.counted())
 
 
 def _chunk_keys(chunk: pa.Buffer) -> Iterator[np.ndarray]:
-    streams = _rows_of(chunk)["text"]
-    yield from map(_near_keys, thinned(_tails(streams)))
-    yield from _far_keys(streams)
+    return _uncounted_keys(_rows_of(chunk)["text"], Repeats())
 
 
 def _chunks(texts: DataFrame) -> DataFrame:

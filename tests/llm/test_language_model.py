@@ -251,3 +251,85 @@ def test_portions_lose_no_key_of_a_block_that_spans_them(monkeypatch):
     blocks = np.split(np.arange(50, dtype=np.uint64), [0, 3, 10, 37])
     portions = [portion.tolist() for portion in context_counts.gathered(blocks)]
     assert portions == [list(range(first, first + 10)) for first in range(0, 50, 10)]
+
+
+def counted(texts: list[str]) -> context_counts.Entries:
+    parts = context_mixing._training_keys([pa.record_batch({"text": texts})])
+    tallies = (context_counts.tally(p) if isinstance(p, np.ndarray) else p for p in parts)
+    return entries_of(context_counts._pack_entries(*map(np.uint64, each)) for each in tallies)
+
+
+@pytest.fixture(scope="module")
+def prose() -> list[str]:
+    """Distinct texts whose words are as unevenly frequent as those of a language."""
+    words, rng = text(1, 2_000).split(), random.Random(1)
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    return [" ".join(rng.choices(words, weights, k=500)) for _ in range(600)]
+
+
+def test_counting_sorts_fewer_than_two_keys_for_each_byte(prose, monkeypatch):
+    sizes = []
+
+    def watched(blocks):
+        for portion in context_counts.gathered(blocks):
+            sizes.append(len(portion))
+            yield portion
+
+    monkeypatch.setattr(context_mixing, "gathered", watched)
+    counted(prose)
+    assert 0 < sum(sizes) < 1.8 * sum(map(len, prose))
+
+
+def test_scoring_looks_up_fewer_than_two_keys_for_each_byte(prose):
+    streams, sizes = [f"{body}\n".encode() for body in prose], []
+
+    def even(keys: np.ndarray) -> np.ndarray:
+        sizes.append(keys.size)
+        return np.zeros_like(keys)
+
+    encode(pa.array(streams), even, np.zeros(4 * 8 + 16, np.float32))
+    assert sum(sizes) < 2 * sum(map(len, streams))
+
+
+@pytest.mark.parametrize("remembered", [8, 2**17])
+def test_each_predictor_scores_as_if_it_kept_counts_of_its_own(monkeypatch, remembered):
+    monkeypatch.setattr(context_counts, "_REMEMBERED_KEYS", remembered)
+    monkeypatch.setattr(context_mixing, "_STRETCH", 1)
+    # Made-up words of every length, some with control characters or letters of two bytes.
+    words = ["abcabdabceab"[:n] for n in range(1, 13)] + ["\0" * 9, "a\1bc", "äöü", "b\0"]
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices(words, k=n)) for n in (0, 1, 40, 150, 300, 120)]
+    streams = [f"{body}\n".encode() for body in texts]
+
+    def contexts(stream: bytes, place: int) -> list[bytes]:
+        before = (b"\n" * 8 + stream)[place : place + 8]
+        word = next((n for n in range(1, 8) if before[-n] <= ord(" ")), 8)
+        return [before[-order:] for order in (3, 4, 8, word)]
+
+    def prefixes(stream: bytes, place: int) -> list[tuple]:
+        seen = enumerate(contexts(stream, place))
+        return [(context, bit, stream[place] >> 7 - bit) for context in seen for bit in range(8)]
+
+    counts = Counter(p for s in streams[:-1] for place in range(len(s)) for p in prefixes(s, place))
+
+    def level(context: tuple, bit: int, prefix: int) -> int:
+        agreeing, others = counts[context, bit, prefix], counts[context, bit, prefix ^ 1]
+        return round(12 * math.log((agreeing + 0.08) / (others + 0.08)))
+
+    start, expected = np.float32([0.25] * 4 * 8 + [0] * 16), np.zeros(len(streams))
+    scratch = np.empty(14 * 32 * 256 * 4, np.float32)
+    for number, stream in enumerate(streams):
+        state = start[None].copy()
+        for first in range(0, len(stream), 256):
+            odds, gates = np.zeros((4, 2, 1, 256, 4), np.int8), np.zeros((1, 256), int)
+            places = range(first, min(first + 256, len(stream)))
+            for place in places:
+                levels = [level(*prefix) for prefix in prefixes(stream, place)]
+                odds[:, :, 0, place - first] = np.reshape(levels, (4, 2, 4))
+                gates[0, place - first] = len(contexts(stream, place)[-1]) - 1
+            cost, slopes = context_mixing._mix(odds.view("<i4")[..., 0], gates, state, scratch)
+            expected[number] += cost[0] - 8 * (256 - len(places))
+            state += slopes.clip(-0.1, 0.1)
+
+    found, _ = encode(pa.array(streams), partial(log_odds, counted(texts[:-1])), start)
+    assert found == pytest.approx(expected)
